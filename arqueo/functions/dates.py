@@ -1,6 +1,7 @@
-"""Strict parsing of the date formats found in legacy files."""
+"""Strict parsing of the date formats found in legacy files, and arithmetic on times without a zone."""
 
 import re
+from datetime import timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +11,9 @@ from arqueo.functions.text import PADDING_PATTERN, is_blank
 # The formats that legacy files use. A date that does not start with its year starts with its day.
 DATE_FORMATS = ("yyyy-MM-dd", "yyyy/MM/dd", "dd-MM-yyyy", "dd/MM/yyyy")
 
+# JSON options that write times to the microsecond; Spark's default stops at milliseconds.
+EXACT_JSON_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 _YEAR = r"((?!0000)\d{4})"
 _YEAR_FIRST = rf"{_YEAR}([-/])(\d\d)\2(\d\d)"
 _DAY_FIRST = rf"(\d\d)([-/])(\d\d)\6{_YEAR}"
@@ -32,3 +36,9 @@ def date_shape(text: Column | str) -> Column:
         digits = re.sub("[yMd]", r"\\d", date_format)
         shape = shape.when(F.regexp_like(text, F.lit(rf"^{PADDING_PATTERN}{digits}{PADDING_PATTERN}\z")), date_format)
     return shape.otherwise("other")
+
+
+def periods_since_year_one(time: Column | str, period: timedelta) -> Column:
+    """How many whole ``period``s have passed by that time. The session's time zone plays no part."""
+    elapsed = (F.col(time) if isinstance(time, str) else time) - F.expr("TIMESTAMP_NTZ '0001-01-01'")
+    return F.call_function("div", elapsed, F.lit(period))

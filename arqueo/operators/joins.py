@@ -1,8 +1,6 @@
-"""Join conditions."""
+"""Joins that treat null and hot keys with care."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,5 +9,21 @@ from pyspark.sql import functions as F
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which a null key matches a null key. The result has the left side's key columns."""
     renamed = {key: f"_right_{key}" for key in keys}
-    condition = reduce(and_, (F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()))
+    condition = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", spread_nulls_by: str | None = None
+) -> DataFrame:
+    """Join ``rows``, whose keys may be hot, to a ``table`` with one row per key.
+
+    Adaptive execution splits a skewed partition only when both sides come straight from a shuffle,
+    which is not so for a table that was just grouped by the key. Joining on a hash of the key as
+    well gives that side its own shuffle, and lets rows without a key go to any partition.
+    """
+    route = f"hash({', '.join(keys)})"
+    keyless = " OR ".join(f"{key} IS NULL" for key in keys)
+    row_route = f"IF({keyless}, hash({spread_nulls_by}), {route})" if spread_nulls_by else route
+    routed = rows.selectExpr("*", f"{row_route} AS _route")
+    return routed.join(table.selectExpr("*", f"{route} AS _route"), [*keys, "_route"], how).drop("_route")

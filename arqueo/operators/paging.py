@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+PAGE_SIZE = 20
+
 
 def page_of(place: Column, size: int) -> Column:
     """The page, from 0, on which the row at ``place`` (from 1) falls."""
@@ -11,13 +13,18 @@ def page_of(place: Column, size: int) -> Column:
     return F.call_function("div", place - 1, F.lit(size))
 
 
+def page_count(row_count: Column, size: int) -> Column:
+    """How many pages a list of ``row_count`` rows fills."""
+    return page_of(row_count + size, size)
+
+
 def page_columns(place: Column, row_count: Column, size: int) -> dict[str, Column]:
     """The paging fields of the row at ``place`` (from 1) in a list of ``row_count`` rows."""
-    page, last_page = page_of(place, size), page_of(row_count, size)
+    page, pages = page_of(place, size), page_count(row_count, size)
     return {
         "pagina": page,
         "position": ((place - 1) % size + 1).cast("int"),
         "total_elementos": row_count,
-        "total_paginas": last_page + 1,
-        "ultima": page == last_page,
+        "total_paginas": pages,
+        "ultima": page == pages - 1,
     }

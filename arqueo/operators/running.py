@@ -4,7 +4,7 @@ A plain window hands each group to one task. Here a hot group is cut into slices
 inside each slice, and what the earlier slices contribute is joined on from one row per slice.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from arqueo.functions.numbers import or_zero
 from arqueo.operators.joins import join_nulls_equal
-from arqueo.operators.slicing import hot_group_slice
+from arqueo.operators.slicing import SLICE, hot_group_slice, with_slices
 
 
 class Measure(NamedTuple):
@@ -48,58 +48,64 @@ def previous(value: Column) -> Measure:
     return Measure("last", value, -1)
 
 
-def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
-    """Add each of ``measures`` as a column, taken per group of ``keys`` in ascending ``order``.
+def running(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], descending: bool = False, **measures: Measure
+) -> DataFrame:
+    """Add each of ``measures`` as a column, taken per group of ``keys`` along ``order``.
 
     ``order`` must be unique within a group. The rows are read more than once: stage them first
     when they are costly to compute.
     """
-    return running_in_slices(rows, keys, order, hot_group_slice(rows, keys, order), **measures)
+    sliced = with_slices(rows, hot_group_slice(rows, keys, order))
+    return running_in_slices(sliced, keys, order, descending, **measures).drop(SLICE)
 
 
 def running_in_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_number: Column | None, **measures: Measure
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], descending: bool = False, **measures: Measure
 ) -> DataFrame:
-    """``running`` with slices that ``hot_group_slice`` has already drawn from similar rows."""
-    if slice_number is None:
-        group = Window.partitionBy(*keys).orderBy(*order)
-        return rows.withColumns({name: _over(measure, group) for name, measure in measures.items()})
-
-    sliced = rows.withColumn("_slice", slice_number)
-    one_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    partial = sliced.withColumns({name: _over(measure, one_slice) for name, measure in measures.items()})
+    """``running`` over rows that went through ``with_slices``, so that one set of cuts can serve twice."""
+    is_sliced = SLICE in rows.columns
+    window = _window([*keys, SLICE] if is_sliced else keys, order, descending)
+    measured = rows.withColumns({name: _over(measure, window) for name, measure in measures.items()})
+    if not is_sliced:
+        return measured
     # One row per slice of a hot group, and the number of slices is capped.
-    carried = F.broadcast(_from_other_slices(sliced, keys, order, measures))
+    carried = F.broadcast(_from_other_slices(rows, keys, order, descending, measures))
     return (
-        join_nulls_equal(partial, carried, [*keys, "_slice"], "left")
+        join_nulls_equal(measured, carried, [*keys, SLICE], "left")
         .withColumns({name: _completed(name, measure) for name, measure in measures.items()})
-        .drop("_slice", *map(_carried, measures))
+        .drop(*map(_carried, measures))
     )
 
 
+def _window(keys: Sequence[str], order: Sequence[str], descending: bool) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*map(F.desc if descending else F.asc, order))
+
+
 def _over(measure: Measure, window: WindowSpec) -> Column:
     aggregate = F.sum(measure.value) if measure.kind == "sum" else F.last(measure.value, ignorenulls=True)
     return aggregate.over(window.rowsBetween(Window.unboundedPreceding, measure.frame_end))
 
 
 def _from_other_slices(
-    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], measures: dict[str, Measure]
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], descending: bool, measures: Mapping[str, Measure]
 ) -> DataFrame:
-    slices_in_order = Window.partitionBy(*keys).orderBy("_slice")
+    slices_in_order = _window(keys, [SLICE], descending)
+    last_by = F.min_by if descending else F.max_by
     summaries, carried = [], []
     for name, measure in measures.items():
         if measure.kind == "sum":
             summary = F.sum(measure.value)
         else:
-            summary = F.max_by(measure.value, F.when(measure.value.isNotNull(), F.struct(*order)))
+            summary = last_by(measure.value, F.when(measure.value.isNotNull(), F.struct(*order)))
         summaries.append(summary.alias(name))
         if measure.frame_end == Window.unboundedFollowing:
             others = _over(measure._replace(value=F.col(name)), slices_in_order) - F.col(name)
         else:
             others = _over(Measure(measure.kind, F.col(name), -1), slices_in_order)
         carried.append(others.alias(_carried(name)))
-    hot = sliced.where("_slice IS NOT NULL")
-    return hot.groupBy(*keys, "_slice").agg(*summaries).select(*keys, "_slice", *carried)
+    hot = sliced.where(F.isnotnull(SLICE))
+    return hot.groupBy(*keys, SLICE).agg(*summaries).select(*keys, SLICE, *carried)
 
 
 def _completed(name: str, measure: Measure) -> Column:

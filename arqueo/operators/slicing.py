@@ -5,67 +5,80 @@ rows. They only balance the work: results are the same for any choice of cuts.
 """
 
 from collections.abc import Sequence
+from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from arqueo.functions.dates import EXACT_JSON_TIMES
+
+ROWS_PER_TASK = "spark.arqueo.rowsPerTask"
+SLICE = "_slice"
+FEWEST_SLICES, MOST_SLICES = 8, 20_000
+
 _SAMPLES_PER_SLICE = 32
-_PREFERRED_SLICE_ROWS = 50_000
-_FEWEST_SLICES = 8
-_MOST_SLICES = 20_000
+# Slicing fewer rows than this costs more than it can save.
+_TRIVIAL_ROWS = 10_000
+
+
+def rows_per_task(spark: SparkSession) -> int:
+    """About how many rows one task is given to work through in order."""
+    return int(spark.conf.get(ROWS_PER_TASK, "250000"))
+
+
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """How many tasks of ``rows_per_task`` the rows fill."""
+    return ceil(row_count / rows_per_task(spark))
 
 
-def hot_group_slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column | None:
+def hot_group_slice(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None
+) -> Column | None:
     """An expression that numbers the slices of hot groups along ``order`` and is null in other groups.
 
     Returns ``None`` when no group is hot. Without ``keys`` all rows are one group. The rows are
-    read twice, so they should be cheap to recompute.
+    counted, unless ``row_count`` is given, and sampled, so they should be cheap to recompute.
     """
-    row_count = rows.count()
-    if row_count == 0:
+    spark = rows.sparkSession
+    row_count = rows.count() if row_count is None else row_count
+    if row_count <= min(_TRIVIAL_ROWS, rows_per_task(spark)):
         return None
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = max(_FEWEST_SLICES, min(row_count // _PREFERRED_SLICE_ROWS, 4 * partitions, _MOST_SLICES))
-    group = F.xxhash64(F.lit(0), *keys)
-    point = F.struct(*keys, *order)
-    sample = rows.select(group.alias("group"), point.alias("point")).sample(
-        min(1.0, slices * _SAMPLES_PER_SLICE / row_count), seed=0
-    )
+    slices = min(max(FEWEST_SLICES, tasks_for(spark, row_count)), MOST_SLICES)
+    group, point = F.xxhash64(F.lit(0), *keys), F.struct(*keys, *order)
+    sample = _sample(rows.select(group.alias("group"), point.alias("point")), slices, row_count)
+    cuts = F.expr(f"filter(points, (p, i) -> i > 0 AND i % {_SAMPLES_PER_SLICE} = 0)")
     hot_groups = (
         sample.groupBy("group")
         .agg(F.sort_array(F.collect_list("point")).alias("points"))
         .where(F.size("points") > 1.5 * _SAMPLES_PER_SLICE)
-        .selectExpr("group", f"to_json(filter(points, (p, i) -> i > 0 AND i % {_SAMPLES_PER_SLICE} = 0)) AS cuts")
+        .select("group", F.to_json(cuts, EXACT_JSON_TIMES).alias("cuts"), F.size(cuts).alias("cut_count"))
         .collect()
     )
     if not hot_groups:
         return None
-    cuts = _sorted_literal("[" + ",".join(hot.cuts[1:-1] for hot in hot_groups) + "]", sample)
-    return F.when(group.isin([hot.group for hot in hot_groups]), _cuts_up_to(point, cuts, 2 * slices))
+    all_cuts = _sorted_literal("[" + ",".join(hot.cuts[1:-1] for hot in hot_groups) + "]", sample)
+    slice_number = _cuts_up_to(point, all_cuts, sum(hot.cut_count for hot in hot_groups))
+    return F.when(group.isin([hot.group for hot in hot_groups]), slice_number)
+
+
+def with_slices(rows: DataFrame, slice_number: Column | None) -> DataFrame:
+    """Add the ``SLICE`` column from ``hot_group_slice``, if it found any hot group."""
+    return rows if slice_number is None else rows.withColumn(SLICE, slice_number)
 
 
-def even_slice(rows: DataFrame, order: Sequence[str], slices: int) -> Column:
+def even_slice(rows: DataFrame, order: Sequence[str], slices: int, row_count: int | None = None) -> Column:
     """An expression that cuts all rows into at most ``slices`` consecutive, similarly sized ranges of ``order``."""
     point = F.struct(*order)
-    sample = rows.select(point.alias("point")).sample(
-        min(1.0, slices * _SAMPLES_PER_SLICE / max(rows.count(), 1)), seed=0
-    )
-    starts_slice = f"(i * {slices}) % size(points) < {slices}"
+    sample = _sample(rows.select(point.alias("point")), slices, rows.count() if row_count is None else row_count)
+    cuts = F.expr(f"filter(points, (p, i) -> i > 0 AND (i * {slices}L) % size(points) < {slices})")
     points = sample.agg(F.sort_array(F.collect_list("point")).alias("points"))
-    cuts = points.selectExpr(f"to_json(filter(points, (p, i) -> i > 0 AND {starts_slice}))").first()[0]
-    return _cuts_up_to(point, _sorted_literal(cuts, sample), slices)
+    cuts_json = points.select(F.to_json(cuts, EXACT_JSON_TIMES)).collect()[0][0]
+    return _cuts_up_to(point, _sorted_literal(cuts_json, sample), slices)
 
 
-def leading_rows(rows: DataFrame, order: Sequence[str], about: int) -> Column:
-    """A condition that holds for roughly the first ``about`` rows in ``order``, and for at least one."""
-    point = F.struct(*order)
-    samples = min(about, 4 * _SAMPLES_PER_SLICE)
-    sample = rows.select(point.alias("point")).sample(samples / about, seed=0)
-    last = sample.orderBy("point").limit(samples).agg(F.to_json(F.max("point"))).first()[0]
-    if last is None:
-        return F.lit(True)
-    return point <= _sorted_literal(f"[{last}]", sample)[0]
+def _sample(points: DataFrame, slices: int, row_count: int) -> DataFrame:
+    return points.sample(min(1.0, slices * _SAMPLES_PER_SLICE / max(row_count, 1)), seed=0)
 
 
 def _sorted_literal(points_json: str, sample: DataFrame) -> Column:

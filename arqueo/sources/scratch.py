@@ -6,6 +6,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -19,13 +20,13 @@ def new_folder(spark: SparkSession, label: str) -> OwnFolder:
     return OwnFolder(Folder(spark, _shared_root(spark)), label)
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into a Parquet table and return that table.
+def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute the rows once into a Parquet table and return that table, in ``spark`` if that is given.
 
     This cuts lineage like a checkpoint, and its readers also get column pruning and true sizes
     to plan their joins with.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     folder = new_folder(spark, "stage")
     scope = _staged_in_scope.get()
     if scope is not None:
@@ -36,11 +37,11 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
-def stage_measuring(rows: DataFrame, figure: Column) -> tuple[DataFrame, int]:
-    """``stage`` the rows and take one aggregate ``figure`` from them on the way."""
+def stage_measuring(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``stage`` the rows and take aggregate ``figures`` from them on the way."""
     observation = Observation()
-    staged = stage(rows.observe(observation, figure.alias("figure")))
-    return staged, observation.get["figure"]
+    staged = stage(rows.observe(observation, *(figure.alias(name) for name, figure in figures.items())))
+    return staged, observation.get
 
 
 @contextmanager

@@ -1,11 +1,14 @@
 """The bank's input tables. Schemas are declared, never inferred."""
 
-from dataclasses import dataclass
+import re
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from arqueo.sources.files import Folder
+
 
 @dataclass(frozen=True)
 class Table:
@@ -23,11 +26,20 @@ class Table:
         """Read ``<data_dir>/<name>.parquet``, be it one file or a folder of them."""
         return spark.read.schema(self.ddl).parquet(f"{data_dir}/{self.name}.parquet")
 
+    def read_stream(self, folder: Folder) -> DataFrame:
+        """The Parquet files that are in the folder or arrive there, at any depth."""
+        return folder.spark.readStream.schema(self.ddl).parquet(folder.path, recursiveFileLookup=True)
+
     def empty(self, spark: SparkSession) -> DataFrame:
         """The table without rows, in a form that the optimizer removes from any plan."""
         nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema)
         return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
+    def with_wide(self, *amounts: str) -> "Table":
+        """The same table with room for sums in these money columns."""
+        ddl = re.sub(rf"\b({'|'.join(amounts)}) decimal\(18,2\)", r"\1 decimal(28,2)", self.ddl)
+        return replace(self, ddl=ddl)
+
 
 LEGACY_TRANSACTIONS = Table("transacciones_csv", "linea bigint, id string, fecha string, monto string, tipo string")
 LEGACY_INTEREST = Table(
@@ -79,4 +91,4 @@ REQUEST_ORDER = ("recibida_en", "solicitud_id")
 ARRIVAL_ORDER = ("recibido_en", "mensaje_id")
 
 # The warehouse's account table: balances are sums, so they are wider than in the input.
-STORED_ACCOUNTS = Table(ACCOUNTS.name, ACCOUNTS.ddl.replace("decimal(18,2)", "decimal(28,2)"), key=("cuenta_id",))
+STORED_ACCOUNTS = replace(ACCOUNTS.with_wide("saldo_final", "interes_total"), key=("cuenta_id",))

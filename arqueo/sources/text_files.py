@@ -52,18 +52,19 @@ def numbered_lines(ordered: DataFrame) -> DataFrame:
     )
 
 
-def write_deliveries(lines: DataFrame, path: str) -> None:
-    """Lay ``archivo``, ``numero`` and ``texto`` out as one folder of parts per delivery.
+def write_deliveries(lines: DataFrame, path: str, *grouped_by: str) -> None:
+    """Lay ``archivo``, ``numero`` and ``texto`` out as one folder of parts per delivery, under ``grouped_by``.
 
     Every delivery starts with its line 1, the header, or with an empty line when that is missing.
     """
-    headers = lines.groupBy("archivo").agg(F.expr("coalesce(max(IF(numero = 1, texto, NULL)), '')").alias("texto"))
+    folders = [*grouped_by, "archivo"]
+    headers = lines.groupBy(*folders).agg(F.expr("coalesce(max(IF(numero = 1, texto, NULL)), '')").alias("texto"))
     (
         lines.where("numero <> 1")
         .unionByName(headers, allowMissingColumns=True)
-        .orderBy("archivo", F.asc_nulls_first("numero"))
-        .select("archivo", "texto")
-        .write.partitionBy("archivo")
+        .orderBy(*folders, F.asc_nulls_first("numero"))
+        .select(*folders, "texto")
+        .write.partitionBy(*folders)
         .text(path, lineSep="\n")
     )
 

@@ -58,6 +58,10 @@ class Warehouse:
         number = self.last_batch(journal)
         return None if all(self._has(table, number) for table in derived) else number
 
+    def replaced_since(self, table: Table, number: int) -> bool:
+        """Whether the table was written in full after that batch, so that rows may have left it."""
+        return any(batch.is_full and batch.number > number for batch in self._batches(table))
+
     def read(self, table: Table, since: int = 0, before: int | None = None) -> DataFrame:
         """The table's rows, counting only the batches numbered from ``since`` and below ``before``."""
         batches = [
@@ -73,10 +77,14 @@ class Warehouse:
         """The rows of one batch."""
         return self.read(table, since=number, before=number + 1)
 
+    def read_stream(self, table: Table) -> DataFrame:
+        """An append-only table as a stream. Its batches appear whole and in order."""
+        return table.read_stream((self.root / table.name).create())
+
     def seed(self, table: Table, rows: DataFrame) -> None:
-        """Give the table its starting rows, unless it was written before."""
+        """Give the table its starting rows, unless it was written before. Columns that they lack are null."""
         if self.last_batch(table) is None:
-            self.replace(table, rows, 0)
+            self.replace(table, rows.to(table.schema), 0)
 
     def replace(self, table: Table, rows: DataFrame, number: int) -> int:
         """Make ``rows`` the whole table, and return how many there are."""
