@@ -23,6 +23,11 @@ class Registry:
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
 
+    def start_with(self, clients: DataFrame) -> "Registry":
+        """Give the registry its first clients, unless it has some."""
+        self.warehouse.seed(STORED_CLIENTS, clients)
+        return self
+
     def register(self, requests: DataFrame) -> None:
         """Apply the registrations among the requests."""
         self._apply(requests, registration_outcomes)

@@ -6,7 +6,7 @@ from arqueo.functions.numbers import or_zero
 from arqueo.plans.clients.changes import change_outcomes, profile_history
 from arqueo.plans.clients.jobs import Registry
 from arqueo.plans.clients.screening import PROFILE_CHANGE, REGISTRATION, STATUS_CHANGE, rut_verdicts, screened
-from arqueo.plans.clients.tables import CONTACT_FIELDS, STORED_CLIENTS
+from arqueo.plans.clients.tables import CONTACT_FIELDS
 from arqueo.sources.tables import CLIENT_REQUESTS, CLIENTS
 from arqueo.sources.warehouse import Warehouse
 
@@ -24,7 +24,7 @@ def client_request_screening(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def client_registration_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register new clients; return each request's result with the client that was written for it."""
-    registry = fresh_registry(spark, data_dir)
+    registry = Registry(Warehouse.fresh(spark)).start_with(CLIENTS.read(spark, data_dir))
     registry.register(CLIENT_REQUESTS.read(spark, data_dir))
     outcomes = registry.outcomes().select("solicitud_id", "resultado", "rut", "cliente_id")
     refused, applied = outcomes.where("cliente_id IS NULL"), outcomes.where("cliente_id IS NOT NULL")
@@ -34,7 +34,7 @@ def client_registration_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def client_profile_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge profile and status changes into the registry; return it with each client's number of changes."""
-    registry = fresh_registry(spark, data_dir)
+    registry = Registry(Warehouse.fresh(spark)).start_with(CLIENTS.read(spark, data_dir))
     registry.merge_changes(CLIENT_REQUESTS.read(spark, data_dir))
     changes = or_zero("changes").alias("changes")
     return registry.clients().select("cliente_id", "rut", *CONTACT_FIELDS, "segmento", "estado", "actualizado_en", changes)
@@ -44,10 +44,3 @@ def client_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each client's profile and status, with the period in which it held."""
     clients = CLIENTS.read(spark, data_dir)
     return profile_history(change_outcomes(CLIENT_REQUESTS.read(spark, data_dir), clients), clients)
-
-
-def fresh_registry(spark: SparkSession, data_dir: str) -> Registry:
-    """A registry in a new warehouse, starting from the folder's clients."""
-    warehouse = Warehouse.fresh(spark)
-    warehouse.seed(STORED_CLIENTS, CLIENTS.read(spark, data_dir))
-    return Registry(warehouse)

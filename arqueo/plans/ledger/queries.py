@@ -118,14 +118,7 @@ def payment_refusal_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.refusal_report(settle(REQUESTS.read(spark, data_dir), Books.read(spark, data_dir), PAYMENT_OPERATIONS))
 
 
-def fresh_ledger(spark: SparkSession, data_dir: str, operations: Collection[str]) -> Ledger:
-    """A ledger in a new warehouse, whose books start as the folder's tables."""
-    ledger = Ledger(Warehouse.fresh(spark), operations)
-    ledger.open_books(Books.read(spark, data_dir))
-    return ledger
-
-
 def _posted(spark: SparkSession, data_dir: str, operations: Collection[str]) -> Ledger:
-    ledger = fresh_ledger(spark, data_dir, operations)
+    ledger = Ledger(Warehouse.fresh(spark), operations).open_books(Books.read(spark, data_dir))
     ledger.post(REQUESTS.read(spark, data_dir))
     return ledger

@@ -64,5 +64,5 @@ class RunHistory:
 
     def steps(self) -> DataFrame:
         """The state of every step: its last attempt, with counts and duration."""
-        records = self._folder.spark.read.schema(_RECORD).json(self._folder.path)
+        records = self._folder.spark.read.schema(_RECORD).json(self._folder.create().path)
         return first_per_key(records, ["job", "step"], [F.desc("attempts"), F.col("status") == STARTED])

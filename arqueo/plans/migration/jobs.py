@@ -2,13 +2,14 @@
 
 import logging
 import time
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from arqueo.operators.parallel import side_by_side
+from arqueo.plans.migration.controls import verify_summary
 from arqueo.plans.migration.history import RunHistory, Step, StepCounts
 from arqueo.plans.migration.interest import migrated_accounts, without_duplicates
 from arqueo.plans.migration.layouts import INTEREST_JOB, STATEMENTS_JOB, TRANSACTIONS_JOB, layouts
@@ -92,17 +93,18 @@ class Migration:
                 log.warning("job %s failed (%s); relaunching in %.1f s", job, error, wait)
                 time.sleep(wait)
 
-    def run_all(self, inputs: Mapping[str, DataFrame]) -> dict[str, Exception]:
-        """Run a job per input, side by side, and return the errors of those that failed."""
+    def run_all(self, jobs: Collection[str], read_input: Callable[[str], DataFrame]) -> dict[str, Exception]:
+        """Run the jobs side by side, check each summary against its detail, and return the errors by job."""
         failures = {}
 
         def attempt(job: str) -> None:
             try:
-                self.run(job, inputs[job])
+                self.run(job, read_input(job))
+                verify_summary(self.warehouse, job)
             except Exception as error:
                 failures[job] = error
 
-        side_by_side(self.warehouse.spark, *(partial(attempt, job) for job in inputs))
+        side_by_side(self.warehouse.spark, *(partial(attempt, job) for job in jobs))
         return failures
 
     def _load(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from arqueo.operators.parallel import side_by_side
 from arqueo.plans.migration import audits, profiles, rejects
-from arqueo.plans.migration.controls import control_totals, dry_run, verify_summary
+from arqueo.plans.migration.controls import control_totals, dry_run
 from arqueo.plans.migration.history import RunHistory, Step, StepCounts
 from arqueo.plans.migration.interest import calculated_interest, duplicates, loaded_interest, migrated_accounts
 from arqueo.plans.migration.jobs import Migration
@@ -57,10 +57,9 @@ def annual_statements_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def migration_run_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the three jobs, check each summary against its detail and return the control totals."""
     warehouse = _warehouse_with_accounts(spark, data_dir)
-    failures = Migration(warehouse, WHOLE_HISTORY).run_all(_inputs(spark, data_dir))
+    failures = Migration(warehouse, WHOLE_HISTORY).run_all(JOBS, _inputs(spark, data_dir).get)
     if failures:
         raise ExceptionGroup("migration jobs failed", list(failures.values()))
-    side_by_side(spark, *(partial(verify_summary, warehouse, job) for job in JOBS))
     return control_totals(warehouse)
 
 

@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arqueo.operators.parallel import side_by_side
-from arqueo.plans.clients.queries import fresh_registry
+from arqueo.plans.clients.jobs import Registry
 from arqueo.plans.clients.tables import CONTACT_FIELDS
 from arqueo.plans.deliveries.intake import Intake
 from arqueo.plans.deliveries.lines import layout_name
-from arqueo.plans.ledger.queries import fresh_ledger
+from arqueo.plans.ledger.jobs import Ledger
+from arqueo.plans.ledger.settlement import Books
 from arqueo.plans.ledger.tables import OUTBOX
-from arqueo.plans.ledger.vocabulary import ALL_OPERATIONS, PAYMENT_OPERATIONS
+from arqueo.plans.ledger.vocabulary import PAYMENT_OPERATIONS
 from arqueo.plans.migration.layouts import TRANSACTIONS_JOB
 from arqueo.plans.migration.tables import DAILY_SUMMARY
 from arqueo.sources.tables import (
@@ -99,7 +100,7 @@ def atm_unconfirmed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def client_changes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clients that a change feed altered, although it came in the order of its ids and not of its times."""
-    registry = fresh_registry(spark, data_dir)
+    registry = Registry(Warehouse.fresh(spark)).start_with(CLIENTS.read(spark, data_dir))
     _fed(ClientChangeStream(registry), data_dir, CLIENT_REQUESTS, ("solicitud_id",))
     changed = registry.clients().where("changes > 0")
     return changed.select("cliente_id", *CONTACT_FIELDS, "segmento", "estado", "actualizado_en")
@@ -115,14 +116,14 @@ def delivery_folder_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every request when the whole ledger runs continuously."""
-    ledger = fresh_ledger(spark, data_dir, ALL_OPERATIONS)
+    ledger = Ledger(Warehouse.fresh(spark)).open_books(Books.read(spark, data_dir))
     _fed(LedgerStream(ledger), data_dir, REQUESTS, REQUEST_ORDER)
     return ledger.outcomes().select("solicitud_id", "operacion", "resultado", "cuenta_id", "saldo")
 
 
 def request_to_notification_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The notifications that payment requests lead to, through the ledger, its topic and a separate subscriber."""
-    ledger = fresh_ledger(spark, data_dir, PAYMENT_OPERATIONS)
+    ledger = Ledger(Warehouse.fresh(spark), PAYMENT_OPERATIONS).open_books(Books.read(spark, data_dir))
     notifier, topic = Notifier(ledger.warehouse), ledger.warehouse.read_stream(OUTBOX)
     with replay(REQUESTS, REQUESTS.read(spark, data_dir), REQUEST_ORDER) as feed:
         for _ in feed.releases():

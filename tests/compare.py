@@ -21,6 +21,10 @@ def records(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 
 
+def picked(rows: Iterable[dict], *names: str) -> list[dict]:
+    return [{name: row[name] for name in names} for row in rows]
+
+
 def assert_same_records(actual: Iterable[dict], expected: Iterable[dict]) -> None:
     """The same records, as often each, in any order."""
     actual, expected = Counter(map(_frozen, actual)), Counter(map(_frozen, expected))
