@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from arqueo.functions.text import PADDING_PATTERN, is_blank
+from arqueo.functions.text import PADDING_PATTERN, is_blank, trimmed
 
 # The formats that legacy files use. A date that does not start with its year starts with its day.
 DATE_FORMATS = ("yyyy-MM-dd", "yyyy/MM/dd", "dd-MM-yyyy", "dd/MM/yyyy")
@@ -14,19 +14,23 @@ DATE_FORMATS = ("yyyy-MM-dd", "yyyy/MM/dd", "dd-MM-yyyy", "dd/MM/yyyy")
 # JSON options that write times to the microsecond; Spark's default stops at milliseconds.
 EXACT_JSON_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
-_YEAR = r"((?!0000)\d{4})"
-_YEAR_FIRST = rf"{_YEAR}([-/])(\d\d)\2(\d\d)"
-_DAY_FIRST = rf"(\d\d)([-/])(\d\d)\6{_YEAR}"
-_DATE_OR_ANYTHING = rf"(?s)^(?:{PADDING_PATTERN}(?:{_YEAR_FIRST}|{_DAY_FIRST}){PADDING_PATTERN}|.*)\z"
+_YEAR = r"(?!0000)\d{4}"
+_YEAR_FIRST = rf"^{PADDING_PATTERN}{_YEAR}([-/])\d\d\1\d\d{PADDING_PATTERN}\z"
+_DAY_FIRST = rf"^{PADDING_PATTERN}\d\d([-/])\d\d\1{_YEAR}{PADDING_PATTERN}\z"
 
 
 def parse_date(text: Column | str) -> Column:
     """A real date in one of ``DATE_FORMATS``, else null; day and month are never swapped or rolled over.
 
-    One pattern rewrites all four formats to ISO order, which costs far less than four parsers
-    that fail by exception.
+    The text is put in ISO order and cast, which costs far less than four parsers that fail by exception.
     """
-    return F.regexp_replace(text, _DATE_OR_ANYTHING, "$1$8-$3$7-$4$5").try_cast("date")
+    bare = F.when(F.octet_length(text) == len(DATE_FORMATS[0]), F.trim(text)).otherwise(trimmed(text))
+    reordered = F.concat_ws("-", F.substring(bare, 7, 4), F.substring(bare, 4, 2), F.substring(bare, 1, 2))
+    return (
+        F.when(F.regexp_like(text, F.lit(_YEAR_FIRST)), F.replace(text, F.lit("/"), F.lit("-")))
+        .when(F.regexp_like(text, F.lit(_DAY_FIRST)), reordered)
+        .try_cast("date")
+    )
 
 
 def date_shape(text: Column | str) -> Column:

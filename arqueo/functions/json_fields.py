@@ -2,31 +2,100 @@
 
 ``from_json`` coerces between types and ignores whatever follows the first value. Parsing to a
 variant keeps each field's JSON type, so a number sent as text can be told from a number.
+
+That is slow, and most objects do not need it. A *compact* object is spelled as ``to_json`` would:
+every field once and in order, with no spacing, nulls or escapes. One pattern proves such a text
+readable, and its values can then be cut out from between the quotes.
 """
 
+import re
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arqueo.functions.numbers import MONEY
+from arqueo.operators.projection import evaluate_once
 
 
 class JsonType(NamedTuple):
-    """A field type: what it is read as, the variant types it may come from and the shape of its text."""
+    """A field type: what it is read as, the variant types it may come from, and its compact spelling."""
 
     sql_type: str
     variant_types: tuple[str, ...]
-    pattern: str | None = None
+    compact: str
+    has_other_spellings: bool = True
+
+    @property
+    def is_quoted(self) -> bool:
+        return self.variant_types == ("STRING",)
+
+
+class Field(NamedTuple):
+    """A field of an object, and the column that it becomes."""
+
+    json_name: str
+    column: str
+    json_type: JsonType
+
 
+# Printable ASCII but for quote and backslash. Java matches a listed set faster than ranges.
+_UNESCAPED = "".join(re.escape(chr(code)) for code in range(0x20, 0x7F) if chr(code) not in '"\\')
 
-TEXT = JsonType("string", ("STRING",))
-INTEGER = JsonType("bigint", ("BIGINT",))
-AMOUNT = JsonType(MONEY, ("BIGINT", "DECIMAL", "DOUBLE"))
-LOCAL_TIME = JsonType("timestamp_ntz", ("STRING",), r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?\z")
+TEXT = JsonType("string", ("STRING",), f"[{_UNESCAPED}]*")
+INTEGER = JsonType("bigint", ("BIGINT",), r"-?(?:0|[1-9]\d{0,17})")
+AMOUNT = JsonType(MONEY, ("BIGINT", "DECIMAL", "DOUBLE"), r"-?(?:0|[1-9]\d{0,15})(?:\.\d\d?)?")
+LOCAL_TIME = JsonType(
+    "timestamp_ntz", ("STRING",), r"\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d(?:\.\d+)?)?", has_other_spellings=False
+)
 
 
-def parse_document(text: Column) -> Column:
+def with_object_fields(rows: DataFrame, text: Column, fields: Sequence[Field]) -> DataFrame:
+    """Add a column per field, and ``readable``: whether the text is one object whose fields fit their types.
+
+    Missing fields are null and other fields are ignored.
+    """
+    is_compact, document = F.col("_is_compact"), F.col("_document")
+    variants = {f"_{field.column}": F.try_variant_get(document, f"$[0].{field.json_name}", "variant") for field in fields}
+    values = {
+        field.column: F.when(is_compact, cut_out).otherwise(_typed(F.col(variant), field.json_type))
+        for field, variant, cut_out in zip(fields, variants, _compact_values(text, fields))
+    }
+    misfits = (
+        F.isnull(value) & (is_compact | (F.isnotnull(variant) & ~F.is_variant_null(variant)))
+        for value, variant in zip(values, variants)
+    )
+    matched = rows.withColumn("_is_compact", text.rlike(_compact_pattern(fields)).eqNullSafe(True))
+    parsed = evaluate_once(matched.withColumn("_document", F.when(~is_compact, _parsed(text))), **variants)
+    readable = (is_compact | _is_one_object(text, document)) & ~F.greatest(F.lit(False), *misfits)
+    return evaluate_once(parsed.withColumns(values), readable=readable).drop("_is_compact", "_document", *variants)
+
+
+def _compact_pattern(fields: Sequence[Field]) -> str:
+    members = (
+        f'"{re.escape(name)}":' + (f'"{json_type.compact}"' if json_type.is_quoted else json_type.compact)
+        for name, _, json_type in fields
+    )
+    return rf"^\{{{','.join(members)}\}}\z"
+
+
+def _compact_values(text: Column, fields: Sequence[Field]) -> list[Column]:
+    """A quoted value lies between two quotes; a number too, but with a colon before it and a separator after it."""
+    values, quotes = [], 0
+    for field in fields:
+        if field.json_type.is_quoted:
+            quotes += 4
+            spelling = F.substring_index(F.substring_index(text, '"', quotes), '"', -1)
+        else:
+            quotes += 2
+            after_colon = F.substring_index(F.substring_index(text, '"', quotes + 1), ":", -1)
+            spelling = F.substring_index(after_colon, "}" if field is fields[-1] else ",", 1)
+        values.append(spelling.try_cast(field.json_type.sql_type))
+    return values
+
+
+def _parsed(text: Column) -> Column:
     """The variant ``[<text>, <hash of the text>]``, or null when that is not JSON.
 
     Spark's parser stops after one value. Finding the hash in second place proves that the text
@@ -35,25 +104,13 @@ def parse_document(text: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
 
 
-def is_one_object(text: Column, document: Column) -> Column:
-    """True when ``text``, parsed into ``document``, is exactly one JSON object; never null."""
-    is_one_value = F.try_variant_get(document, "$[1]", "bigint").eqNullSafe(F.xxhash64(text))
-    return is_one_value & text.rlike(r"^\s*+\{")
-
-
-def raw_field(document: Column, name: str) -> Column:
-    """A top-level field as a variant; null when it is missing."""
-    return F.try_variant_get(document, f"$[0].{name}", "variant")
-
-
-def typed_value(field: Column, json_type: JsonType) -> Column:
-    """The field's value, or null when it does not fit ``json_type``."""
-    fits = F.substring_index(F.schema_of_variant(field), "(", 1).isin(*json_type.variant_types)
-    if json_type.pattern:
-        fits &= field.cast("string").rlike(json_type.pattern)
-    return F.when(fits, field.try_cast(json_type.sql_type))
+def _is_one_object(text: Column, document: Column) -> Column:
+    return F.try_variant_get(document, "$[1]", "bigint").eqNullSafe(F.xxhash64(text)) & text.rlike(r"^\s*+\{")
 
 
-def is_misfit(field: Column, value: Column) -> Column:
-    """True when the field holds something but ``typed_value`` could not read it; never null."""
-    return value.isNull() & field.isNotNull() & ~F.is_variant_null(field)
+def _typed(variant: Column, json_type: JsonType) -> Column:
+    """The variant's value, or null when it does not fit ``json_type``."""
+    fits = F.substring_index(F.schema_of_variant(variant), "(", 1).isin(*json_type.variant_types)
+    if not json_type.has_other_spellings:
+        fits &= variant.cast("string").rlike(rf"^{json_type.compact}\z")
+    return F.when(fits, variant.try_cast(json_type.sql_type))

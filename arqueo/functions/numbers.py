@@ -10,7 +10,6 @@ TOTAL = "decimal(28,2)"
 
 _INTEGER = rf"^{PADDING_PATTERN}[+-]?\d++{PADDING_PATTERN}\z"
 _AMOUNT = rf"^{PADDING_PATTERN}([+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?){PADDING_PATTERN}\z"
-_AMOUNT_PARTS = r"^[+-]?(\d*)\.?(\d*)(?:[eE](.+))?"
 # Zero with an exponent, or an exponent below -999: both round to zero, but a cast would expand them first.
 _VANISHING = r"^[+-]?(?:[0.]++[eE]|[\d.]++[eE]-0*+\d{4})"
 
@@ -39,14 +38,14 @@ def written_sign(literal: Column, rounded: Column) -> Column:
 def plain_notation(literal: Column) -> Column:
     """An ``amount_literal`` without exponent, keeping its written decimals: ``-1.50e1`` reads ``-15.0``.
 
-    Amounts too small to spell out stay as written.
+    Amounts too small to spell out stay as written. Each part is mentioned as rarely as possible,
+    since every mention is generated again and the JVM never compiles a method of over 8000 bytes.
     """
-    whole, fraction, exponent = (F.regexp_extract(literal, _AMOUNT_PARTS, group) for group in (1, 2, 3))
-    scale = F.length(fraction) - F.when(exponent == "", 0).otherwise(exponent.try_cast("int"))
-    zero = F.lit("0")
-    digits = F.concat(F.repeat(zero, scale + 1), whole, fraction, F.repeat(zero, -scale))
-    pointed = F.when(scale > 0, F.overlay(digits, F.lit("."), F.length(digits) - scale + 1, 0)).otherwise(digits)
-    signed = F.concat(F.regexp_extract(literal, "^-?", 0), F.regexp_replace(pointed, r"^0+(?=\d)", ""))
+    exponent = F.regexp_replace(literal, r"^[^eE]*+[eE]?([+-]?)", r"$1\0").try_cast("int")
+    scale, zero = F.length(F.regexp_extract(literal, r"\.(\d*)", 1)) - exponent, F.lit("0")
+    digits = F.concat(F.repeat(zero, scale + 1), F.regexp_replace(literal, r"[eE].*|\D", ""), F.repeat(zero, -scale))
+    pointed = F.reverse(F.overlay(F.reverse(digits), F.lit("."), F.greatest(scale + 1, F.lit(1)), 0))
+    signed = F.concat(F.when(literal.startswith("-"), "-").otherwise(""), F.regexp_replace(pointed, r"^0+\B|\.$", ""))
     return F.when(literal.rlike(rf"^-?[1-9]\d*+(?:\.\d++)?\z|{_VANISHING}"), literal).otherwise(signed)
 
 

@@ -29,7 +29,7 @@ def or_empty(text: Column | str) -> Column:
 
 def is_blank(text: Column | str) -> Column:
     """True for null and for text that is empty once trimmed; never null."""
-    return trimmed(or_empty(text)) == ""
+    return ~F.regexp_like(text, F.lit(r"[^\x00-\x20]")).eqNullSafe(True)
 
 
 def folded(text: Column | str) -> Column:
@@ -65,7 +65,7 @@ def sentence(*parts: Column | str) -> Column:
 
 def joined_notes(*notes: Column) -> Column:
     """The notes that are not null, joined with semicolons; null when there are none."""
-    return F.when(F.coalesce(*notes).isNotNull(), F.concat_ws("; ", *notes))
+    return F.nullif(F.concat_ws("; ", *notes), F.lit(""))
 
 
 @cache

@@ -1,25 +1,12 @@
 """The two topics: what their messages hold, and how they are written and read."""
 
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arqueo.functions.dates import EXACT_JSON_TIMES
-from arqueo.functions.json_fields import (
-    AMOUNT,
-    INTEGER,
-    LOCAL_TIME,
-    TEXT,
-    JsonType,
-    is_misfit,
-    is_one_object,
-    parse_document,
-    raw_field,
-    typed_value,
-)
-from arqueo.operators.projection import evaluate_once
+from arqueo.functions.json_fields import AMOUNT, INTEGER, LOCAL_TIME, TEXT, Field, with_object_fields
 from arqueo.operators.ranking import first_per_key
 from arqueo.sources.tables import ARRIVAL_ORDER, Table
 
@@ -28,14 +15,6 @@ UNUSUAL_AMOUNT = "MONTO_INUSUAL"
 HIGH = "ALTA"
 
 
-class Field(NamedTuple):
-    """A field of a message body, and the column that it becomes."""
-
-    json_name: str
-    column: str
-    json_type: JsonType
-
-
 @dataclass(frozen=True)
 class Topic:
     """A topic with the type header of its messages. The first field is their id, the last their time."""
@@ -80,18 +59,9 @@ class Topic:
 
     def inspect(self, messages: DataFrame) -> DataFrame:
         """This topic's messages with their fields and a ``status``: its own, ``UNREADABLE`` or ``NO_ID``."""
-        body, document = F.col("cuerpo"), F.col("document")
-        raw = {f"raw_{field.column}": raw_field(document, field.json_name) for field in self.fields}
-        values = {field.column: typed_value(F.col(name), field.json_type) for field, name in zip(self.fields, raw)}
-        misfits = F.greatest(*(is_misfit(F.col(name), F.col(value)) for name, value in zip(raw, values)))
-        status = (
-            F.when(~is_one_object(body, document) | misfits, "UNREADABLE")
-            .when(F.isnull(self.id_column), "NO_ID")
-            .otherwise(self.status)
-        )
-        parsed = messages.where(self.carries()).withColumn("document", parse_document(body))
-        typed = parsed.withColumns(raw).withColumns(values)
-        return evaluate_once(typed, status=status).drop("document", *raw)
+        status = F.when(~F.col("readable"), "UNREADABLE").when(F.isnull(self.id_column), "NO_ID").otherwise(self.status)
+        decoded = with_object_fields(messages.where(self.carries()), F.col("cuerpo"), self.fields)
+        return decoded.withColumn("status", status).drop("readable")
 
     def deliveries(self, messages: DataFrame) -> DataFrame:
         """Every usable message of this topic, decoded, redeliveries included. Works on streams too."""
