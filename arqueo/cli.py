@@ -58,7 +58,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _migrate(spark: SparkSession, options: Namespace) -> int:
     warehouse = Warehouse(spark, options.warehouse)
-    if options.data and (Folder(spark, options.data) / f"{ACCOUNTS.name}.parquet").exists():
+    if options.data and ACCOUNTS.files(spark, options.data).exists():
         warehouse.seed(STORED_ACCOUNTS, ACCOUNTS.read(spark, options.data))
 
     def read_input(job: str) -> DataFrame:

@@ -27,3 +27,12 @@ def lookup(
     row_route = f"IF({keyless}, hash({spread_nulls_by}), {route})" if spread_nulls_by else route
     routed = rows.selectExpr("*", f"{row_route} AS _route")
     return routed.join(table.selectExpr("*", f"{route} AS _route"), [*keys, "_route"], how).drop("_route")
+
+
+def not_yet_in(rows: DataFrame, journal: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` a stored journal lacks.
+
+    Keys grow with time, so limiting the journal to their range lets the scan skip its older files.
+    """
+    lowest, highest = rows.agg(F.min(key), F.max(key)).first()
+    return rows.join(journal.where(F.col(key).between(lowest, highest)), key, "left_anti")

@@ -15,11 +15,12 @@ from arqueo.functions.dates import EXACT_JSON_TIMES
 
 ROWS_PER_TASK = "spark.arqueo.rowsPerTask"
 SLICE = "_slice"
-FEWEST_SLICES, MOST_SLICES = 8, 20_000
+MOST_SLICES = 20_000
 
+_FEWEST_SLICES = 8
 _SAMPLES_PER_SLICE = 32
 # Slicing fewer rows than this costs more than it can save.
-_TRIVIAL_ROWS = 10_000
+_TRIVIAL_ROWS = 100_000
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -32,6 +33,12 @@ def tasks_for(spark: SparkSession, row_count: int) -> int:
     return ceil(row_count / rows_per_task(spark))
 
 
+def slices_for(spark: SparkSession, row_count: int) -> int:
+    """Into how many parts to cut the rows: none above ``rows_per_task``, and enough to use the cores."""
+    worth_a_core = min(spark.sparkContext.defaultParallelism, row_count * _FEWEST_SLICES // _TRIVIAL_ROWS)
+    return min(max(_FEWEST_SLICES, worth_a_core, tasks_for(spark, row_count)), MOST_SLICES)
+
+
 def hot_group_slice(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None
 ) -> Column | None:
@@ -44,7 +51,7 @@ def hot_group_slice(
     row_count = rows.count() if row_count is None else row_count
     if row_count <= min(_TRIVIAL_ROWS, rows_per_task(spark)):
         return None
-    slices = min(max(FEWEST_SLICES, tasks_for(spark, row_count)), MOST_SLICES)
+    slices = slices_for(spark, row_count)
     group, point = F.xxhash64(F.lit(0), *keys), F.struct(*keys, *order)
     sample = _sample(rows.select(group.alias("group"), point.alias("point")), slices, row_count)
     cuts = F.expr(f"filter(points, (p, i) -> i > 0 AND i % {_SAMPLES_PER_SLICE} = 0)")

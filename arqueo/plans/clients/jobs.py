@@ -51,7 +51,7 @@ class Registry:
         unfinished = self.warehouse.unfinished_batch(CLIENT_OUTCOMES, STORED_CLIENTS)
         if unfinished is not None:
             self._complete(unfinished)
-        new = requests.join(self.outcomes(), "solicitud_id", "left_anti")
+        new = self.warehouse.unrecorded(CLIENT_OUTCOMES, requests, "solicitud_id")
         number = self.warehouse.new_batch()
         with scratch_scope():
             self.warehouse.add(CLIENT_OUTCOMES, judge(new, self.clients()), number)

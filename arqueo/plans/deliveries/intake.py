@@ -62,5 +62,4 @@ class Intake:
         batches = {QUARANTINE: reduce(DataFrame.union, bad)}
         for name, layout in self.layouts.items():
             batches[DELIVERED[name]] = layout.clean(parsed[name].join(passed, "archivo", "left_semi"), *ORIGIN)
-        writes = (partial(self.warehouse.add, table, rows, number) for table, rows in batches.items())
-        side_by_side(self.warehouse.spark, *writes)
+        self.warehouse.add_all(batches, number)

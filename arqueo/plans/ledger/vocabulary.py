@@ -24,7 +24,7 @@ APPLIED, INVALID, NOT_OPERATIVE = "APLICADO", "DATOS_INVALIDOS", "CUENTA_NO_OPER
 
 def is_operation(*operations: str) -> Column:
     """True for requests of one of these kinds."""
-    return F.col("operacion").isin(*operations)
+    return F.expr(f"operacion IN ({', '.join(map(repr, operations))})")
 
 
 def effective_status() -> Column:

@@ -1,5 +1,6 @@
 """Folder operations on whichever file system a path names, through Hadoop's client."""
 
+from collections.abc import Iterator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -30,6 +31,12 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def file_sizes(self) -> Iterator[int]:
+        """The bytes of each file at any depth. The listing goes only as far as it is read."""
+        files = self._fs.listFiles(self._hadoop_path, True)
+        while files.hasNext():
+            yield files.next().getLen()
+
     def move_to(self, target: "Folder") -> None:
         """Rename in one step, so that readers of ``target`` see everything or nothing."""
         self._fs.mkdirs(target._hadoop_path.getParent())

@@ -3,28 +3,47 @@
 import re
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import islice
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from arqueo.sources.files import Folder
 
+# Spark cuts no file into splits below this size, although far less compressed text is worth a task.
+_SMALLEST_SPLIT_BYTES, _TEXT_BYTES_PER_TASK = 4 << 20, 128 << 10
+
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and columns. In a table with a ``key``, later rows replace earlier ones."""
+    """A table's name and columns.
+
+    In a table with a ``key``, later rows replace earlier ones. A table of raw text names in
+    ``spread_by`` columns that tell its rows apart, so that parsing them can be shared out evenly.
+    """
 
     name: str
     ddl: str
     key: tuple[str, ...] = ()
+    spread_by: tuple[str, ...] = ()
 
     @cached_property
     def schema(self) -> StructType:
         return StructType.fromDDL(self.ddl)
 
+    def scan(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The rows of ``<data_dir>/<name>.parquet``, be it one file or a folder of them."""
+        return spark.read.schema(self.ddl).parquet(self.files(spark, data_dir).path)
+
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """Read ``<data_dir>/<name>.parquet``, be it one file or a folder of them."""
-        return spark.read.schema(self.ddl).parquet(f"{data_dir}/{self.name}.parquet")
+        """``scan`` the table. Raw text is shuffled, but only when it has far fewer splits than there are cores."""
+        rows = self.scan(spark, data_dir)
+        tasks = _parsing_tasks(self.files(spark, data_dir)) if self.spread_by else None
+        return rows.repartition(tasks, *self.spread_by) if tasks else rows
+
+    def files(self, spark: SparkSession, data_dir: str) -> Folder:
+        return Folder(spark, f"{data_dir}/{self.name}.parquet")
 
     def read_stream(self, folder: Folder) -> DataFrame:
         """The Parquet files that are in the folder or arrive there, at any depth."""
@@ -41,15 +60,29 @@ class Table:
         return replace(self, ddl=ddl)
 
 
-LEGACY_TRANSACTIONS = Table("transacciones_csv", "linea bigint, id string, fecha string, monto string, tipo string")
+def _parsing_tasks(files: Folder) -> int | None:
+    """How many tasks the files' text would keep busy, if that is more than a scan gives it."""
+    cores = files.spark.sparkContext.defaultParallelism
+    sizes = list(islice(files.file_sizes(), cores))
+    splits = sum(ceil(size / _SMALLEST_SPLIT_BYTES) for size in sizes)
+    tasks = min(cores, sum(sizes) // _TEXT_BYTES_PER_TASK)
+    return tasks if tasks >= 2 * splits > 0 else None
+
+
+LEGACY_TRANSACTIONS = Table(
+    "transacciones_csv", "linea bigint, id string, fecha string, monto string, tipo string", spread_by=("linea",)
+)
 LEGACY_INTEREST = Table(
-    "intereses_csv", "linea bigint, cuenta_id string, nombre string, saldo string, edad string, tipo string"
+    "intereses_csv",
+    "linea bigint, cuenta_id string, nombre string, saldo string, edad string, tipo string",
+    spread_by=("linea",),
 )
 LEGACY_MOVEMENTS = Table(
     "movimientos_csv",
     "linea bigint, cuenta_id string, fecha string, transaccion string, monto string, descripcion string",
+    spread_by=("linea",),
 )
-DELIVERED_LINES = Table("entregas", "archivo string, numero bigint, texto string")
+DELIVERED_LINES = Table("entregas", "archivo string, numero bigint, texto string", spread_by=("archivo", "numero"))
 CLIENTS = Table(
     "clientes",
     """cliente_id bigint, rut string, nombre string, email string, telefono string, direccion string,
@@ -83,8 +116,12 @@ CLIENT_REQUESTS = Table(
     nombre string, email string, telefono string, direccion string, fecha_nacimiento date, segmento string,
     estado string""",
 )
-MESSAGES = Table("mensajes", "mensaje_id bigint, recibido_en timestamp_ntz, topico string, clase string, cuerpo string")
-ATM_LOG = Table("auditoria_atm", "linea_id bigint, registrado_en timestamp_ntz, texto string")
+MESSAGES = Table(
+    "mensajes",
+    "mensaje_id bigint, recibido_en timestamp_ntz, topico string, clase string, cuerpo string",
+    spread_by=("mensaje_id",),
+)
+ATM_LOG = Table("auditoria_atm", "linea_id bigint, registrado_en timestamp_ntz, texto string", spread_by=("linea_id",))
 
 # The order in which requests take effect, and the order in which messages reach a subscriber.
 REQUEST_ORDER = ("recibida_en", "solicitud_id")

@@ -5,15 +5,16 @@ and writing a number that exists does nothing, so a repeated write never doubles
 one leaves the table as it was. Published batches are never changed or removed.
 """
 
-from collections.abc import Callable
-from functools import reduce
+from collections.abc import Callable, Mapping
+from functools import partial, reduce
 from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from arqueo.operators.joins import join_nulls_equal
+from arqueo.operators.joins import join_nulls_equal, not_yet_in
+from arqueo.operators.parallel import side_by_side
 from arqueo.sources.files import Folder, OwnFolder
 from arqueo.sources.scratch import new_folder
 from arqueo.sources.tables import Table
@@ -21,6 +22,9 @@ from arqueo.sources.tables import Table
 # A keyed table is rewritten in full after this many batches, which bounds the merging at each read.
 _COMPACT_AFTER = 16
 
+# Sees a batch's written rows before anyone else can, and keeps them out by raising.
+Audit = Callable[[DataFrame], None]
+
 
 class _Batch(NamedTuple):
     number: int
@@ -64,10 +68,8 @@ class Warehouse:
 
     def read(self, table: Table, since: int = 0, before: int | None = None) -> DataFrame:
         """The table's rows, counting only the batches numbered from ``since`` and below ``before``."""
-        batches = [
-            batch for batch in self._batches(table) if since <= batch.number and (before is None or batch.number < before)
-        ]
-        paths = [batch.path for batch in _from_last_full(batches)]
+        batches = [batch for batch in self._batches(table) if before is None or batch.number < before]
+        paths = [batch.path for batch in _from_last_full(batches) if batch.number >= since]
         if not paths:
             return table.empty(self.spark)
         reader = self.spark.read.schema(table.ddl)
@@ -81,6 +83,10 @@ class Warehouse:
         """An append-only table as a stream. Its batches appear whole and in order."""
         return table.read_stream((self.root / table.name).create())
 
+    def unrecorded(self, journal: Table, rows: DataFrame, key: str) -> DataFrame:
+        """The rows whose ``key`` the journal does not hold."""
+        return rows if self.last_batch(journal) is None else not_yet_in(rows, self.read(journal), key)
+
     def seed(self, table: Table, rows: DataFrame) -> None:
         """Give the table its starting rows, unless it was written before. Columns that they lack are null."""
         if self.last_batch(table) is None:
@@ -88,41 +94,55 @@ class Warehouse:
 
     def replace(self, table: Table, rows: DataFrame, number: int) -> int:
         """Make ``rows`` the whole table, and return how many there are."""
-        return self._publish(table, rows, number, is_full=True, audit=None)
-
-    def add(self, table: Table, rows: DataFrame, number: int, audit: Callable[[DataFrame], None] | None = None) -> int:
-        """Append ``rows``, or upsert them when the table has a key, and return how many were written.
-
-        ``audit`` sees the written rows before anyone else can, and keeps them out by raising.
-        """
-        compact = bool(table.key) and len(_from_last_full(self._batches(table))) >= _COMPACT_AFTER
-        if compact:
-            rows = _merged([self.read(table), rows.to(table.schema)], table)
-        return self._publish(table, rows, number, is_full=compact, audit=audit)
+        return self._publish({table: rows}, number, {table}, {})[table]
+
+    def add(self, table: Table, rows: DataFrame, number: int, audit: Audit | None = None) -> int:
+        """Append ``rows``, or upsert them when the table has a key, and return how many were written."""
+        return self.add_all({table: rows}, number, {table: audit} if audit else None)[table]
+
+    def add_all(
+        self, batches: Mapping[Table, DataFrame], number: int, audits: Mapping[Table, Audit] | None = None
+    ) -> dict[Table, int]:
+        """``add`` to several tables. All are written side by side and audited, and only then published in order."""
+        compacted = {
+            table: _merged([self.read(table), rows.to(table.schema)], table)
+            for table, rows in batches.items()
+            if table.key and len(_from_last_full(self._batches(table))) >= _COMPACT_AFTER
+        }
+        return self._publish({**batches, **compacted}, number, set(compacted), audits or {})
 
     def _publish(
-        self, table: Table, rows: DataFrame, number: int, is_full: bool, audit: Callable[[DataFrame], None] | None
-    ) -> int:
-        if self._has(table, number):
-            return self.read_batch(table, number).count()
-        draft = OwnFolder(self.root / "_drafts", "batch")
-        written = Observation()
+        self, batches: Mapping[Table, DataFrame], number: int, in_full: set[Table], audits: Mapping[Table, Audit]
+    ) -> dict[Table, int]:
+        counts = {table: self.read_batch(table, number).count() for table in batches if self._has(table, number)}
+        drafts = {table: OwnFolder(self.root / "_drafts", "batch") for table in batches if table not in counts}
         try:
-            conformed = rows.select(*table.schema.names).to(table.schema)
-            conformed.observe(written, F.count("*").alias("rows")).write.parquet(draft.path)
-            if audit:
-                audit(self.spark.read.schema(table.ddl).parquet(draft.path))
-            draft.move_to(self.root / f"{table.name}/{number:010d}-{'full' if is_full else 'more'}")
+            writes = (partial(_write, table, batches[table], drafts[table], audits.get(table)) for table in drafts)
+            counts.update(zip(drafts, side_by_side(self.spark, *writes)))
+            for table, draft in drafts.items():
+                draft.move_to(self.root / f"{table.name}/{number:010d}-{'full' if table in in_full else 'more'}")
         finally:
-            draft.remove()
-        return written.get["rows"]
+            for draft in drafts.values():
+                draft.remove()
+        return counts
 
     def _has(self, table: Table, number: int | None) -> bool:
         return any(batch.number == number for batch in self._batches(table))
 
     def _batches(self, table: Table) -> list[_Batch]:
         folder = self.root / table.name
-        return [_Batch(int(name.split("-")[0]), name.endswith("full"), f"{folder.path}/{name}") for name in folder.names()]
+        return [
+            _Batch(int(name.split("-")[0]), name.endswith("full"), f"{folder.path}/{name}") for name in folder.names()
+        ]
+
+
+def _write(table: Table, rows: DataFrame, folder: Folder, audit: Audit | None) -> int:
+    written = Observation()
+    conformed = rows.selectExpr(*table.schema.names).to(table.schema)
+    conformed.observe(written, F.count("*").alias("rows")).write.parquet(folder.path)
+    if audit:
+        audit(folder.spark.read.schema(table.ddl).parquet(folder.path))
+    return written.get["rows"]
 
 
 def _from_last_full(batches: list[_Batch]) -> list[_Batch]:

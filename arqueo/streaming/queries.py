@@ -80,7 +80,7 @@ def topic_fanout_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     *steady, interrupted = archives = [
         EventArchive(warehouse, name) for name in ("notificaciones", "antifraude", "contabilidad")
     ]
-    with replay(MESSAGES, MESSAGES.read(spark, data_dir), ARRIVAL_ORDER) as feed:
+    with replay(MESSAGES, MESSAGES.scan(spark, data_dir), ARRIVAL_ORDER) as feed:
         for released in feed.releases():
             listening = steady if released else archives
             side_by_side(spark, *(partial(archive.catch_up, feed.stream) for archive in listening))
@@ -125,7 +125,7 @@ def request_to_notification_stream(spark: SparkSession, data_dir: str) -> DataFr
     """The notifications that payment requests lead to, through the ledger, its topic and a separate subscriber."""
     ledger = Ledger(Warehouse.fresh(spark), PAYMENT_OPERATIONS).open_books(Books.read(spark, data_dir))
     notifier, topic = Notifier(ledger.warehouse), ledger.warehouse.read_stream(OUTBOX)
-    with replay(REQUESTS, REQUESTS.read(spark, data_dir), REQUEST_ORDER) as feed:
+    with replay(REQUESTS, REQUESTS.scan(spark, data_dir), REQUEST_ORDER) as feed:
         for _ in feed.releases():
             side_by_side(spark, partial(LedgerStream(ledger).catch_up, feed.stream), partial(notifier.catch_up, topic))
     notifier.catch_up(topic)
@@ -136,6 +136,6 @@ def _fed(
     subscriber: Subscriber, data_dir: str, table: Table = MESSAGES, order: tuple[str, ...] = ARRIVAL_ORDER
 ) -> Warehouse:
     """Replay a table to the subscriber, and return the warehouse that it wrote to."""
-    with replay(table, table.read(subscriber.warehouse.spark, data_dir), order) as feed:
+    with replay(table, table.scan(subscriber.warehouse.spark, data_dir), order) as feed:
         feed.deliver_to(subscriber)
     return subscriber.warehouse

@@ -15,6 +15,7 @@ from arqueo.sources.text_files import scan_lines, write_deliveries
 from arqueo.streaming.subscriber import Subscriber
 
 _BATCH = "lote"
+_FEWEST_ROWS_PER_FILE = 5000
 
 
 @dataclass(frozen=True)
@@ -39,9 +40,11 @@ class Feed:
 
 
 def replay(table: Table, rows: DataFrame, order: Sequence[str], batches: int = 3) -> AbstractContextManager[Feed]:
-    """A feed of the rows in consecutive batches of ``order``."""
-    writer = rows.withColumn(_BATCH, even_slice(rows, order, batches)).write.partitionBy(_BATCH)
-    return _feed(rows.sparkSession, writer.parquet, table.read_stream)
+    """A feed of the rows in consecutive batches of ``order``, each in enough files for all cores to read."""
+    spark, count = rows.sparkSession, rows.count()
+    per_file = max(_FEWEST_ROWS_PER_FILE, count // (batches * spark.sparkContext.defaultParallelism))
+    writer = rows.withColumn(_BATCH, even_slice(rows, order, batches, count)).write.partitionBy(_BATCH)
+    return _feed(spark, writer.option("maxRecordsPerFile", per_file).parquet, table.read_stream)
 
 
 def replay_files(lines: DataFrame, batches: int = 3) -> AbstractContextManager[Feed]:
