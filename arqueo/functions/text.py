@@ -28,8 +28,8 @@ def or_empty(text: Column | str) -> Column:
 
 
 def is_blank(text: Column | str) -> Column:
-    """True for null and for text that is empty once trimmed; never null."""
-    return ~F.regexp_like(text, F.lit(r"[^\x00-\x20]")).eqNullSafe(True)
+    """True for null and for text that is empty once trimmed; never null. Most texts fail on their first byte."""
+    return (or_empty(text) < "!") & (trimmed(or_empty(text)) == "")
 
 
 def folded(text: Column | str) -> Column:
@@ -40,6 +40,14 @@ def folded(text: Column | str) -> Column:
     return F.when(is_ascii, lowered).otherwise(F.regexp_replace(F.translate(lowered, accented, plain), r"\p{M}", ""))
 
 
+def folds_to(text: Column | str, word: str) -> Column:
+    """Whether the ``folded`` text is this word of plain letters, without the cost of folding every other text."""
+    accented, plain = _accent_table()
+    spellings = (letter + "".join(a for a, p in zip(accented, plain) if p == letter) for letter in word)
+    letters = "".join(rf"[{spelling}]\p{{M}}*" for spelling in spellings)
+    return F.regexp_like(text, F.lit(rf"(?iu)^{PADDING_PATTERN}\p{{M}}*{letters}{PADDING_PATTERN}\z"))
+
+
 def normalised(text: Column | str) -> Column:
     """The canonical decomposition (NFD) of the trimmed, lower-cased text, without combining marks.
 

@@ -21,6 +21,8 @@ _FEWEST_SLICES = 8
 _SAMPLES_PER_SLICE = 32
 # Slicing fewer rows than this costs more than it can save.
 _TRIVIAL_ROWS = 100_000
+# A search among this many cuts is spelled out, so that it runs as generated code.
+_FEW_CUTS = 8
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -94,9 +96,19 @@ def _sorted_literal(points_json: str, sample: DataFrame) -> Column:
 
 def _cuts_up_to(point: Column, cuts: Column, most_cuts: int) -> Column:
     """How many of the sorted ``cuts`` lie at or before ``point``, by binary search."""
+    if most_cuts <= _FEW_CUTS:
+        return _unrolled_search(point, cuts, 0, most_cuts)
     strides = F.lit([1 << power for power in reversed(range(most_cuts.bit_length()))])
     return F.aggregate(
         strides,
         F.lit(0),
         lambda found, stride: F.when(F.get(cuts, found + stride - 1) <= point, found + stride).otherwise(found),
     )
+
+
+def _unrolled_search(point: Column, cuts: Column, fewest: int, most: int) -> Column:
+    if fewest == most:
+        return F.lit(fewest)
+    middle = (fewest + most) // 2
+    below, above = _unrolled_search(point, cuts, fewest, middle), _unrolled_search(point, cuts, middle + 1, most)
+    return F.when(F.get(cuts, middle) <= point, above).otherwise(below)

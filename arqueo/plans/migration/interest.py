@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arqueo.functions.numbers import MONEY, TOTAL, amount_literal, parse_integer, to_decimal, total
-from arqueo.functions.text import folded, is_blank, joined_notes, or_empty, sentence
+from arqueo.functions.text import folded, folds_to, is_blank, joined_notes, or_empty, sentence
 from arqueo.operators.joins import join_nulls_equal
 from arqueo.operators.projection import evaluate_once
 from arqueo.operators.ranking import first_per_key
@@ -56,7 +56,7 @@ def clean_interest(parsed: DataFrame, *origin: str) -> DataFrame:
         .withColumns(
             {
                 "age": parse_integer("edad"),
-                "unidentified": is_blank("nombre") | (folded("nombre") == "unknown"),
+                "unidentified": is_blank("nombre") | folds_to("nombre", "unknown"),
                 "interes_mensual": _monthly_interest(F.col("amount_text"), F.col("tasa_anual")),
             }
         )
