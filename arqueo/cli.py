@@ -1,46 +1,22 @@
 """The command line. It exits with 0 on success, 1 when a job fails and 2 when it is called wrongly."""
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
+from datetime import date
+from inspect import Parameter, getmembers, isfunction, signature
 
-from pyspark.sql import DataFrame, SparkSession
-
+from arqueo import commands
 from arqueo.catalogue import all_queries
-from arqueo.plans.clients.jobs import Registry
-from arqueo.plans.deliveries.intake import Intake
-from arqueo.plans.deliveries.merge import merge_deliveries, refresh_summary
-from arqueo.plans.deliveries.tables import FILES
-from arqueo.plans.ledger.jobs import Ledger
-from arqueo.plans.ledger.settlement import Books
-from arqueo.plans.ledger.tables import OUTBOX
-from arqueo.plans.migration.controls import control_totals
-from arqueo.plans.migration.jobs import Migration
-from arqueo.plans.migration.layouts import JOBS, layouts
+from arqueo.plans.migration.layouts import JOBS
+from arqueo.plans.serving.enquiries import Enquiries, NotFound
 from arqueo.session import get_session
-from arqueo.settings import ErrorCaps, LedgerSettings, MigrationSettings
-from arqueo.sources.files import Folder
-from arqueo.sources.tables import ACCOUNTS, ATM_LOG, CLIENT_REQUESTS, CLIENTS, MESSAGES, REQUESTS, STORED_ACCOUNTS
-from arqueo.sources.text_files import scan_lines
-from arqueo.sources.warehouse import Warehouse
-from arqueo.streaming.cash import BurstDetector, ConfirmationWatch
-from arqueo.streaming.continuous import ClientChangeStream, DeliveryStream, LedgerStream
-from arqueo.streaming.deduplication import ForgetfulDeduplicator
-from arqueo.streaming.figures import Accounting, BalanceTracker
-from arqueo.streaming.topics import AlertRecorder, Notifier
+from arqueo.settings import ErrorCaps, LedgerSettings
 
 log = logging.getLogger(__name__)
 
-_ALL_JOBS = "todos"
-_TOPIC_SUBSCRIBERS = {
-    "notifications": Notifier,
-    "alerts": AlertRecorder,
-    "accounting": Accounting,
-    "balances": BalanceTracker,
-    "bursts": BurstDetector,
-    "dedupe": ForgetfulDeduplicator,
-}
-_OTHER_STREAMS = ("ledger", "clients", "deliveries", "confirmations")
+# How the options of an enquiry are read. All others are whole numbers.
+_ENQUIRY_TYPES = {"reference": str, "name": str, "start": date.fromisoformat, "end": date.fromisoformat}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -50,139 +26,79 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except SystemExit as stop:
         return stop.code
     try:
-        return options.run(get_session(), options) or 0
+        options.run(get_session(), options)
+    except (commands.UsageError, NotFound) as error:
+        log.error("%s: %s", options.command, error)
+        return 1 if isinstance(error, NotFound) else 2
     except Exception:
         log.exception("%s failed", options.command)
         return 1
-
-
-def _migrate(spark: SparkSession, options: Namespace) -> int:
-    warehouse = Warehouse(spark, options.warehouse)
-    if options.data and ACCOUNTS.files(spark, options.data).exists():
-        warehouse.seed(STORED_ACCOUNTS, ACCOUNTS.read(spark, options.data))
-
-    def read_input(job: str) -> DataFrame:
-        layout, csv_path = layouts()[job], getattr(options, job)
-        if not csv_path and not options.data:
-            raise ValueError(f"give --{job} or --data")
-        return layout.read_csv(spark, csv_path) if csv_path else layout.source.read(spark, options.data)
-
-    migration = Migration(warehouse, _load_settings(options), options.run_id)
-    failures = migration.run_all(JOBS if options.job == _ALL_JOBS else [options.job], read_input)
-    print(f"run {migration.history.run_id}")
-    migration.history.steps().drop("run_id", "error").orderBy("job", "step").show()
-    control_totals(warehouse).show()
-    for job, error in failures.items():
-        log.error("%s failed: %s", job, error)
-    return int(bool(failures))
-
-
-def _ingest(spark: SparkSession, options: Namespace) -> None:
-    warehouse = Warehouse(spark, options.warehouse)
-    Intake(warehouse, settings=_load_settings(options)).ingest_folder(options.folder)
-    merge_deliveries(warehouse)
-    refresh_summary(warehouse)
-    warehouse.read(FILES).groupBy("layout", "status").count().orderBy("layout", "status").show()
-
-
-def _settle(spark: SparkSession, options: Namespace) -> None:
-    ledger = _ledger(Warehouse(spark, options.warehouse), options)
-    ledger.post(REQUESTS.read(spark, options.data))
-    _show_results(ledger.outcomes())
-
-
-def _clients(spark: SparkSession, options: Namespace) -> None:
-    registry = Registry(Warehouse(spark, options.warehouse)).start_with(CLIENTS.read(spark, options.data))
-    requests = CLIENT_REQUESTS.read(spark, options.data)
-    registry.register(requests)
-    registry.merge_changes(requests)
-    _show_results(registry.outcomes())
-
-
-def _stream(spark: SparkSession, options: Namespace) -> None:
-    warehouse, name = Warehouse(spark, options.warehouse), options.name
-    folder = Folder(spark, options.folder) if options.folder else None
-    if folder is None and name in _OTHER_STREAMS:
-        raise ValueError(f"{name} needs a --folder to watch")
-    if options.data is None and name in ("ledger", "clients", "accounting"):
-        raise ValueError(f"{name} needs the starting tables in --data")
-
-    if name == "ledger":
-        subscriber, stream = LedgerStream(_ledger(warehouse, options)), REQUESTS.read_stream(folder)
-    elif name == "clients":
-        registry = Registry(warehouse).start_with(CLIENTS.read(spark, options.data))
-        subscriber, stream = ClientChangeStream(registry), CLIENT_REQUESTS.read_stream(folder)
-    elif name == "deliveries":
-        intake = Intake(warehouse, settings=_load_settings(options))
-        subscriber, stream = DeliveryStream(intake), scan_lines(spark.readStream, folder.path)
-    elif name == "confirmations":
-        subscriber, stream = ConfirmationWatch(warehouse), ATM_LOG.read_stream(folder)
-    else:
-        static = [table.read(spark, options.data) for table in (ACCOUNTS, CLIENTS) if name == "accounting"]
-        subscriber = _TOPIC_SUBSCRIBERS[name](warehouse, *static)
-        stream = MESSAGES.read_stream(folder) if folder else warehouse.read_stream(OUTBOX)
-    subscriber.start(stream, options.every).awaitTermination()
-
-
-def _query(spark: SparkSession, options: Namespace) -> None:
-    result = all_queries()[options.name](spark, options.data)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=40)
-
-
-def _ledger(warehouse: Warehouse, options: Namespace) -> Ledger:
-    settings = LedgerSettings(alert_threshold=options.alert_threshold)
-    return Ledger(warehouse, settings=settings).open_books(Books.read(warehouse.spark, options.data))
-
-
-def _load_settings(options: Namespace) -> MigrationSettings:
-    return MigrationSettings(caps=ErrorCaps(options.max_invalid, options.max_malformed))
-
-
-def _show_results(outcomes: DataFrame) -> None:
-    outcomes.groupBy("operacion", "resultado").count().orderBy("operacion", "resultado").show(100, truncate=False)
-
-
-def _cap(text: str) -> int | None:
-    return None if text == "none" else int(text)
+    return 0
 
 
 def _parser() -> ArgumentParser:
-    stored, capped, alerting = (ArgumentParser(add_help=False) for _ in range(3))
+    stored, capped, alerting, data, optional_data = (ArgumentParser(add_help=False) for _ in range(5))
     stored.add_argument("--warehouse", required=True, help="folder of the written tables")
     capped.add_argument("--max-invalid", type=_cap, default=ErrorCaps().invalid_rows, help="a number, or none")
     capped.add_argument("--max-malformed", type=_cap, default=ErrorCaps().malformed_lines, help="a number, or none")
     alerting.add_argument("--alert-threshold", type=int, default=LedgerSettings().alert_threshold, help="in pesos")
+    for parent in (data, optional_data):
+        parent.add_argument("--data", required=parent is data, help="folder of the input tables, as <name>.parquet")
 
     parser = ArgumentParser("arqueo", description="Back-office data jobs for a retail bank.")
-    commands = parser.add_subparsers(dest="command", required=True)
+    subparsers = parser.add_subparsers(dest="command", required=True)
 
-    def command(run: Callable, summary: str, *parents: ArgumentParser, needs_data: bool | None = None) -> ArgumentParser:
-        added = commands.add_parser(run.__name__.lstrip("_"), help=summary, description=summary, parents=parents)
+    def command(run: Callable, *parents: ArgumentParser) -> ArgumentParser:
+        added = subparsers.add_parser(run.__name__, help=run.__doc__, description=run.__doc__, parents=parents)
         added.set_defaults(run=run)
-        if needs_data is not None:
-            added.add_argument("--data", required=needs_data, help="folder of the input tables, as <name>.parquet")
         return added
 
-    migrate = command(_migrate, "load the legacy files and print control totals", stored, capped, needs_data=False)
-    migrate.add_argument("--job", type=str.lower, choices=[*JOBS, _ALL_JOBS], default=_ALL_JOBS)
+    migrate = command(commands.migrate, stored, capped, optional_data)
+    migrate.add_argument("--job", type=str.lower, choices=[*JOBS, commands.ALL_JOBS], default=commands.ALL_JOBS)
     migrate.add_argument("--run-id", help="resume this earlier run")
     for job in JOBS:
         migrate.add_argument(f"--{job}", metavar="CSV", help="read this job's input from CSV instead of --data")
 
-    ingest = command(_ingest, "load newly delivered CSV files and update the transaction tables", stored, capped)
-    ingest.add_argument("--folder", required=True, help="where the files are")
-    command(_settle, "settle the requests on accounts", stored, alerting, needs_data=True)
-    command(_clients, "apply client registrations and changes", stored, needs_data=True)
+    command(commands.ingest, stored, capped).add_argument("--folder", required=True, help="where the files are")
+    command(commands.rebuild, stored)
+    command(commands.clients, stored, data)
+    command(commands.settle, stored, alerting, data)
+    command(commands.reconcile, stored, data)
 
-    stream = command(_stream, "run a streaming job from its saved progress", stored, capped, alerting, needs_data=False)
-    stream.add_argument("name", choices=[*_TOPIC_SUBSCRIBERS, *_OTHER_STREAMS])
+    stream = command(commands.stream, stored, capped, alerting, optional_data)
+    stream.add_argument("name", choices=commands.STREAMS)
     stream.add_argument("--folder", help="what to watch; topic subscribers default to the ledger's messages")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
 
-    query = command(_query, "run a ready-made query", needs_data=True)
+    export = command(commands.export, stored)
+    export.add_argument("channel", choices=["mobile", "web"])
+    export.add_argument("--output", required=True, help="a new folder for the documents")
+
+    _add_enquiries(command(commands.show), stored)
+
+    query = command(commands.query, data)
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("--output", help="write the result to this new Parquet folder instead of showing its first rows")
     return parser
+
+
+def _add_enquiries(show: ArgumentParser, stored: ArgumentParser) -> None:
+    """A subcommand for each method of ``Enquiries``, with an option for each of its parameters."""
+    subparsers = show.add_subparsers(dest="enquiry", required=True)
+    for name, method in getmembers(Enquiries, isfunction):
+        if name.startswith("_"):
+            continue
+        enquiry = subparsers.add_parser(name, help=method.__doc__, description=method.__doc__, parents=[stored])
+        _, *parameters = signature(method).parameters.values()
+        enquiry.set_defaults(parameters=[parameter.name for parameter in parameters])
+        for parameter in parameters:
+            enquiry.add_argument(
+                f"--{parameter.name}",
+                type=_ENQUIRY_TYPES.get(parameter.name, int),
+                required=parameter.default is Parameter.empty,
+                default=parameter.default,
+            )
+
+
+def _cap(text: str) -> int | None:
+    return None if text == "none" else int(text)

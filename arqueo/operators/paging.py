@@ -1,11 +1,42 @@
-"""Page numbers for whole tables at once."""
+"""Pages: one at a time, or page numbers for whole tables at once."""
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from arqueo.operators.ranking import list_by_position
+from arqueo.operators.running import group_size, row_number, running
+
 PAGE_SIZE = 20
 
 
+class Page(NamedTuple):
+    """The ``rows`` of page ``number``, from 0, of a list of ``total`` rows."""
+
+    rows: DataFrame
+    number: int
+    size: int
+    total: int
+
+    @property
+    def pages(self) -> int:
+        return -(-self.total // self.size)
+
+    @property
+    def is_last(self) -> bool:
+        return self.number + 1 >= self.pages
+
+
+def one_page(rows: DataFrame, order: Sequence[str], number: int, size: int, descending: bool = False) -> Page:
+    """One page along ``order``, which must be unique. Its cost grows with its number: list whole tables otherwise."""
+    if number < 0 or size < 1:
+        raise ValueError(f"pages count from 0 and hold at least one row, got page {number} of size {size}")
+    listed = rows.orderBy(*order, ascending=not descending)
+    return Page(listed.offset(number * size).limit(size), number, size, rows.count())
+
+
 def page_of(place: Column, size: int) -> Column:
     """The page, from 0, on which the row at ``place`` (from 1) falls."""
     if size < 1:
@@ -28,3 +59,15 @@ def page_columns(place: Column, row_count: Column, size: int) -> dict[str, Colum
         "total_paginas": pages,
         "ultima": page == pages - 1,
     }
+
+
+def page_documents(rows: DataFrame, keys: Sequence[str], order: Sequence[str], item: Column, size: int) -> DataFrame:
+    """One row per key and page, with the page's items along ``order`` in ``contenido``."""
+    totals = ("total_elementos", "total_paginas", "ultima")
+    return (
+        running(rows, keys, order, place=row_number(), count=group_size())
+        .withColumns(page_columns(F.col("place"), F.col("count"), size))
+        .groupBy(*keys, "pagina", *totals)
+        .agg(list_by_position(item).alias("contenido"))
+        .select(*keys, "pagina", "contenido", *totals)
+    )

@@ -33,3 +33,17 @@ SELECT terminal, registrado_en::DATE AS fecha, count(*) FILTER (kind = 'CONSULTA
     sum(if(kind = 'RETIRO_CONFIRMADO' AND place = 1, monto, 0))::DECIMAL(28, 2) AS cash_paid
 FROM (SELECT *, row_number() OVER (PARTITION BY kind, referencia ORDER BY registrado_en, linea_id) AS place FROM log)
 GROUP BY 1, 2"""
+
+ANSWERED_ENQUIRIES_SQL = f"""WITH {LOG_VIEW}, moves AS (
+    SELECT cuenta_origen AS account, creado_en AS moved_at, -monto AS delta FROM pagos
+    UNION ALL SELECT cuenta_destino, creado_en, monto FROM pagos
+    UNION ALL SELECT cuenta_id, ocurrido_en, -monto FROM operaciones_atm),
+asked AS (
+    SELECT *, (SELECT coalesce(sum(delta), 0) FROM moves WHERE account = cuenta_id AND moved_at > registrado_en) AS later
+    FROM log WHERE kind = 'CONSULTA_SALDO')
+SELECT linea_id, registrado_en, terminal, asked.cuenta_id,
+    c.cuenta_id IS NOT NULL AND NOT coalesce(abierta_en > registrado_en, false) AS found,
+    if(found, coalesce(saldo_final, 0) - later, NULL)::DECIMAL(28, 2) AS saldo_disponible,
+    if(found, floor(greatest(least(saldo_disponible, 200000), 0) / 1000) * 1000, NULL)::DECIMAL(18, 2)
+        AS maximo_retirable
+FROM asked LEFT JOIN cuentas c ON asked.cuenta_id = c.cuenta_id"""

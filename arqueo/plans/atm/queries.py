@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from arqueo.plans.atm.audit_log import parsed_log, terminal_days
+from arqueo.plans.atm.enquiries import answered_enquiries
 from arqueo.plans.atm.forecast import backtest_cash_forecast
 from arqueo.plans.atm.reconciliation import reconcile
-from arqueo.sources.tables import ATM_LOG, WITHDRAWALS
+from arqueo.plans.balances.legs import stored_legs
+from arqueo.sources.tables import ACCOUNTS, ATM_LOG, PAYMENTS, WITHDRAWALS
 from arqueo.sources.warehouse import Warehouse
 
 
@@ -19,6 +21,12 @@ def atm_terminal_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return terminal_days(parsed_log(ATM_LOG.read(spark, data_dir)))
 
 
+def atm_enquiry_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The balance and cash limit that held at the moment of each logged balance enquiry."""
+    legs = stored_legs(PAYMENTS.read(spark, data_dir), WITHDRAWALS.read(spark, data_dir))
+    return answered_enquiries(parsed_log(ATM_LOG.read(spark, data_dir)), legs, ACCOUNTS.read(spark, data_dir))
+
+
 def atm_cash_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each terminal's forecast cash demand for the log's last two weeks, beside what it paid."""
     return backtest_cash_forecast(atm_terminal_daily_report(spark, data_dir))

@@ -5,6 +5,9 @@ from arqueo.plans.migration.duckdb_sql import (
     parsed_interest,
     parsed_movements,
     parsed_transactions,
+    repaired_interest,
+    repaired_movements,
+    statement_per_year,
     summary_per_day,
     trimmed,
 )
@@ -19,7 +22,8 @@ def _named(layout: str, *names: str) -> str:
 
 DELIVERY_VIEWS = f"""
 known AS (
-    SELECT *, split_part(archivo, '_', 1) AS layout FROM entregas WHERE layout IN ('transacciones', 'intereses', 'anuales')),
+    SELECT *, split_part(archivo, '_', 1) AS layout
+    FROM entregas WHERE layout IN ('transacciones', 'intereses', 'anuales')),
 split AS (
     SELECT archivo, numero, layout,
         NOT regexp_full_match(texto, '{_FIELD}(,{_FIELD}){{' || if(layout = 'transacciones', 3, 4) || '}}') AS malformed,
@@ -28,13 +32,14 @@ split AS (
         if(malformed, texto, NULL) AS texto
     FROM known WHERE numero <> 1 AND {trimmed("known.texto")} <> ''),
 delivered AS ({parsed_transactions(_named("transacciones", "id", "fecha", "monto", "tipo"))}),
+delivered_interest AS ({parsed_interest(_named("intereses", "cuenta_id", "nombre", "saldo", "edad", "tipo"))}),
+delivered_movements AS (
+    {parsed_movements(_named("anuales", "cuenta_id", "fecha", "transaccion", "monto", "descripcion"))}),
 faults AS (
     SELECT archivo, true AS malformed, false AS invalid FROM split WHERE malformed
     UNION ALL SELECT archivo, false, motivo IS NOT NULL FROM delivered
-    UNION ALL SELECT archivo, false, motivo IS NOT NULL
-    FROM ({parsed_interest(_named("intereses", "cuenta_id", "nombre", "saldo", "edad", "tipo"))})
-    UNION ALL SELECT archivo, false, motivo IS NOT NULL
-    FROM ({parsed_movements(_named("anuales", "cuenta_id", "fecha", "transaccion", "monto", "descripcion"))})),
+    UNION ALL SELECT archivo, false, motivo IS NOT NULL FROM delivered_interest
+    UNION ALL SELECT archivo, false, motivo IS NOT NULL FROM delivered_movements),
 files AS (
     SELECT *, if(malformed > 50 OR invalid > 1000, 0, data_lines - malformed - invalid) AS loaded,
         CASE WHEN malformed > 50 THEN 'CORRUPT' WHEN invalid > 1000 THEN 'TOO_MANY_INVALID' ELSE 'LOADED' END AS status
@@ -61,3 +66,20 @@ SELECT coalesce(n.fecha, o.fecha) AS fecha,
     CASE WHEN o.fecha IS NULL THEN 'ADDED' WHEN n.fecha IS NULL THEN 'REMOVED' ELSE 'CHANGED' END AS change,
     n.* EXCLUDE (fecha), o.total_transacciones AS previous_count, o.monto_total AS previous_total
 FROM days o FULL JOIN refreshed n ON o.fecha = n.fecha WHERE o IS DISTINCT FROM n"""
+
+
+def _numbered_after(stored: str, delivered: str) -> str:
+    return f"""(SELECT *,
+        (SELECT coalesce(max(linea), 0) FROM {stored}) + row_number() OVER (ORDER BY archivo, numero) AS linea
+    FROM {delivered} WHERE motivo IS NULL AND archivo IN (SELECT archivo FROM files WHERE status = 'LOADED'))"""
+
+
+CHANGED_STATEMENTS_SQL = f"""WITH {LEGACY_VIEWS}, {DELIVERY_VIEWS},
+appended AS ({repaired_movements(_numbered_after("movements", "delivered_movements"))}),
+refreshed AS ({statement_per_year("(FROM movements UNION ALL FROM appended)")})
+SELECT n.*, o.cantidad_movimientos AS previous_count, o.saldo_neto AS previous_net
+FROM refreshed n SEMI JOIN appended USING (cuenta_id, anio) LEFT JOIN statements o USING (cuenta_id, anio)"""
+
+MERGED_INTEREST_SQL = f"""WITH {LEGACY_VIEWS}, {DELIVERY_VIEWS}
+SELECT * FROM (FROM interest UNION ALL {repaired_interest(_numbered_after("interest", "delivered_interest"))})
+QUALIFY linea = min(linea) OVER (PARTITION BY cuenta_id, nombre, saldo_inicial, edad, tipo_cuenta)"""

@@ -1,12 +1,13 @@
 """Keeping the transaction detail and its daily summary current with the deliveries.
 
 Both steps work out from the batch numbers what they have not seen yet, so either can be repeated
-or resumed at any time.
+or resumed at any time. When the migration is run again, all deliveries are applied on top of it anew.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arqueo.plans.deliveries.append import append_interest, append_movements, refresh_statements
 from arqueo.plans.deliveries.tables import DELIVERED, ORIGIN
 from arqueo.plans.migration.layouts import TRANSACTIONS_JOB
 from arqueo.plans.migration.tables import DAILY_SUMMARY, TRANSACTIONS
@@ -14,9 +15,17 @@ from arqueo.plans.migration.transactions import daily_summary, latest_per_id
 from arqueo.sources.warehouse import Warehouse
 
 
+def apply_deliveries(warehouse: Warehouse) -> None:
+    """Bring the detail and summary tables of all layouts up to date with the files that were taken in."""
+    for step in (merge_deliveries, refresh_summary, append_movements, refresh_statements, append_interest):
+        step(warehouse)
+
+
 def merge_deliveries(warehouse: Warehouse) -> None:
     """Upsert the newly delivered transactions by id. The highest file and line win, whenever they arrived."""
-    delivered = warehouse.read(DELIVERED[TRANSACTIONS_JOB], since=warehouse.last_batch(TRANSACTIONS) or 0)
+    delivered = warehouse.backlog(DELIVERED[TRANSACTIONS_JOB], TRANSACTIONS)
+    if delivered is None:
+        return
     stored = warehouse.read(TRANSACTIONS).where("archivo IS NOT NULL").select("id", F.struct(*ORIGIN).alias("stored"))
     is_newer = F.isnull("stored") | (F.struct(*ORIGIN) > F.col("stored"))
     winners = latest_per_id(delivered, *ORIGIN).join(stored, "id", "left").where(is_newer)
@@ -25,6 +34,8 @@ def merge_deliveries(warehouse: Warehouse) -> None:
 
 def refresh_summary(warehouse: Warehouse) -> None:
     """Recompute the days that transactions entered or left since the summary was written."""
+    if not warehouse.is_ahead(TRANSACTIONS, DAILY_SUMMARY):
+        return
     written = warehouse.last_batch(DAILY_SUMMARY)
     detail = warehouse.read(TRANSACTIONS)
     if written is None or warehouse.replaced_since(TRANSACTIONS, written):

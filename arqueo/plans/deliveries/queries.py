@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from arqueo.operators.parallel import side_by_side
+from arqueo.plans.deliveries.append import append_interest, append_movements, refresh_statements, statement_changes
 from arqueo.plans.deliveries.intake import Intake
 from arqueo.plans.deliveries.lines import split_lines
 from arqueo.plans.deliveries.merge import merge_actions, merge_deliveries, refresh_summary, summary_changes
 from arqueo.plans.deliveries.tables import FILES
-from arqueo.plans.migration.layouts import TRANSACTIONS_JOB, layouts
-from arqueo.plans.migration.tables import DAILY_SUMMARY, TRANSACTIONS
-from arqueo.plans.migration.transactions import validated_transactions
+from arqueo.plans.migration.layouts import INTEREST_JOB, STATEMENTS_JOB, TRANSACTIONS_JOB, layouts
+from arqueo.plans.migration.queries import interest_calculated, movements_validated, transactions_validated
+from arqueo.plans.migration.tables import DAILY_SUMMARY, INTEREST, MOVEMENTS, STATEMENTS, TRANSACTIONS
 from arqueo.sources.scratch import new_folder
-from arqueo.sources.tables import DELIVERED_LINES, LEGACY_TRANSACTIONS
+from arqueo.sources.tables import DELIVERED_LINES, Table
 from arqueo.sources.text_files import write_deliveries
 from arqueo.sources.warehouse import Warehouse
 
@@ -33,8 +34,7 @@ def delivery_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transactions_delivery_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the delivered transactions into the migrated ones; return the table and what happened to each id."""
-    warehouse = Warehouse.fresh(spark)
-    _load_both(warehouse, data_dir)
+    warehouse = _with_backlog(TRANSACTIONS, transactions_validated(spark, data_dir), TRANSACTIONS_JOB, data_dir)
     before = warehouse.read(TRANSACTIONS)
     merge_deliveries(warehouse)
     return merge_actions(before, warehouse.read(TRANSACTIONS))
@@ -42,8 +42,7 @@ def transactions_delivery_upsert(spark: SparkSession, data_dir: str) -> DataFram
 
 def daily_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the stored daily summary up to date with the deliveries; return the days that changed."""
-    warehouse = Warehouse.fresh(spark)
-    _load_both(warehouse, data_dir)
+    warehouse = _with_backlog(TRANSACTIONS, transactions_validated(spark, data_dir), TRANSACTIONS_JOB, data_dir)
     refresh_summary(warehouse)
     before = warehouse.read(DAILY_SUMMARY)
     merge_deliveries(warehouse)
@@ -51,11 +50,30 @@ def daily_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary_changes(before, warehouse.read(DAILY_SUMMARY))
 
 
-def _load_both(warehouse: Warehouse, data_dir: str) -> None:
-    """Write the migrated detail table and take in the transaction deliveries, which are not merged yet."""
-    spark = warehouse.spark
+def annual_statements_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the delivered movements and add them to the stored statements; return the statements that changed."""
+    warehouse = _with_backlog(MOVEMENTS, movements_validated(spark, data_dir), STATEMENTS_JOB, data_dir)
+    refresh_statements(warehouse)
+    before = warehouse.read(STATEMENTS)
+    append_movements(warehouse)
+    refresh_statements(warehouse)
+    return statement_changes(before, warehouse.read_batch(STATEMENTS, warehouse.last_batch(STATEMENTS)))
+
+
+def interest_delivery_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the delivered interest rows that repeat no stored or earlier one; return the whole detail table."""
+    warehouse = _with_backlog(INTEREST, interest_calculated(spark, data_dir), INTEREST_JOB, data_dir)
+    append_interest(warehouse)
+    return warehouse.read(INTEREST)
+
+
+def _with_backlog(detail: Table, migrated: DataFrame, layout: str, data_dir: str) -> Warehouse:
+    """A fresh warehouse with a migrated detail table and the layout's deliveries, taken in but not merged yet."""
+    spark = migrated.sparkSession
+    warehouse = Warehouse.fresh(spark)
     side_by_side(
         spark,
-        lambda: warehouse.seed(TRANSACTIONS, validated_transactions(LEGACY_TRANSACTIONS.read(spark, data_dir))),
-        lambda: Intake(warehouse, [TRANSACTIONS_JOB]).ingest(DELIVERED_LINES.read(spark, data_dir)),
+        lambda: warehouse.seed(detail, migrated),
+        lambda: Intake(warehouse, [layout]).ingest(DELIVERED_LINES.read(spark, data_dir)),
     )
+    return warehouse

@@ -23,3 +23,7 @@ DELIVERED = {
         (STATEMENTS_JOB, MOVEMENT_COLUMNS),
     )
 }
+# Delivered interest rows that were left out, with the id of the stored row that each repeats.
+REPEATED_INTEREST = Table(
+    "intereses_repetidos", "archivo string, numero bigint, kept_linea bigint, registro string", key=ORIGIN
+)

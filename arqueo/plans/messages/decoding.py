@@ -6,14 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arqueo.operators.parallel import side_by_side
+from arqueo.plans.messages.tables import DECODED, UNUSABLE_MESSAGES
 from arqueo.plans.messages.topics import ALERTS, EVENTS
 from arqueo.sources.scratch import scratch_scope, stage
-from arqueo.sources.tables import MESSAGES, Table
 from arqueo.sources.warehouse import Warehouse
 
-DECODED = {EVENTS: EVENTS.table("eventos"), ALERTS: ALERTS.table("alertas")}
-UNUSABLE_MESSAGES = Table("cuarentena_mensajes", f"{MESSAGES.ddl}, status string")
-
 
 def decode_messages(warehouse: Warehouse, messages: DataFrame) -> None:
     """Replace the event and alert tables, and keep every other message with its raw body and the reason."""
@@ -25,7 +22,8 @@ def decode_messages(warehouse: Warehouse, messages: DataFrame) -> None:
         tables = {table: inspected.where(F.col("status") == topic.status) for topic, table in DECODED.items()}
         tables[UNUSABLE_MESSAGES] = inspected.where(~usable).select(*unknown.columns).union(unknown)
         number = warehouse.new_batch()
-        side_by_side(warehouse.spark, *(partial(warehouse.replace, table, rows, number) for table, rows in tables.items()))
+        writes = (partial(warehouse.replace, table, rows, number) for table, rows in tables.items())
+        side_by_side(warehouse.spark, *writes)
 
 
 def decoding_report(warehouse: Warehouse) -> DataFrame:

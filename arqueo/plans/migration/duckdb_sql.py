@@ -80,6 +80,47 @@ def summary_per_day(source: str) -> str:
 
 _YEARLY_INTEREST = "round(exact::DECIMAL(28, 12) * rate * 0.01, 10) * 10000000000"
 
+
+def repaired_interest(source: str) -> str:
+    return f"""SELECT linea, number AS cuenta_id, CASE WHEN nameless THEN 'SIN IDENTIFICAR' ELSE nombre END AS nombre,
+        kind AS tipo_cuenta, (CASE WHEN age BETWEEN 18 AND 120 THEN age END)::INTEGER AS edad, amount AS saldo_inicial,
+        rate AS tasa_anual,
+        ({divided_to_cents(_YEARLY_INTEREST, "1200000000::HUGEINT")})::DECIMAL(18, 2) AS interes_mensual,
+        round(exact + interes_mensual, 2)::DECIMAL(28, 2) AS saldo_final,
+        CASE WHEN age BETWEEN 18 AND 120 AND NOT nameless THEN 'VALIDO' ELSE 'CORREGIDO' END AS estado,
+        nullif(concat_ws('; ',
+            CASE WHEN age IS NULL THEN 'edad ausente'
+                 WHEN age NOT BETWEEN 18 AND 120 THEN 'edad fuera de rango (' || age || ')' END,
+            CASE WHEN nameless THEN 'titular sin identificar' END), '') AS observaciones
+    FROM {source} WHERE motivo IS NULL"""
+
+
+def repaired_movements(source: str) -> str:
+    return f"""SELECT linea, number AS cuenta_id, year(day)::INTEGER AS anio, day AS fecha, p.fecha AS fecha_original,
+        CASE WHEN known THEN kind ELSE 'no_clasificado' END AS tipo_movimiento,
+        coalesce(transaccion, '') AS tipo_original, abs(amount) AS monto,
+        CASE WHEN undescribed THEN 'SIN DESCRIPCION' ELSE descripcion END AS descripcion,
+        CASE WHEN exact = 0 OR NOT known THEN 'ANOMALIA' WHEN exact < 0 OR undescribed THEN 'CORREGIDO'
+             ELSE 'VALIDO' END AS estado,
+        nullif(concat_ws('; ',
+            CASE WHEN exact < 0 THEN 'monto negativo normalizado (origen: ' || {_PLAIN} || ')'
+                 WHEN exact = 0 THEN 'monto en cero' END,
+            CASE WHEN NOT known THEN concat('tipo de movimiento fuera del catalogo (', transaccion, ')') END,
+            CASE WHEN undescribed THEN 'descripcion ausente' END), '') AS observaciones
+    FROM {source} p WHERE motivo IS NULL"""
+
+
+def statement_per_year(source: str) -> str:
+    return f"""SELECT cuenta_id, anio, count(*) AS cantidad_movimientos,
+        sum(if(tipo_movimiento = 'deposito', monto, 0))::DECIMAL(28, 2) AS total_depositos,
+        sum(if(tipo_movimiento = 'retiro', monto, 0))::DECIMAL(28, 2) AS total_retiros,
+        sum(if(tipo_movimiento = 'compra', monto, 0))::DECIMAL(28, 2) AS total_compras,
+        sum(if(tipo_movimiento = 'pago', monto, 0))::DECIMAL(28, 2) AS total_pagos,
+        (total_depositos - total_retiros - total_compras - total_pagos)::DECIMAL(28, 2) AS saldo_neto,
+        count(*) FILTER (estado = 'ANOMALIA') AS movimientos_con_anomalia
+    FROM {source} GROUP BY cuenta_id, anio"""
+
+
 LEGACY_VIEWS = f"""
 parsed_transactions AS ({parsed_transactions("transacciones_csv")}),
 parsed_interest AS ({parsed_interest("intereses_csv")}),
@@ -93,18 +134,7 @@ transactions AS (
         ), '') AS observaciones
     FROM parsed_transactions p WHERE motivo IS NULL QUALIFY linea = max(linea) OVER (PARTITION BY number)),
 days AS ({summary_per_day("transactions")}),
-repaired_interest AS (
-    SELECT linea, number AS cuenta_id, CASE WHEN nameless THEN 'SIN IDENTIFICAR' ELSE nombre END AS nombre,
-        kind AS tipo_cuenta, (CASE WHEN age BETWEEN 18 AND 120 THEN age END)::INTEGER AS edad, amount AS saldo_inicial,
-        rate AS tasa_anual,
-        ({divided_to_cents(_YEARLY_INTEREST, "1200000000::HUGEINT")})::DECIMAL(18, 2) AS interes_mensual,
-        round(exact + interes_mensual, 2)::DECIMAL(28, 2) AS saldo_final,
-        CASE WHEN age BETWEEN 18 AND 120 AND NOT nameless THEN 'VALIDO' ELSE 'CORREGIDO' END AS estado,
-        nullif(concat_ws('; ',
-            CASE WHEN age IS NULL THEN 'edad ausente'
-                 WHEN age NOT BETWEEN 18 AND 120 THEN 'edad fuera de rango (' || age || ')' END,
-            CASE WHEN nameless THEN 'titular sin identificar' END), '') AS observaciones
-    FROM parsed_interest WHERE motivo IS NULL),
+repaired_interest AS ({repaired_interest("parsed_interest")}),
 ranked_interest AS (
     SELECT *, min(linea) OVER (PARTITION BY cuenta_id, nombre, saldo_inicial, edad, tipo_cuenta) AS kept_linea
     FROM repaired_interest),
@@ -119,28 +149,8 @@ rebuilt AS (
     FROM (SELECT *, count(*) OVER (PARTITION BY cuenta_id, nombre) AS name_votes,
               count(*) OVER (PARTITION BY cuenta_id, tipo_cuenta) AS type_votes FROM interest)
     WHERE cuenta_id < 100000 GROUP BY cuenta_id),
-movements AS (
-    SELECT linea, number AS cuenta_id, year(day)::INTEGER AS anio, day AS fecha, p.fecha AS fecha_original,
-        CASE WHEN known THEN kind ELSE 'no_clasificado' END AS tipo_movimiento,
-        coalesce(transaccion, '') AS tipo_original, abs(amount) AS monto,
-        CASE WHEN undescribed THEN 'SIN DESCRIPCION' ELSE descripcion END AS descripcion,
-        CASE WHEN exact = 0 OR NOT known THEN 'ANOMALIA' WHEN exact < 0 OR undescribed THEN 'CORREGIDO'
-             ELSE 'VALIDO' END AS estado,
-        nullif(concat_ws('; ',
-            CASE WHEN exact < 0 THEN 'monto negativo normalizado (origen: ' || {_PLAIN} || ')'
-                 WHEN exact = 0 THEN 'monto en cero' END,
-            CASE WHEN NOT known THEN concat('tipo de movimiento fuera del catalogo (', transaccion, ')') END,
-            CASE WHEN undescribed THEN 'descripcion ausente' END), '') AS observaciones
-    FROM parsed_movements p WHERE motivo IS NULL),
-statements AS (
-    SELECT cuenta_id, anio, count(*) AS cantidad_movimientos,
-        sum(if(tipo_movimiento = 'deposito', monto, 0))::DECIMAL(28, 2) AS total_depositos,
-        sum(if(tipo_movimiento = 'retiro', monto, 0))::DECIMAL(28, 2) AS total_retiros,
-        sum(if(tipo_movimiento = 'compra', monto, 0))::DECIMAL(28, 2) AS total_compras,
-        sum(if(tipo_movimiento = 'pago', monto, 0))::DECIMAL(28, 2) AS total_pagos,
-        (total_depositos - total_retiros - total_compras - total_pagos)::DECIMAL(28, 2) AS saldo_neto,
-        count(*) FILTER (estado = 'ANOMALIA') AS movimientos_con_anomalia
-    FROM movements GROUP BY cuenta_id, anio),
+movements AS ({repaired_movements("parsed_movements")}),
+statements AS ({statement_per_year("movements")}),
 rejects AS (
     SELECT job, linea, 'PROCESO' AS fase, motivo[:300] AS motivo, registro[:500] AS registro FROM (
         SELECT 'transacciones' AS job, linea, motivo,

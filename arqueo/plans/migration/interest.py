@@ -82,8 +82,8 @@ def without_duplicates(loaded: DataFrame) -> DataFrame:
     return first_per_key(loaded, RECORD_IDENTITY, ["linea"])
 
 
-def duplicates(loaded: DataFrame) -> DataFrame:
-    """The rows that ``without_duplicates`` drops, each with the line that stays."""
+def duplicates(loaded: DataFrame, *origin: str) -> DataFrame:
+    """The rows that ``without_duplicates`` drops, after their ``origin`` columns, each with the line that stays."""
     repeated = (
         loaded.groupBy(*RECORD_IDENTITY)
         .agg(F.min("linea").alias("kept_linea"), F.count("*").alias("copies"))
@@ -93,7 +93,7 @@ def duplicates(loaded: DataFrame) -> DataFrame:
     return (
         join_nulls_equal(loaded, repeated, RECORD_IDENTITY, "inner")
         .where("linea > kept_linea")
-        .select("linea", "kept_linea", "cuenta_id", record.alias("registro"))
+        .select(*origin, "linea", "kept_linea", "cuenta_id", record.alias("registro"))
     )
 
 

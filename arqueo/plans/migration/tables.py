@@ -30,6 +30,7 @@ STATEMENTS = Table(
     """cuenta_id bigint, anio int, cantidad_movimientos bigint, total_depositos decimal(28,2),
     total_retiros decimal(28,2), total_compras decimal(28,2), total_pagos decimal(28,2), saldo_neto decimal(28,2),
     movimientos_con_anomalia bigint""",
+    key=("cuenta_id", "anio"),
 )
 
 

@@ -1,4 +1,4 @@
 """Read views for the web, mobile and cash-machine channels, computed for all accounts at once.
 
-To answer for one account, filter the inputs or the result on ``cuenta_id``.
+``enquiries`` gives the same views for one account or page at a time.
 """

@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arqueo.functions.numbers import MONEY, TOTAL, or_zero
 from arqueo.functions.text import trimmed
-from arqueo.operators.paging import PAGE_SIZE, page_columns
+from arqueo.operators.paging import PAGE_SIZE, page_columns, page_documents
 from arqueo.operators.running import group_size, row_number, running
 from arqueo.plans.ledger.vocabulary import ACTIVE, DEBT_TYPES, SAVINGS_TYPES, effective_status
 from arqueo.settings import FIRST_ONLINE_ACCOUNT, CashLimits
@@ -35,27 +35,40 @@ def account_pages(accounts: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
     )
 
 
+def most_withdrawable(balance: Column, cash: CashLimits) -> Column:
+    """The most that a cash machine pays out on this balance, in whole notes."""
+    within_limit = F.greatest(F.least(balance, F.lit(cash.maximum)), F.lit(0))
+    return (within_limit - within_limit % cash.denomination).cast(MONEY)
+
+
 def cash_available(accounts: DataFrame, cash: CashLimits = CashLimits()) -> DataFrame:
-    """Each account's balance and the most that a cash machine would pay out now, in whole notes."""
+    """Each account's balance and the most that a cash machine would pay out now."""
     balance = or_zero("saldo_final")
-    within_limit = F.greatest(F.least(balance, F.lit(cash.maximum)), F.lit(0))
     return accounts.select(
         "cuenta_id",
         balance.alias("saldo_disponible"),
-        (within_limit - within_limit % cash.denomination).cast(MONEY).alias("maximo_retirable"),
+        most_withdrawable(balance, cash).alias("maximo_retirable"),
         F.lit(cash.denomination).cast(MONEY).alias("denominacion"),
     )
 
 
+def holding_pages(accounts: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
+    """Each owner's accounts by number, one row per page, so that no row grows with what one client owns."""
+    owned = accounts.where("cliente_id IS NOT NULL").select("cliente_id", "cuenta_id", _holding().alias("holding"))
+    return page_documents(owned, ["cliente_id"], ["cuenta_id"], F.col("holding"), size)
+
+
 def client_positions(clients: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Each client with all their accounts by number, and what they hold and owe."""
+    """Each client with all their accounts by number, and what they hold and owe.
+
+    A client's list is one value and must fit one task. ``holding_pages`` has no such bound.
+    """
     balance, kind = or_zero("saldo_final"), F.col("tipo")
-    account = F.struct("cuenta_id", "tipo", effective_status().alias("estado"), balance.alias("saldo"))
     owned = (
         accounts.where("cliente_id IS NOT NULL")
         .groupBy("cliente_id")
         .agg(
-            F.sort_array(F.collect_list(account)).alias("accounts"),
+            F.sort_array(F.collect_list(_holding())).alias("accounts"),
             F.count_if(effective_status() == ACTIVE).alias("active_accounts"),
             F.sum(F.when(kind.isin(*SAVINGS_TYPES), balance)).alias("savings"),
             F.sum(F.when(kind.isin(*DEBT_TYPES), balance)).alias("debt"),
@@ -71,10 +84,19 @@ def client_positions(clients: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
+def name_contains(text: str) -> Column:
+    """True for clients whose name contains the trimmed text, whatever the case. No character is a wildcard."""
+    return F.lower("nombre").contains(F.lower(trimmed(F.lit(text))))
+
+
 def search_clients(clients: DataFrame, searches: Sequence[str]) -> DataFrame:
-    """For each search, numbered from 1: the clients whose name contains it, whatever the case, by name."""
-    name = F.lower("nombre")
-    hits = (F.when(name.contains(F.lower(trimmed(F.lit(text)))), number) for number, text in enumerate(searches, 1))
-    matches = clients.select(F.explode(F.array(*hits)).alias("search_no"), "cliente_id", "nombre", "rut")
-    numbered = running(matches.where("search_no IS NOT NULL"), ["search_no"], ["nombre", "cliente_id"], position=row_number())
+    """For each search, numbered from 1: the clients whose name contains it, by name."""
+    hits = (F.when(name_contains(text), number) for number, text in enumerate(searches, 1))
+    tried = clients.select(F.explode(F.array(*hits)).alias("search_no"), "cliente_id", "nombre", "rut")
+    matches = tried.where("search_no IS NOT NULL")
+    numbered = running(matches, ["search_no"], ["nombre", "cliente_id"], position=row_number())
     return numbered.select("search_no", "cliente_id", "position", "nombre", "rut")
+
+
+def _holding() -> Column:
+    return F.struct("cuenta_id", "tipo", effective_status().alias("estado"), or_zero("saldo_final").alias("saldo"))

@@ -121,3 +121,13 @@ SELECT cuenta_id,
     ], lambda warning: warning IS NOT NULL) AS avisos
 FROM cuentas LEFT JOIN first_page USING (cuenta_id) LEFT JOIN years USING (cuenta_id)
     LEFT JOIN ({_INTEREST_SUMMARY}) USING (cuenta_id)"""
+
+HOLDING_PAGES_SQL = """
+SELECT cliente_id, (place - 1) // 20 AS pagina,
+    list(struct_pack(cuenta_id, tipo, estado := coalesce(estado, 'ACTIVA'), saldo := coalesce(saldo_final, 0))
+        ORDER BY cuenta_id) AS contenido,
+    total_elementos, (total_elementos + 19) // 20 AS total_paginas, max(place) = total_elementos AS ultima
+FROM (SELECT *, row_number() OVER (PARTITION BY cliente_id ORDER BY cuenta_id) AS place,
+          count(*) OVER (PARTITION BY cliente_id) AS total_elementos
+      FROM cuentas SEMI JOIN clientes USING (cliente_id))
+GROUP BY cliente_id, pagina, total_elementos"""

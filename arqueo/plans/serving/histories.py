@@ -8,13 +8,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arqueo.functions.numbers import MONEY, TOTAL, total
-from arqueo.operators.paging import PAGE_SIZE, page_columns, page_of
-from arqueo.operators.ranking import list_by_position, top_per_key
+from arqueo.operators.paging import PAGE_SIZE, page_columns, page_documents, page_of
+from arqueo.operators.ranking import top_per_key
 from arqueo.operators.running import group_size, row_number, running, running_in_slices
 from arqueo.operators.slicing import hot_group_slice, with_slices
 from arqueo.sources.scratch import stage
 
 MOVEMENT_ORDER = ("fecha", "linea")
+LATEST_MOVEMENTS = 10
+SUMMARY_PAGE_SIZE = 30
 
 
 class DateRange(NamedTuple):
@@ -64,15 +66,7 @@ def statement_history(statements: DataFrame) -> DataFrame:
 def interest_page_documents(interest: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
     """One row per account and page, listing the page's interest rows in file order."""
     shown = ("linea", "tipo_cuenta", "saldo_inicial", "tasa_anual", "interes_mensual", "saldo_final", "estado")
-    rows = stage(interest.select("cuenta_id", *shown))
-    numbered = running(rows, ["cuenta_id"], ["linea"], place=row_number(), count=group_size())
-    totals = ("total_elementos", "total_paginas", "ultima")
-    return (
-        numbered.withColumns(page_columns(F.col("place"), F.col("count"), size))
-        .groupBy("cuenta_id", "pagina", *totals)
-        .agg(list_by_position(F.struct(*shown)).alias("contenido"))
-        .select("cuenta_id", "pagina", "contenido", *totals)
-    )
+    return page_documents(stage(interest.select("cuenta_id", *shown)), ["cuenta_id"], ["linea"], F.struct(*shown), size)
 
 
 def interest_summary(interest: DataFrame) -> DataFrame:
@@ -104,7 +98,7 @@ def payment_history(payments: DataFrame) -> DataFrame:
     )
 
 
-def summary_pages(summary: DataFrame, requests: Mapping[str, DateRange], size: int = 30) -> DataFrame:
+def summary_pages(summary: DataFrame, requests: Mapping[str, DateRange], size: int = SUMMARY_PAGE_SIZE) -> DataFrame:
     """For each named request, the days of its range in pages, newest first."""
     asked = (F.when(days.includes(F.col("fecha")), name) for name, days in requests.items())
     answers = summary.withColumn("request", F.explode(F.array(*asked))).where("request IS NOT NULL")

@@ -12,7 +12,6 @@ from arqueo.plans.serving.histories import DateRange
 from arqueo.sources.scratch import new_folder, stage
 from arqueo.sources.tables import ACCOUNTS, CLIENTS, PAYMENTS
 
-_LATEST_MOVEMENTS = 10
 _NAME_SEARCHES = ("mir", " ÑOR ", "ón t", "%", "")
 _SUMMARY_REQUESTS = {"closed": DateRange(date(2025, 1, 1), date(2025, 6, 30)), "open": DateRange(date(2025, 1, 1))}
 
@@ -32,6 +31,12 @@ def client_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.client_positions(CLIENTS.read(spark, data_dir), ACCOUNTS.read(spark, data_dir))
 
 
+def client_account_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts of every known client as page documents, however many one client owns."""
+    pages = accounts.holding_pages(ACCOUNTS.read(spark, data_dir))
+    return pages.join(CLIENTS.read(spark, data_dir), "cliente_id", "left_semi")
+
+
 def client_name_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five searches for clients by a fragment of their name; the empty one lists everybody."""
     return accounts.search_clients(CLIENTS.read(spark, data_dir), _NAME_SEARCHES)
@@ -44,7 +49,7 @@ def movement_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten newest movements of every known account."""
-    newest = histories.newest_movements(movements_validated(spark, data_dir), _LATEST_MOVEMENTS)
+    newest = histories.newest_movements(movements_validated(spark, data_dir), histories.LATEST_MOVEMENTS)
     return _of_known_accounts(newest, data_dir).select(
         "cuenta_id", "position", "linea", "fecha", "tipo_movimiento", "monto", "descripcion", "estado"
     )

@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from uuid import uuid4
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 
@@ -12,7 +13,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._hadoop_path = _java(spark, "org.apache.hadoop.fs.Path")(self.path)
         self._fs = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
@@ -27,8 +28,12 @@ class Folder:
 
     def names(self) -> list[str]:
         """The sorted names of the entries, without the hidden ones; empty when the folder is missing."""
-        entries = self._fs.listStatus(self._hadoop_path) if self.exists() else []
-        names = (entry.getPath().getName() for entry in entries)
+        if not self.exists():
+            return []
+        # Joined inside the JVM, since a long-running stream leaves too many entries to fetch one by one.
+        paths = _java(self.spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._hadoop_path))
+        listing = _java(self.spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        names = (path.rpartition("/")[2] for path in listing.splitlines())
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def file_sizes(self) -> Iterator[int]:
@@ -65,3 +70,7 @@ class OwnFolder(Folder):
 
     def remove_at_exit(self) -> None:
         self._fs.deleteOnExit(self._hadoop_path)
+
+
+def _java(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, name)

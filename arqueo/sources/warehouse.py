@@ -62,6 +62,11 @@ class Warehouse:
         number = self.last_batch(journal)
         return None if all(self._has(table, number) for table in derived) else number
 
+    def is_ahead(self, source: Table, derived: Table) -> bool:
+        """Whether ``source`` has a batch that was written after the last of ``derived``."""
+        newest, seen = self.last_batch(source), self.last_batch(derived)
+        return newest is not None and (seen is None or newest > seen)
+
     def replaced_since(self, table: Table, number: int) -> bool:
         """Whether the table was written in full after that batch, so that rows may have left it."""
         return any(batch.is_full and batch.number > number for batch in self._batches(table))
@@ -83,6 +88,15 @@ class Warehouse:
         """An append-only table as a stream. Its batches appear whole and in order."""
         return table.read_stream((self.root / table.name).create())
 
+    def backlog(self, source: Table, target: Table) -> DataFrame | None:
+        """What ``source`` gained since ``target`` was added to, or all its rows if ``target`` was replaced last.
+
+        ``None`` when there is no such batch.
+        """
+        added = [batch.number for batch in _from_last_full(self._batches(target)) if not batch.is_full]
+        since, newest = max(added, default=0), self.last_batch(source)
+        return None if newest is None or newest < since else self.read(source, since)
+
     def unrecorded(self, journal: Table, rows: DataFrame, key: str) -> DataFrame:
         """The rows whose ``key`` the journal does not hold."""
         return rows if self.last_batch(journal) is None else not_yet_in(rows, self.read(journal), key)

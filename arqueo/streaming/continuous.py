@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from arqueo.plans.clients.jobs import Registry
 from arqueo.plans.deliveries.intake import Intake
-from arqueo.plans.deliveries.merge import merge_deliveries, refresh_summary
+from arqueo.plans.deliveries.merge import apply_deliveries
 from arqueo.plans.ledger.jobs import Ledger
 from arqueo.sources.text_files import numbered_lines, with_read_order
 from arqueo.streaming.subscriber import BatchSubscriber
@@ -37,7 +37,7 @@ class ClientChangeStream(BatchSubscriber):
 
 
 class DeliveryStream(BatchSubscriber):
-    """Takes in the files of a ``scan_lines`` stream, and keeps transactions and their daily summary current."""
+    """Takes in the files of a ``scan_lines`` stream, and keeps the detail and summary tables current."""
 
     name = "entregas"
 
@@ -50,5 +50,4 @@ class DeliveryStream(BatchSubscriber):
 
     def store(self, batch: DataFrame, number: int) -> None:
         self.intake.ingest(numbered_lines(batch))
-        merge_deliveries(self.warehouse)
-        refresh_summary(self.warehouse)
+        apply_deliveries(self.warehouse)

@@ -18,6 +18,7 @@ from arqueo.plans.ledger.jobs import Ledger
 from arqueo.plans.ledger.settlement import Books
 from arqueo.plans.ledger.tables import OUTBOX
 from arqueo.plans.ledger.vocabulary import PAYMENT_OPERATIONS
+from arqueo.plans.messages.tables import NOTIFICATIONS, RECORDED_ALERTS
 from arqueo.plans.migration.layouts import TRANSACTIONS_JOB
 from arqueo.plans.migration.tables import DAILY_SUMMARY
 from arqueo.sources.tables import (
@@ -39,7 +40,7 @@ from arqueo.streaming.deduplication import ForgetfulDeduplicator
 from arqueo.streaming.figures import ACCOUNTING_TOTALS, REPORTED_BALANCES, Accounting, BalanceTracker
 from arqueo.streaming.replay import replay, replay_files
 from arqueo.streaming.subscriber import Subscriber
-from arqueo.streaming.topics import NOTIFICATIONS, RECORDED_ALERTS, AlertRecorder, EventArchive, Notifier
+from arqueo.streaming.topics import AlertRecorder, EventArchive, Notifier
 
 
 def notification_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:

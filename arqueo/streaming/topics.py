@@ -4,19 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from arqueo.plans.messages.notifications import notifications_of
+from arqueo.plans.messages.tables import NOTIFICATIONS, RECORDED_ALERTS
 from arqueo.plans.messages.topics import ALERTS, EVENTS
-from arqueo.sources.tables import Table
 from arqueo.sources.warehouse import Warehouse
 from arqueo.streaming.deduplication import FirstDeliverySubscriber
 from arqueo.streaming.subscriber import Subscriber
 
-NOTIFICATIONS = Table(
-    "notificaciones",
-    """evento_id string, cuenta_id bigint, titulo string, mensaje string, canal string, recibido_en timestamp_ntz,
-    mensaje_id bigint""",
-)
-RECORDED_ALERTS = ALERTS.table("alertas_registradas")
-
 
 class Notifier(FirstDeliverySubscriber):
     """Appends one customer notification per event."""

@@ -49,6 +49,8 @@ STATED_IN_SQL = {
     deliveries.delivery_ingest_job: deliveries_sql.FILE_VERDICTS_SQL,
     deliveries.transactions_delivery_upsert: deliveries_sql.MERGED_TRANSACTIONS_SQL,
     deliveries.daily_summary_refresh: deliveries_sql.CHANGED_DAYS_SQL,
+    deliveries.annual_statements_refresh: deliveries_sql.CHANGED_STATEMENTS_SQL,
+    deliveries.interest_delivery_merge: deliveries_sql.MERGED_INTEREST_SQL,
     clients.rut_validation: clients_sql.RUT_VERDICTS_SQL,
     clients.client_request_screening: clients_sql.FIELD_FAULTS_SQL,
     clients.client_registration_job: clients_sql.REGISTRATIONS_SQL,
@@ -67,6 +69,7 @@ STATED_IN_SQL = {
     serving.account_list_pages: serving_sql.ACCOUNT_PAGES_SQL,
     serving.atm_balance_view: serving_sql.CASH_AVAILABLE_SQL,
     serving.client_accounts: serving_sql.CLIENT_POSITIONS_SQL,
+    serving.client_account_pages: serving_sql.HOLDING_PAGES_SQL,
     serving.client_name_search: serving_sql.NAME_MATCHES_SQL,
     serving.movement_pages: serving_sql.MOVEMENT_PAGES_SQL,
     serving.latest_movements: serving_sql.NEWEST_MOVEMENTS_SQL,
@@ -78,6 +81,7 @@ STATED_IN_SQL = {
     serving.web_dashboard_export: serving_sql.DASHBOARDS_SQL,
     atm.atm_reconciliation_job: atm_sql.RECONCILED_REFERENCES_SQL,
     atm.atm_terminal_daily_report: atm_sql.TERMINAL_DAYS_SQL,
+    atm.atm_enquiry_answers: atm_sql.ANSWERED_ENQUIRIES_SQL,
     messages.message_decode: messages_sql.DECODED_MESSAGES_SQL,
     messages.recent_message_feeds: messages_sql.RECENT_FEEDS_SQL,
     messages.account_notification_inbox: messages_sql.INBOXES_SQL,

@@ -3,10 +3,15 @@
 import pytest
 
 from arqueo.cli import main
+from arqueo.plans.atm.reconciliation import DISCREPANCIES
+from arqueo.plans.ledger.jobs import Ledger
+from arqueo.plans.ledger.settlement import Books
 from arqueo.plans.ledger.tables import OUTBOX
+from arqueo.plans.messages.tables import NOTIFICATIONS
 from arqueo.plans.messages.topics import EVENTS
-from arqueo.plans.migration.tables import DAILY_SUMMARY, STATEMENTS
-from arqueo.streaming.topics import NOTIFICATIONS
+from arqueo.plans.migration.tables import DAILY_SUMMARY, OPENING_BALANCES, STATEMENTS
+from arqueo.sources.tables import STORED_ACCOUNTS
+from tests.compare import assert_same_records, records
 
 
 @pytest.fixture
@@ -41,6 +46,22 @@ def test_one_warehouse_from_clients_to_notifications(run, warehouse, odd_dir):
     assert 0 < warehouse.read(NOTIFICATIONS).count() == EVENTS.first_deliveries(warehouse.read(OUTBOX)).count()
 
 
+def test_missing_options_exit_with_2(run):
+    assert run("migrate") == run("stream", "deliveries") == run("stream", "accounting") == 2
+
+
+def test_a_rebuild_restores_the_files_types_and_keeps_all_else_that_was_settled(run, warehouse, odd_dir):
+    Ledger(warehouse).open_books(Books.read(warehouse.spark, odd_dir))
+    assert run("migrate", "--job", "intereses", "--data", odd_dir) == run("rebuild") == 0
+    assert run("settle", "--data", odd_dir) == 0
+    types = dict(warehouse.read(OPENING_BALANCES).select("cuenta_id", "tipo").collect())
+    settled = records(warehouse.read(STORED_ACCOUNTS))
+    assert run("rebuild") == 0
+    expected = [account | {"tipo": types.get(account["cuenta_id"], account["tipo"])} for account in settled]
+    assert_same_records(records(warehouse.read(STORED_ACCOUNTS)), expected)
+    assert run("reconcile", "--data", odd_dir) == 0 and not warehouse.read(DISCREPANCIES).isEmpty()
+
+
 def test_a_query_writes_its_result_but_overwrites_nothing(spark, odd_dir, tmp_path):
     arguments = ["query", "atm_balance_view", "--data", odd_dir, "--output", str(tmp_path / "view")]
     assert [main(arguments), main(arguments)] == [0, 1]

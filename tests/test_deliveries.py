@@ -5,10 +5,10 @@ from datetime import date
 import pytest
 
 from arqueo.plans.deliveries.intake import Intake
-from arqueo.plans.deliveries.merge import merge_deliveries, refresh_summary
-from arqueo.plans.deliveries.tables import DELIVERED, FILES, QUARANTINE
-from arqueo.plans.migration.layouts import TRANSACTIONS_JOB
-from arqueo.plans.migration.tables import DAILY_SUMMARY, TRANSACTIONS
+from arqueo.plans.deliveries.merge import apply_deliveries
+from arqueo.plans.deliveries.tables import DELIVERED, FILES, QUARANTINE, REPEATED_INTEREST
+from arqueo.plans.migration.layouts import INTEREST_JOB, STATEMENTS_JOB, TRANSACTIONS_JOB
+from arqueo.plans.migration.tables import DAILY_SUMMARY, INTEREST, MOVEMENTS, STATEMENTS, TRANSACTIONS
 from arqueo.settings import ErrorCaps, MigrationSettings
 from tests.faults import Stopped, stop_before_writing
 
@@ -20,12 +20,11 @@ def deliver(tmp_path, warehouse):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
 
-    def deliver_files(**files: list[str]) -> None:
+    def deliver_files(layout: str = TRANSACTIONS_JOB, **files: list[str]) -> None:
         for name, lines in files.items():
-            (inbox / f"transacciones_{name}").write_text("\n".join(["id,fecha,monto,tipo", *lines]))
-        Intake(warehouse, [TRANSACTIONS_JOB], MigrationSettings(caps=ErrorCaps(2, 1))).ingest_folder(str(inbox))
-        merge_deliveries(warehouse)
-        refresh_summary(warehouse)
+            (inbox / f"{layout}_{name}").write_text("\n".join(["header", *lines]))
+        Intake(warehouse, [layout], MigrationSettings(caps=ErrorCaps(2, 1))).ingest_folder(str(inbox))
+        apply_deliveries(warehouse)
 
     return deliver_files
 
@@ -64,3 +63,31 @@ def test_a_rerun_after_a_stop_loads_no_file_twice(warehouse, deliver, table):
     deliver()
     assert daily_totals(warehouse) == {date(2026, 1, 2): 7}
     assert [warehouse.read(written).count() for written in (FILES, QUARANTINE, DELIVERED[TRANSACTIONS_JOB])] == [2, 1, 2]
+
+
+def test_delivered_movements_enter_their_statements_once(warehouse, deliver):
+    def statements() -> list[tuple]:
+        return sorted(warehouse.read(STATEMENTS).select("anio", "cantidad_movimientos", "saldo_neto").collect())
+
+    deposit = "7,2025-12-31,deposito,100,sueldo"
+    deliver(STATEMENTS_JOB, a=[deposit, deposit])
+    with stop_before_writing(warehouse, STATEMENTS), pytest.raises(Stopped):
+        deliver(STATEMENTS_JOB, b=["7,31/12/2025,retiro,-30,", "7,2026-01-01,giro,5,"])
+    assert statements() == [(2025, 2, 200)]
+    deliver(STATEMENTS_JOB, c=[deposit])
+    assert statements() == [(2025, 4, 270), (2026, 1, 0)]
+    assert sorted(row.linea for row in warehouse.read(MOVEMENTS).collect()) == [1, 2, 3, 4, 5]
+
+    warehouse.replace(MOVEMENTS, warehouse.read(MOVEMENTS).where("linea = 1"), warehouse.new_batch())
+    apply_deliveries(warehouse)
+    assert statements() == [(2025, 5, 370), (2026, 1, 0)]
+
+
+def test_interest_rows_that_repeat_earlier_ones_are_set_aside_once(warehouse, deliver):
+    ageless, absurd_age, other = "7,Ana,1200,,ahorro", "7,Ana,1200.00,150,AHORRO", "7,Ana,1200,30,ahorro"
+    deliver(INTEREST_JOB, a=[ageless])
+    with stop_before_writing(warehouse, INTEREST), pytest.raises(Stopped):
+        deliver(INTEREST_JOB, b=[absurd_age, other, other])
+    deliver(INTEREST_JOB)
+    assert sorted(warehouse.read(INTEREST).select("linea", "edad").collect()) == [(1, None), (3, 30)]
+    assert sorted(warehouse.read(REPEATED_INTEREST).select("numero", "kept_linea").collect()) == [(2, 1), (4, 3)]

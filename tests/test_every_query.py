@@ -44,3 +44,11 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir):
 
 def test_top_lists_are_cut_before_the_shuffle(spark, data_dir):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan_of(latest_movements(spark, data_dir)))
+
+
+@pytest.mark.parametrize("name", ["transactions_validated", "interest_calculated", "movements_validated"])
+def test_cleaning_code_is_short_enough_for_the_jvm_to_compile(spark, data_dir, capsys, name):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    all_queries()[name](session, data_dir).explain("codegen")
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000

@@ -13,11 +13,20 @@ from pyspark.sql import functions as F
 
 from arqueo.functions.csv_line import split_fields
 from arqueo.functions.dates import parse_date
-from arqueo.functions.numbers import MONEY, amount_literal, mean_amount, parse_integer, pesos_text, plain_notation, to_decimal
+from arqueo.functions.numbers import (
+    MONEY,
+    amount_literal,
+    mean_amount,
+    parse_integer,
+    pesos_text,
+    plain_notation,
+    to_decimal,
+)
 from arqueo.functions.rut import clean_rut, is_valid_rut
-from arqueo.functions.text import normalised, shortened
+from arqueo.functions.text import folds_to, is_blank, normalised, shortened
 from arqueo.plans.messages.topics import EVENTS
 from arqueo.sources.tables import MESSAGES
+from tests.compare import assert_same_records, records
 
 
 def assert_maps(spark: SparkSession, function: Callable[[Column], Column], cases: dict) -> None:
@@ -31,6 +40,7 @@ def test_dates_are_day_first_and_never_rolled_over(spark):
         "2024/10/15": date(2024, 10, 15),
         "03-04-2024": date(2024, 4, 3),
         "\t29/02/2024 ": date(2024, 2, 29),
+        "\x002024/02/29\x1f\n": date(2024, 2, 29),
     }
     unreadable = [None, "", "2024-13-01", "2024-02-30", "07/25/2025", "2024-6-3", "2024-06/30", "0000-01-01", "2024"]
     unreadable += ["2024-06-30x", "2024-06-30T10:00", "２０２４-06-30", "20240-06-30", "+024-06-30", "2024-06- 3"]
@@ -79,6 +89,17 @@ def test_normalising_agrees_with_unicode_for_every_decomposable_character(spark)
     assert_maps(spark, normalised, cases | {" DEPÓSITO\t": "deposito", "depósito": "deposito", None: None})
 
 
+def test_only_padding_is_blank(spark):
+    blank, filled = [None, "", " \t\x00"], ["!", " a", "\x7f", "\u00a0", "😀"]
+    assert_maps(spark, is_blank, dict.fromkeys(blank, True) | dict.fromkeys(filled, False))
+
+
+def test_a_word_is_recognised_in_any_case_and_accents(spark):
+    same = ["unknown", "\tUNKNÓWN ", "u\u0301ñknown", "\u0301unknown", "un\u212anown"]
+    other = ["", "unknowns", "un known", "unknown \u0301"]
+    assert_maps(spark, lambda text: folds_to(text, "unknown"), dict.fromkeys(same, True) | dict.fromkeys(other, False))
+
+
 def test_shortening_counts_code_points(spark):
     assert_maps(spark, lambda text: shortened(text, 3), {"abc": "abc", "abcd": "ab…", "😀😀😀": "😀😀😀", None: None})
 
@@ -127,3 +148,23 @@ def test_csv_lines_split_strictly(spark):
 def test_message_bodies_are_typed_strictly(spark, status, bodies):
     messages = spark.createDataFrame([(0, None, EVENTS.name, EVENTS.header, body) for body in bodies], MESSAGES.ddl)
     assert dict(EVENTS.inspect(messages).select("cuerpo", "status").collect()) == dict.fromkeys(bodies, status)
+
+
+def test_compact_bodies_read_like_parsed_ones(spark):
+    usual = dict.fromkeys(("eventoId", "tipo"), '"a"') | dict.fromkeys(("cuentaId", "monto", "saldoResultante"), "5")
+    usual |= dict.fromkeys(("referencia", "canal"), '"a"') | {"ocurridoEn": '"2026-01-01T00:00"'}
+    spellings = ['""', '"a:b,}"', '"ó"', '"\\""', '"\t"', "null", "-0", "-1.5", "1.005", "01", "1.", "1e2"]
+    spellings += ["9" * digits for digits in (16, 17, 18, 19)]
+    spellings += ['"2026-02-30T00:00"', '"2026-01-01T24:00"', '"0000-01-01T00:00"', '"2026-09-06T00:30:00.1234567"']
+    bodies = [
+        "{" + ",".join(f'"{name}":{value}' for name, value in (usual | {field: spelling}).items()) + "}"
+        for field in usual
+        for spelling in spellings
+    ]
+
+    def inspected(prefix: str) -> list[dict]:
+        rows = [(number, None, EVENTS.name, EVENTS.header, prefix + body) for number, body in enumerate(bodies)]
+        decoded = EVENTS.inspect(spark.createDataFrame(rows, MESSAGES.ddl)).drop("cuerpo")
+        return records(decoded.withColumn("ocurrido_en", F.col("ocurrido_en").cast("string")))
+
+    assert_same_records(inspected(""), inspected(" "))

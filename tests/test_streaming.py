@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from arqueo.plans.messages.duckdb_sql import MESSAGE_VIEWS
+from arqueo.plans.messages.tables import NOTIFICATIONS
 from arqueo.plans.messages.topics import EVENTS
 from arqueo.sources.tables import ACCOUNTS, ARRIVAL_ORDER, ATM_LOG, CLIENTS, MESSAGES
 from arqueo.streaming import duckdb_sql, queries
@@ -15,7 +16,7 @@ from arqueo.streaming.deduplication import ForgetfulDeduplicator
 from arqueo.streaming.figures import ACCOUNTING_TOTALS, Accounting
 from arqueo.streaming.replay import replay
 from arqueo.streaming.subscriber import BatchSubscriber
-from arqueo.streaming.topics import NOTIFICATIONS, Notifier
+from arqueo.streaming.topics import Notifier
 from tests.compare import assert_matches_sql, duckdb_over, records
 from tests.faults import Stopped, stop_before_writing
 
