@@ -57,7 +57,9 @@ def with_object_fields(rows: DataFrame, text: Column, fields: Sequence[Field]) -
     Missing fields are null and other fields are ignored.
     """
     is_compact, document = F.col("_is_compact"), F.col("_document")
-    variants = {f"_{field.column}": F.try_variant_get(document, f"$[0].{field.json_name}", "variant") for field in fields}
+    variants = {
+        f"_{field.column}": F.try_variant_get(document, f"$[0].{field.json_name}", "variant") for field in fields
+    }
     values = {
         field.column: F.when(is_compact, cut_out).otherwise(_typed(F.col(variant), field.json_type))
         for field, variant, cut_out in zip(fields, variants, _compact_values(text, fields))

@@ -74,7 +74,8 @@ def earliest_arrivals(edges: DataFrame, seeds: DataFrame) -> DataFrame:
 
 def _earlier(reached: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Each node's earliest time, and whether one of the ``arrivals`` improved on it."""
-    times = reached.selectExpr("node", "reached", "reached AS before").union(arrivals.select("target", "at", F.lit(None)))
+    known = reached.selectExpr("node", "reached", "reached AS before")
+    times = known.union(arrivals.select("target", "at", F.lit(None)))
     return times.groupBy("node").agg(
         F.min("reached").alias("reached"), (~F.min("reached").eqNullSafe(F.min("before"))).alias("is_new")
     )

@@ -37,7 +37,9 @@ def backtest_cash_forecast(terminal_days: DataFrame, horizon_days: int = 14) ->
         F.lit(test_days).cast("array<date>").alias("fecha"),
         F.lit([factor(day.weekday()) for day in test_days]).cast("array<double>").alias("factor"),
     )
-    levels = training.groupBy("terminal").agg((F.sum("cash_paid").cast("double") / max(training_days, 1)).alias("level"))
+    levels = training.groupBy("terminal").agg(
+        (F.sum("cash_paid").cast("double") / max(training_days, 1)).alias("level")
+    )
     return (
         levels.select("*", F.inline(calendar))
         .join(daily, ["terminal", "fecha"], "left")

@@ -6,14 +6,16 @@ LEGS_VIEW = """legs AS (
     SELECT 'pagos' AS source, pago_id AS operation_id, creado_en AS happened_at, cuenta_origen AS cuenta_id,
         0 AS credit, monto AS debit, 0 AS side, saldo_resultante AS stated
     FROM pagos WHERE cuenta_origen IS NOT NULL
-    UNION ALL SELECT 'pagos', pago_id, creado_en, cuenta_destino, monto, 0, 1, if(cuenta_origen IS NULL, saldo_resultante, NULL)
+    UNION ALL SELECT 'pagos', pago_id, creado_en, cuenta_destino, monto, 0, 1,
+        if(cuenta_origen IS NULL, saldo_resultante, NULL)
     FROM pagos WHERE cuenta_destino IS NOT NULL
     UNION ALL SELECT 'operaciones_atm', operacion_id, ocurrido_en, cuenta_id, 0, monto, 0, saldo_resultante
     FROM operaciones_atm)"""
 
 RUNNING_BALANCE_SQL = f"""WITH {LEGACY_VIEWS}
 SELECT linea, cuenta_id, fecha,
-    (CASE tipo_movimiento WHEN 'deposito' THEN monto WHEN 'no_clasificado' THEN 0 ELSE -monto END)::DECIMAL(18, 2) AS delta,
+    (CASE tipo_movimiento WHEN 'deposito' THEN monto WHEN 'no_clasificado' THEN 0 ELSE -monto END)::DECIMAL(18, 2)
+        AS delta,
     (sum(delta) OVER (PARTITION BY cuenta_id ORDER BY fecha, linea))::DECIMAL(28, 2) AS saldo
 FROM movements"""
 
@@ -52,14 +54,16 @@ replays AS (
     FROM rebuilt r)
 SELECT coalesce(c.cuenta_id, r.cuenta_id) AS cuenta_id, r.cuenta_id IS NOT NULL AS rebuilt, cliente_id,
     coalesce(r.nombre, c.nombre) AS nombre, coalesce(r.tipo, c.tipo) AS tipo, estado, r.saldo_final AS opening,
-    replayed::DECIMAL(28, 2) AS replayed, coalesce(r.saldo_final + replayed, c.saldo_final)::DECIMAL(28, 2) AS saldo_final
+    replayed::DECIMAL(28, 2) AS replayed,
+        coalesce(r.saldo_final + replayed, c.saldo_final)::DECIMAL(28, 2) AS saldo_final
 FROM cuentas c FULL JOIN replays r ON c.cuenta_id = r.cuenta_id"""
 
 _NEXT_INTEREST = f"({divided_to_cents('saldo * tasa_anual * 100000', '1200000')})::DECIMAL(28, 2)"
 
 COMPOUND_INTEREST_SQL = f"""WITH RECURSIVE {LEGACY_VIEWS},
 months AS (
-    SELECT cuenta_id, tasa_anual, 1 AS month, interes_mensual::DECIMAL(28, 2) AS interes, saldo_final AS saldo FROM interest
+    SELECT cuenta_id, tasa_anual, 1 AS month, interes_mensual::DECIMAL(28, 2) AS interes, saldo_final AS saldo
+    FROM interest
     UNION ALL SELECT cuenta_id, tasa_anual, month + 1, {_NEXT_INTEREST}, saldo + {_NEXT_INTEREST}
     FROM months WHERE month < 12)
 SELECT cuenta_id, month, sum(interes)::DECIMAL(28, 2) AS interes, sum(saldo)::DECIMAL(28, 2) AS saldo

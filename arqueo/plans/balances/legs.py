@@ -20,6 +20,13 @@ def stored_legs(payments: DataFrame, withdrawals: DataFrame) -> DataFrame:
         ) AS (cuenta_id, is_credit, delta, stated)""",
     )
     withdrawn = withdrawals.selectExpr(
-        f"'{WITHDRAWALS.name}'", "true", "operacion_id", "ocurrido_en", "cuenta_id", "false", "-monto", "saldo_resultante"
+        f"'{WITHDRAWALS.name}' AS source",
+        "true AS is_withdrawal",
+        "operacion_id AS operation_id",
+        "ocurrido_en AS happened_at",
+        "cuenta_id",
+        "false AS is_credit",
+        "-monto AS delta",
+        "saldo_resultante AS stated",
     )
-    return paid.where("cuenta_id IS NOT NULL").union(withdrawn)
+    return paid.where("cuenta_id IS NOT NULL").unionByName(withdrawn)

@@ -12,13 +12,18 @@ def compound_projection(interest: DataFrame, months: int = 12) -> DataFrame:
     The months are columns until the rows are summed, so the shuffle carries one row per account.
     """
     rows = interest.selectExpr(
-        "cuenta_id", "saldo_inicial AS saldo_0", "saldo_final AS saldo_1", "CAST(tasa_anual * 0.01 AS decimal(6,5)) AS rate"
+        "cuenta_id",
+        "saldo_inicial AS saldo_0",
+        "saldo_final AS saldo_1",
+        "CAST(tasa_anual * 0.01 AS decimal(6,5)) AS rate",
     )
     for month in range(2, months + 1):
         before = f"saldo_{month - 1}"
         grown = f"CAST({before} + CAST({before} * rate / 12 AS {TOTAL}) AS {TOTAL})"
         rows = rows.selectExpr("*", f"{grown} AS saldo_{month}")
-    sums = rows.groupBy("cuenta_id").agg(*(total(f"saldo_{month}").alias(f"saldo_{month}") for month in range(months + 1)))
+    sums = rows.groupBy("cuenta_id").agg(
+        *(total(f"saldo_{month}").alias(f"saldo_{month}") for month in range(months + 1))
+    )
     by_month = ", ".join(
         f"{month}, CAST(saldo_{month} - saldo_{month - 1} AS {TOTAL}), saldo_{month}" for month in range(1, months + 1)
     )

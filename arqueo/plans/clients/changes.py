@@ -31,14 +31,14 @@ def changed_clients(outcomes: DataFrame, clients: DataFrame) -> DataFrame:
     Each group of fields remembers the request that set it, so a change that arrives late fills
     only the groups that nothing newer has set.
     """
-    order = F.struct(*REQUEST_ORDER)
+    order = F.struct(*REQUEST_ORDER).alias("order")
     newest = (
         _applied(outcomes)
         .groupBy("cliente_id")
         .agg(
             F.count("*").alias("new_changes"),
             *(
-                F.max(F.when(value.isNotNull(), F.struct(order.alias("order"), value.alias("value")))).alias(f"new_{stamp}")
+                F.max(F.when(value.isNotNull(), F.struct(order, value.alias("value")))).alias(f"new_{stamp}")
                 for stamp, value in _values_set().items()
             ),
         )

@@ -55,7 +55,8 @@ judged AS (
     SELECT *, valid AND cleaned NOT IN (SELECT rut FROM clientes)
         AND row_number() OVER (PARTITION BY valid, cleaned ORDER BY recibida_en, solicitud_id) = 1 AS applied
     FROM screened WHERE operacion = 'ALTA')
-SELECT solicitud_id, CASE WHEN applied THEN 'APLICADO' WHEN valid THEN 'CONFLICTO' ELSE 'DATOS_INVALIDOS' END AS resultado,
+SELECT solicitud_id, CASE WHEN applied THEN 'APLICADO' WHEN valid THEN 'CONFLICTO' ELSE 'DATOS_INVALIDOS' END
+    AS resultado,
     cleaned AS rut,
     if(applied, (SELECT coalesce(max(cliente_id), 0) FROM clientes)
         + row_number() OVER (PARTITION BY applied ORDER BY recibida_en, solicitud_id), NULL) AS cliente_id,

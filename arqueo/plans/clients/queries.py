@@ -37,7 +37,9 @@ def client_profile_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     registry = Registry(Warehouse.fresh(spark)).start_with(CLIENTS.read(spark, data_dir))
     registry.merge_changes(CLIENT_REQUESTS.read(spark, data_dir))
     changes = or_zero("changes").alias("changes")
-    return registry.clients().select("cliente_id", "rut", *CONTACT_FIELDS, "segmento", "estado", "actualizado_en", changes)
+    return registry.clients().select(
+        "cliente_id", "rut", *CONTACT_FIELDS, "segmento", "estado", "actualizado_en", changes
+    )
 
 
 def client_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,8 @@ known AS (
     FROM entregas WHERE layout IN ('transacciones', 'intereses', 'anuales')),
 split AS (
     SELECT archivo, numero, layout,
-        NOT regexp_full_match(texto, '{_FIELD}(,{_FIELD}){{' || if(layout = 'transacciones', 3, 4) || '}}') AS malformed,
+        NOT regexp_full_match(texto, '{_FIELD}(,{_FIELD}){{' || if(layout = 'transacciones', 3, 4) || '}}')
+            AS malformed,
         if(malformed, NULL, [if(field LIKE '"%', replace(field[2:-2], '""', '"'), field)
             FOR field IN regexp_extract_all(texto || ',', '{_FIELD},', 1)]) AS fields,
         if(malformed, texto, NULL) AS texto

@@ -35,7 +35,9 @@ def account_operations(payments: DataFrame, withdrawals: DataFrame) -> DataFrame
         "IF(cuenta_origen IS NULL, NULL, cuenta_destino) AS payee",
     )
     return paid.union(
-        withdrawals.selectExpr(f"'{WITHDRAWALS.name}'", "operacion_id", "cuenta_id", "tipo", "ocurrido_en", "monto", "NULL")
+        withdrawals.selectExpr(
+            f"'{WITHDRAWALS.name}'", "operacion_id", "cuenta_id", "tipo", "ocurrido_en", "monto", "NULL"
+        )
     )
 
 
@@ -55,7 +57,9 @@ def anomaly_scores(operations: DataFrame, accounts: DataFrame, threshold: int) -
             }
         )
     )
-    peers = rows.groupBy("peer_group", "tipo").agg(F.avg("size").alias("peer_mean"), F.var_pop("size").alias("peer_var"))
+    peers = rows.groupBy("peer_group", "tipo").agg(
+        F.avg("size").alias("peer_mean"), F.var_pop("size").alias("peer_var")
+    )
     shifts = rows.groupBy("shift").agg((F.count("*") / rows.count()).alias("shift_share"))
     amounts = rows.groupBy("account", "tipo").agg(
         F.count("*").alias("n"), F.sum("size").alias("sum"), F.sum(F.col("size") ** 2).alias("squares")

@@ -3,7 +3,8 @@
 _TRANSFERS = "transfers AS (SELECT * FROM pagos WHERE tipo = 'TRANSFERENCIA' AND cuenta_origen <> cuenta_destino)"
 
 LINKED_GROUPS_SQL = f"""WITH RECURSIVE {_TRANSFERS},
-links(a, b) AS (SELECT cuenta_origen, cuenta_destino FROM transfers UNION SELECT cuenta_destino, cuenta_origen FROM transfers),
+links(a, b) AS (SELECT cuenta_origen, cuenta_destino FROM transfers UNION SELECT cuenta_destino, cuenta_origen
+    FROM transfers),
 reach(cuenta_id, label) AS (
     SELECT a, a FROM links GROUP BY a HAVING a < min(b) UNION SELECT b, label FROM reach JOIN links ON cuenta_id = a),
 members AS (SELECT cuenta_id, min(label) AS group_id FROM reach GROUP BY cuenta_id),

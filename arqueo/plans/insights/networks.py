@@ -21,7 +21,9 @@ def transfers_of(payments: DataFrame) -> DataFrame:
 
 def linked_groups(transfers: DataFrame) -> DataFrame:
     """Each account with the group that chains of transfers link it to, named after its lowest account."""
-    sent = transfers.groupBy(F.col("source").alias("node")).agg(F.count("*").alias("sent"), F.sum("monto").alias("monto"))
+    sent = transfers.groupBy(F.col("source").alias("node")).agg(
+        F.count("*").alias("sent"), F.sum("monto").alias("monto")
+    )
     members = stage(connected_components(transfers.select("source", "target")))
     groups = (
         members.join(sent, "node", "left")

@@ -56,7 +56,8 @@ judged AS (
     FROM asked WINDOW earlier AS (
         PARTITION BY cuenta_id ORDER BY recibida_en, solicitud_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
 SELECT solicitud_id, cuenta_id, resultado,
-    coalesce(last_value(if(resultado = 'APLICADO' AND operacion = 'MANTENIMIENTO', tipo, NULL) IGNORE NULLS) OVER so_far,
+    coalesce(last_value(if(resultado = 'APLICADO' AND operacion = 'MANTENIMIENTO', tipo, NULL) IGNORE NULLS)
+        OVER so_far,
         stored_type) AS tipo,
     if(known, coalesce(last_value(if(resultado = 'APLICADO', if(operacion = 'CIERRE', 'CERRADA', estado), NULL)
         IGNORE NULLS) OVER so_far, stored_status), NULL) AS estado

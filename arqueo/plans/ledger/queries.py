@@ -54,7 +54,9 @@ def account_opening_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_maintenance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply type changes, blocks, unblocks and closings; return each request with its account afterwards."""
     outcomes = _posted(spark, data_dir, ACCOUNT_CHANGES).outcomes()
-    return outcomes.selectExpr("solicitud_id", "cuenta_id", "resultado", "tipo_cuenta AS tipo", "estado_cuenta AS estado")
+    return outcomes.selectExpr(
+        "solicitud_id", "cuenta_id", "resultado", "tipo_cuenta AS tipo", "estado_cuenta AS estado"
+    )
 
 
 def payments_ledger_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +117,9 @@ def ledger_trial_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_refusal_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many payment requests were applied, repeated or refused each day, and why."""
-    return reports.refusal_report(settle(REQUESTS.read(spark, data_dir), Books.read(spark, data_dir), PAYMENT_OPERATIONS))
+    return reports.refusal_report(
+        settle(REQUESTS.read(spark, data_dir), Books.read(spark, data_dir), PAYMENT_OPERATIONS)
+    )
 
 
 def _posted(spark: SparkSession, data_dir: str, operations: Collection[str]) -> Ledger:

@@ -79,7 +79,9 @@ def review_queue(alerts: DataFrame, accounts: DataFrame, clients: DataFrame) ->
     )
     urgency = F.expr("struct(-high_alerts AS severity, -total_monto AS money, cuenta_id)")
     ranked = running(stage(per_account.withColumn("urgency", urgency)), [], ["urgency"], priority=row_number())
-    held = ranked.join(accounts.select("cuenta_id", effective_status().alias("estado"), "cliente_id"), "cuenta_id", "left")
+    held = ranked.join(
+        accounts.select("cuenta_id", effective_status().alias("estado"), "cliente_id"), "cuenta_id", "left"
+    )
     return lookup(held, clients.select("cliente_id", "rut"), ["cliente_id"], spread_nulls_by="cuenta_id").selectExpr(
         "cuenta_id",
         "priority",

@@ -1,7 +1,9 @@
 """The message queries restated in DuckDB SQL, independently of the Spark expressions."""
 
 _TEXT, _INTEGER, _MONEY, _TIME = "VARCHAR", "BIGINT", "DECIMAL(18, 2)", "TIMESTAMP"
-_JSON_TYPES = {_TEXT: "'VARCHAR'", _INTEGER: "'BIGINT', 'UBIGINT'", _MONEY: "'BIGINT', 'UBIGINT', 'DOUBLE'", _TIME: "'VARCHAR'"}
+_JSON_TYPES = {
+    _TEXT: "'VARCHAR'", _INTEGER: "'BIGINT', 'UBIGINT'", _MONEY: "'BIGINT', 'UBIGINT', 'DOUBLE'", _TIME: "'VARCHAR'"
+}
 _TIME_SHAPE = r"\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?"
 
 
@@ -56,7 +58,8 @@ inspected_events AS ({_INSPECTED_EVENTS}),
 inspected_alerts AS ({_INSPECTED_ALERTS}),
 delivered_events AS (SELECT * FROM inspected_events WHERE status = 'EVENT'),
 first_events AS (
-    SELECT * FROM delivered_events QUALIFY row_number() OVER (PARTITION BY evento_id ORDER BY recibido_en, mensaje_id) = 1),
+    SELECT * FROM delivered_events QUALIFY row_number()
+        OVER (PARTITION BY evento_id ORDER BY recibido_en, mensaje_id) = 1),
 first_alerts AS (
     SELECT * FROM inspected_alerts WHERE status = 'ALERT'
     QUALIFY row_number() OVER (PARTITION BY alerta_id ORDER BY recibido_en, mensaje_id) = 1),
@@ -67,7 +70,8 @@ notifications AS (
             WHEN 'TRANSFERENCIA_RECIBIDA' THEN 'Transferencia recibida' WHEN 'PAGO' THEN 'Pago realizado'
             WHEN 'APERTURA' THEN 'Cuenta abierta' WHEN 'CIERRE' THEN 'Cuenta cerrada'
             ELSE 'Movimiento en tu cuenta' END AS titulo,
-        CASE tipo WHEN 'APERTURA' THEN 'Tu cuenta ' || cuenta_id || ' ya esta operativa. Saldo inicial: ' || {_pesos("saldo")}
+        CASE tipo WHEN 'APERTURA' THEN 'Tu cuenta ' || cuenta_id || ' ya esta operativa. Saldo inicial: '
+            || {_pesos("saldo")}
             WHEN 'CIERRE' THEN 'Tu cuenta ' || cuenta_id || ' fue cerrada'
             ELSE titulo || ' por ' || {_pesos("monto")} || ' en tu cuenta ' || cuenta_id || '. Saldo disponible: '
                 || {_pesos("saldo")} END || '.' AS mensaje,
@@ -86,7 +90,8 @@ FROM mensajes LEFT JOIN known USING (mensaje_id)
 RECENT_FEEDS_SQL = f"""WITH {MESSAGE_VIEWS}
 SELECT feed, (row_number() OVER (PARTITION BY feed ORDER BY recibido_en DESC, mensaje_id DESC))::INTEGER AS position,
     id, tipo, cuenta_id, monto, recibido_en, count(*) OVER (PARTITION BY feed) AS total_seen
-FROM (SELECT 'notificaciones' AS feed, evento_id AS id, tipo, cuenta_id, monto, recibido_en, mensaje_id FROM first_events
+FROM (SELECT 'notificaciones' AS feed, evento_id AS id, tipo, cuenta_id, monto, recibido_en, mensaje_id
+    FROM first_events
       UNION ALL SELECT 'alertas', alerta_id, tipo, cuenta_id, monto, recibido_en, mensaje_id FROM first_alerts)
 QUALIFY position <= 200"""
 

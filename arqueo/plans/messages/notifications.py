@@ -32,19 +32,25 @@ def notifications_of(events: DataFrame) -> DataFrame:
     kind, account, balance = F.col("tipo"), F.col("cuenta_id"), pesos_text("saldo_resultante")
     titles = F.map_from_arrays(F.lit(list(TITLES)), F.lit(list(TITLES.values())))
     title = F.coalesce(F.try_element_at(titles, kind), F.lit(DEFAULT_TITLE))
-    movement = sentence(title, " por ", pesos_text("monto"), " en tu cuenta ", account, ". Saldo disponible: ", balance, ".")
+    movement = sentence(
+        title, " por ", pesos_text("monto"), " en tu cuenta ", account, ". Saldo disponible: ", balance, "."
+    )
     text = (
         F.when(kind == OPENING, sentence("Tu cuenta ", account, " ya esta operativa. Saldo inicial: ", balance, "."))
         .when(kind == CLOSING, sentence("Tu cuenta ", account, " fue cerrada."))
         .otherwise(movement)
     )
-    return events.select("evento_id", "cuenta_id", title.alias("titulo"), text.alias("mensaje"), "canal", *ARRIVAL_ORDER)
+    return events.select(
+        "evento_id", "cuenta_id", title.alias("titulo"), text.alias("mensaje"), "canal", *ARRIVAL_ORDER
+    )
 
 
 def inboxes(notifications: DataFrame, limit: int = 20) -> DataFrame:
     """Per account: how many notifications it has, and the newest ``limit``. The rows are read twice."""
     addressed = notifications.where("cuenta_id IS NOT NULL")
-    totals = addressed.groupBy("cuenta_id").agg(F.count("*").alias("total"), F.max("recibido_en").alias("last_received"))
+    totals = addressed.groupBy("cuenta_id").agg(
+        F.count("*").alias("total"), F.max("recibido_en").alias("last_received")
+    )
     newest = (
         top_per_key(addressed, ["cuenta_id"], [F.desc(name) for name in ARRIVAL_ORDER], limit)
         .groupBy("cuenta_id")

@@ -15,7 +15,8 @@ def integer(text: str) -> str:
 
 def date(text: str) -> str:
     shapes = r"^(\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d-\d\d-\d{4}|\d\d/\d\d/\d{4})$"
-    iso = rf"regexp_replace(replace(regexp_extract({trimmed(text)}, '{shapes}'), '/', '-'), '^(..)-(..)-(....)', '\3-\2-\1')"
+    hyphenated = f"replace(regexp_extract({trimmed(text)}, '{shapes}'), '/', '-')"
+    iso = rf"regexp_replace({hyphenated}, '^(..)-(..)-(....)', '\3-\2-\1')"
     return f"TRY_CAST(regexp_replace({iso}, '^0000', '') AS DATE)"
 
 

@@ -115,7 +115,9 @@ def migrated_accounts(interest: DataFrame) -> DataFrame:
     votes = (
         interest.where(F.col("cuenta_id") < FIRST_ONLINE_ACCOUNT)
         .groupingSets([("cuenta_id", "nombre"), ("cuenta_id", "tipo_cuenta")], "cuenta_id", "nombre", "tipo_cuenta")
-        .agg(F.count("*").alias("votes"), total("interes_mensual").alias("interes"), total("saldo_final").alias("saldo"))
+        .agg(
+            F.count("*").alias("votes"), total("interes_mensual").alias("interes"), total("saldo_final").alias("saldo")
+        )
     )
     by_type = F.isnotnull("tipo_cuenta")
     return votes.groupBy("cuenta_id").agg(

@@ -79,7 +79,8 @@ def dashboards(
         "cuenta_id",
         F.struct("nombre", F.col("tipo").alias("tipo_cuenta"), identified.alias("identificado")).alias("titular"),
         F.expr(
-            "struct(saldo_final AS saldo_actual, interes_total AS interes_acumulado, registros_procesados, actualizado_en)"
+            """struct(saldo_final AS saldo_actual, interes_total AS interes_acumulado, registros_procesados,
+                actualizado_en)"""
         ).alias("resumen"),
         _listed("estados_anuales"),
         F.struct(

@@ -30,12 +30,14 @@ SELECT cliente_id, rut, segmento,
     sum(if(tipo IN ('ahorro', 'corriente'), saldo, 0))::DECIMAL(28, 2) AS savings,
     sum(if(tipo IN ('prestamo', 'hipoteca'), saldo, 0))::DECIMAL(28, 2) AS debt
 FROM clientes LEFT JOIN (
-    SELECT cliente_id, cuenta_id, tipo, coalesce(estado, 'ACTIVA') AS status, coalesce(saldo_final, 0) AS saldo FROM cuentas
+    SELECT cliente_id, cuenta_id, tipo, coalesce(estado, 'ACTIVA') AS status, coalesce(saldo_final, 0) AS saldo
+    FROM cuentas
 ) USING (cliente_id)
 GROUP BY cliente_id, rut, segmento"""
 
 NAME_MATCHES_SQL = """
-SELECT search_no, cliente_id, row_number() OVER (PARTITION BY search_no ORDER BY nombre, cliente_id) AS position, nombre, rut
+SELECT search_no, cliente_id, row_number() OVER (PARTITION BY search_no ORDER BY nombre, cliente_id) AS position,
+    nombre, rut
 FROM clientes JOIN (VALUES (1, 'mir'), (2, 'ñor'), (3, 'ón t'), (4, '%'), (5, '')) searches(search_no, fragment)
     ON contains(lower(nombre), fragment)"""
 
@@ -49,7 +51,8 @@ SELECT cuenta_id, (place + 1)::INTEGER AS position, linea, fecha, tipo_movimient
 FROM ranked WHERE place < 10 AND {_KNOWN}"""
 
 STATEMENT_HISTORY_SQL = f"""WITH {LEGACY_VIEWS}
-SELECT s.cuenta_id, s.anio, count(*) FILTER (o.anio >= s.anio)::INTEGER AS position, s.cantidad_movimientos, s.saldo_neto,
+SELECT s.cuenta_id, s.anio, count(*) FILTER (o.anio >= s.anio)::INTEGER AS position, s.cantidad_movimientos,
+    s.saldo_neto,
     (s.saldo_neto - max(o.saldo_neto) FILTER (o.anio = s.anio - 1))::DECIMAL(28, 2) AS net_change,
     (sum(o.saldo_neto) FILTER (o.anio <= s.anio))::DECIMAL(28, 2) AS cumulative_net,
     sum(o.movimientos_con_anomalia)::BIGINT AS anomalies_all_years
@@ -58,13 +61,15 @@ GROUP BY s.cuenta_id, s.anio, s.cantidad_movimientos, s.saldo_neto"""
 
 INTEREST_PAGES_SQL = f"""WITH {LEGACY_VIEWS}
 SELECT cuenta_id, pagina,
-    list(struct_pack(linea, tipo_cuenta, saldo_inicial, tasa_anual, interes_mensual, saldo_final, estado) ORDER BY linea)
+    list(struct_pack(linea, tipo_cuenta, saldo_inicial, tasa_anual, interes_mensual, saldo_final,
+        estado) ORDER BY linea)
         AS contenido, {_PAGE_TOTALS}
 FROM (SELECT *, (row_number() OVER (PARTITION BY cuenta_id ORDER BY linea) - 1) // 20 AS pagina,
           count(*) OVER (PARTITION BY cuenta_id) AS n FROM interest WHERE {_KNOWN})
 GROUP BY cuenta_id, pagina, n"""
 
-_INTEREST_SUMMARY = """SELECT cuenta_id, count(*) AS registros, sum(interes_mensual)::DECIMAL(28, 2) AS interes_mensual_total,
+_INTEREST_SUMMARY = """SELECT cuenta_id, count(*) AS registros,
+    sum(interes_mensual)::DECIMAL(28, 2) AS interes_mensual_total,
     first(tasa_anual ORDER BY linea) AS tasa_anual, count(DISTINCT interest.tasa_anual) > 1 AS mixed_rates
 FROM interest GROUP BY cuenta_id"""
 
@@ -105,11 +110,13 @@ years AS (
             saldo_neto, movimientos_con_anomalia) ORDER BY anio DESC) AS years
     FROM statements GROUP BY cuenta_id)
 SELECT cuenta_id,
-    struct_pack(nombre, tipo_cuenta := tipo, identificado := upper(nombre) IS DISTINCT FROM 'SIN IDENTIFICAR') AS titular,
+    struct_pack(nombre, tipo_cuenta := tipo, identificado := upper(nombre) IS DISTINCT FROM 'SIN IDENTIFICAR')
+        AS titular,
     struct_pack(saldo_actual := saldo_final, interes_acumulado := interes_total, registros_procesados, actualizado_en)
         AS resumen,
     coalesce(years.years, []) AS estados_anuales,
-    struct_pack(tasa_anual, registros := coalesce(registros, 0), interes_mensual_total := coalesce(interes_mensual_total, 0))
+    struct_pack(tasa_anual, registros := coalesce(registros, 0),
+        interes_mensual_total := coalesce(interes_mensual_total, 0))
         AS intereses,
     struct_pack(items := coalesce(items, []), pagina := 0, tamano := 20, total := coalesce(n, 0),
         total_paginas := (coalesce(n, 0) + 19) // 20, ultima := coalesce(n, 0) <= 20) AS movimientos,

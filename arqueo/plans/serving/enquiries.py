@@ -63,7 +63,9 @@ class Enquiries:
 
     def dashboard(self, account: int, year: int | None = None, page: int = 0, size: int = PAGE_SIZE) -> DataFrame:
         """An account's web dashboard, with one page of its movements."""
-        movements, interest = (self._read(table).where(F.col("cuenta_id") == account) for table in (MOVEMENTS, INTEREST))
+        movements, interest = (
+            self._read(table).where(F.col("cuenta_id") == account) for table in (MOVEMENTS, INTEREST)
+        )
         return dashboards(self._account(account), movements, interest, year, page, size)
 
     def mobile(self, account: int) -> DataFrame:

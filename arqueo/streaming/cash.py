@@ -88,7 +88,9 @@ class ConfirmationWatch(BatchSubscriber):
         answers = (
             self.warehouse.read(_CONFIRMATION_PERIODS)
             .join(waiting.select("referencia").distinct(), "referencia", "left_semi")
-            .selectExpr("referencia", "stack(2, period, latest, NULL, period - 1, NULL, earliest) AS (period, own, next)")
+            .selectExpr(
+                "referencia", "stack(2, period, latest, NULL, period - 1, NULL, earliest) AS (period, own, next)"
+            )
             .groupBy("referencia", "period")
             .agg(F.max("own").alias("own"), F.min("next").alias("next"))
         )

@@ -25,7 +25,8 @@ QUALIFY row_number() OVER (PARTITION BY cuenta_id ORDER BY ocurrido_en DESC, eve
 
 WITHDRAWAL_BURSTS_SQL = f"""WITH {MESSAGE_VIEWS},
 paused AS (
-    SELECT *, ocurrido_en >= lag(ocurrido_en) OVER (PARTITION BY cuenta_id ORDER BY ocurrido_en) + INTERVAL 10 MINUTE AS pause
+    SELECT *, ocurrido_en >= lag(ocurrido_en) OVER (PARTITION BY cuenta_id ORDER BY ocurrido_en) + INTERVAL 10 MINUTE
+        AS pause
     FROM first_events WHERE tipo = 'RETIRO' AND cuenta_id IS NOT NULL AND ocurrido_en IS NOT NULL)
 SELECT cuenta_id, min(ocurrido_en) AS started, max(ocurrido_en) AS ended, count(*) AS withdrawals,
     coalesce(sum(monto), 0)::DECIMAL(28, 2) AS total_monto
@@ -34,7 +35,8 @@ GROUP BY cuenta_id, run HAVING count(*) >= 3"""
 
 SUBSCRIBER_COUNTS_SQL = f"""WITH {MESSAGE_VIEWS}
 SELECT unnest(['notificaciones', 'antifraude', 'contabilidad']) AS subscriber, *
-FROM (SELECT tipo, count(*) AS deliveries, count(DISTINCT evento_id) AS event_ids FROM delivered_events GROUP BY tipo)"""
+FROM (SELECT tipo, count(*) AS deliveries, count(DISTINCT evento_id) AS event_ids FROM delivered_events
+    GROUP BY tipo)"""
 
 UNCONFIRMED_REQUESTS_SQL = f"""WITH {LOG_VIEW}
 SELECT linea_id, registrado_en, terminal, cuenta_id, monto, referencia FROM log asked

@@ -26,8 +26,11 @@ OTHER_NUMBERS = [77, *range(100_012, 100_018), 900_000]
 _IDS = [None, "", " ", "+7", "007", " 12\t", "7.0", "x", "2147483647", "2147483648", "-3", "٣"]
 _DATES = [None, "", "2024-02-29", " 29/02/2024\t", "2023/02/29", "31-04-2025", "07/25/2025", "2024-6-3", "2024/01-02"]
 _DATES += ["0000-01-01", "0001-01-01", "31/12/9999", "1582-10-10", "2025-06-30", "01-07-2025", "2025-01-01x"]
-_AMOUNTS = [None, "", "0", "0.00", "-0.001", "0.004", "0.005", "-2.345", "1 500", ".5", "340.", "2e3", "-3e2", "-1.50e1"]
+_AMOUNTS = [
+    None, "", "0", "0.00", "-0.001", "0.004", "0.005", "-2.345", "1 500", ".5", "340.", "2e3", "-3e2", "-1.50e1"
+]
 _AMOUNTS += ["+12", "1,5", "5d", "NaN", "-", "9999999999999.99", "9999999999999.995", "1e16", "-1 200.50"]
+_ODD_MONEY = [None, *map(Decimal, ["0", "-5", "0.99", "1500", "1500.50", "201000"])]
 _NAMES = [None, "", "\t", "Unknown", " UNKNÓWN ", "Ana Mir", "ana mir", "Ána Mir ", "Señor Ramón Toro", "100% Zoe", "😀"]
 _TEXTS = [None, "", " ", "Café Uno", 'dijo "hola", y', "😀" * 24, "😀" * 25, "x" * 1200, " Giro en cajero"]
 
@@ -66,7 +69,9 @@ class _OddBank(Random):
 
     def time(self, days: int = 3) -> datetime:
         """Times around midnight on the night when Santiago's clocks skip an hour."""
-        return datetime(2026, 9, 5, 23, 30) + timedelta(self.randrange(days), 60 * self.choice([0, 1, 9, 10, 29, 45, 91]))
+        return datetime(2026, 9, 5, 23, 30) + timedelta(
+            self.randrange(days), 60 * self.choice([0, 1, 9, 10, 29, 45, 91])
+        )
 
     def money(self) -> Decimal:
         return Decimal(self.mostly(self.choice(["1000", "2000", "3000"]), "1", "2.50", "3.50", "1000000", "1234567.89"))
@@ -112,7 +117,9 @@ class _OddBank(Random):
             fields = [field or "" for field in list(row.values())[1:]]
             quoted = ('"' + field.replace('"', '""') + '"' if set(field) & set('",') else field for field in fields)
             text = ",".join(quoted)
-            return self.mostly(text, text, "", " \t", f"{text},", f'"{text}', f'a"b{text}', f'"#"x{text}', "#,\\", f"{text}\r")
+            return self.mostly(
+                text, text, "", " \t", f"{text},", f'"{text}', f'a"b{text}', f'"#"x{text}', "#,\\", f"{text}\r"
+            )
 
         files = {f"transacciones_{name}.csv": (self.transaction, 80) for name in ("b", "a", "c d", "é+%41", "z=1")}
         files |= {"intereses_1.csv": (self.interest, 60), "anuales_1.csv": (self.movement, 60)}
@@ -184,7 +191,7 @@ class _OddBank(Random):
             cuenta_id=self.mostly(account, account, account, None),
             cuenta_destino=self.mostly(self.account(), self.account(), None),
             cliente_id=self.mostly(self.randrange(14), None),
-            monto=self.choice([None, *map(Decimal, ["0", "-5", "0.99", "1500", "1500.50", "201000"])]) if rarely else self.money(),
+            monto=self.choice(_ODD_MONEY) if rarely else self.money(),
             referencia=self.mostly(self.reference(), None, "\t", "x" * 60, "x" * 61, "P3", self.reference()),
             glosa=self.mostly("Luz", None, " ", "😀" * 120, "x" * 121, "Agua", "Gas"),
             terminal=self.mostly("T1", None),
@@ -199,7 +206,9 @@ class _OddBank(Random):
             recibida_en=self.time(9),
             operacion=self.mostly(self.choice(["ALTA", "PERFIL", "ESTADO"]), "PERFIL", "BAJA"),
             cliente_id=self.mostly(self.choice([1, 1, 1, *range(6)]), None, 99),
-            rut=self.mostly(self.choice(valid_ruts), None, "\t", ". .", "12345678-4", "123-4", "12345678-5\n", "abcdefgh-1"),
+            rut=self.mostly(
+                self.choice(valid_ruts), None, "\t", ". .", "12345678-4", "123-4", "12345678-5\n", "abcdefgh-1"
+            ),
             nombre=self.mostly(self.choice(["Ana", " Ana\t", "Eva"]), *_NAMES, "n" * 100, "n" * 101),
             email=self.mostly(None, "", "a@example.test", "a@", "a@b@c", "a @b", "a@b\n", "a@" + "b" * 119),
             telefono=self.mostly(None, "+56900000000", "12345678", "1234567", "12345678\n", ""),
@@ -216,7 +225,9 @@ class _OddBank(Random):
         body = {"cuentaId": self.mostly(self.account(), None, None, "7", 1.5, 2**63), "monto": amounts[0]}
         if is_alert:
             body |= {"alertaId": self.mostly(f"ALR-P{self.randrange(200)}", None, ""), "detectadaEn": happened}
-            body |= {"tipo": self.mostly("MONTO_INUSUAL", "OTRA", None), "severidad": self.choice(["ALTA", "alta", None])}
+            body |= {
+                "tipo": self.mostly("MONTO_INUSUAL", "OTRA", None), "severidad": self.choice(["ALTA", "alta", None])
+            }
         else:
             kinds = ["DEPOSITO", "PAGO", "APERTURA", "CIERRE", "TRANSFERENCIA_ENVIADA", "otro", None, 5]
             body |= {"eventoId": self.mostly(f"P{self.randrange(500)}", None, "P1", "P2-O"), "ocurridoEn": happened}
@@ -233,7 +244,8 @@ class _OddBank(Random):
 
     def log_line(self, number: int) -> dict:
         place = f"terminal={self.choice(['T1', 'T1', 'T2', 'cuenta=9'])} cuenta={self.mostly(self.account(), '007')}"
-        asked = f"{place} monto={self.mostly('1000', '1000.0', '2000.55')} referencia={self.mostly(f'P{self.randrange(90)}', 'P1')}"
+        amount = self.mostly("1000", "1000.0", "2000.55")
+        asked = f"{place} monto={amount} referencia={self.mostly(f'P{self.randrange(90)}', 'P1')}"
         receipt = f"RETIRO_CONFIRMADO {asked} saldo=5 duplicado={self.choice(['true', 'false'])}"
         text = self.choice([f"CONSULTA_SALDO {place}", f"RETIRO_SOLICITADO {asked}", receipt])
         damaged = ["", text[:25], f"{text} ", f" {text}", text.replace(" ", "  ", 1), text.replace("1000", "1000.123")]

@@ -26,7 +26,9 @@ class SerialLedger:
         self.cash_needs_active = cash_needs_active
         self.clients = {client["cliente_id"]: client for client in read("clientes")}
         self.accounts = {
-            row["cuenta_id"]: {**row, "estado": row["estado"] or "ACTIVA", "saldo_final": row["saldo_final"] or Decimal(0)}
+            row["cuenta_id"]: {
+                **row, "estado": row["estado"] or "ACTIVA", "saldo_final": row["saldo_final"] or Decimal(0)
+            }
             for row in read("cuentas")
         }
         self.starting_total = self.total()
@@ -36,7 +38,9 @@ class SerialLedger:
             row["referencia"]: row for row in reversed(read("operaciones_atm", "ocurrido_en", "operacion_id"))
         }
         self.results, self.events, self.alerts, self.closing_totals = {}, [], [], {}
-        handlers = {"RETIRO": self._withdraw, "APERTURA": self._open, "MANTENIMIENTO": self._change, "CIERRE": self._change}
+        handlers = {
+            "RETIRO": self._withdraw, "APERTURA": self._open, "MANTENIMIENTO": self._change, "CIERRE": self._change
+        }
         requests = [row for row in read("solicitudes", "recibida_en", "solicitud_id") if row["operacion"] in operations]
         for request, following in zip(requests, [*requests[1:], None]):
             self.request = self.results[request["solicitud_id"]] = {**request, "saldo": None, "original": None}
@@ -118,7 +122,9 @@ class SerialLedger:
 
     def _change(self, operacion, cuenta_id, tipo, estado, recibida_en, **_) -> str:
         is_closing = operacion == "CIERRE"
-        if cuenta_id is None or not (is_closing or (tipo in (None, *TYPES) and estado in (None, "ACTIVA", "BLOQUEADA"))):
+        if cuenta_id is None or not (
+            is_closing or (tipo in (None, *TYPES) and estado in (None, "ACTIVA", "BLOQUEADA"))
+        ):
             return "DATOS_INVALIDOS"
         if cuenta_id not in self.accounts:
             return "NO_ENCONTRADA"

@@ -1,4 +1,4 @@
-"""Every query that SQL can state gives what DuckDB gives: on the sample tables, and on an odd bank cut into tiny tasks."""
+"""Every query that SQL can state agrees with DuckDB, on the sample tables and on an odd bank cut into tiny tasks."""
 
 import pytest
 

@@ -62,7 +62,8 @@ def test_a_rerun_after_a_stop_loads_no_file_twice(warehouse, deliver, table):
     assert daily_totals(warehouse) == {date(2026, 1, 1): 5}
     deliver()
     assert daily_totals(warehouse) == {date(2026, 1, 2): 7}
-    assert [warehouse.read(written).count() for written in (FILES, QUARANTINE, DELIVERED[TRANSACTIONS_JOB])] == [2, 1, 2]
+    counts = [warehouse.read(written).count() for written in (FILES, QUARANTINE, DELIVERED[TRANSACTIONS_JOB])]
+    assert counts == [2, 1, 2]
 
 
 def test_delivered_movements_enter_their_statements_once(warehouse, deliver):

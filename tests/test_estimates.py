@@ -45,7 +45,9 @@ def test_percentiles_are_real_amounts_at_the_right_rank(spark, bank):
 
 def test_percentiles_stay_accurate_once_the_sketch_is_full(spark):
     payments = spark.range(0, 2_000_000, 1, 8).selectExpr(
-        "'PAGO' AS tipo", "TIMESTAMP_NTZ '2026-01-01' AS creado_en", "CAST(id * 7919 % 2000000 AS decimal(18,2)) AS monto"
+        "'PAGO' AS tipo",
+        "TIMESTAMP_NTZ '2026-01-01' AS creado_en",
+        "CAST(id * 7919 % 2000000 AS decimal(18,2)) AS monto",
     )
     for row in sketches.amount_percentiles(payments, 1).collect():
         assert abs(row.monto / 2_000_000 - Decimal(row.percentile) / 100) < 0.001
@@ -57,7 +59,9 @@ def test_distinct_accounts_are_within_five_percent(spark, bank):
         for period in (day.isoformat()[:7], day.isoformat()[:4], "all"):
             accounts[period].append(account)
     result = {row.period: row for row in queries.active_accounts_approx(spark, bank).collect()}
-    assert {period: row.movements for period, row in result.items()} == {key: len(seen) for key, seen in accounts.items()}
+    assert {period: row.movements for period, row in result.items()} == {
+        key: len(seen) for key, seen in accounts.items()
+    }
     for period, seen in accounts.items():
         assert result[period].accounts == pytest.approx(len(set(seen)), rel=0.05, abs=2)
 
@@ -106,7 +110,9 @@ def test_segments_are_tighter_than_grouping_by_commonest_type(spark, bank):
         groups = defaultdict(list)
         for label, mix in zip(labels, mixes):
             groups[label].append(mix)
-        return sum((share - fmean(shares)) ** 2 for group in groups.values() for shares in zip(*group) for share in shares)
+        return sum(
+            (share - fmean(shares)) ** 2 for group in groups.values() for shares in zip(*group) for share in shares
+        )
 
     counts = defaultdict(Counter)
     for account, kind in movements(bank, "cuenta_id, tipo_movimiento"):
@@ -148,11 +154,15 @@ def test_planted_oddities_below_the_threshold_score_highest(spark):
 
     def payment(number: int, account: int, times_usual: float, hour: int, payee: int) -> tuple:
         amount = Decimal(round(usual[account] * times_usual))
-        return number, str(number), "TRANSFERENCIA", account, payee, amount, None, None, start + timedelta(number % 80, hours=hour)
+        return number, str(number), "TRANSFERENCIA", account, payee, amount, None, None, start + timedelta(
+            number % 80, hours=hour
+        )
 
     rows = [payment(n, n % 40, random.lognormvariate(0, 0.3), random.randrange(9, 18), n % 3) for n in range(2400)]
     planted = [payment(9000 + account, account, 30, 3, 777) for account in range(10)]
-    operations = anomalies.account_operations(spark.createDataFrame(rows + planted, PAYMENTS.ddl), WITHDRAWALS.empty(spark))
+    operations = anomalies.account_operations(
+        spark.createDataFrame(rows + planted, PAYMENTS.ddl), WITHDRAWALS.empty(spark)
+    )
     scores = anomalies.anomaly_scores(operations, ACCOUNTS.empty(spark), 1_000_000).collect()
     assert len(scores) == len(rows + planted)
     assert {row.operation_id for row in scores if row.missed_by_threshold} == {row[0] for row in planted}

@@ -55,8 +55,12 @@ def test_integers_are_plain_digits_that_fit_32_bits(spark):
 
 def test_amounts_round_half_away_from_zero(spark):
     readable = {"1 500": "1500", ".5": "0.5", "340.": "340", "2e3": "2000", "-2.345": "-2.35", "0.005": "0.01"}
-    readable |= {"\t+1E-2 ": "0.01", "1e-999999999": "0", "0e999999999": "0", "0" * 60 + "1": "1", "1." + "4" * 60: "1.44"}
-    unreadable = [None, "", "1,5", "5d", "NaN", "-", ".", "1e", "1e16", "1e999999999", "9999999999999999.995", "1\t2", "٣"]
+    readable |= {
+        "\t+1E-2 ": "0.01", "1e-999999999": "0", "0e999999999": "0", "0" * 60 + "1": "1", "1." + "4" * 60: "1.44"
+    }
+    unreadable = [
+        None, "", "1,5", "5d", "NaN", "-", ".", "1e", "1e16", "1e999999999", "9999999999999999.995", "1\t2", "٣"
+    ]
     cases = {text: Decimal(value) for text, value in readable.items()} | dict.fromkeys(unreadable)
     assert_maps(spark, lambda text: to_decimal(amount_literal(text), MONEY), cases)
 
@@ -131,7 +135,10 @@ def test_csv_lines_split_strictly(spark):
             ],
         ),
         ("NO_ID", ["{}", '{"eventoId":null}', '{"EVENTOID":"a"}', '{"x":{"eventoId":"a"}}']),
-        ("UNREADABLE", [None, "", "null", "[]", '[{"eventoId":"a"}]', '{"eventoId":"a"} x', "{},{}", "{'eventoId':'a'}"]),
+        (
+            "UNREADABLE",
+            [None, "", "null", "[]", '[{"eventoId":"a"}]', '{"eventoId":"a"} x', "{},{}", "{'eventoId':'a'}"],
+        ),
         (
             "UNREADABLE",
             [
@@ -139,7 +146,8 @@ def test_csv_lines_split_strictly(spark):
                 for field in (
                     *('"tipo":5', '"canal":{}', '"referencia":true', '"monto":"1"', '"monto":1e16', '"monto":[1]'),
                     *('"cuentaId":"1"', '"cuentaId":1.5', '"cuentaId":9223372036854775808', '"ocurridoEn":5'),
-                    *('"ocurridoEn":"2026-01-01"', '"ocurridoEn":"2026-02-30T00:00:00"', '"ocurridoEn":"2026-01-01T00:00:00Z"'),
+                    *('"ocurridoEn":"2026-01-01"', '"ocurridoEn":"2026-02-30T00:00:00"'),
+                    '"ocurridoEn":"2026-01-01T00:00:00Z"',
                 )
             ],
         ),

@@ -90,7 +90,11 @@ def test_trial_balance(spark, bank):
         if row["resultado"] == "APLICADO":
             flows[row["recibida_en"].date()][row["operacion"]] += row["monto"] or 0
     names = dict(
-        deposits="DEPOSITO", opening_deposits="APERTURA", bill_payments="PAGO", withdrawals="RETIRO", transfers="TRANSFERENCIA"
+        deposits="DEPOSITO",
+        opening_deposits="APERTURA",
+        bill_payments="PAGO",
+        withdrawals="RETIRO",
+        transfers="TRANSFERENCIA",
     )
     expected, opening = [], model.starting_total
     for day in sorted(flows):

@@ -29,7 +29,8 @@ def test_one_month_of_interest(spark):
         (6, "5", "Ana", "5000", "30", "-1"),
     ]
     interest = calculated_interest(spark.createDataFrame(rows, LEGACY_INTEREST.ddl)).orderBy("linea")
-    assert [(row.linea, str(row.interes_mensual), str(row.saldo_final), row.observaciones) for row in interest.collect()] == [
+    rows = interest.collect()
+    assert [(row.linea, str(row.interes_mensual), str(row.saldo_final), row.observaciones) for row in rows] == [
         (1, "25.00", "12025.00", None),
         (2, "100.00", "10100.00", "titular sin identificar"),
         (3, "53.33", "8053.33", "edad fuera de rango (150)"),
@@ -38,7 +39,9 @@ def test_one_month_of_interest(spark):
 
 
 def test_rates_come_from_the_settings(spark):
-    raw = spark.createDataFrame([(1, "1", "Ana", "1200", "30", "vista"), (2, "1", "Ana", "1", "30", "ahorro")], LEGACY_INTEREST.ddl)
+    raw = spark.createDataFrame(
+        [(1, "1", "Ana", "1200", "30", "vista"), (2, "1", "Ana", "1", "30", "ahorro")], LEGACY_INTEREST.ddl
+    )
     assert [row.interes_mensual for row in calculated_interest(raw, {"vista": Decimal(3)}).collect()] == [3]
 
 
@@ -68,7 +71,9 @@ def test_a_load_over_the_cap_keeps_its_rejects_and_the_old_tables(spark, warehou
 
 def test_a_csv_file_loads_with_its_malformed_lines_logged(spark, warehouse, tmp_path):
     path = tmp_path / "transacciones.csv"
-    path.write_text('id,fecha,monto,tipo\n1,2024/03/05,"1 500",credito\n\n2,11-12-2024\n1,2024/03/05,7,debito\n3,,5,debito\n')
+    path.write_text(
+        'id,fecha,monto,tipo\n1,2024/03/05,"1 500",credito\n\n2,11-12-2024\n1,2024/03/05,7,debito\n3,,5,debito\n'
+    )
     Migration(warehouse).run(TRANSACTIONS_JOB, layouts()[TRANSACTIONS_JOB].read_csv(spark, str(path)))
     assert [(row.id, row.monto) for row in warehouse.read(TRANSACTIONS).collect()] == [(1, 7)]
     assert sorted((row.linea, row.fase, row.registro) for row in read_reject_log(warehouse).collect()) == [

@@ -34,7 +34,9 @@ def skewed(spark):
 @pytest.mark.parametrize("descending", [False, True])
 def test_running_measures_equal_a_plain_window(skewed, small_tasks, keys, descending):
     value = F.col("value")
-    measures = dict(total=sum_so_far(value), place=row_number(), size=group_size(), now=latest(value), was=previous(value))
+    measures = dict(
+        total=sum_so_far(value), place=row_number(), size=group_size(), now=latest(value), was=previous(value)
+    )
     window = Window.partitionBy(*keys).orderBy(*map(F.desc if descending else F.asc, ["at", "id"]))
     expected = {
         "total": F.sum(F.coalesce(value, F.lit(0))).over(window),
@@ -54,7 +56,9 @@ def test_no_slice_holds_much_of_a_hot_group(skewed, small_tasks):
 
 def test_even_slices_follow_the_order(skewed):
     order = F.struct("at", "id")
-    slices = skewed.groupBy(even_slice(skewed, ["at", "id"], 4).alias("slice")).agg(F.min(order), F.max(order), F.count("*"))
+    slices = skewed.groupBy(even_slice(skewed, ["at", "id"], 4).alias("slice")).agg(
+        F.min(order), F.max(order), F.count("*")
+    )
     _, firsts, lasts, sizes = zip(*sorted(slices.collect()))
     assert len(sizes) == 4 and min(sizes) > 400
     assert all(last < first for last, first in zip(lasts, firsts[1:]))
@@ -109,7 +113,9 @@ def test_admission_of_arbitrary_claims(spark, small_tasks):
 
 def test_admission_when_one_counter_hovers_at_zero(spark, small_tasks):
     amounts = [Decimal(amount) for amount in Random(6).choices([3, 5, -2, -4, -7], k=700)]
-    requests = [(at, at, [(0, "a", amount, -amount if amount < 0 else None, None)]) for at, amount in enumerate(amounts)]
+    requests = [
+        (at, at, [(0, "a", amount, -amount if amount < 0 else None, None)]) for at, amount in enumerate(amounts)
+    ]
     assert_admits_serially(spark, requests)
 
 
@@ -132,12 +138,16 @@ def test_components_of_a_long_path_a_star_and_loose_pairs(spark, small_tasks):
 @pytest.mark.parametrize("chain", [0, 300])
 def test_arrivals_respect_time(spark, small_tasks, chain):
     random = Random(8)
-    hops = [(random.choice([1, random.randrange(400)]), random.randrange(400), random.randrange(40)) for _ in range(300)]
+    hops = [
+        (random.choice([1, random.randrange(400)]), random.randrange(400), random.randrange(40)) for _ in range(300)
+    ]
     hops += [(1000 + step, 1001 + step, step + 1) for step in range(chain)] + [(1005, 5000, 5)]
     seeds = [(1, 30), (1, 35), (1000, 0)]
     expected = {1: 30, 1000: 0}
     for source, target, at in sorted(hops, key=lambda hop: hop[2]):
         if expected.get(source, at) < at:
             expected[target] = min(expected.get(target, at), at)
-    edges = spark.createDataFrame([(*hop, edge) for edge, hop in enumerate(hops)], "source long, target long, at long, edge long")
+    edges = spark.createDataFrame(
+        [(*hop, edge) for edge, hop in enumerate(hops)], "source long, target long, at long, edge long"
+    )
     assert dict(earliest_arrivals(edges, spark.createDataFrame(seeds, "node long, reached long")).collect()) == expected

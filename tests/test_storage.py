@@ -33,7 +33,9 @@ def test_upserts_survive_compaction(spark, warehouse):
         expected[key] = str(number)
         warehouse.add(KEYED, rows_of(spark, (key, number)), number)
     assert warehouse.replaced_since(KEYED, 0)
-    assert sorted(warehouse.read(KEYED).collect(), key=str) == sorted(rows_of(spark, *expected.items()).collect(), key=str)
+    assert sorted(warehouse.read(KEYED).collect(), key=str) == sorted(
+        rows_of(spark, *expected.items()).collect(), key=str
+    )
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
@@ -66,6 +68,10 @@ def test_lines_keep_their_numbers_however_files_are_split(spark, tmp_path):
 def test_deliveries_read_back_as_they_were_written(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    lines = [(name, number, f"{number}\r") for name, count in (("a/b=%20+", 500), ("c", 1)) for number in range(1, count + 1)]
-    write_deliveries(session.createDataFrame(lines, "archivo string, numero bigint, texto string"), str(tmp_path / "out"))
+    lines = [
+        (name, number, f"{number}\r") for name, count in (("a/b=%20+", 500), ("c", 1)) for number in range(1, count + 1)
+    ]
+    write_deliveries(
+        session.createDataFrame(lines, "archivo string, numero bigint, texto string"), str(tmp_path / "out")
+    )
     assert sorted(map(tuple, read_lines(session, str(tmp_path / "out"), "\n").drop("linea").collect())) == sorted(lines)
