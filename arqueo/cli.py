@@ -76,8 +76,9 @@ def _parser() -> ArgumentParser:
 
     _add_enquiries(command(commands.show), stored)
 
+    command(commands.queries)
     query = command(commands.query, data)
-    query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
+    query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="as listed by the queries command")
     query.add_argument("--output", help="write the result to this new Parquet folder instead of showing its first rows")
     return parser
 

@@ -138,6 +138,12 @@ def show(spark: SparkSession, options: Namespace) -> None:
         print(f"page {answer.number}; {answer.total} rows in {answer.pages} pages")
 
 
+def queries(spark: SparkSession, options: Namespace) -> None:
+    """List the ready-made queries."""
+    for name, function in all_queries().items():
+        print(f"{name:32}{function.__doc__}")
+
+
 def query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query on a folder of input tables."""
     result = all_queries()[options.name](spark, options.data)

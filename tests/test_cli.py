@@ -2,6 +2,7 @@
 
 import pytest
 
+from arqueo.catalogue import all_queries
 from arqueo.cli import main
 from arqueo.plans.atm.reconciliation import DISCREPANCIES
 from arqueo.plans.ledger.jobs import Ledger
@@ -66,3 +67,9 @@ def test_a_query_writes_its_result_but_overwrites_nothing(spark, odd_dir, tmp_pa
     arguments = ["query", "atm_balance_view", "--data", odd_dir, "--output", str(tmp_path / "view")]
     assert [main(arguments), main(arguments)] == [0, 1]
     assert "maximo_retirable" in spark.read.parquet(arguments[-1]).columns
+
+
+def test_every_query_is_listed_with_what_it_does(spark, capsys):
+    assert main(["queries"]) == 0
+    listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
+    assert listed == {name: query.__doc__ for name, query in all_queries().items()}
