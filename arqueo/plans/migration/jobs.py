@@ -108,20 +108,26 @@ class Migration:
         return failures
 
     def _load(
-        self, job: str, raw: DataFrame, detail: Table, finish: Callable[[DataFrame], DataFrame] | None = None
+        self, job: str, raw: DataFrame, detail: Table, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> StepCounts:
-        """Log the rejects, check the caps, then replace the detail: a refused load still explains itself."""
+        """Log the rejects, check the caps, then publish the detail: a refused load still explains itself.
+
+        Log and detail each scan the input, at the same time. That moves fewer bytes than storing
+        the parsed rows in between and reading them back twice.
+        """
         layout = layouts(self.settings.annual_rates)[job]
-        parsed = layout.parse(raw)
-        self._clear(rejects_of(job, DEDUPE))
-        seen = Observation()
+        parsed, seen = layout.parse(raw), Observation()
         counted = parsed.observe(seen, F.count("*").alias("rows"), F.count(malformed_text(raw)).alias("malformed"))
-        skipped = replace_rejects(self.warehouse, invalid_rows(counted, layout, "linea"), job, LOAD)
-        rows_read, malformed = seen.get["rows"], seen.get["malformed"]
-        enforce_caps(job, skipped - malformed, malformed, self.settings.caps)
-
-        clean = layout.clean(parsed, "linea")
-        written = self._replace(detail, finish(clean) if finish else clean)
+        self._clear(rejects_of(job, DEDUPE))
+        with self.warehouse.draft(detail) as draft:
+            skipped, written = side_by_side(
+                self.warehouse.spark,
+                lambda: replace_rejects(self.warehouse, invalid_rows(counted, layout, "linea"), job, LOAD),
+                lambda: draft.write(finish(layout.clean(parsed, "linea"))),
+            )
+            rows_read, malformed = seen.get["rows"], seen.get["malformed"]
+            enforce_caps(job, skipped - malformed, malformed, self.settings.caps)
+            draft.publish(self.warehouse.new_batch(), in_full=True)
         return StepCounts(rows_read, written, malformed, skipped - malformed, rows_read - skipped - written)
 
     def _drop_duplicates(self) -> StepCounts:

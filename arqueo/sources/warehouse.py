@@ -5,7 +5,8 @@ and writing a number that exists does nothing, so a repeated write never doubles
 one leaves the table as it was. Published batches are never changed or removed.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from functools import partial, reduce
 from threading import Lock
 from typing import NamedTuple
@@ -32,6 +33,27 @@ class _Batch(NamedTuple):
     path: str
 
 
+class Draft(NamedTuple):
+    """A batch of a table that lies ``aside``, unseen by readers until it is published in the table's ``home``."""
+
+    table: Table
+    aside: Folder
+    home: Folder
+
+    def write(self, rows: DataFrame, audit: Audit | None = None) -> int:
+        """Write the rows in the table's schema, and return how many there are."""
+        written, schema = Observation(), self.table.schema
+        conformed = rows.selectExpr(*schema.names).to(schema)
+        conformed.observe(written, F.count("*").alias("rows")).write.parquet(self.aside.path)
+        if audit:
+            audit(self.aside.spark.read.schema(self.table.ddl).parquet(self.aside.path))
+        return written.get["rows"]
+
+    def publish(self, number: int, in_full: bool) -> None:
+        """Make the written rows batch ``number``: the whole table, or else an addition to it."""
+        self.aside.move_to(self.home / f"{number:010d}-{'full' if in_full else 'more'}")
+
+
 class Warehouse:
     """The tables under one folder. Each table has one writer at a time."""
 
@@ -125,19 +147,25 @@ class Warehouse:
         }
         return self._publish({**batches, **compacted}, number, set(compacted), audits or {})
 
+    @contextmanager
+    def draft(self, table: Table) -> Iterator[Draft]:
+        """A batch to write now and decide on later. It is discarded unless it is published inside the block."""
+        aside = OwnFolder(self.root / "_drafts", "batch")
+        try:
+            yield Draft(table, aside, self.root / table.name)
+        finally:
+            aside.remove()
+
     def _publish(
         self, batches: Mapping[Table, DataFrame], number: int, in_full: set[Table], audits: Mapping[Table, Audit]
     ) -> dict[Table, int]:
         counts = {table: self.read_batch(table, number).count() for table in batches if self._has(table, number)}
-        drafts = {table: OwnFolder(self.root / "_drafts", "batch") for table in batches if table not in counts}
-        try:
-            writes = (partial(_write, table, batches[table], drafts[table], audits.get(table)) for table in drafts)
+        with ExitStack() as stack:
+            drafts = {table: stack.enter_context(self.draft(table)) for table in batches if table not in counts}
+            writes = (partial(draft.write, batches[table], audits.get(table)) for table, draft in drafts.items())
             counts.update(zip(drafts, side_by_side(self.spark, *writes)))
             for table, draft in drafts.items():
-                draft.move_to(self.root / f"{table.name}/{number:010d}-{'full' if table in in_full else 'more'}")
-        finally:
-            for draft in drafts.values():
-                draft.remove()
+                draft.publish(number, table in in_full)
         return counts
 
     def _has(self, table: Table, number: int | None) -> bool:
@@ -150,15 +178,6 @@ class Warehouse:
         ]
 
 
-def _write(table: Table, rows: DataFrame, folder: Folder, audit: Audit | None) -> int:
-    written = Observation()
-    conformed = rows.selectExpr(*table.schema.names).to(table.schema)
-    conformed.observe(written, F.count("*").alias("rows")).write.parquet(folder.path)
-    if audit:
-        audit(folder.spark.read.schema(table.ddl).parquet(folder.path))
-    return written.get["rows"]
-
-
 def _from_last_full(batches: list[_Batch]) -> list[_Batch]:
     start = max((index for index, batch in enumerate(batches) if batch.is_full), default=0)
     return batches[start:]

@@ -46,6 +46,13 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
     assert [row.text for row in warehouse.read(LOG).collect()] == ["kept"]
 
 
+def test_a_draft_that_is_not_published_leaves_nothing_behind(spark, warehouse):
+    with warehouse.draft(LOG) as draft:
+        assert draft.write(rows_of(spark, (1, "aside"))) == 1
+        assert warehouse.read(LOG).isEmpty()
+    assert not list(Path(warehouse.root.path).rglob("*.parquet"))
+
+
 def test_staged_rows_live_in_the_shared_folder_until_their_scope_ends(spark):
     with scratch_scope():
         file = Path(stage(spark.range(3)).inputFiles()[0].removeprefix("file:"))
