@@ -1,8 +1,8 @@
 """The intake of delivered files.
 
 Each file's verdict is stored first, as a journal; its rows and quarantined lines follow under the
-same batch number. After a stop, the next call with those files completes that batch, and files
-that the journal holds are never loaded again.
+same batch number. After a stop, the next call completes that batch, and refuses to go on without
+its files. Files that the journal holds are never loaded again.
 """
 
 from collections.abc import Collection, Mapping
@@ -18,10 +18,15 @@ from arqueo.plans.migration.layouts import JOBS, layouts
 from arqueo.plans.migration.rejects import invalid_rows
 from arqueo.settings import MigrationSettings
 from arqueo.sources.scratch import scratch_scope, stage
-from arqueo.sources.text_files import read_lines
+from arqueo.sources.tables import DELIVERED_LINES
+from arqueo.sources.text_files import files_besides, read_lines
 from arqueo.sources.warehouse import Warehouse
 
 
+class DeliveryMissing(Exception):
+    """A file whose loading was interrupted is gone, or no longer holds the lines that were judged."""
+
+
 class Intake:
     """Loads files of the given layouts into a warehouse, and ignores all others."""
 
@@ -33,33 +38,51 @@ class Intake:
         self.caps = settings.caps
 
     def ingest_folder(self, path: str, line_separator: str | None = None) -> None:
-        """Load the new UTF-8 files under ``path``."""
+        """Load the new UTF-8 files under ``path``. Those that were dealt with before are not opened again."""
+        warehouse, unread = self.warehouse, [path]
+        if warehouse.last_batch(FILES) is not None:
+            unread = files_besides(warehouse.read(FILES, before=self._unfinished_batch()), path)
         with scratch_scope():
-            self.ingest(read_lines(self.warehouse.spark, path, line_separator))
+            spark = warehouse.spark
+            self.ingest(read_lines(spark, unread, line_separator) if unread else DELIVERED_LINES.empty(spark))
 
     def ingest(self, lines: DataFrame) -> None:
         """Load the new files among ``lines``, which hold ``archivo``, ``numero`` and ``texto`` of whole files."""
         warehouse = self.warehouse
         known = lines.where(layout_name().isin(*self.layouts)).select(*ORIGIN, "texto")
         with scratch_scope():
-            unfinished = warehouse.unfinished_batch(FILES, QUARANTINE, *(DELIVERED[name] for name in self.layouts))
+            unfinished = self._unfinished_batch()
             if unfinished is not None:
-                pending = known.join(warehouse.read_batch(FILES, unfinished), "archivo", "left_semi")
-                self._store(self._parsed(pending), unfinished)
+                self._complete(known, unfinished)
             new = known.join(warehouse.read(FILES), "archivo", "left_anti")
             parsed, number = self._parsed(new), warehouse.new_batch()
             warehouse.add(FILES, file_verdicts(new.select("archivo").distinct(), parsed.values(), self.caps), number)
             self._store(parsed, number)
 
+    def _unfinished_batch(self) -> int | None:
+        return self.warehouse.unfinished_batch(FILES, QUARANTINE)
+
+    def _complete(self, lines: DataFrame, number: int) -> None:
+        """Store the files of an interrupted batch, once they are found as its journal describes them."""
+        judged = self.warehouse.read_batch(FILES, number).select("archivo", "data_lines", "malformed", "invalid")
+        pending = lines.join(judged, "archivo", "left_semi")
+        parsed = self._parsed(pending)
+        found = file_verdicts(judged.select("archivo"), parsed.values(), self.caps)
+        missing = judged.join(found, judged.columns, "left_anti").first()
+        if missing:
+            raise DeliveryMissing(f"loading {missing.archivo} was interrupted: deliver it again, unchanged")
+        self._store(parsed, number)
+
     def _parsed(self, lines: DataFrame) -> dict[str, DataFrame]:
         staging = (partial(stage, parsed_lines(lines, layout)) for layout in self.layouts.values())
         return dict(zip(self.layouts, side_by_side(self.warehouse.spark, *staging)))
 
     def _store(self, parsed: Mapping[str, DataFrame], number: int) -> None:
-        """Quarantine the bad lines of every file, and publish the good rows of the files that passed."""
+        """Publish the good rows of the files that passed, then the bad lines of all, which ends the batch."""
         passed = self.warehouse.read_batch(FILES, number).where(F.col("status") == LOADED)
+        good = {
+            DELIVERED[name]: layout.clean(parsed[name].join(passed, "archivo", "left_semi"), *ORIGIN)
+            for name, layout in self.layouts.items()
+        }
         bad = (invalid_rows(parsed[name], layout, *ORIGIN) for name, layout in self.layouts.items())
-        batches = {QUARANTINE: reduce(DataFrame.union, bad)}
-        for name, layout in self.layouts.items():
-            batches[DELIVERED[name]] = layout.clean(parsed[name].join(passed, "archivo", "left_semi"), *ORIGIN)
-        self.warehouse.add_all(batches, number)
+        self.warehouse.add_all({**good, QUARANTINE: reduce(DataFrame.union, bad)}, number)

@@ -24,11 +24,12 @@ def delivery_lines_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the deliveries out as files and load that folder; return each file's counts and status."""
-    inbox = new_folder(spark, "inbox")
-    write_deliveries(DELIVERED_LINES.read(spark, data_dir), inbox.path)
-    warehouse = Warehouse.fresh(spark)
-    Intake(warehouse).ingest_folder(inbox.path, line_separator="\n")
-    inbox.remove()
+    inbox, warehouse = new_folder(spark, "inbox"), Warehouse.fresh(spark)
+    try:
+        write_deliveries(DELIVERED_LINES.scan(spark, data_dir), inbox.path)
+        Intake(warehouse).ingest_folder(inbox.path, line_separator="\n")
+    finally:
+        inbox.remove()
     return warehouse.read(FILES)
 
 

@@ -4,6 +4,8 @@ A delivery is a plain file, or a folder ``archivo=<name>`` of parts in name orde
 lets a very large delivery be written in parallel.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -11,14 +13,29 @@ from pyspark.sql.streaming import DataStreamReader
 from arqueo.sources.scratch import stage
 
 _SPLIT = ["file_path", "file_block_start"]
+# Spark reads every path as a pattern, in which these characters need escaping.
+_WILDCARD = re.compile(r"[*?\[\]{}\\]")
 
 
-def read_lines(spark: SparkSession, path: str, line_separator: str | None = None) -> DataFrame:
+def read_lines(spark: SparkSession, path: str | list[str], line_separator: str | None = None) -> DataFrame:
     """The ``numbered_lines`` of the UTF-8 files under ``path``. By default any line ending is accepted."""
     return numbered_lines(stage(with_read_order(scan_lines(spark.read, path, line_separator))))
 
 
-def scan_lines(reader: DataFrameReader | DataStreamReader, path: str, line_separator: str | None = None) -> DataFrame:
+def files_besides(deliveries: DataFrame, path: str) -> list[str]:
+    """The paths to read for the files under ``path`` that belong to no ``archivo`` of ``deliveries``.
+
+    No file is opened. The result is part of the listing that Spark holds for any scan of the folder.
+    """
+    listed = deliveries.sparkSession.read.load(path, "binaryFile", recursiveFileLookup=True)
+    named = listed.select("path", _delivery_name(F.col("_metadata.file_path")).alias("archivo"))
+    others = named.join(deliveries, "archivo", "left_anti").select("path").collect()
+    return [_WILDCARD.sub(r"\\\g<0>", other.path) for other in others]
+
+
+def scan_lines(
+    reader: DataFrameReader | DataStreamReader, path: str | list[str], line_separator: str | None = None
+) -> DataFrame:
     """Raw lines with the file split that each came from, as a batch or as a stream."""
     lines = reader.schema("texto string").text(path, lineSep=line_separator, recursiveFileLookup=True)
     return lines.select("texto", *(f"_metadata.{name}" for name in _SPLIT))

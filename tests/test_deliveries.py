@@ -1,10 +1,12 @@
 """Intake and merging of delivered files. The damaged lines are made up."""
 
+import gzip
 from datetime import date
+from pathlib import Path
 
 import pytest
 
-from arqueo.plans.deliveries.intake import Intake
+from arqueo.plans.deliveries.intake import DeliveryMissing, Intake
 from arqueo.plans.deliveries.merge import apply_deliveries
 from arqueo.plans.deliveries.tables import DELIVERED, FILES, QUARANTINE, REPEATED_INTEREST
 from arqueo.plans.migration.layouts import INTEREST_JOB, STATEMENTS_JOB, TRANSACTIONS_JOB
@@ -16,10 +18,13 @@ GOOD, INVALID, MALFORMED = "1,2026-01-01,5,credito", "2,2026-13-01,5,credito", '
 
 
 @pytest.fixture
-def deliver(tmp_path, warehouse):
-    inbox = tmp_path / "inbox"
-    inbox.mkdir()
+def inbox(tmp_path) -> Path:
+    (tmp_path / "inbox").mkdir()
+    return tmp_path / "inbox"
 
+
+@pytest.fixture
+def deliver(inbox, warehouse):
     def deliver_files(layout: str = TRANSACTIONS_JOB, **files: list[str]) -> None:
         for name, lines in files.items():
             (inbox / f"{layout}_{name}").write_text("\n".join(["header", *lines]))
@@ -66,6 +71,28 @@ def test_a_rerun_after_a_stop_loads_no_file_twice(warehouse, deliver, table):
     assert counts == [2, 1, 2]
 
 
+def test_an_interrupted_load_waits_for_its_files(warehouse, deliver, tmp_path):
+    with stop_before_writing(warehouse, DELIVERED[TRANSACTIONS_JOB]), pytest.raises(Stopped):
+        deliver(a=[GOOD, "2,2026-01-01,7,debito"])
+    (tmp_path / "elsewhere").mkdir()
+    with pytest.raises(DeliveryMissing, match="transacciones_a"):
+        Intake(warehouse).ingest_folder(str(tmp_path / "elsewhere"))
+    with pytest.raises(DeliveryMissing):
+        deliver(a=[GOOD], b=["3,2026-01-02,1,debito"])
+    deliver(a=[GOOD, "2,2026-01-01,7,debito"])
+    assert daily_totals(warehouse) == {date(2026, 1, 1): 12, date(2026, 1, 2): 1}
+
+
+def test_only_new_files_are_opened_whatever_their_names(warehouse, inbox, deliver):
+    archive = inbox / "transacciones_a.csv.gz"
+    archive.write_bytes(gzip.compress(f"header\n{GOOD}".encode()))
+    deliver()
+    archive.write_text("no longer an archive")
+    deliver(**{"b [1]{á}*%20+": ["2,2026-01-01,7,debito"]})
+    assert daily_totals(warehouse) == {date(2026, 1, 1): 12}
+    assert max(row.archivo for row in warehouse.read(FILES).collect()) == "transacciones_b [1]{á}*%20+"
+
+
 def test_delivered_movements_enter_their_statements_once(warehouse, deliver):
     def statements() -> list[tuple]:
         return sorted(warehouse.read(STATEMENTS).select("anio", "cantidad_movimientos", "saldo_neto").collect())
