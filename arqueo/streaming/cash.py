@@ -2,12 +2,13 @@
 
 Spark's session windows and stream-stream joins need a watermark and drop what comes after it.
 These keep per-period summaries instead: any lateness is fine, and a hot account or reference adds
-one row per period, not one per event.
+one row per period, not one per event. A batch reads only the summaries around its own periods, so
+the scan skips the rows of older batches.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from arqueo.functions.dates import periods_since_year_one
@@ -30,7 +31,8 @@ UNCONFIRMED = Table(
     referencia string""",
 )
 
-_WITHDRAWAL_PERIODS = Table("retiros_por_periodo", f"{_RUN}, period bigint")
+# Runs of any length. One that grows is appended again, and encloses the rows that it replaces.
+_RUN_VERSIONS = Table("versiones_de_rafagas", f"{_RUN}, first_period bigint, last_period bigint")
 _CONFIRMATION_PERIODS = Table(
     "confirmaciones_por_periodo", "referencia string, period bigint, earliest timestamp_ntz, latest timestamp_ntz"
 )
@@ -51,16 +53,33 @@ class BurstDetector(FirstDeliverySubscriber):
         withdrawals = batch.where(F.col("tipo") == WITHDRAWAL).dropna(subset=["cuenta_id", "ocurrido_en"])
         singles = withdrawals.selectExpr(
             "cuenta_id", "ocurrido_en AS started", "ocurrido_en AS ended", "1 AS withdrawals", "monto AS total_monto"
-        )
+        ).withColumn("period", self._period("started"))
+        grown = self._grown_runs(self._runs_near(singles, number), singles)
+        periods = {"first_period": self._period("started"), "last_period": self._period("ended")}
+        self.warehouse.add(_RUN_VERSIONS, grown.withColumns(periods), number)
+
+        bursts = self.warehouse.read_batch(_RUN_VERSIONS, number).where(F.col("withdrawals") >= self.shortest)
+        earlier = self.warehouse.read(BURSTS, before=number).join(bursts, "cuenta_id", "left_semi")
+        self.warehouse.add(BURSTS, _outermost(earlier.union(bursts.drop(*periods))), number)
+
+    def _runs_near(self, singles: DataFrame, number: int) -> DataFrame:
+        """The runs before this batch that its withdrawals could extend."""
+        first, last = _period_range(singles)
+        versions = self.warehouse.read(_RUN_VERSIONS, before=number)
+        in_reach = versions.where((F.col("last_period") >= first - 1) & (F.col("first_period") <= last + 1))
+        return _outermost(in_reach.join(singles.select("cuenta_id").distinct(), "cuenta_id", "left_semi"))
+
+    def _grown_runs(self, runs: DataFrame, singles: DataFrame) -> DataFrame:
+        """The runs that the single withdrawals start, extend or join."""
         # Withdrawals within one period of the gap's length always share a run.
-        periods = _merged_runs(singles.withColumn("period", periods_since_year_one("started", self.gap)), "period")
-        self.warehouse.add(_WITHDRAWAL_PERIODS, periods, number)
+        parts = _merged_runs(singles, "period").unionByName(runs, allowMissingColumns=True)
+        in_order = Window.partitionBy("cuenta_id").orderBy("started")
+        follows_a_pause = F.col("started") - _end_of_earlier(in_order) >= F.lit(self.gap)
+        numbered = parts.withColumn("run", F.count_if(follows_a_pause).over(in_order))
+        return _merged_runs(numbered, "run", F.count("period").alias("new_parts")).where("new_parts > 0")
 
-        touched = self.warehouse.read(_WITHDRAWAL_PERIODS).join(withdrawals, "cuenta_id", "left_semi")
-        in_order = Window.partitionBy("cuenta_id").orderBy("period")
-        follows_a_pause = F.col("started") - F.lag("ended").over(in_order) >= F.lit(self.gap)
-        numbered = _merged_runs(touched, "period").withColumn("run", F.count_if(follows_a_pause).over(in_order))
-        self.warehouse.add(BURSTS, _merged_runs(numbered, "run").where(F.col("withdrawals") >= self.shortest), number)
+    def _period(self, time: str) -> Column:
+        return periods_since_year_one(time, self.gap)
 
 
 class ConfirmationWatch(BatchSubscriber):
@@ -82,11 +101,15 @@ class ConfirmationWatch(BatchSubscriber):
         spans = confirmations.agg(F.min(logged_at).alias("earliest"), F.max(logged_at).alias("latest"))
         self.warehouse.add(_CONFIRMATION_PERIODS, spans, number)
 
-        earlier = self.warehouse.read(UNCONFIRMED, before=number)
-        waiting = earlier.union(batch.where(F.col("kind") == REQUESTED).select(*earlier.columns))
+        earlier, asked = self.warehouse.read(UNCONFIRMED, before=number), batch.where(F.col("kind") == REQUESTED)
+        waiting = earlier.union(asked.select(*earlier.columns))
+        # Only the new requests have yet to be held against the older confirmations.
+        first, last = _period_range(asked.select(period))
+        older = self.warehouse.read(_CONFIRMATION_PERIODS, before=number)
         # A request is answered by the last confirmation of its own period or by the first of the next.
         answers = (
-            self.warehouse.read(_CONFIRMATION_PERIODS)
+            older.where(F.col("period").between(first, last + 1))
+            .union(self.warehouse.read_batch(_CONFIRMATION_PERIODS, number))
             .join(waiting.select("referencia").distinct(), "referencia", "left_semi")
             .selectExpr(
                 "referencia", "stack(2, period, latest, NULL, period - 1, NULL, earliest) AS (period, own, next)"
@@ -100,10 +123,28 @@ class ConfirmationWatch(BatchSubscriber):
         self.warehouse.replace(UNCONFIRMED, unanswered.distinct(), number)
 
 
-def _merged_runs(runs: DataFrame, within: str) -> DataFrame:
+def _period_range(rows: DataFrame) -> tuple[Column, Column]:
+    """The lowest and highest ``period``, as literals that a scan can skip files by; null without rows."""
+    first, last = rows.agg(F.min("period"), F.max("period")).first()
+    return F.lit(first).cast("bigint"), F.lit(last).cast("bigint")
+
+
+def _merged_runs(runs: DataFrame, within: str, *more: Column) -> DataFrame:
     return runs.groupBy("cuenta_id", within).agg(
         F.min("started").alias("started"),
         F.max("ended").alias("ended"),
         F.sum("withdrawals").alias("withdrawals"),
         total("total_monto").alias("total_monto"),
+        *more,
     )
+
+
+def _outermost(runs: DataFrame) -> DataFrame:
+    """The runs that no larger run of their account encloses."""
+    covered_until = _end_of_earlier(Window.partitionBy("cuenta_id").orderBy("started", F.desc("withdrawals")))
+    marked = runs.withColumn("covered_until", covered_until)
+    return marked.where("covered_until IS NULL OR covered_until < ended").drop("covered_until")
+
+
+def _end_of_earlier(in_order: WindowSpec) -> Column:
+    return F.max("ended").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

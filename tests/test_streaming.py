@@ -77,6 +77,18 @@ def test_a_late_withdrawal_joins_two_runs(spark, warehouse):
     ]
 
 
+def test_a_run_that_grows_in_every_batch_counts_each_withdrawal_once(spark, warehouse):
+    detector = BurstDetector(warehouse)
+    for batch, minutes in enumerate([(9, 500, 501, 502), (18, 27), (18,), (0, 37), ()]):
+        events = [(f"e{batch}-{minute}", minute, batch) for minute in minutes]
+        publish(detector, withdrawals_at(spark, *events, ("e0-9", 9, batch + 1)))
+    bursts = warehouse.read(BURSTS).orderBy("started").collect()
+    assert [(row.started - NOON, row.ended - NOON, row.withdrawals) for row in bursts] == [
+        (timedelta(minutes=0), timedelta(minutes=27), 5),
+        (timedelta(minutes=500), timedelta(minutes=502), 3),
+    ]
+
+
 def test_ids_are_remembered_for_an_hour_and_then_released(spark, warehouse):
     deduplicator = ForgetfulDeduplicator(warehouse)
     for batch in ([("a", 0), ("a", 1), ("b", 59)], [("a", 59), ("c", 100)], [("a", 101), ("b", 101)]):
