@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from arqueo.functions.numbers import MONEY
 from arqueo.functions.text import or_empty
 from arqueo.operators.joins import lookup
-from arqueo.sources.scratch import stage
+from arqueo.sources.scratch import stage, stage_measuring
 from arqueo.sources.tables import PAYMENTS, WITHDRAWALS
 
 # Similar accounts weigh as much as this many of the account's own operations.
@@ -19,6 +19,7 @@ _PEER_WEIGHT = 4
 # The least spread of log amounts that an account is credited with, so that a fixed rent is not hair-trigger.
 _LEAST_SPREAD = 0.25
 _HOURS_PER_SHIFT = 6
+_SHIFTS = range(24 // _HOURS_PER_SHIFT)
 # Scores are surprise in nats: this one is about one operation in 3,000.
 SUSPICIOUS_SCORE = 8.0
 
@@ -47,7 +48,7 @@ def anomaly_scores(operations: DataFrame, accounts: DataFrame, threshold: int) -
     ``missed_by_threshold`` marks suspicious operations that are too small to raise the fixed alert.
     """
     account_types = accounts.select("cuenta_id", F.col("tipo").alias("peer_group"))
-    rows = stage(
+    rows, figures = stage_measuring(
         lookup(operations, account_types, ["cuenta_id"], spread_nulls_by="operation_id").withColumns(
             {
                 "peer_group": or_empty("peer_group"),
@@ -55,31 +56,33 @@ def anomaly_scores(operations: DataFrame, accounts: DataFrame, threshold: int) -
                 "size": F.log1p(F.abs("monto")),
                 "shift": (F.hour("happened_at") / _HOURS_PER_SHIFT).cast("int"),
             }
-        )
+        ),
+        shift_shares=F.array(*(F.avg((F.col("shift") == shift).cast("int")) for shift in _SHIFTS)),
     )
-    peers = rows.groupBy("peer_group", "tipo").agg(
-        F.avg("size").alias("peer_mean"), F.var_pop("size").alias("peer_var")
+    # Staged, the peers have a known size, and Spark broadcasts them while they are few.
+    peers = stage(
+        rows.groupBy("peer_group", "tipo").agg(F.avg("size").alias("peer_mean"), F.var_pop("size").alias("peer_var"))
     )
-    shifts = rows.groupBy("shift").agg((F.count("*") / rows.count()).alias("shift_share"))
     amounts = rows.groupBy("account", "tipo").agg(
         F.count("*").alias("n"), F.sum("size").alias("sum"), F.sum(F.col("size") ** 2).alias("squares")
     )
     visits = rows.where("payee IS NOT NULL").groupBy("account", "payee").agg(F.count("*").alias("visits"))
     payees = visits.groupBy("account").agg(F.sum("visits").alias("transfers"), F.count("*").alias("payees"))
-    hours = rows.groupBy("account").pivot("shift", list(range(24 // _HOURS_PER_SHIFT))).count().fillna(0)
+    hours = rows.groupBy("account").pivot("shift", list(_SHIFTS)).count().fillna(0)
     routine = hours.select("account", F.array(*hours.columns[1:]).alias("by_shift")).join(payees, "account", "left")
 
     known = lookup(rows, amounts.join(routine, "account"), ["account", "tipo"])
     known = lookup(known, visits, ["account", "payee"], spread_nulls_by="operation_id")
-    known = lookup(lookup(known, peers, ["peer_group", "tipo"]), shifts, ["shift"])
+    known = lookup(known, peers, ["peer_group", "tipo"])
 
     usual_size, surprise_in_amount = _amount_habit()
     others = F.expr("aggregate(by_shift, -1L, (total, count) -> total + count)")
-    in_shift = (F.get("by_shift", "shift") - 1 + _PEER_WEIGHT * F.col("shift_share")) / (others + _PEER_WEIGHT)
+    shift_share = F.get(F.lit(list(figures["shift_shares"])).cast("array<double>"), "shift")
+    in_shift = (F.get("by_shift", "shift") - 1 + _PEER_WEIGHT * shift_share) / (others + _PEER_WEIGHT)
     novelty = F.col("payees") / (F.col("transfers") + 1)
     parts = {
         "amount_surprise": surprise_in_amount,
-        "time_surprise": F.greatest(-F.log(in_shift * 24 / _HOURS_PER_SHIFT), F.lit(0.0)),
+        "time_surprise": F.greatest(-F.log(in_shift * len(_SHIFTS)), F.lit(0.0)),
         "payee_surprise": F.when(F.col("visits") == 1, -F.log(novelty)).otherwise(0.0),
     }
     score = sum(map(F.col, parts))
