@@ -64,6 +64,7 @@ def _parser() -> ArgumentParser:
     command(commands.clients, stored, data)
     command(commands.settle, stored, alerting, data)
     command(commands.reconcile, stored, data)
+    command(commands.redeliver, stored, alerting, data)
 
     stream = command(commands.stream, stored, capped, alerting, optional_data)
     stream.add_argument("name", choices=commands.STREAMS)

@@ -17,6 +17,7 @@ from arqueo.plans.deliveries.tables import FILES
 from arqueo.plans.ledger.jobs import Ledger
 from arqueo.plans.ledger.settlement import Books
 from arqueo.plans.ledger.tables import OUTBOX, STORED_PAYMENTS, STORED_WITHDRAWALS
+from arqueo.plans.messages import redelivery
 from arqueo.plans.migration.controls import control_totals
 from arqueo.plans.migration.jobs import Migration
 from arqueo.plans.migration.layouts import JOBS, layouts
@@ -111,6 +112,13 @@ def reconcile(spark: SparkSession, options: Namespace) -> None:
     _show_counts(reconciliation.reconcile(warehouse, audit_log, warehouse.read(STORED_WITHDRAWALS)), "verdict")
 
 
+def redeliver(spark: SparkSession, options: Namespace) -> None:
+    """Publish again the events of stored operations that the received messages lack."""
+    warehouse = Warehouse(spark, options.warehouse)
+    published = redelivery.redeliver(warehouse, _ledger(warehouse, options).books(), MESSAGES.read(spark, options.data))
+    print(f"{published} events published")
+
+
 def stream(spark: SparkSession, options: Namespace) -> None:
     """Run a streaming job from its saved progress."""
     subscriber, source = _subscription(Warehouse(spark, options.warehouse), options)

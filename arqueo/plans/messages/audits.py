@@ -45,7 +45,7 @@ def unnotified(expected: DataFrame, first_deliveries: DataFrame) -> DataFrame:
     cause = F.when(F.isnull("delivered"), "LOST").when(F.col("delivered_type") != F.col("tipo"), "SHADOWED")
     missed = lookup(expected, delivered, ["evento_id"]).withColumn("cause", cause).where("cause IS NOT NULL")
     return first_per_key(missed, ["evento_id", "tipo"], ["ocurrido_en", "operation_id"]).select(
-        "evento_id", "tipo", "cuenta_id", "monto", "ocurrido_en", "cause"
+        *expected.columns, "cause"
     )
 
 

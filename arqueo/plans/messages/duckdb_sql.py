@@ -1,5 +1,7 @@
 """The message queries restated in DuckDB SQL, independently of the Spark expressions."""
 
+from arqueo.plans.balances.duckdb_sql import LEGS_VIEW
+
 _TEXT, _INTEGER, _MONEY, _TIME = "VARCHAR", "BIGINT", "DECIMAL(18, 2)", "TIMESTAMP"
 _JSON_TYPES = {
     _TEXT: "'VARCHAR'", _INTEGER: "'BIGINT', 'UBIGINT'", _MONEY: "'BIGINT', 'UBIGINT', 'DOUBLE'", _TIME: "'VARCHAR'"
@@ -100,7 +102,7 @@ SELECT cuenta_id, count(*) AS total, max(recibido_en) AS last_received,
     list(struct_pack(evento_id, titulo, mensaje) ORDER BY recibido_en DESC, mensaje_id DESC)[:20] AS latest
 FROM notifications WHERE cuenta_id IS NOT NULL GROUP BY cuenta_id"""
 
-UNNOTIFIED_SQL = f"""WITH {MESSAGE_VIEWS},
+_UNNOTIFIED_VIEWS = f"""{MESSAGE_VIEWS},
 expected(evento_id, tipo, cuenta_id, monto, ocurrido_en, operation_id) AS (
     SELECT referencia || '-O', 'TRANSFERENCIA_ENVIADA', cuenta_origen, monto, creado_en, pago_id
     FROM pagos WHERE tipo = 'TRANSFERENCIA'
@@ -108,10 +110,29 @@ expected(evento_id, tipo, cuenta_id, monto, ocurrido_en, operation_id) AS (
     FROM pagos WHERE tipo = 'TRANSFERENCIA'
     UNION ALL SELECT referencia, tipo, cuenta_destino, monto, creado_en, pago_id FROM pagos WHERE tipo = 'DEPOSITO'
     UNION ALL SELECT referencia, tipo, cuenta_origen, monto, creado_en, pago_id FROM pagos WHERE tipo = 'PAGO'
-    UNION ALL SELECT referencia, 'RETIRO', cuenta_id, monto, ocurrido_en, operacion_id FROM operaciones_atm)
-SELECT x.* EXCLUDE (operation_id), if(e.evento_id IS NULL, 'LOST', 'SHADOWED') AS cause
-FROM expected x LEFT JOIN first_events e ON x.evento_id = e.evento_id WHERE e.evento_id IS NULL OR e.tipo <> x.tipo
-QUALIFY row_number() OVER (PARTITION BY x.evento_id, x.tipo ORDER BY x.ocurrido_en, operation_id) = 1"""
+    UNION ALL SELECT referencia, 'RETIRO', cuenta_id, monto, ocurrido_en, operacion_id FROM operaciones_atm),
+unnotified AS (
+    SELECT x.*, if(e.evento_id IS NULL, 'LOST', 'SHADOWED') AS cause
+    FROM expected x LEFT JOIN first_events e ON x.evento_id = e.evento_id WHERE e.evento_id IS NULL OR e.tipo <> x.tipo
+    QUALIFY row_number() OVER (PARTITION BY x.evento_id, x.tipo ORDER BY x.ocurrido_en, operation_id) = 1)"""
+
+UNNOTIFIED_SQL = f"WITH {_UNNOTIFIED_VIEWS} SELECT * EXCLUDE (operation_id) FROM unnotified"
+
+REPUBLISHED_EVENTS_SQL = f"""WITH {_UNNOTIFIED_VIEWS}, {LEGS_VIEW},
+renamed AS (
+    SELECT *, evento_id || if(cause = 'LOST' AND row_number() OVER by_id = 1, '', '-' || tipo) AS new_id
+    FROM unnotified WINDOW by_id AS (PARTITION BY evento_id ORDER BY ocurrido_en, tipo)),
+balances AS (
+    SELECT source, operation_id, side, coalesce(stated, current - coalesce(sum(credit - debit) OVER later, 0)) AS saldo
+    FROM legs LEFT JOIN (SELECT cuenta_id, coalesce(saldo_final, 0) AS current FROM cuentas) USING (cuenta_id)
+    WINDOW later AS (PARTITION BY cuenta_id ORDER BY happened_at, source DESC, operation_id, side
+        ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING))
+SELECT new_id AS evento_id, tipo, cuenta_id, monto, try_cast(saldo AS DECIMAL(18, 2)) AS saldo_resultante,
+    r.evento_id AS referencia, if(tipo = 'RETIRO', 'ATM', 'PAGOS') AS canal, ocurrido_en
+FROM renamed r LEFT JOIN balances b ON r.operation_id = b.operation_id
+    AND source = if(tipo = 'RETIRO', 'operaciones_atm', 'pagos')
+    AND side = if(tipo IN ('DEPOSITO', 'TRANSFERENCIA_RECIBIDA'), 1, 0)
+WHERE new_id NOT IN (SELECT evento_id FROM first_events)"""
 
 ALERT_COVERAGE_SQL = f"""WITH {MESSAGE_VIEWS}
 SELECT alerta_id,

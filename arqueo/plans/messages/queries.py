@@ -2,13 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from arqueo.plans.ledger.settlement import Books
+from arqueo.plans.ledger.tables import OUTBOX
 from arqueo.plans.messages import audits
 from arqueo.plans.messages.decoding import decode_messages, decoding_report
 from arqueo.plans.messages.notifications import inboxes, notifications_of, recent_feeds
+from arqueo.plans.messages.redelivery import redeliver
 from arqueo.plans.messages.topics import ALERTS, EVENTS
 from arqueo.settings import LedgerSettings
 from arqueo.sources.scratch import stage
-from arqueo.sources.tables import ACCOUNTS, CLIENTS, MESSAGES, PAYMENTS, WITHDRAWALS
+from arqueo.sources.tables import ACCOUNTS, ARRIVAL_ORDER, CLIENTS, MESSAGES, PAYMENTS, WITHDRAWALS
 from arqueo.sources.warehouse import Warehouse
 
 
@@ -32,7 +35,14 @@ def account_notification_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
 def lost_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored operations whose customer was never notified, and why."""
     expected = audits.expected_events(PAYMENTS.read(spark, data_dir), WITHDRAWALS.read(spark, data_dir))
-    return audits.unnotified(expected, EVENTS.first_deliveries(MESSAGES.read(spark, data_dir)))
+    return audits.unnotified(expected, EVENTS.first_deliveries(MESSAGES.read(spark, data_dir))).drop("operation_id")
+
+
+def lost_event_redelivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild and publish the events that never reached a customer; return them as subscribers read them."""
+    warehouse = Warehouse.fresh(spark)
+    redeliver(warehouse, Books.read(spark, data_dir), MESSAGES.read(spark, data_dir))
+    return EVENTS.deliveries(warehouse.read(OUTBOX)).drop(*ARRIVAL_ORDER)
 
 
 def alert_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,8 @@ from arqueo.sources.tables import ARRIVAL_ORDER, Table
 TRANSFER_SENT, TRANSFER_RECEIVED = "TRANSFERENCIA_ENVIADA", "TRANSFERENCIA_RECIBIDA"
 UNUSUAL_AMOUNT = "MONTO_INUSUAL"
 HIGH = "ALTA"
+# The channels that events come from.
+CASH_MACHINE, BRANCH, PAYMENT_SERVICE = "ATM", "SUCURSAL", "PAGOS"
 
 
 @dataclass(frozen=True)

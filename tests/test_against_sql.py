@@ -86,6 +86,7 @@ STATED_IN_SQL = {
     messages.recent_message_feeds: messages_sql.RECENT_FEEDS_SQL,
     messages.account_notification_inbox: messages_sql.INBOXES_SQL,
     messages.lost_event_audit: messages_sql.UNNOTIFIED_SQL,
+    messages.lost_event_redelivery: messages_sql.REPUBLISHED_EVENTS_SQL,
     messages.alert_coverage_audit: messages_sql.ALERT_COVERAGE_SQL,
     messages.alert_review_queue: messages_sql.REVIEW_QUEUE_SQL,
     insights.transfer_groups: insights_sql.LINKED_GROUPS_SQL,

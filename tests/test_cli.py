@@ -47,6 +47,13 @@ def test_one_warehouse_from_clients_to_notifications(run, warehouse, odd_dir):
     assert 0 < warehouse.read(NOTIFICATIONS).count() == EVENTS.first_deliveries(warehouse.read(OUTBOX)).count()
 
 
+def test_lost_events_are_published_once_and_each_notifies(run, warehouse, odd_dir, capsys):
+    assert run("redeliver", "--data", odd_dir) == run("redeliver", "--data", odd_dir) == 0
+    first, second = (int(line.split()[0]) for line in capsys.readouterr().out.splitlines())
+    assert first > second == run("stream", "notifications") == 0
+    assert warehouse.read(NOTIFICATIONS).select("mensaje_id").distinct().count() == first
+
+
 def test_missing_options_exit_with_2(run):
     assert run("migrate") == run("stream", "deliveries") == run("stream", "accounting") == 2
 
