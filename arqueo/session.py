@@ -2,13 +2,13 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
+# Without spark-submit, Spark would take the process for an interactive shell.
+_WITHOUT_SUBMIT = {"spark.app.name": "arqueo", "spark.ui.showConsoleProgress": "false"}
 _DEFAULTS = {
-    "spark.app.name": "arqueo",
     "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # Split a hot key's join partition even when the next operator then needs its own shuffle.
@@ -18,6 +18,8 @@ _DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Keeping a count of the remembered ids costs a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # One micro-batch of the ledger generates more classes than Spark keeps, and would compile them all again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
@@ -28,6 +30,13 @@ _DEFAULTS = {
 
 
 def get_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
-    """Return the active session, or start one with the defaults above plus ``overrides``."""
-    conf = SparkConf().setAll(list({**_DEFAULTS, **(overrides or {})}.items()))
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """The active session, or a new one, with ``overrides`` applied.
+
+    The defaults above fill in only what a new session is not told by spark-submit or the site's configuration.
+    """
+    settings = dict(overrides or {})
+    if SparkSession.getActiveSession() is None:
+        # Until the JVM is up, a SparkConf does not show what was submitted.
+        SparkContext._ensure_initialized(conf=SparkConf().setAll(list((_WITHOUT_SUBMIT | settings).items())))
+        settings = _DEFAULTS | dict(SparkConf().getAll()) | settings
+    return SparkSession.builder.config(map=settings).getOrCreate()

@@ -54,6 +54,11 @@ def test_lost_events_are_published_once_and_each_notifies(run, warehouse, odd_di
     assert warehouse.read(NOTIFICATIONS).select("mensaje_id").distinct().count() == first
 
 
+def test_a_running_session_keeps_its_settings(spark):
+    assert main(["queries"]) == 0
+    assert spark.conf.get("spark.sql.session.timeZone") == "America/Santiago"
+
+
 def test_missing_options_exit_with_2(run):
     assert run("migrate") == run("stream", "deliveries") == run("stream", "accounting") == 2
 
