@@ -6,6 +6,9 @@ from uuid import uuid4
 from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
+# Options that read a folder at any depth. By default a stream skips files dated a week before the newest it has seen.
+EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 
 class Folder:
     """A folder on storage that the whole cluster shares."""

@@ -9,7 +9,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from arqueo.sources.files import Folder
+from arqueo.sources.files import EVERY_FILE, Folder
 
 # Spark cuts no file into splits below this size, although far less compressed text is worth a task.
 _SMALLEST_SPLIT_BYTES, _TEXT_BYTES_PER_TASK = 4 << 20, 128 << 10
@@ -47,7 +47,7 @@ class Table:
 
     def read_stream(self, folder: Folder) -> DataFrame:
         """The Parquet files that are in the folder or arrive there, at any depth."""
-        return folder.spark.readStream.schema(self.ddl).parquet(folder.path, recursiveFileLookup=True)
+        return folder.spark.readStream.schema(self.ddl).options(**EVERY_FILE).parquet(folder.path)
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """The table without rows, in a form that the optimizer removes from any plan."""

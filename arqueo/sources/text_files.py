@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from arqueo.sources.files import EVERY_FILE
 from arqueo.sources.scratch import stage
 
 _SPLIT = ["file_path", "file_block_start"]
@@ -27,7 +28,7 @@ def files_besides(deliveries: DataFrame, path: str) -> list[str]:
 
     No file is opened. The result is part of the listing that Spark holds for any scan of the folder.
     """
-    listed = deliveries.sparkSession.read.load(path, "binaryFile", recursiveFileLookup=True)
+    listed = deliveries.sparkSession.read.load(path, "binaryFile", **EVERY_FILE)
     named = listed.select("path", _delivery_name(F.col("_metadata.file_path")).alias("archivo"))
     others = named.join(deliveries, "archivo", "left_anti").select("path").collect()
     return [_WILDCARD.sub(r"\\\g<0>", other.path) for other in others]
@@ -37,7 +38,7 @@ def scan_lines(
     reader: DataFrameReader | DataStreamReader, path: str | list[str], line_separator: str | None = None
 ) -> DataFrame:
     """Raw lines with the file split that each came from, as a batch or as a stream."""
-    lines = reader.schema("texto string").text(path, lineSep=line_separator, recursiveFileLookup=True)
+    lines = reader.schema("texto string").options(**EVERY_FILE).text(path, lineSep=line_separator)
     return lines.select("texto", *(f"_metadata.{name}" for name in _SPLIT))
 
 

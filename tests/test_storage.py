@@ -1,12 +1,13 @@
 """The warehouse, staged tables and text files."""
 
+import os
 from pathlib import Path
 
 import pytest
 
 from arqueo.sources.scratch import scratch_scope, stage
 from arqueo.sources.tables import Table
-from arqueo.sources.text_files import read_lines, write_deliveries
+from arqueo.sources.text_files import read_lines, scan_lines, write_deliveries
 
 LOG = Table("log", "id bigint, text string")
 KEYED = Table("keyed", LOG.ddl, key=("id",))
@@ -72,6 +73,18 @@ def test_lines_keep_their_numbers_however_files_are_split(spark, tmp_path):
     assert [row.linea for row in read] == list(range(1, len(expected) + 1))
 
 
+def test_a_watched_folder_takes_in_a_file_however_old_its_date(spark, tmp_path):
+    inbox, seen = tmp_path / "inbox", []
+    inbox.mkdir()
+    writer = scan_lines(spark.readStream, str(inbox)).writeStream.trigger(availableNow=True)
+    writer.foreachBatch(lambda batch, _: seen.extend(row.texto for row in batch.collect()))
+    for name, modified in (("new", 1_700_000_000), ("old", 1_000_000_000)):
+        (inbox / name).write_text(name)
+        os.utime(inbox / name, (modified, modified))
+        writer.start(checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+    assert seen == ["new", "old"]
+
+
 def test_deliveries_read_back_as_they_were_written(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
