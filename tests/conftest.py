@@ -14,7 +14,8 @@ from tests.odd_bank import write_odd_bank
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = get_session(
         {
-            "spark.master": "local[*]",
+            # A failed task gets a second attempt, as it would on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

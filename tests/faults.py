@@ -1,9 +1,12 @@
-"""Stopping a job at a chosen write."""
+"""Stopping a job at a chosen write, and losing its tasks."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 from unittest.mock import patch
 
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+
 from arqueo.sources.files import Folder
 from arqueo.sources.tables import Table
 from arqueo.sources.warehouse import Warehouse
@@ -25,3 +28,14 @@ def stop_before_writing(warehouse: Warehouse, table: Table) -> Iterator[None]:
 
     with patch.object(Folder, "move_to", move_or_stop):
         yield
+
+
+def losing_tasks(rows: DataFrame) -> DataFrame:
+    """The rows, except that every task which reads them dies on its first attempt, after passing them on."""
+
+    def die_once(batches: Iterator) -> Iterator:
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("executor lost")
+
+    return rows.mapInArrow(die_once, rows.schema)

@@ -18,7 +18,7 @@ from arqueo.sources.warehouse import Warehouse
 from arqueo.streaming import queries as streams
 from tests import serial_ledger
 from tests.compare import assert_same_records, picked, records
-from tests.faults import Stopped, stop_before_writing
+from tests.faults import Stopped, losing_tasks, stop_before_writing
 from tests.odd_bank import write_odd_bank, write_table
 from tests.serial_ledger import SerialLedger
 
@@ -216,6 +216,13 @@ def test_a_restart_after_a_stop_applies_nothing_twice(spark, odd_dir, warehouse,
         assert_same_records(records(topic.deliveries(published).select(*columns)), picked(expected, *columns))
 
 
+def test_lost_tasks_move_no_money_twice(spark, odd_dir, warehouse):
+    ledger = Ledger(warehouse).open_books(Books.read(spark, odd_dir))
+    ledger.post(losing_tasks(REQUESTS.read(spark, odd_dir)))
+    expected = picked(SerialLedger(odd_dir).results.values(), *OUTCOME_COLUMNS)
+    assert_same_records(records(ledger.outcomes().select(*OUTCOME_COLUMNS)), expected)
+
+
 def test_money_that_appears_from_nowhere_is_caught(spark):
     old = spark.sql("SELECT 1L AS cuenta_id, 10.00 AS saldo_final")
     new = spark.sql("SELECT * FROM VALUES (1L, 7.00), (2L, 5.00) AS accounts(cuenta_id, saldo_final)")

@@ -5,16 +5,17 @@ from decimal import Decimal
 import pytest
 
 from arqueo.plans.migration.controls import TotalsDisagree, control_totals, verify_summary
+from arqueo.plans.migration.duckdb_sql import STATEMENTS_SQL
 from arqueo.plans.migration.interest import calculated_interest
 from arqueo.plans.migration.jobs import Migration
-from arqueo.plans.migration.layouts import INTEREST_JOB, JOBS, TRANSACTIONS_JOB, layouts
+from arqueo.plans.migration.layouts import INTEREST_JOB, JOBS, STATEMENTS_JOB, TRANSACTIONS_JOB, layouts
 from arqueo.plans.migration.rejects import TooManyBadRows, read_reject_log
-from arqueo.plans.migration.tables import DAILY_SUMMARY, TRANSACTIONS
+from arqueo.plans.migration.tables import DAILY_SUMMARY, MOVEMENTS, STATEMENTS, TRANSACTIONS
 from arqueo.settings import ErrorCaps, MigrationSettings
-from arqueo.sources.tables import ACCOUNTS, LEGACY_INTEREST, LEGACY_TRANSACTIONS, STORED_ACCOUNTS
+from arqueo.sources.tables import ACCOUNTS, LEGACY_INTEREST, LEGACY_MOVEMENTS, LEGACY_TRANSACTIONS, STORED_ACCOUNTS
 from arqueo.sources.warehouse import Warehouse
-from tests.compare import assert_same_records, records
-from tests.faults import Stopped, stop_before_writing
+from tests.compare import assert_matches_sql, assert_same_records, records
+from tests.faults import Stopped, losing_tasks, stop_before_writing
 
 NO_WAIT = MigrationSettings(relaunch_wait_seconds=0)
 
@@ -98,6 +99,14 @@ def test_another_process_resumes_at_the_failed_step(spark, odd_dir, warehouse):
     verify_summary(warehouse, INTEREST_JOB)
 
 
+def test_lost_tasks_change_neither_rows_nor_counts(spark, odd_dir, warehouse):
+    raw, migration = LEGACY_MOVEMENTS.read(spark, odd_dir), Migration(warehouse, MigrationSettings(relaunches=0))
+    migration.run(STATEMENTS_JOB, losing_tasks(raw))
+    assert_matches_sql(warehouse.read(STATEMENTS), STATEMENTS_SQL, odd_dir)
+    counted = migration.history.steps().where("step = 'load'").select("rows_read", "rejected", "written").first()
+    assert counted == (raw.count(), read_reject_log(warehouse).count(), warehouse.read(MOVEMENTS).count())
+
+
 def test_a_summary_that_misses_rows_is_caught(spark, odd_dir, warehouse):
     Migration(warehouse).run(TRANSACTIONS_JOB, LEGACY_TRANSACTIONS.read(spark, odd_dir))
     warehouse.replace(DAILY_SUMMARY, warehouse.read(DAILY_SUMMARY).where("year(fecha) <> 2024"), warehouse.new_batch())
