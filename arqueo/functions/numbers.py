@@ -26,7 +26,8 @@ def amount_literal(text: Column | str) -> Column:
 
 def to_decimal(literal: Column, decimal_type: str) -> Column:
     """An ``amount_literal`` rounded half away from zero to ``decimal_type``; null when it does not fit."""
-    return F.when(literal.rlike(_VANISHING), "0").when(literal != "", literal).try_cast(decimal_type)
+    vanishes = (literal.contains("e") | literal.contains("E")) & literal.rlike(_VANISHING)
+    return F.when(vanishes, "0").when(literal != "", literal).try_cast(decimal_type)
 
 
 def written_sign(literal: Column, rounded: Column) -> Column:
