@@ -22,6 +22,11 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The absolute path, with its file system."""
+        return self._fs.makeQualified(self._hadoop_path).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._hadoop_path)
 
