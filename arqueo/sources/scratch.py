@@ -3,15 +3,17 @@
 import atexit
 import shutil
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from arqueo.sources.files import Folder, OwnFolder
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _staged_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("staged_in_scope", default=None)
 
 
@@ -57,6 +59,21 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """``stage`` what a computation of many steps returns, and keep nothing else of it on disk.
+
+    Its own staged tables go at the end. Meanwhile the session removes each action's shuffle files
+    at once, which would otherwise pile up until the next garbage collection.
+    """
+    outside, before = copy_context(), spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        with scratch_scope():
+            return outside.run(stage, compute())
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
