@@ -15,7 +15,7 @@ from arqueo.llm.arrays import Words, chunks, folding, lists, map_chunks, mix, of
 from arqueo.llm.frames import lookup_side, or_empty
 from arqueo.operators.graphs import connected_components
 from arqueo.operators.joins import lookup
-from arqueo.sources.scratch import stage, stage_measuring
+from arqueo.sources.scratch import stage, stage_measuring, stage_result
 
 _WORD_BYTES = folding(b"\t\n\v\f\r")
 # Keeps a pair that lies exactly on the threshold from being lost to rounding.
@@ -120,6 +120,10 @@ def duplicate_classes(documents: DataFrame, minhash: MinHash = MinHash(), thresh
     Rows with a null or repeated id are classed by their own texts, and a class with only null ids
     has a null ``class_id``. An empty table gives no rows.
     """
+    return stage_result(documents.sparkSession, lambda: _classes(documents, minhash, threshold))
+
+
+def _classes(documents: DataFrame, minhash: MinHash, threshold: float) -> DataFrame:
     named = documents.select("doc_id", F.xxhash64(or_empty("text")).alias("node"), "text")
     banded = stage(named.select("doc_id", "node", minhash.buckets("text").alias("buckets")))
     members = banded.select("node", F.explode("buckets").alias("bucket"), F.lit(0).alias("rank"))
@@ -131,7 +135,7 @@ def duplicate_classes(documents: DataFrame, minhash: MinHash = MinHash(), thresh
     unsettled = _in_open_buckets(verifier.classed(members)).select("node").distinct()
     members = stage(_in_open_buckets(_rare_shingles(verifier, unsettled)))
     verifier.link(_leader_pairs(members))
-    verifier.link(_stray_pairs(stage(_in_open_buckets(verifier.classed(members))), threshold))
+    verifier.link(_stray_pairs(verifier.classed(members), threshold))
 
     rows = stage(verifier.classed(banded.select("doc_id", "node")))
     smallest = rows.groupBy("class").agg(F.min("doc_id").alias("class_id"))
@@ -196,11 +200,19 @@ def _rare_shingles(verifier: _Verifier, nodes: DataFrame) -> DataFrame:
 
 
 def _stray_pairs(members: DataFrame, threshold: float) -> DataFrame:
-    """The pairs from two classes that share a bucket early enough in both to reach the threshold."""
-    led = members.where("node = leader").select("bucket", "class")
-    strays = members.join(led, ["bucket", "class"], "left_anti").alias("a")
-    needed = (F.col("a.size") + F.col("b.size")) * (threshold / (1 + threshold) - _SLACK)
-    pairs = strays.join(members.alias("b"), "bucket").where(
-        (F.col("a.class") != F.col("b.class")) & (F.least("a.remaining", "b.remaining") >= needed)
+    """The pairs from two classes that share a bucket early enough in both to reach the threshold.
+
+    The overlap that a pair needs is the sum of a ``need`` of each side, so what one side has to ``spare``
+    must cover the other's. Members that could match nobody in their bucket go before the join.
+    """
+    need = F.col("size") * (threshold / (1 + threshold) - _SLACK)
+    sized = members.withColumns({"need": need, "spare": F.col("remaining") - need})
+    buckets = sized.groupBy("bucket").agg(
+        F.expr("max(IF(node = leader, class, NULL)) AS main_class"),
+        F.min("need").alias("least_need"),
+        F.max("spare").alias("most_spare"),
     )
-    return pairs.selectExpr("least(a.node, b.node) AS source", "greatest(a.node, b.node) AS target").distinct()
+    hopeful = stage(lookup(sized, buckets, ["bucket"]).where("spare >= least_need AND need <= most_spare"))
+    pairs = hopeful.where("class <> main_class").alias("a").join(hopeful.alias("b"), "bucket")
+    possible = pairs.where("a.class <> b.class AND a.spare >= b.need AND b.spare >= a.need")
+    return possible.selectExpr("least(a.node, b.node) AS source", "greatest(a.node, b.node) AS target").distinct()
