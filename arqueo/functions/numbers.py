@@ -10,8 +10,10 @@ TOTAL = "decimal(28,2)"
 
 _INTEGER = rf"^{PADDING_PATTERN}[+-]?\d++{PADDING_PATTERN}\z"
 _AMOUNT = rf"^{PADDING_PATTERN}([+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?){PADDING_PATTERN}\z"
-# Zero with an exponent, or an exponent below -999: both round to zero, but a cast would expand them first.
-_VANISHING = r"^[+-]?(?:[0.]++[eE]|[\d.]++[eE]-0*+\d{4})"
+# No decimal type has this many places.
+_BEYOND_ANY_SCALE = 40
+# Already plain; zero with an exponent; or an exponent below -999,999, whose zeros alone would fill megabytes.
+_LEFT_AS_WRITTEN = r"^-?[1-9]\d*+(?:\.\d++)?\z|^[+-]?(?:[0.]++[eE]|[\d.]++[eE]-0*+\d{7})"
 
 
 def parse_integer(text: Column | str) -> Column:
@@ -25,8 +27,14 @@ def amount_literal(text: Column | str) -> Column:
 
 
 def to_decimal(literal: Column, decimal_type: str) -> Column:
-    """An ``amount_literal`` rounded half away from zero to ``decimal_type``; null when it does not fit."""
-    vanishes = (literal.contains("e") | literal.contains("E")) & literal.rlike(_VANISHING)
+    """An ``amount_literal`` rounded half away from zero to ``decimal_type``; null when it does not fit.
+
+    A cast would spell out any exponent first, so it is spared the amounts that must round to zero:
+    those without a digit but 0, and those whose exponent moves every written digit past the last place.
+    """
+    exponent = F.regexp_replace(literal, "^[^eE]*+.", "").try_cast("double")
+    negligible = ~literal.rlike("^[^eE]*[1-9]") | (exponent + F.length(literal) < -_BEYOND_ANY_SCALE)
+    vanishes = (literal.contains("e") | literal.contains("E")) & negligible
     return F.when(vanishes, "0").when(literal != "", literal).try_cast(decimal_type)
 
 
@@ -39,7 +47,7 @@ def written_sign(literal: Column, rounded: Column) -> Column:
 def plain_notation(literal: Column) -> Column:
     """An ``amount_literal`` without exponent, keeping its written decimals: ``-1.50e1`` reads ``-15.0``.
 
-    Amounts too small to spell out stay as written. Each part is mentioned as rarely as possible,
+    One that needs a million zeros stays as written. Each part is mentioned as rarely as possible,
     since every mention is generated again and the JVM never compiles a method of over 8000 bytes.
     """
     exponent = F.regexp_replace(literal, r"^[^eE]*+[eE]?([+-]?)", r"$1\0").try_cast("int")
@@ -47,7 +55,7 @@ def plain_notation(literal: Column) -> Column:
     digits = F.concat(F.repeat(zero, scale + 1), F.regexp_replace(literal, r"[eE].*|\D", ""), F.repeat(zero, -scale))
     pointed = F.reverse(F.overlay(F.reverse(digits), F.lit("."), F.greatest(scale + 1, F.lit(1)), 0))
     signed = F.concat(F.when(literal.startswith("-"), "-").otherwise(""), F.regexp_replace(pointed, r"^0+\B|\.$", ""))
-    return F.when(literal.rlike(rf"^-?[1-9]\d*+(?:\.\d++)?\z|{_VANISHING}"), literal).otherwise(signed)
+    return F.when(literal.rlike(_LEFT_AS_WRITTEN), literal).otherwise(signed)
 
 
 def or_zero(amount: Column | str) -> Column:
