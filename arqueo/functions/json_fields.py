@@ -1,7 +1,8 @@
 """Strictly typed reading of JSON objects.
 
-``from_json`` coerces between types and ignores whatever follows the first value. Parsing to a
-variant keeps each field's JSON type, so a number sent as text can be told from a number.
+``from_json`` coerces between types, takes some numbers through doubles and ignores whatever follows
+the first value. Here known fields are parsed to variants, which keep their JSON type, and numbers
+are read from their written digits. Other fields are only checked for syntax.
 
 That is slow, and most objects do not need it. A *compact* object is spelled as ``to_json`` would:
 every field once and in order, with no spacing, nulls or escapes. One pattern proves such a text
@@ -15,22 +16,19 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arqueo.functions.numbers import MONEY
+from arqueo.functions.numbers import MONEY, to_decimal
+from arqueo.functions.text import sentence
 from arqueo.operators.projection import evaluate_once
 
 
 class JsonType(NamedTuple):
-    """A field type: what it is read as, the variant types it may come from, and its compact spelling."""
+    """A field type: what it is read as, whether it comes as text or as a number, and its compact spelling."""
 
     sql_type: str
-    variant_types: tuple[str, ...]
+    is_quoted: bool
     compact: str
     has_other_spellings: bool = True
 
-    @property
-    def is_quoted(self) -> bool:
-        return self.variant_types == ("STRING",)
-
 
 class Field(NamedTuple):
     """A field of an object, and the column that it becomes."""
@@ -42,12 +40,15 @@ class Field(NamedTuple):
 
 # Printable ASCII but for quote and backslash. Java matches a listed set faster than ranges.
 _UNESCAPED = "".join(re.escape(chr(code)) for code in range(0x20, 0x7F) if chr(code) not in '"\\')
+# Everything up to the next number outside a string, and that number.
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)'
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
-TEXT = JsonType("string", ("STRING",), f"[{_UNESCAPED}]*")
-INTEGER = JsonType("bigint", ("BIGINT",), r"-?(?:0|[1-9]\d{0,17})")
-AMOUNT = JsonType(MONEY, ("BIGINT", "DECIMAL", "DOUBLE"), r"-?(?:0|[1-9]\d{0,15})(?:\.\d\d?)?")
+TEXT = JsonType("string", True, f"[{_UNESCAPED}]*")
+INTEGER = JsonType("bigint", False, r"-?(?:0|[1-9]\d{0,17})")
+AMOUNT = JsonType(MONEY, False, r"-?(?:0|[1-9]\d{0,15})(?:\.\d\d?)?")
 LOCAL_TIME = JsonType(
-    "timestamp_ntz", ("STRING",), r"\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d(?:\.\d+)?)?", has_other_spellings=False
+    "timestamp_ntz", True, r"\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d(?:\.\d+)?)?", has_other_spellings=False
 )
 
 
@@ -57,9 +58,7 @@ def with_object_fields(rows: DataFrame, text: Column, fields: Sequence[Field]) -
     Missing fields are null and other fields are ignored.
     """
     is_compact, document = F.col("_is_compact"), F.col("_document")
-    variants = {
-        f"_{field.column}": F.try_variant_get(document, f"$[0].{field.json_name}", "variant") for field in fields
-    }
+    variants = {f"_{field.column}": F.get(document["values"], 1)[field.json_name] for field in fields}
     values = {
         field.column: F.when(is_compact, cut_out).otherwise(_typed(F.col(variant), field.json_type))
         for field, variant, cut_out in zip(fields, variants, _compact_values(text, fields))
@@ -69,7 +68,7 @@ def with_object_fields(rows: DataFrame, text: Column, fields: Sequence[Field]) -
         for value, variant in zip(values, variants)
     )
     matched = rows.withColumn("_is_compact", text.rlike(_compact_pattern(fields)).eqNullSafe(True))
-    parsed = evaluate_once(matched.withColumn("_document", F.when(~is_compact, _parsed(text))), **variants)
+    parsed = evaluate_once(matched.withColumn("_document", F.when(~is_compact, _parsed(text, fields))), **variants)
     readable = (is_compact | _is_one_object(text, document)) & ~F.greatest(F.lit(False), *misfits)
     return evaluate_once(parsed.withColumns(values), readable=readable).drop("_is_compact", "_document", *variants)
 
@@ -97,22 +96,33 @@ def _compact_values(text: Column, fields: Sequence[Field]) -> list[Column]:
     return values
 
 
-def _parsed(text: Column) -> Column:
-    """The variant ``[<text>, <hash of the text>]``, or null when that is not JSON.
+def _parsed(text: Column, fields: Sequence[Field]) -> Column:
+    """The ``values`` of an array of the text between two hashes of it; ``broken`` is set when that is not JSON.
 
-    Spark's parser stops after one value. Finding the hash in second place proves that the text
-    held one value and nothing more.
+    Spark's parser stops after one value. Finding the hash on both sides proves that the text
+    held one value and nothing more. Every number is first rewritten as ``[0, "<its spelling>"]``,
+    which no text can imitate, as its own 0 would be rewritten too.
     """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+    spelled = F.regexp_replace(text, _NEXT_NUMBER, '$1[0,"$2"]')
+    proof = sentence('{"_proof":', F.xxhash64(text), "}")
+    wrapped = sentence('{"values":[', proof, ",", spelled, ",", proof, "]}")
+    members = ", ".join(f"`{field.json_name}` variant" for field in fields)
+    schema = f"values array<struct<{members}, _proof bigint>>, broken string"
+    return F.from_json(wrapped, schema, _STRICT)
 
 
 def _is_one_object(text: Column, document: Column) -> Column:
-    return F.try_variant_get(document, "$[1]", "bigint").eqNullSafe(F.xxhash64(text)) & text.rlike(r"^\s*+\{")
+    before, after = (F.get(document["values"], place)["_proof"].eqNullSafe(F.xxhash64(text)) for place in (0, 2))
+    return before & after & document["broken"].isNull() & text.rlike(r"^\s*+\{")
 
 
 def _typed(variant: Column, json_type: JsonType) -> Column:
     """The variant's value, or null when it does not fit ``json_type``."""
-    fits = F.substring_index(F.schema_of_variant(variant), "(", 1).isin(*json_type.variant_types)
+    if not json_type.is_quoted:
+        is_number = F.schema_of_variant(F.try_variant_get(variant, "$[0]", "variant")) == "BIGINT"
+        spelling = F.try_variant_get(variant, "$[1]", "string")
+        return F.when(is_number, to_decimal(spelling, MONEY) if json_type is AMOUNT else spelling.try_cast("bigint"))
+    fits = F.schema_of_variant(variant) == "STRING"
     if not json_type.has_other_spellings:
         fits &= variant.cast("string").rlike(rf"^{json_type.compact}\z")
     return F.when(fits, variant.try_cast(json_type.sql_type))

@@ -58,6 +58,7 @@ def test_amounts_round_half_away_from_zero(spark):
     readable |= {
         "\t+1E-2 ": "0.01", "1e-999999999": "0", "0e999999999": "0", "0" * 60 + "1": "1", "1." + "4" * 60: "1.44"
     }
+    readable |= {f"5{'0' * 1000}e-1000": "5", f"0.{'0' * 2000}25E2001": "2.5", f"1e-{'9' * 400}": "0"}
     unreadable = [
         None, "", "1,5", "5d", "NaN", "-", ".", "1e", "1e16", "1e999999999", "9999999999999999.995", "1\t2", "٣"
     ]
@@ -66,7 +67,7 @@ def test_amounts_round_half_away_from_zero(spark):
 
 
 def test_plain_notation_keeps_the_written_decimals(spark):
-    literals = ["-3e2", "-1200.50", "-1.50e1", "-.5", "-340.", "-007", "-0.001", "-12e-4", "-1.2345E+2"]
+    literals = ["-3e2", "-1200.50", "-1.50e1", "-.5", "-340.", "-007", "-0.001", "-12e-4", "-1.2345E+2", "-1e-1000"]
     assert_maps(spark, plain_notation, {text: f"{Decimal(text):f}" for text in literals})
 
 
@@ -109,7 +110,7 @@ def test_shortening_counts_code_points(spark):
 
 
 def test_tax_numbers(spark):
-    # These tax numbers are made up.
+    # Fixture values for the check digit; they are no client's tax numbers.
     valid = ["12345678-5", "11111111-1", "9876543-3", "12.345.678-5", "16789012-1", "10000013-k"]
     invalid = ["12345678-4", "15234567-8", "123-4", "abcdefgh-1", "12345678", "12345678-5\n", "", None]
     cases = dict.fromkeys(valid, True) | dict.fromkeys(invalid, False)
@@ -158,6 +159,20 @@ def test_message_bodies_are_typed_strictly(spark, status, bodies):
     assert dict(EVENTS.inspect(messages).select("cuerpo", "status").collect()) == dict.fromkeys(bodies, status)
 
 
+@pytest.mark.parametrize("duplicate_keys", ["false", "true"])
+def test_extra_fields_never_matter_and_amounts_keep_their_digits(spark, duplicate_keys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.variant.allowDuplicateKeys", duplicate_keys)
+    extras = ['"x":{"k":1,"k":2}', '"x":1,"x":2', f'"x":{"7" * 1200}', '"x":{"monto":1,"monto":2}', '"x":"\\"1"']
+    amounts = dict.fromkeys(extras) | {'"monto":1.23456789012345678e15': Decimal("1234567890123456.78")}
+    expected = {f'{{"eventoId":"a",{field}}}': ("EVENT", amount) for field, amount in amounts.items()}
+    broken = ['"monto":[0,"5"]', '"tipo":{"k":1,"k":2}', '"x":01', '"x":1.', '"x":-', '"x":[1,]', '"x":NaN']
+    broken.append('"x":1}],"values":[{"eventoId":"b"')
+    rows = [(0, None, EVENTS.name, EVENTS.header, f'{{"eventoId":"a",{field}}}') for field in (*amounts, *broken)]
+    decoded = EVENTS.inspect(session.createDataFrame(rows, MESSAGES.ddl)).collect()
+    assert {row.cuerpo: (row.status, row.monto) for row in decoded if row.status != "UNREADABLE"} == expected
+
+
 def test_compact_bodies_read_like_parsed_ones(spark):
     usual = dict.fromkeys(("eventoId", "tipo"), '"a"') | dict.fromkeys(("cuentaId", "monto", "saldoResultante"), "5")
     usual |= dict.fromkeys(("referencia", "canal"), '"a"') | {"ocurridoEn": '"2026-01-01T00:00"'}
