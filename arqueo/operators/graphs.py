@@ -5,7 +5,7 @@ amounts that were counted and found to fit ``rows_per_task``.
 """
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arqueo.operators.joins import lookup
-from arqueo.operators.slicing import even_slice, tasks_for
+from arqueo.operators.slicing import even_slice, slices_for, tasks_for
 from arqueo.sources.scratch import stage, stage_measuring
 
 # Executors then need no copy of this package.
@@ -51,25 +51,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def earliest_arrivals(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """When each ``node`` is first ``reached``, from the ``seeds`` in that form, along edges at strictly later times.
 
-    ``edges`` has the bigints ``source``, ``target``, ``at`` and a unique ``edge``, and is read often.
-    The search advances one hop at a time. Once it has taken as many hops as the edges fill tasks,
-    going through those tasks in time order is the shorter way, and finishes chains of any length.
+    ``edges`` has the bigints ``source``, ``target``, ``at`` and a unique ``edge``. They are cut into
+    slices of time. In each pass all slices are followed side by side, each in time order from the
+    arrivals known so far, until nothing changes. A pass crosses at least one hop and at least one
+    slice, so a long chain takes no more passes than there are slices.
     """
     edge_count = edges.count()
-    tasks = tasks_for(edges.sparkSession, edge_count)
-    reached = frontier = stage(seeds.groupBy("node").agg(F.min("reached").alias("reached")))
-    for _ in range(tasks):
-        hops = lookup(edges, frontier.withColumnRenamed("node", "source"), ["source"], "inner").where("at > reached")
-        reached, figures = stage_measuring(_earlier(reached, hops.select("target", "at")), new=F.count_if("is_new"))
-        if not figures["new"]:
+    slices = slices_for(edges.sparkSession, edge_count)
+    edges = stage(edges.withColumn("slice", even_slice(edges, ["at", "edge"], slices, edge_count)).drop("edge"))
+    reached = seeds.groupBy("node").agg(F.min("reached").alias("reached"))
+    while True:
+        known = lookup(edges, reached.selectExpr("node AS source", "reached"), ["source"])
+        arrivals = known.groupBy("slice").applyInArrow(_follow, "target bigint, at bigint")
+        news = F.min(F.when(F.col("is_new"), F.col("reached")))
+        reached, figures = stage_measuring(_earlier(reached, arrivals), earliest_news=news)
+        if figures["earliest_news"] is None:
             return reached.drop("is_new")
-        frontier = reached.where("is_new").drop("is_new")
-    block = even_slice(edges, ["at", "edge"], tasks, edge_count) if tasks > 1 else F.lit(0)
-    for number in range(tasks):
-        known = lookup(edges.where(block == number), reached.selectExpr("node AS source", "reached"), ["source"])
-        in_order = known.select("source", "target", "at", "reached").repartition(1).sortWithinPartitions("at")
-        reached = stage(_earlier(reached, in_order.mapInArrow(_follow, "target bigint, at bigint")))
-    return reached.drop("is_new")
+        edges = edges.where(F.col("at") > figures["earliest_news"])
 
 
 def _earlier(reached: DataFrame, arrivals: DataFrame) -> DataFrame:
@@ -95,15 +93,16 @@ def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield _bigints(node=nodes, component=list(map(root, nodes)))
 
 
-def _follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _follow(edges: pa.Table) -> pa.Table:
     arrivals: dict[int, int] = {}
-    for source, target, at, reached in _tuples(batches):
+    in_order = edges.select(["source", "target", "at", "reached"]).sort_by("at")
+    for source, target, at, reached in _tuples(in_order.to_batches()):
         if (reached is not None and reached < at) or arrivals.get(source, at) < at:
             arrivals.setdefault(target, at)
-    yield _bigints(target=list(arrivals), at=list(arrivals.values()))
+    return pa.Table.from_batches([_bigints(target=list(arrivals), at=list(arrivals.values()))])
 
 
-def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+def _tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         yield from zip(*(column.to_pylist() for column in batch.columns))
 

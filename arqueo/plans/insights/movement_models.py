@@ -17,8 +17,8 @@ from arqueo.sources.scratch import stage, stage_measuring
 _FEATURES = 1 << 16
 _SMOOTHING = 0.05
 
-_MOST_STEPS = 10
-_SETTLED = 1e-3
+# Centres whose accounts stay the same still move this little, as sums are added in another order.
+_ROUNDING_NOISE = 1e-12
 
 
 def proposed_types(movements: DataFrame) -> DataFrame:
@@ -58,6 +58,7 @@ def account_segments(movements: DataFrame) -> DataFrame:
 
     The centres start as the four pure mixes, so the segments keep a meaning and can only be
     tighter than grouping accounts by their commonest type. MLlib's k-means takes no such start.
+    Steps go on until no centre moves.
     """
     shares = [f"{kind}_share" for kind in MOVEMENT_TYPES]
     mixes = stage(
@@ -72,13 +73,12 @@ def account_segments(movements: DataFrame) -> DataFrame:
         )
     )
     centres = [[float(share == pure) for share in shares] for pure in shares]
-    for _ in range(_MOST_STEPS):
+    moved = math.inf
+    while moved > _ROUNDING_NOISE:
         means = mixes.groupBy(_nearest(shares, centres)).avg(*shares).collect()
         moved = max((math.dist(centres[segment], mean) for segment, *mean in means), default=0)
         for segment, *mean in means:
             centres[segment] = mean
-        if moved < _SETTLED:
-            break
     return mixes.withColumn("segment", _nearest(shares, centres))
 
 
