@@ -1,7 +1,8 @@
 """The first rows of every key.
 
 Spark applies a filter on ``row_number`` before the shuffle as well as after it, so a hot key sends
-at most ``limit`` rows per map task, not all of its rows.
+at most ``limit`` rows per map task, not all of its rows. It does so only for short lists; for
+longer ones a key's rows are dealt into parts, and each part is cut first.
 """
 
 from collections.abc import Sequence
@@ -9,9 +10,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_LONGEST_EARLY_LIMIT = 1000
+
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
     """The first ``limit`` rows of each key, numbered from 1 in ``position``."""
+    if limit > _LONGEST_EARLY_LIMIT:
+        part = F.pmod(F.hash(*rows.columns), rows.sparkSession.sparkContext.defaultParallelism)
+        within_part = F.row_number().over(Window.partitionBy(*keys, part).orderBy(*order))
+        rows = rows.withColumn("position", within_part).where(F.col("position") <= limit)
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("position", position).where(F.col("position") <= limit)
 

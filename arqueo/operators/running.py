@@ -38,6 +38,11 @@ def group_size() -> Measure:
     return Measure("sum", F.lit(1), Window.unboundedFollowing)
 
 
+def group_sum(value: Column) -> Measure:
+    """The sum over the whole group, nulls as zero."""
+    return Measure("sum", or_zero(value), Window.unboundedFollowing)
+
+
 def latest(value: Column) -> Measure:
     """The last non-null value up to and including the row."""
     return Measure("last", value, Window.currentRow)

@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from arqueo.operators import admission
 from arqueo.operators.admission import LEVEL, refused_requests
 from arqueo.operators.graphs import connected_components, earliest_arrivals
 from arqueo.operators.joins import lookup
+from arqueo.operators.ranking import top_per_key
 from arqueo.operators.running import group_size, latest, previous, row_number, running, sum_so_far
 from arqueo.operators.slicing import even_slice, hot_group_slice
 from tests.compare import assert_same_records, records
@@ -125,6 +127,32 @@ def test_admission_when_each_outcome_hinges_on_the_one_before(spark, small_tasks
     assert_admits_serially(spark, [(-1, -1, [(0, "a", one, None, None)]), *relay])
 
 
+def test_well_funded_counters_send_no_claim_to_python(spark, small_tasks, monkeypatch):
+    sent, walked, one = [], admission._walked, Decimal(1)
+    monkeypatch.setattr(admission, "_walked", lambda claims: sent.extend(claims.collect()) or walked(claims))
+    funded = [(at, at, [(at % 3, "a", -one, one - 1000, None), (9, "a", one, None, None)]) for at in range(600)]
+    assert_admits_serially(spark, [*funded, (600, 600, [(7, "a", -one, one, None)])])
+    assert [claim.request for claim in sent] == [600]
+
+
+def test_stalled_chains_that_share_nothing_advance_side_by_side(spark, small_tasks, monkeypatch):
+    passes, walked, one = [], admission._walked, Decimal(1)
+    monkeypatch.setattr(admission, "_walked", lambda claims: passes.append(claims) or walked(claims))
+    relays = [
+        (home % 100, home, [(home, "a", -one, one if home % 200 else None, None), (home + 1, "a", one, None, None)])
+        for home in range(1200)
+        if home % 100 < 70
+    ]
+    assert_admits_serially(spark, relays)
+    assert len(passes) == 2
+
+
+def test_a_long_top_list_is_cut_in_parts(spark):
+    top = top_per_key(spark.range(20_000).selectExpr("id", "id < 5 AS key"), ["key"], [F.desc("id")], 1001)
+    expected = [(4 - place, place + 1) for place in range(5)] + [(19_999 - place, place + 1) for place in range(1001)]
+    assert sorted((row.id, row.position) for row in top.collect()) == sorted(expected)
+
+
 def test_components_of_a_long_path_a_star_and_loose_pairs(spark, small_tasks):
     path = Random(7).sample(range(1000), 1000)
     groups = [set(path), set(range(2000, 2600)), *({3000 + pair, -pair - 1} for pair in range(50))]
