@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arqueo.operators.ranking import first_per_key
+
 
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which a null key matches a null key. The result has the left side's key columns."""
@@ -30,9 +32,10 @@ def lookup(
 
 
 def not_yet_in(rows: DataFrame, journal: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` a stored journal lacks.
+    """One of the rows, the first in the order of all columns, for each ``key`` that a stored journal lacks.
 
     Keys grow with time, so limiting the journal to their range lets the scan skip its older files.
     """
-    lowest, highest = rows.agg(F.min(key), F.max(key)).first()
-    return rows.join(journal.where(F.col(key).between(lowest, highest)), key, "left_anti")
+    lowest, highest, repeats = rows.groupBy(key).count().agg(F.min(key), F.max(key), F.max("count") > 1).first()
+    new = rows.join(journal.where(F.col(key).between(lowest, highest)), key, "left_anti")
+    return first_per_key(new, [key], rows.columns) if repeats else new

@@ -43,9 +43,11 @@ def refresh_summary(warehouse: Warehouse) -> None:
     else:
         restated = warehouse.read(TRANSACTIONS, since=written).select("id", "fecha")
         left = warehouse.read(TRANSACTIONS, before=written).join(restated, "id", "left_semi")
-        days = restated.select("fecha").union(left.select("fecha")).distinct()
-        untouched = warehouse.read(DAILY_SUMMARY).join(days, "fecha", "left_anti")
-        summary = untouched.unionByName(daily_summary(detail.join(days, "fecha", "left_semi")))
+        # The calendar bounds this list. As literals, the days let the scan skip the pages of all others.
+        days = restated.select("fecha").union(left.select("fecha")).distinct().select(F.unix_date("fecha")).collect()
+        listed = ", ".join(f"date_from_unix_date({day})" for (day,) in days)
+        is_touched = F.expr(f"fecha IN ({listed})" if days else "false")
+        summary = warehouse.read(DAILY_SUMMARY).where(~is_touched).unionByName(daily_summary(detail.where(is_touched)))
     warehouse.replace(DAILY_SUMMARY, summary, warehouse.new_batch())
 
 

@@ -11,26 +11,29 @@ MOVEMENT_COLUMNS = """cuenta_id bigint, anio int, fecha date, fecha_original str
     tipo_original string, monto decimal(18,2), descripcion string, estado string, observaciones string"""
 
 # ``archivo`` and ``numero`` name the delivered line behind a row; they are null for migrated rows.
-TRANSACTIONS = Table("transacciones", f"{TRANSACTION_COLUMNS}, archivo string, numero bigint", key=("id",))
+TRANSACTIONS = Table(
+    "transacciones", f"{TRANSACTION_COLUMNS}, archivo string, numero bigint", key=("id",), sorted_by=("fecha",)
+)
 DAILY_SUMMARY = Table(
     "resumen_diario",
     """fecha date, total_transacciones bigint, monto_total decimal(28,2), monto_promedio decimal(18,2),
     monto_maximo decimal(18,2), cantidad_anomalias bigint""",
 )
 LOADED_INTEREST = Table("intereses_cargados", f"linea bigint, {INTEREST_COLUMNS}")
-INTEREST = Table("intereses_calculados", LOADED_INTEREST.ddl)
+INTEREST = Table("intereses_calculados", LOADED_INTEREST.ddl, sorted_by=("cuenta_id",))
 OPENING_BALANCES = Table(
     "saldos_iniciales",
     """cuenta_id bigint, nombre string, tipo string, registros_procesados bigint, interes_total decimal(28,2),
     saldo_final decimal(28,2)""",
 )
-MOVEMENTS = Table("movimientos_anuales", f"linea bigint, {MOVEMENT_COLUMNS}")
+MOVEMENTS = Table("movimientos_anuales", f"linea bigint, {MOVEMENT_COLUMNS}", sorted_by=("cuenta_id", "anio"))
 STATEMENTS = Table(
     "estado_cuenta_anual",
     """cuenta_id bigint, anio int, cantidad_movimientos bigint, total_depositos decimal(28,2),
     total_retiros decimal(28,2), total_compras decimal(28,2), total_pagos decimal(28,2), saldo_neto decimal(28,2),
     movimientos_con_anomalia bigint""",
     key=("cuenta_id", "anio"),
+    sorted_by=("cuenta_id",),
 )
 
 

@@ -9,6 +9,14 @@ from pyspark.sql import SparkSession
 # Options that read a folder at any depth. By default a stream skips files dated a week before the newest it has seen.
 EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
+BYTES_PER_BATCH = "spark.arqueo.bytesPerBatch"
+
+
+def stream_options(spark: SparkSession) -> dict[str, str]:
+    """``EVERY_FILE``, in micro-batches of about ``spark.arqueo.bytesPerBatch`` if that is set. Later files wait."""
+    most = spark.conf.get(BYTES_PER_BATCH, None)
+    return EVERY_FILE | ({"maxBytesPerTrigger": most} if most else {})
+
 
 class Folder:
     """A folder on storage that the whole cluster shares."""
@@ -50,6 +58,10 @@ class Folder:
         while files.hasNext():
             yield files.next().getLen()
 
+    def size(self) -> int:
+        """The bytes of all files at any depth."""
+        return self._fs.getContentSummary(self._hadoop_path).getLength()
+
     def move_to(self, target: "Folder") -> None:
         """Rename in one step, so that readers of ``target`` see everything or nothing."""
         self._fs.mkdirs(target._hadoop_path.getParent())

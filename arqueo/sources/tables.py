@@ -9,7 +9,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from arqueo.sources.files import EVERY_FILE, Folder
+from arqueo.sources.files import Folder, stream_options
 
 # Spark cuts no file into splits below this size, although far less compressed text is worth a task.
 _SMALLEST_SPLIT_BYTES, _TEXT_BYTES_PER_TASK = 4 << 20, 128 << 10
@@ -21,12 +21,14 @@ class Table:
 
     In a table with a ``key``, later rows replace earlier ones. A table of raw text names in
     ``spread_by`` columns that tell its rows apart, so that parsing them can be shared out evenly.
+    Each stored file is ``sorted_by`` the columns that readers filter on, so they skip its other pages.
     """
 
     name: str
     ddl: str
     key: tuple[str, ...] = ()
     spread_by: tuple[str, ...] = ()
+    sorted_by: tuple[str, ...] = ()
 
     @cached_property
     def schema(self) -> StructType:
@@ -47,7 +49,7 @@ class Table:
 
     def read_stream(self, folder: Folder) -> DataFrame:
         """The Parquet files that are in the folder or arrive there, at any depth."""
-        return folder.spark.readStream.schema(self.ddl).options(**EVERY_FILE).parquet(folder.path)
+        return folder.spark.readStream.schema(self.ddl).options(**stream_options(folder.spark)).parquet(folder.path)
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """The table without rows, in a form that the optimizer removes from any plan."""
@@ -128,4 +130,6 @@ REQUEST_ORDER = ("recibida_en", "solicitud_id")
 ARRIVAL_ORDER = ("recibido_en", "mensaje_id")
 
 # The warehouse's account table: balances are sums, so they are wider than in the input.
-STORED_ACCOUNTS = replace(ACCOUNTS.with_wide("saldo_final", "interes_total"), key=("cuenta_id",))
+STORED_ACCOUNTS = replace(
+    ACCOUNTS.with_wide("saldo_final", "interes_total"), key=("cuenta_id",), sorted_by=("cuenta_id",)
+)

@@ -7,7 +7,7 @@ one leaves the table as it was. Published batches are never changed or removed.
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
-from functools import partial, reduce
+from functools import partial
 from threading import Lock
 from typing import NamedTuple
 
@@ -20,13 +20,26 @@ from arqueo.sources.files import Folder, OwnFolder
 from arqueo.sources.scratch import new_folder
 from arqueo.sources.tables import Table
 
-# A keyed table is rewritten in full after this many batches, which bounds the merging at each read.
-_COMPACT_AFTER = 16
+# Every so many batches, a keyed table is rewritten in full if its changes have grown to this share of its bytes.
+# That bounds the merging at each read, and all rewriting stays in proportion to what was added.
+_COMPACT_EVERY, _COMPACT_SHARE = 16, 0.5
 
 # Sees a batch's written rows before anyone else can, and keeps them out by raising.
 Audit = Callable[[DataFrame], None]
 
 
+class NotUnique(Exception):
+    """A value that must identify one row would be stored twice."""
+
+
+def require_unique(new: DataFrame, stored: DataFrame, column: str) -> None:
+    """An audit: raise ``NotUnique`` if a new row shares the column's value with another row, new or stored."""
+    values = new.select(column)
+    taken = stored.select(column).join(values, column, "left_semi")
+    for (doubled,) in values.union(taken).groupBy(column).count().where("count > 1").select(column).limit(1).collect():
+        raise NotUnique(f"{column} {doubled} would be stored twice")
+
+
 class _Batch(NamedTuple):
     number: int
     is_full: bool
@@ -44,11 +57,17 @@ class Draft(NamedTuple):
         """Write the rows in the table's schema, and return how many there are."""
         written, schema = Observation(), self.table.schema
         conformed = rows.selectExpr(*schema.names).to(schema)
+        if self.table.sorted_by:
+            conformed = conformed.sortWithinPartitions(*self.table.sorted_by)
         conformed.observe(written, F.count("*").alias("rows")).write.parquet(self.aside.path)
         if audit:
-            audit(self.aside.spark.read.schema(self.table.ddl).parquet(self.aside.path))
+            audit(self.rows())
         return written.get["rows"]
 
+    def rows(self) -> DataFrame:
+        """The written rows, until they are published."""
+        return self.aside.spark.read.schema(self.table.ddl).parquet(self.aside.path)
+
     def publish(self, number: int, in_full: bool) -> None:
         """Make the written rows batch ``number``: the whole table, or else an addition to it."""
         self.aside.move_to(self.home / f"{number:010d}-{'full' if in_full else 'more'}")
@@ -100,7 +119,10 @@ class Warehouse:
         if not paths:
             return table.empty(self.spark)
         reader = self.spark.read.schema(table.ddl)
-        return _merged([reader.parquet(path) for path in paths], table) if table.key else reader.parquet(*paths)
+        if not table.key or len(paths) == 1:
+            return reader.parquet(*paths)
+        changes = reader.parquet(*paths[1:])
+        return _merged(reader.parquet(paths[0]), _newest(changes, table) if len(paths) > 2 else changes, table)
 
     def read_batch(self, table: Table, number: int) -> DataFrame:
         """The rows of one batch."""
@@ -120,8 +142,8 @@ class Warehouse:
         return None if newest is None or newest < since else self.read(source, since)
 
     def unrecorded(self, journal: Table, rows: DataFrame, key: str) -> DataFrame:
-        """The rows whose ``key`` the journal does not hold."""
-        return rows if self.last_batch(journal) is None else not_yet_in(rows, self.read(journal), key)
+        """One row for each ``key`` that the journal does not hold."""
+        return not_yet_in(rows, self.read(journal), key)
 
     def seed(self, table: Table, rows: DataFrame) -> None:
         """Give the table its starting rows, unless it was written before. Columns that they lack are null."""
@@ -137,15 +159,22 @@ class Warehouse:
         return self.add_all({table: rows}, number, {table: audit} if audit else None)[table]
 
     def add_all(
-        self, batches: Mapping[Table, DataFrame], number: int, audits: Mapping[Table, Audit] | None = None
+        self,
+        batches: Mapping[Table, DataFrame],
+        number: int,
+        audits: Mapping[Table, Audit] | None = None,
+        journal: Draft | None = None,
     ) -> dict[Table, int]:
-        """``add`` to several tables. All are written side by side and audited, and only then published in order."""
+        """``add`` to several tables. All are written side by side and audited, and only then published in order.
+
+        The ``journal`` that they were derived from, if it is still a draft, is published just before them.
+        """
         compacted = {
-            table: _merged([self.read(table), rows.to(table.schema)], table)
+            table: _merged(self.read(table), rows.to(table.schema), table)
             for table, rows in batches.items()
-            if table.key and len(_from_last_full(self._batches(table))) >= _COMPACT_AFTER
+            if table.key and self._is_due_for_compaction(table)
         }
-        return self._publish({**batches, **compacted}, number, set(compacted), audits or {})
+        return self._publish({**batches, **compacted}, number, set(compacted), audits or {}, journal)
 
     @contextmanager
     def draft(self, table: Table) -> Iterator[Draft]:
@@ -157,17 +186,31 @@ class Warehouse:
             aside.remove()
 
     def _publish(
-        self, batches: Mapping[Table, DataFrame], number: int, in_full: set[Table], audits: Mapping[Table, Audit]
+        self,
+        batches: Mapping[Table, DataFrame],
+        number: int,
+        in_full: set[Table],
+        audits: Mapping[Table, Audit],
+        journal: Draft | None = None,
     ) -> dict[Table, int]:
         counts = {table: self.read_batch(table, number).count() for table in batches if self._has(table, number)}
         with ExitStack() as stack:
             drafts = {table: stack.enter_context(self.draft(table)) for table in batches if table not in counts}
             writes = (partial(draft.write, batches[table], audits.get(table)) for table, draft in drafts.items())
             counts.update(zip(drafts, side_by_side(self.spark, *writes)))
+            if journal:
+                journal.publish(number, in_full=False)
             for table, draft in drafts.items():
                 draft.publish(number, table in in_full)
         return counts
 
+    def _is_due_for_compaction(self, table: Table) -> bool:
+        batches = _from_last_full(self._batches(table))
+        if not batches or len(batches) % _COMPACT_EVERY:
+            return False
+        base, *changes = (Folder(self.spark, batch.path).size() for batch in batches)
+        return sum(changes) >= _COMPACT_SHARE * base
+
     def _has(self, table: Table, number: int | None) -> bool:
         return any(batch.number == number for batch in self._batches(table))
 
@@ -183,14 +226,14 @@ def _from_last_full(batches: list[_Batch]) -> list[_Batch]:
     return batches[start:]
 
 
-def _merged(versions: list[DataFrame], table: Table) -> DataFrame:
-    """Each key's rows from the last version that has the key. The first, large version is only filtered."""
-    base, *updates = versions
-    if not updates:
-        return base
-    changes = reduce(DataFrame.union, (rows.withColumn("_age", F.lit(-index)) for index, rows in enumerate(updates)))
-    untouched = join_nulls_equal(base, changes.select(*table.key), table.key, "left_anti")
-    if len(updates) > 1:
-        age_rank = F.rank().over(Window.partitionBy(*table.key).orderBy("_age"))
-        changes = changes.withColumn("_age", age_rank).where("_age = 1")
-    return untouched.union(changes.drop("_age"))
+def _newest(changes: DataFrame, table: Table) -> DataFrame:
+    """Each key's rows from the last of the scanned batches that has the key."""
+    newest_first = Window.partitionBy(*table.key).orderBy(F.desc("_batch"))
+    batch = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "-", 1).cast("bigint")
+    ranked = changes.withColumn("_batch", batch).withColumn("_batch", F.rank().over(newest_first))
+    return ranked.where("_batch = 1").drop("_batch")
+
+
+def _merged(base: DataFrame, changes: DataFrame, table: Table) -> DataFrame:
+    """The changes, and the rows of all other keys. The large base is only filtered."""
+    return join_nulls_equal(base, changes.select(*table.key), table.key, "left_anti").union(changes)

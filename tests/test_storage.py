@@ -5,9 +5,12 @@ from pathlib import Path
 
 import pytest
 
-from arqueo.sources.scratch import scratch_scope, stage
+from arqueo.plans.migration.tables import MOVEMENTS, TRANSACTIONS
+from arqueo.sources.files import BYTES_PER_BATCH, Folder
+from arqueo.sources.scratch import scratch_scope, stage, stage_result
 from arqueo.sources.tables import Table
 from arqueo.sources.text_files import read_lines, scan_lines, write_deliveries
+from arqueo.sources.warehouse import NotUnique, require_unique
 
 LOG = Table("log", "id bigint, text string")
 KEYED = Table("keyed", LOG.ddl, key=("id",))
@@ -39,6 +42,42 @@ def test_upserts_survive_compaction(spark, warehouse):
     )
 
 
+def test_small_changes_do_not_rewrite_a_large_table(spark, warehouse):
+    warehouse.seed(KEYED, spark.range(20_000).selectExpr("id", "md5(CAST(id AS string)) AS text"))
+    for number in range(1, 18):
+        warehouse.add(KEYED, rows_of(spark, (5, number)), number)
+    assert not warehouse.replaced_since(KEYED, 0)
+    assert [row.text for row in warehouse.read(KEYED).where("id = 5").collect()] == ["17"]
+
+
+@pytest.mark.parametrize(("table", "wanted"), [(MOVEMENTS, "cuenta_id = 7"), (TRANSACTIONS, "fecha = '1970-01-08'")])
+def test_one_account_or_one_day_reads_a_small_part_of_a_table(spark, warehouse, table, wanted):
+    columns = "id", "id % 100 AS cuenta_id", "date_from_unix_date(CAST(id % 100 AS int)) AS fecha"
+    warehouse.seed(table, spark.range(0, 200_000, 1, 1).selectExpr(*columns))
+    found = warehouse.read(table).where(wanted)
+    assert len(found.collect()) == 2000
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 40_000
+
+
+def test_a_value_that_is_stored_or_new_twice_is_not_unique(spark):
+    stored = rows_of(spark, (1, "a"), (2, "a"))
+    require_unique(rows_of(spark, (3, "b")), stored, "text")
+    for new in ([(3, "a")], [(3, "b"), (4, "b")]):
+        with pytest.raises(NotUnique):
+            require_unique(rows_of(spark, *new), stored, "text")
+
+
+def test_a_limit_on_batches_defers_files_and_drops_none(spark, tmp_path):
+    session, sizes = spark.newSession(), []
+    session.conf.set(BYTES_PER_BATCH, "1")
+    session.range(0, 30, 1, 3).write.parquet(str(tmp_path / "inbox"))
+    writer = LOG.read_stream(Folder(session, tmp_path / "inbox")).writeStream.trigger(availableNow=True)
+    writer.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+    writer.start(checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+    assert sizes == [10, 10, 10]
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
     warehouse.replace(LOG, rows_of(spark, (1, "kept")), 1)
     failing = spark.range(0, 100, 1, 4).selectExpr("id", "IF(id = 99, raise_error('lost'), 'new') AS text")
@@ -61,6 +100,17 @@ def test_staged_rows_live_in_the_shared_folder_until_their_scope_ends(spark):
     assert not file.exists()
 
 
+def test_a_staged_result_outlives_its_steps(spark):
+    steps = []
+
+    def compute():
+        steps.append(stage(spark.range(3)))
+        return steps[0].where("id > 0")
+
+    assert stage_result(spark, compute).count() == 2
+    assert not Path(steps[0].inputFiles()[0].removeprefix("file:")).exists()
+
+
 def test_lines_keep_their_numbers_however_files_are_split(spark, tmp_path):
     files = {"b.csv": [f"b{number}" for number in range(3000)], "a á.csv": ["", "ñ", "", "x"]}
     for name, lines in files.items():
