@@ -7,6 +7,7 @@ from arqueo.functions.numbers import total
 from arqueo.operators.joins import lookup
 from arqueo.operators.ranking import first_per_key
 from arqueo.operators.running import row_number, running
+from arqueo.plans.ledger.references import stored_reference_or_name
 from arqueo.plans.ledger.vocabulary import DEPOSIT, PAYMENT_OPERATIONS, TRANSFER, WITHDRAWAL, effective_status
 from arqueo.plans.messages.topics import (
     HIGH,
@@ -34,9 +35,8 @@ def expected_events(payments: DataFrame, withdrawals: DataFrame) -> DataFrame:
     paid = payments.where(kind.isin(*PAYMENT_OPERATIONS)).select(
         F.inline(sides), "monto", F.col("creado_en").alias("ocurrido_en"), F.col("pago_id").alias("operation_id")
     )
-    return paid.union(
-        withdrawals.select("referencia", F.lit(WITHDRAWAL), "cuenta_id", "monto", "ocurrido_en", "operacion_id")
-    )
+    withdrawn = stored_reference_or_name(), F.lit(WITHDRAWAL), "cuenta_id", "monto", "ocurrido_en", "operacion_id"
+    return paid.union(withdrawals.select(*withdrawn))
 
 
 def unnotified(expected: DataFrame, first_deliveries: DataFrame) -> DataFrame:

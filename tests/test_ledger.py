@@ -6,15 +6,16 @@ from decimal import Decimal
 
 import pytest
 
-from arqueo.plans.ledger import queries
+from arqueo.plans.ledger import jobs, queries
 from arqueo.plans.ledger.jobs import Ledger
 from arqueo.plans.ledger.postings import MoneyNotConserved, verify_conservation
 from arqueo.plans.ledger.settlement import Books, settle
 from arqueo.plans.ledger.tables import OUTBOX, OUTCOMES, STORED_PAYMENTS, STORED_WITHDRAWALS
+from arqueo.plans.messages.audits import expected_events
 from arqueo.plans.messages.topics import ALERTS, EVENTS
 from arqueo.settings import LedgerSettings
 from arqueo.sources.tables import ACCOUNTS, CLIENTS, PAYMENTS, REQUESTS, STORED_ACCOUNTS, WITHDRAWALS
-from arqueo.sources.warehouse import Warehouse
+from arqueo.sources.warehouse import NotUnique, Warehouse
 from arqueo.streaming import queries as streams
 from tests import serial_ledger
 from tests.compare import assert_same_records, picked, records
@@ -229,3 +230,35 @@ def test_money_that_appears_from_nowhere_is_caught(spark):
     verify_conservation(new, old, Decimal(2))
     with pytest.raises(MoneyNotConserved):
         verify_conservation(new, old, Decimal("1.99"))
+
+
+def ledger_of_one_account(spark, warehouse, operation: str) -> Ledger:
+    warehouse.seed(STORED_ACCOUNTS, spark.sql("SELECT 1L AS cuenta_id, 10000.00 AS saldo_final"))
+    return Ledger(warehouse, [operation])
+
+
+def requests_of(spark, operation: str, *rows: tuple[int, int, str | None]):
+    usual = dict(recibida_en=datetime(2026, 4, 1), operacion=operation, cuenta_id=1, glosa="bill", terminal="T1")
+    asked = [usual | dict(solicitud_id=number, monto=Decimal(amount), referencia=name) for number, amount, name in rows]
+    return spark.createDataFrame(asked, REQUESTS.ddl)
+
+
+def test_a_request_given_twice_settles_once_and_a_failed_audit_publishes_nothing(spark, warehouse, monkeypatch):
+    ledger, twice = ledger_of_one_account(spark, warehouse, "PAGO"), requests_of(spark, "PAGO", *[(1, 8000, "R")] * 2)
+    with monkeypatch.context() as patched, pytest.raises((MoneyNotConserved, NotUnique)):
+        patched.setattr(jobs, "settle", lambda *arguments: (outcomes := settle(*arguments)).union(outcomes))
+        ledger.post(twice)
+    assert warehouse.last_batch(OUTCOMES) is None
+    ledger.post(twice)
+    assert [(row.resultado, row.saldo) for row in ledger.outcomes().collect()] == [("APLICADO", 2000)]
+
+
+@pytest.mark.parametrize("batches", [[[1, 2]], [[1], [2]]])
+def test_a_generated_reference_matches_nothing(spark, warehouse, batches):
+    ledger, asked = ledger_of_one_account(spark, warehouse, "RETIRO"), {1: (1, 1000, None), 2: (2, 2000, "T1-1")}
+    for batch in batches:
+        ledger.post(requests_of(spark, "RETIRO", *map(asked.get, batch)))
+    books = ledger.books()
+    assert books.accounts.first().saldo_final == 7000
+    assert len({row.referencia for row in books.withdrawals.collect()}) == 2
+    assert [row.evento_id for row in expected_events(books.payments, books.withdrawals).collect()] == ["T1-1"] * 2
