@@ -9,19 +9,20 @@ from arqueo.operators.joins import lookup
 from arqueo.operators.running import group_size, latest, previous, row_number, running_in_slices
 from arqueo.operators.slicing import hot_group_slice, with_slices
 from arqueo.plans.clients.screening import PROFILE_CHANGE, STATUS_CHANGE, screened
-from arqueo.plans.clients.tables import FIELD_GROUPS
+from arqueo.plans.clients.tables import FIELD_GROUPS, STORED_CLIENTS
 from arqueo.plans.ledger.vocabulary import APPLIED, INVALID
 from arqueo.sources.scratch import stage
 from arqueo.sources.tables import REQUEST_ORDER
 
 
 def change_outcomes(requests: DataFrame, clients: DataFrame) -> DataFrame:
-    """Each profile or status change with its result. No change depends on another."""
-    known = clients.selectExpr("cliente_id", "true AS known")
+    """Each profile or status change with its result. One that precedes its client's registration finds no client."""
+    known = clients.to(STORED_CLIENTS.schema).selectExpr("cliente_id", "alta_segun AS since", "true AS known")
     judged = lookup(
         screened(requests, PROFILE_CHANGE, STATUS_CHANGE), known, ["cliente_id"], spread_nulls_by="solicitud_id"
     )
-    result = F.when(~F.col("valid"), INVALID).when(F.isnull("known"), "NO_ENCONTRADO").otherwise(APPLIED)
+    is_unknown = F.isnull("known") | (F.struct(*REQUEST_ORDER) < F.col("since"))
+    result = F.when(~F.col("valid"), INVALID).when(is_unknown, "NO_ENCONTRADO").otherwise(APPLIED)
     return judged.withColumn("resultado", result)
 
 

@@ -14,7 +14,7 @@ from arqueo.plans.clients.registration import new_clients, registration_outcomes
 from arqueo.plans.clients.tables import CLIENT_OUTCOMES, STORED_CLIENTS
 from arqueo.plans.ledger.vocabulary import APPLIED
 from arqueo.sources.scratch import scratch_scope
-from arqueo.sources.warehouse import Warehouse
+from arqueo.sources.warehouse import Audit, Warehouse, require_unique
 
 
 class Registry:
@@ -29,8 +29,12 @@ class Registry:
         return self
 
     def register(self, requests: DataFrame) -> None:
-        """Apply the registrations among the requests."""
-        self._apply(requests, registration_outcomes)
+        """Apply the registrations among the requests. A request that is given several times counts once."""
+
+        def one_client_per_rut(outcomes: DataFrame) -> None:
+            require_unique(new_clients(outcomes), self.clients(), "rut")
+
+        self._apply(requests, registration_outcomes, one_client_per_rut)
 
     def merge_changes(self, requests: DataFrame) -> None:
         """Apply the profile and status changes among the requests, in whichever order they come."""
@@ -47,14 +51,16 @@ class Registry:
         """The requests that changed nothing, with their code."""
         return self.outcomes().where(F.col("resultado") != APPLIED)
 
-    def _apply(self, requests: DataFrame, judge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    def _apply(
+        self, requests: DataFrame, judge: Callable[[DataFrame, DataFrame], DataFrame], audit: Audit | None = None
+    ) -> None:
         unfinished = self.warehouse.unfinished_batch(CLIENT_OUTCOMES, STORED_CLIENTS)
         if unfinished is not None:
             self._complete(unfinished)
         new = self.warehouse.unrecorded(CLIENT_OUTCOMES, requests, "solicitud_id")
         number = self.warehouse.new_batch()
         with scratch_scope():
-            self.warehouse.add(CLIENT_OUTCOMES, judge(new, self.clients()), number)
+            self.warehouse.add(CLIENT_OUTCOMES, judge(new, self.clients()), number, audit)
         self._complete(number)
 
     def _complete(self, number: int) -> None:

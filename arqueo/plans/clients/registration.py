@@ -38,5 +38,6 @@ def new_clients(outcomes: DataFrame) -> DataFrame:
             "estado": F.lit(ACTIVE_CLIENT),
             "creado_en": F.col("recibida_en"),
             "actualizado_en": F.col("recibida_en"),
+            "alta_segun": F.struct(*REQUEST_ORDER),
         }
     )
