@@ -25,7 +25,7 @@ from arqueo.plans.migration.tables import INTEREST, MOVEMENTS
 from arqueo.plans.serving import documents
 from arqueo.plans.serving.enquiries import Enquiries
 from arqueo.settings import ErrorCaps, LedgerSettings, MigrationSettings
-from arqueo.sources.files import Folder
+from arqueo.sources.files import Folder, stream_options
 from arqueo.sources.tables import ACCOUNTS, ATM_LOG, CLIENT_REQUESTS, CLIENTS, MESSAGES, REQUESTS, STORED_ACCOUNTS
 from arqueo.sources.text_files import scan_lines
 from arqueo.sources.warehouse import Warehouse
@@ -177,7 +177,8 @@ def _subscription(warehouse: Warehouse, options: Namespace) -> tuple[Subscriber,
             return ClientChangeStream(_registry(warehouse, options)), CLIENT_REQUESTS.read_stream(watched())
         case "deliveries":
             intake = Intake(warehouse, settings=_load_settings(options))
-            return DeliveryStream(intake), scan_lines(spark.readStream, watched().path)
+            reader = spark.readStream.options(**stream_options(spark))
+            return DeliveryStream(intake, watched().path), scan_lines(reader, watched().path)
         case "confirmations":
             return ConfirmationWatch(warehouse), ATM_LOG.read_stream(watched())
         case "accounting":

@@ -44,7 +44,7 @@ class Intake:
             unread = files_besides(warehouse.read(FILES, before=self._unfinished_batch()), path)
         with scratch_scope():
             spark = warehouse.spark
-            self.ingest(read_lines(spark, unread, line_separator) if unread else DELIVERED_LINES.empty(spark))
+            self.ingest(read_lines(spark, path, line_separator, unread) if unread else DELIVERED_LINES.empty(spark))
 
     def ingest(self, lines: DataFrame) -> None:
         """Load the new files among ``lines``, which hold ``archivo``, ``numero`` and ``texto`` of whole files."""

@@ -1,7 +1,8 @@
 """Text files as numbered lines, however many tasks read one file.
 
 A delivery is a plain file, or a folder ``archivo=<name>`` of parts in name order. The second form
-lets a very large delivery be written in parallel.
+lets a very large delivery be written in parallel. A delivery in a subfolder is called
+``<name> (<subfolder>)``, so that two with one name are both loaded and still sort by that name.
 """
 
 import re
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from arqueo.sources.files import EVERY_FILE
+from arqueo.sources.files import EVERY_FILE, Folder
 from arqueo.sources.scratch import stage
 
 _SPLIT = ["file_path", "file_block_start"]
@@ -18,9 +19,11 @@ _SPLIT = ["file_path", "file_block_start"]
 _WILDCARD = re.compile(r"[*?\[\]{}\\]")
 
 
-def read_lines(spark: SparkSession, path: str | list[str], line_separator: str | None = None) -> DataFrame:
-    """The ``numbered_lines`` of the UTF-8 files under ``path``. By default any line ending is accepted."""
-    return numbered_lines(stage(with_read_order(scan_lines(spark.read, path, line_separator))))
+def read_lines(
+    spark: SparkSession, path: str, line_separator: str | None = None, only: list[str] | None = None
+) -> DataFrame:
+    """The ``numbered_lines`` of the UTF-8 files under ``path``, or ``only`` of these, with any line ending."""
+    return numbered_lines(stage(with_read_order(scan_lines(spark.read, only or path, line_separator))), path)
 
 
 def files_besides(deliveries: DataFrame, path: str) -> list[str]:
@@ -29,7 +32,8 @@ def files_besides(deliveries: DataFrame, path: str) -> list[str]:
     No file is opened. The result is part of the listing that Spark holds for any scan of the folder.
     """
     listed = deliveries.sparkSession.read.load(path, "binaryFile", **EVERY_FILE)
-    named = listed.select("path", _delivery_name(F.col("_metadata.file_path")).alias("archivo"))
+    name = _delivery_name(F.col("_metadata.file_path"), Folder(deliveries.sparkSession, path))
+    named = listed.select("path", name.alias("archivo"))
     others = named.join(deliveries, "archivo", "left_anti").select("path").collect()
     return [_WILDCARD.sub(r"\\\g<0>", other.path) for other in others]
 
@@ -47,8 +51,8 @@ def with_read_order(scanned: DataFrame) -> DataFrame:
     return scanned.withColumn("_read_order", F.monotonically_increasing_id())
 
 
-def numbered_lines(ordered: DataFrame) -> DataFrame:
-    """Staged lines ``with_read_order`` as ``archivo``, ``numero``, ``linea`` and ``texto``.
+def numbered_lines(ordered: DataFrame, path: str) -> DataFrame:
+    """The staged lines ``with_read_order`` of ``path``, as ``archivo``, ``numero``, ``linea`` and ``texto``.
 
     ``numero`` counts from 1 in each delivery and ``linea`` across all of them. Only one row per
     split is ever sorted; the lines themselves get their split's offset by a join.
@@ -56,7 +60,7 @@ def numbered_lines(ordered: DataFrame) -> DataFrame:
     splits = (
         ordered.groupBy(*_SPLIT)
         .agg(F.max("_read_order").alias("last_read"), F.count("*").alias("lines"))
-        .withColumn("archivo", _delivery_name(F.col("file_path")))
+        .withColumn("archivo", _delivery_name(F.col("file_path"), Folder(ordered.sparkSession, path)))
     )
     in_order = Window.orderBy("archivo", F.length("file_path"), *_SPLIT)
     offsets = splits.select(
@@ -87,12 +91,14 @@ def write_deliveries(lines: DataFrame, path: str, *grouped_by: str) -> None:
     )
 
 
-def _delivery_name(file_path: Column) -> Column:
-    folder = F.regexp_extract(file_path, "/archivo=([^/]+)/[^/]+$", 1)
+def _delivery_name(file_path: Column, root: Folder) -> Column:
+    steps, depth = F.split(file_path, "/+"), len(re.split("/+", root.uri.rstrip("/")))
+    parted = F.regexp_extract(file_path, "/archivo=([^/]+)/[^/]+$", 1)
     # A folder name is escaped twice: as a partition value, then as part of a URI.
-    return F.when(folder != "", _unescaped(_unescaped(folder))).otherwise(
-        _unescaped(F.substring_index(file_path, "/", -1))
-    )
+    name = _unescaped(F.when(parted != "", _unescaped(parted)).otherwise(F.element_at(steps, -1)))
+    between = F.greatest(F.size(steps) - depth - F.when(parted != "", 2).otherwise(1), F.lit(0))
+    subfolder = _unescaped(F.array_join(F.slice(steps, depth + 1, between), "/"))
+    return F.when(between > 0, F.format_string("%s (%s)", name, subfolder)).otherwise(name)
 
 
 def _unescaped(name: Column) -> Column:

@@ -37,17 +37,18 @@ class ClientChangeStream(BatchSubscriber):
 
 
 class DeliveryStream(BatchSubscriber):
-    """Takes in the files of a ``scan_lines`` stream, and keeps the detail and summary tables current."""
+    """Takes in the files of a ``scan_lines`` stream of ``folder``, and keeps the detail and summary tables current."""
 
     name = "entregas"
 
-    def __init__(self, intake: Intake):
+    def __init__(self, intake: Intake, folder: str):
         super().__init__(intake.warehouse)
         self.intake = intake
+        self.folder = folder
 
     def materialise(self, batch: DataFrame) -> DataFrame:
         return super().materialise(with_read_order(batch))
 
     def store(self, batch: DataFrame, number: int) -> None:
-        self.intake.ingest(numbered_lines(batch))
+        self.intake.ingest(numbered_lines(batch, self.folder))
         apply_deliveries(self.warehouse)

@@ -1,18 +1,23 @@
 """The command line, run in the tests' session."""
 
+from datetime import datetime
+
 import pytest
 
 from arqueo.catalogue import all_queries
 from arqueo.cli import main
 from arqueo.plans.atm.reconciliation import DISCREPANCIES
+from arqueo.plans.clients.jobs import Registry
+from arqueo.plans.deliveries.tables import FILES
 from arqueo.plans.ledger.jobs import Ledger
 from arqueo.plans.ledger.settlement import Books
 from arqueo.plans.ledger.tables import OUTBOX
 from arqueo.plans.messages.tables import NOTIFICATIONS
 from arqueo.plans.messages.topics import EVENTS
 from arqueo.plans.migration.tables import DAILY_SUMMARY, OPENING_BALANCES, STATEMENTS
-from arqueo.sources.tables import STORED_ACCOUNTS
+from arqueo.sources.tables import CLIENT_REQUESTS, CLIENTS, STORED_ACCOUNTS
 from tests.compare import assert_same_records, records
+from tests.odd_bank import write_table
 
 
 @pytest.fixture
@@ -41,6 +46,33 @@ def test_a_folder_is_ingested_and_then_watched(run, warehouse, tmp_path):
         assert warehouse.read(DAILY_SUMMARY).first().total_transacciones == number
 
 
+def test_files_of_one_name_in_two_folders_are_both_loaded_once(run, warehouse, tmp_path):
+    for number, command in enumerate([["ingest"], ["ingest"], ["stream", "deliveries"]], 1):
+        folder = tmp_path / "in box" / f"day {number}"
+        folder.mkdir(parents=True)
+        (folder / "transacciones_a.csv").write_text(f"id,fecha,monto,tipo\n{number},2026-01-01,5,credito\n")
+        assert run(*command, "--folder", folder.parent) == 0
+    names = sorted(row.archivo for row in warehouse.read(FILES).collect())
+    assert names == [f"transacciones_a.csv (day {number})" for number in (1, 2, 3)]
+    assert warehouse.read(DAILY_SUMMARY).first().total_transacciones == 3
+
+
+def test_a_repeated_registration_counts_once_and_a_change_before_it_is_refused(run, warehouse, tmp_path):
+    # This client is made up.
+    asked = [(1, 6, "ALTA", "First"), (1, 6, "ALTA", "First"), (2, 1, "PERFIL", "Early"), (3, 7, "ESTADO", None)]
+    usual = dict(cliente_id=1, rut="11111111-1", email="ana@example.com", estado="INACTIVO")
+    requests = [
+        usual | dict(solicitud_id=number, recibida_en=datetime(2026, 4, day), operacion=kind, nombre=name)
+        for number, day, kind, name in asked
+    ]
+    write_table(tmp_path, CLIENTS, [])
+    write_table(tmp_path, CLIENT_REQUESTS, requests)
+    assert run("clients", "--data", tmp_path) == 0
+    registry = Registry(warehouse)
+    assert [(row.nombre, row.estado) for row in registry.clients().collect()] == [("First", "INACTIVO")]
+    assert [(row.solicitud_id, row.resultado) for row in registry.refusals().collect()] == [(2, "NO_ENCONTRADO")]
+
+
 def test_one_warehouse_from_clients_to_notifications(run, warehouse, odd_dir):
     for command in (["clients", "--data", odd_dir], ["settle", "--data", odd_dir], ["stream", "notifications"]):
         assert run(*command) == 0
