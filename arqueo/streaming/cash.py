@@ -3,7 +3,7 @@
 Spark's session windows and stream-stream joins need a watermark and drop what comes after it.
 These keep per-period summaries instead: any lateness is fine, and a hot account or reference adds
 one row per period, not one per event. A batch reads only the summaries around its own periods, so
-the scan skips the rows of older batches.
+the scan skips the rows of older batches, and it only appends what it changed.
 """
 
 from datetime import timedelta
@@ -23,16 +23,16 @@ from arqueo.streaming.subscriber import BatchSubscriber
 
 _RUN = "cuenta_id bigint, started timestamp_ntz, ended timestamp_ntz, withdrawals bigint, total_monto decimal(28,2)"
 
-# All runs of an account are replaced together, since a late event may join two of them.
-BURSTS = Table("rafagas_de_retiros", _RUN, key=("cuenta_id",))
-UNCONFIRMED = Table(
+# Requests that had no confirmation when they came, and those of them whose confirmation came in a later batch.
+UNANSWERED = Table(
     "retiros_sin_confirmar",
     """linea_id bigint, registrado_en timestamp_ntz, terminal string, cuenta_id bigint, monto decimal(18,2),
-    referencia string""",
+    referencia string, period bigint""",
 )
+ANSWERED_LATER = Table("retiros_confirmados_despues", UNANSWERED.ddl)
 
 # Runs of any length. One that grows is appended again, and encloses the rows that it replaces.
-_RUN_VERSIONS = Table("versiones_de_rafagas", f"{_RUN}, first_period bigint, last_period bigint")
+RUN_VERSIONS = Table("versiones_de_rafagas", f"{_RUN}, first_period bigint, last_period bigint")
 _CONFIRMATION_PERIODS = Table(
     "confirmaciones_por_periodo", "referencia string, period bigint, earliest timestamp_ntz, latest timestamp_ntz"
 )
@@ -56,17 +56,17 @@ class BurstDetector(FirstDeliverySubscriber):
         ).withColumn("period", self._period("started"))
         grown = self._grown_runs(self._runs_near(singles, number), singles)
         periods = {"first_period": self._period("started"), "last_period": self._period("ended")}
-        self.warehouse.add(_RUN_VERSIONS, grown.withColumns(periods), number)
+        self.warehouse.add(RUN_VERSIONS, grown.withColumns(periods), number)
 
-        bursts = self.warehouse.read_batch(_RUN_VERSIONS, number).where(F.col("withdrawals") >= self.shortest)
-        earlier = self.warehouse.read(BURSTS, before=number).join(bursts, "cuenta_id", "left_semi")
-        self.warehouse.add(BURSTS, _outermost(earlier.union(bursts.drop(*periods))), number)
+    def bursts(self) -> DataFrame:
+        """The runs that are long enough, as they stand now."""
+        versions = self.warehouse.read(RUN_VERSIONS).drop("first_period", "last_period")
+        return _outermost(versions.where(F.col("withdrawals") >= self.shortest))
 
     def _runs_near(self, singles: DataFrame, number: int) -> DataFrame:
         """The runs before this batch that its withdrawals could extend."""
-        first, last = _period_range(singles)
-        versions = self.warehouse.read(_RUN_VERSIONS, before=number)
-        in_reach = versions.where((F.col("last_period") >= first - 1) & (F.col("first_period") <= last + 1))
+        versions = self.warehouse.read(RUN_VERSIONS, before=number)
+        in_reach = versions.where(_near(singles, "first_period", "last_period"))
         return _outermost(in_reach.join(singles.select("cuenta_id").distinct(), "cuenta_id", "left_semi"))
 
     def _grown_runs(self, runs: DataFrame, singles: DataFrame) -> DataFrame:
@@ -101,32 +101,45 @@ class ConfirmationWatch(BatchSubscriber):
         spans = confirmations.agg(F.min(logged_at).alias("earliest"), F.max(logged_at).alias("latest"))
         self.warehouse.add(_CONFIRMATION_PERIODS, spans, number)
 
-        earlier, asked = self.warehouse.read(UNCONFIRMED, before=number), batch.where(F.col("kind") == REQUESTED)
-        waiting = earlier.union(asked.select(*earlier.columns))
-        # Only the new requests have yet to be held against the older confirmations.
-        first, last = _period_range(asked.select(period))
-        older = self.warehouse.read(_CONFIRMATION_PERIODS, before=number)
-        # A request is answered by the last confirmation of its own period or by the first of the next.
+        fresh = self.warehouse.read_batch(_CONFIRMATION_PERIODS, number)
+        asked = batch.where(F.col("kind") == REQUESTED).select(*UNANSWERED.schema.names[:-1], period)
+        nearby = _near(batch.select(period), "period", "period")
+        known = self.warehouse.read(_CONFIRMATION_PERIODS, before=number + 1).where(nearby)
+        waiting = self.warehouse.read(UNANSWERED, before=number).where(nearby)
+        changes = {
+            UNANSWERED: self._judged(asked, known).where("NOT answered").distinct(),
+            ANSWERED_LATER: self._judged(waiting, fresh).where("answered"),
+        }
+        self.warehouse.add_all(changes, number)
+
+    def unconfirmed(self) -> DataFrame:
+        """The requests that are still without a confirmation. A line that was shipped twice counts once."""
+        return self.warehouse.read(UNANSWERED).subtract(self.warehouse.read(ANSWERED_LATER)).drop("period")
+
+    def _judged(self, requests: DataFrame, confirmations: DataFrame) -> DataFrame:
+        """Add whether a request is ``answered``: by the last confirmation of its period or the first of the next."""
         answers = (
-            older.where(F.col("period").between(first, last + 1))
-            .union(self.warehouse.read_batch(_CONFIRMATION_PERIODS, number))
-            .join(waiting.select("referencia").distinct(), "referencia", "left_semi")
-            .selectExpr(
+            confirmations.selectExpr(
                 "referencia", "stack(2, period, latest, NULL, period - 1, NULL, earliest) AS (period, own, next)"
             )
             .groupBy("referencia", "period")
             .agg(F.max("own").alias("own"), F.min("next").alias("next"))
         )
-        answered = (F.col("own") >= logged_at) | (F.col("next") - logged_at <= F.lit(self.patience))
-        judged = lookup(waiting.select("*", period), answers, ["referencia", "period"])
-        unanswered = judged.where(~F.coalesce(answered, F.lit(False))).select(*earlier.columns)
-        self.warehouse.replace(UNCONFIRMED, unanswered.distinct(), number)
+        answered = F.expr("own >= registrado_en") | (F.expr("next - registrado_en") <= F.lit(self.patience))
+        judged = lookup(requests, answers, ["referencia", "period"])
+        return judged.select(*requests.columns, F.coalesce(answered, F.lit(False)).alias("answered"))
 
 
-def _period_range(rows: DataFrame) -> tuple[Column, Column]:
-    """The lowest and highest ``period``, as literals that a scan can skip files by; null without rows."""
-    first, last = rows.agg(F.min("period"), F.max("period")).first()
-    return F.lit(first).cast("bigint"), F.lit(last).cast("bigint")
+def _near(rows: DataFrame, first: str, last: str) -> Column:
+    """Whether the periods from ``first`` to ``last`` may touch a ``period`` of the rows, in literals that prune a scan.
+
+    Periods are gathered into at most 64 ranges by how late they are, so that one straggler does not
+    open all the time since.
+    """
+    lateness = F.floor(F.log2(rows.agg(F.max("period")).scalar() - F.col("period") + 1))
+    graded = rows.select("period", lateness.alias("lateness")).dropna()
+    ranges = graded.groupBy("lateness").agg(F.min("period") - 1, F.max("period") + 1).collect()
+    return F.expr(" OR ".join(f"{last} >= {low}L AND {first} <= {high}L" for _, low, high in ranges) or "false")
 
 
 def _merged_runs(runs: DataFrame, within: str, *more: Column) -> DataFrame:

@@ -15,8 +15,9 @@ from arqueo.streaming.subscriber import BatchSubscriber
 class FirstDeliverySubscriber(BatchSubscriber):
     """A subscriber that is given each id once, from its first delivery, however late the repeats come.
 
-    ``dropDuplicates`` would keep an arbitrary one of two deliveries in the same batch. A streaming
-    aggregate keeps the earliest, and an id is new when all its deliveries share one batch time.
+    The state is a count of deliveries per id. The deliveries themselves pass beside it, and an id is
+    new when the batch holds all that were ever counted. The earliest of them is then picked within
+    the batch, where ``dropDuplicates`` would keep an arbitrary one.
     """
 
     output_mode = "update"
@@ -24,17 +25,15 @@ class FirstDeliverySubscriber(BatchSubscriber):
     fields: tuple[str, ...]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            self.topic.deliveries(stream)
-            .withColumn("batch_time", F.current_timestamp())
-            .groupBy(self.topic.id_column)
-            .agg(
-                F.min(F.struct(*ARRIVAL_ORDER, *self.fields)).alias("first"),
-                (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-            )
-            .where("is_new")
-            .select(self.topic.id_column, "first.*")
-        )
+        deliveries, identifier = self.topic.deliveries(stream), self.topic.id_column
+        counts = deliveries.groupBy(identifier).agg(F.count("*").alias("ever"))
+        passing = deliveries.select(identifier, F.struct(*ARRIVAL_ORDER, *self.fields).alias("delivery"))
+        return counts.unionByName(passing, allowMissingColumns=True)
+
+    def materialise(self, batch: DataFrame) -> DataFrame:
+        is_new = (F.count("delivery") == F.max("ever")).alias("is_new")
+        firsts = batch.groupBy(self.topic.id_column).agg(F.min("delivery").alias("first"), is_new).where("is_new")
+        return super().materialise(firsts.select(self.topic.id_column, "first.*"))
 
 
 class ForgetfulDeduplicator(BatchSubscriber):
@@ -46,7 +45,8 @@ class ForgetfulDeduplicator(BatchSubscriber):
 
     name = "deduplicador"
     PASSED = EVENTS.table("eventos_transmitidos")
-    REMEMBERED = Table("eventos_recordados", "evento_id string, recibido_en timestamp_ntz")
+    # A single row: the ids that were passed before this time are released.
+    _HORIZONS = Table("horizontes_del_deduplicador", "horizon timestamp_ntz")
 
     def __init__(self, warehouse: Warehouse, memory: timedelta = timedelta(hours=1)):
         super().__init__(warehouse)
@@ -56,9 +56,16 @@ class ForgetfulDeduplicator(BatchSubscriber):
         return EVENTS.deliveries(stream)
 
     def store(self, batch: DataFrame, number: int) -> None:
-        remembered = self.warehouse.read(self.REMEMBERED, before=number)
-        unseen = first_per_key(batch, ["evento_id"], ARRIVAL_ORDER).join(remembered, "evento_id", "left_anti")
-        self.warehouse.add(self.PASSED, unseen, number)
-        known = remembered.union(self.warehouse.read_batch(self.PASSED, number).select(*remembered.columns))
-        expired = F.col("recibido_en") < batch.agg(F.max("recibido_en") - F.lit(self.memory)).scalar()
-        self.warehouse.replace(self.REMEMBERED, known.where(~F.coalesce(expired, F.lit(False))), number)
+        firsts = first_per_key(batch, ["evento_id"], ARRIVAL_ORDER)
+        self.warehouse.add(self.PASSED, firsts.join(self.remembered(number), "evento_id", "left_anti"), number)
+        expiries = batch.select((F.col("recibido_en") - F.lit(self.memory)).alias("horizon"))
+        latest = expiries.union(self.warehouse.read(self._HORIZONS, before=number)).agg(F.max("horizon"))
+        self.warehouse.replace(self._HORIZONS, latest.toDF("horizon"), number)
+
+    def remembered(self, before: int | None = None) -> DataFrame:
+        """The ids that are not released yet. They are read from the passed events, whose older files are skipped."""
+        passed = self.warehouse.read(self.PASSED, before=before)
+        horizons = self.warehouse.read(self._HORIZONS, before=before).dropna()
+        for (horizon,) in horizons.selectExpr("CAST(horizon AS string)").collect():
+            passed = passed.where(f"recibido_en IS NULL OR recibido_en >= TIMESTAMP_NTZ '{horizon}'")
+        return passed.select("evento_id")

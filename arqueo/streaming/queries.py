@@ -34,7 +34,7 @@ from arqueo.sources.tables import (
     Table,
 )
 from arqueo.sources.warehouse import Warehouse
-from arqueo.streaming.cash import BURSTS, UNCONFIRMED, BurstDetector, ConfirmationWatch
+from arqueo.streaming.cash import BurstDetector, ConfirmationWatch
 from arqueo.streaming.continuous import ClientChangeStream, DeliveryStream, LedgerStream
 from arqueo.streaming.deduplication import ForgetfulDeduplicator
 from arqueo.streaming.figures import ACCOUNTING_TOTALS, REPORTED_BALANCES, Accounting, BalanceTracker
@@ -66,7 +66,9 @@ def latest_balance_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def withdrawal_burst_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of three or more cash withdrawals in quick succession on one account."""
-    return _fed(BurstDetector(Warehouse.fresh(spark)), data_dir).read(BURSTS)
+    detector = BurstDetector(Warehouse.fresh(spark))
+    _fed(detector, data_dir)
+    return detector.bursts()
 
 
 def bounded_memory_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +98,9 @@ def topic_fanout_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def atm_unconfirmed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Withdrawal requests that got no confirmation within a minute."""
-    return _fed(ConfirmationWatch(Warehouse.fresh(spark)), data_dir, ATM_LOG, ("linea_id",)).read(UNCONFIRMED)
+    watch = ConfirmationWatch(Warehouse.fresh(spark))
+    _fed(watch, data_dir, ATM_LOG, ("linea_id",))
+    return watch.unconfirmed()
 
 
 def client_changes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,10 +113,10 @@ def client_changes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_folder_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily summary that results from watching a folder into which transaction files arrive."""
-    watcher = DeliveryStream(Intake(Warehouse.fresh(spark), [TRANSACTIONS_JOB]))
+    intake = Intake(Warehouse.fresh(spark), [TRANSACTIONS_JOB])
     with replay_files(DELIVERED_LINES.read(spark, data_dir).where(layout_name() == TRANSACTIONS_JOB)) as feed:
-        feed.deliver_to(watcher)
-    return watcher.warehouse.read(DAILY_SUMMARY)
+        feed.deliver_to(DeliveryStream(intake, feed.watched.path))
+    return intake.warehouse.read(DAILY_SUMMARY)
 
 
 def ledger_stream(spark: SparkSession, data_dir: str) -> DataFrame:

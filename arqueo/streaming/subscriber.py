@@ -59,7 +59,11 @@ class BatchSubscriber(Subscriber):
         return stage(batch, self.warehouse.spark)
 
     def accumulate(self, table: Table, partials: DataFrame, number: int, *merged: Column) -> None:
-        """Upsert the table's rows for the keys in ``partials``, as the aggregates ``merged`` over old and new."""
+        """Upsert the table's rows for the keys in ``partials``, as the aggregates ``merged`` over old and new.
+
+        The partials are merged among themselves first, so that a hot key enters the join as one row.
+        """
+        partials = partials.groupBy(*table.key).agg(*merged)
         old = join_nulls_equal(self.warehouse.read(table, before=number), partials, table.key, "left_semi")
         self.warehouse.add(table, old.unionByName(partials).groupBy(*table.key).agg(*merged), number)
 

@@ -6,14 +6,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from arqueo.plans.atm.audit_log import CONFIRMED, REQUESTED
 from arqueo.plans.messages.duckdb_sql import MESSAGE_VIEWS
 from arqueo.plans.messages.tables import NOTIFICATIONS
 from arqueo.plans.messages.topics import EVENTS
 from arqueo.sources.tables import ACCOUNTS, ARRIVAL_ORDER, ATM_LOG, CLIENTS, MESSAGES
 from arqueo.streaming import duckdb_sql, queries
-from arqueo.streaming.cash import BURSTS, UNCONFIRMED, BurstDetector, ConfirmationWatch
+from arqueo.streaming.cash import ANSWERED_LATER, RUN_VERSIONS, UNANSWERED, BurstDetector, ConfirmationWatch
 from arqueo.streaming.deduplication import ForgetfulDeduplicator
-from arqueo.streaming.figures import ACCOUNTING_TOTALS, Accounting
+from arqueo.streaming.figures import ACCOUNTING_TOTALS, REPORTED_BALANCES, Accounting, BalanceTracker
 from arqueo.streaming.replay import replay
 from arqueo.streaming.subscriber import BatchSubscriber
 from arqueo.streaming.topics import Notifier
@@ -70,9 +71,9 @@ def test_a_batch_that_failed_after_its_write_counts_once(spark, odd_dir, warehou
 def test_a_late_withdrawal_joins_two_runs(spark, warehouse):
     detector = BurstDetector(warehouse)
     publish(detector, withdrawals_at(spark, *((f"e{minute}", minute, minute) for minute in (0, 1, 2, 20, 21, 22, 32))))
-    assert [row.withdrawals for row in warehouse.read(BURSTS).collect()] == [3, 3]
+    assert [row.withdrawals for row in detector.bursts().collect()] == [3, 3]
     publish(detector, withdrawals_at(spark, ("late", 11, 9000), ("e1", 1, 9001)))
-    assert records(warehouse.read(BURSTS)) == [
+    assert records(detector.bursts()) == [
         dict(cuenta_id=1, started=NOON, ended=NOON + timedelta(minutes=22), withdrawals=7, total_monto=70)
     ]
 
@@ -82,7 +83,7 @@ def test_a_run_that_grows_in_every_batch_counts_each_withdrawal_once(spark, ware
     for batch, minutes in enumerate([(9, 500, 501, 502), (18, 27), (18,), (0, 37), ()]):
         events = [(f"e{batch}-{minute}", minute, batch) for minute in minutes]
         publish(detector, withdrawals_at(spark, *events, ("e0-9", 9, batch + 1)))
-    bursts = warehouse.read(BURSTS).orderBy("started").collect()
+    bursts = detector.bursts().orderBy("started").collect()
     assert [(row.started - NOON, row.ended - NOON, row.withdrawals) for row in bursts] == [
         (timedelta(minutes=0), timedelta(minutes=27), 5),
         (timedelta(minutes=500), timedelta(minutes=502), 3),
@@ -100,7 +101,7 @@ def test_ids_are_remembered_for_an_hour_and_then_released(spark, warehouse):
         ("b", 59),
         ("c", 100),
     ]
-    assert warehouse.read(deduplicator.REMEMBERED).count() == 3
+    assert deduplicator.remembered().count() == 3
 
 
 @pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
@@ -120,4 +121,46 @@ def test_confirmations_may_come_before_their_requests(spark, odd_dir, warehouse)
     shuffled = ATM_LOG.read(spark, odd_dir).withColumn("turn", F.hash("linea_id", F.monotonically_increasing_id()))
     with replay(ATM_LOG, shuffled, ["turn"], batches=4) as feed:
         feed.deliver_to(ConfirmationWatch(warehouse))
-    assert_matches_sql(warehouse.read(UNCONFIRMED), duckdb_sql.UNCONFIRMED_REQUESTS_SQL, odd_dir)
+    assert_matches_sql(ConfirmationWatch(warehouse).unconfirmed(), duckdb_sql.UNCONFIRMED_REQUESTS_SQL, odd_dir)
+
+
+def test_the_state_holds_ids_and_no_payload(spark, warehouse):
+    notifier = Notifier(warehouse)
+    publish(notifier, withdrawals_at(spark, ("a", 0, 0), ("a", 0, 1)))
+    state = spark.read.format("statestore").load(f"{warehouse.root.path}/_progress/{notifier.name}")
+    assert [(*row.key, *row.value) for row in state.collect()] == [("a", 2)]
+
+
+def test_a_hot_account_enters_the_join_as_one_row(spark, warehouse, monkeypatch):
+    written = []
+    warehouse.seed(REPORTED_BALANCES, spark.range(9).selectExpr("id AS cuenta_id", "1L AS event_count"))
+    monkeypatch.setattr(warehouse, "add", lambda _, rows, number: written.append(rows))
+    monkeypatch.setattr(warehouse, "spark", spark.newSession())
+    warehouse.spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    events = warehouse.spark.range(3000).selectExpr(
+        "IF(id % 3 = 0, 0, id) AS cuenta_id",
+        "1.00 AS saldo_resultante",
+        "CAST(id AS string) AS evento_id",
+        "TIMESTAMP_NTZ '2026-01-01' AS ocurrido_en",
+    )
+    BalanceTracker(warehouse).store(events, 1)
+    below_the_join = written[0]._jdf.queryExecution().executedPlan().toString().split("LeftSemi")[1]
+    assert "Aggregate" in below_the_join.split("Range")[0]
+    assert written[0].where("cuenta_id = 0").first().event_count == 1001
+
+
+def test_a_small_batch_after_a_long_history_writes_few_rows(spark, warehouse):
+    def lines(first: int, beyond: int, kind: str):
+        time = "TIMESTAMP_NTZ '2026-01-01' + make_dt_interval(0, CAST(id DIV 3 AS int))"
+        return spark.range(first, beyond).selectExpr(
+            *("id AS linea_id", "'T' AS terminal", "CAST(id AS string) AS referencia", f"'{kind}' AS kind"),
+            *("'RETIRO' AS tipo", "1L AS cuenta_id", "1.00 AS monto", f"{time} AS ocurrido_en"),
+            f"{time} AS registrado_en",
+        )
+
+    watch, detector = ConfirmationWatch(warehouse), BurstDetector(warehouse)
+    for number, batch in enumerate([lines(0, 600, REQUESTED), lines(7, 8, CONFIRMED)], 1):
+        watch.store(batch, number)
+        detector.store(batch, number)
+    assert [warehouse.read_batch(table, 2).count() for table in (UNANSWERED, ANSWERED_LATER, RUN_VERSIONS)] == [0, 1, 1]
+    assert (watch.unconfirmed().count(), detector.bursts().count()) == (599, 200)
