@@ -57,7 +57,7 @@ class Migration:
         return {
             TRANSACTIONS_JOB: {
                 LOAD: partial(self._load, job, raw, TRANSACTIONS, _one_row_per_id),
-                SUMMARY: partial(self._summarise, TRANSACTIONS, DAILY_SUMMARY, daily_summary),
+                SUMMARY: partial(self._summarise, TRANSACTIONS, DAILY_SUMMARY, daily_summary, "total_transacciones"),
             },
             INTEREST_JOB: {
                 LOAD: partial(self._load, job, raw, LOADED_INTEREST),
@@ -66,7 +66,7 @@ class Migration:
             },
             STATEMENTS_JOB: {
                 LOAD: partial(self._load, job, raw, MOVEMENTS),
-                SUMMARY: partial(self._summarise, MOVEMENTS, STATEMENTS, annual_statements),
+                SUMMARY: partial(self._summarise, MOVEMENTS, STATEMENTS, annual_statements, "cantidad_movimientos"),
             },
         }[job]
 
@@ -139,9 +139,14 @@ class Migration:
         )
         return StepCounts(dropped + written, written, superseded=dropped)
 
-    def _summarise(self, detail: Table, summary: Table, summarise: Callable[[DataFrame], DataFrame]) -> StepCounts:
-        rows = self.warehouse.read(detail)
-        return StepCounts(*side_by_side(rows.sparkSession, rows.count, lambda: self._replace(summary, summarise(rows))))
+    def _summarise(
+        self, detail: Table, summary: Table, summarise: Callable[[DataFrame], DataFrame], row_count: str
+    ) -> StepCounts:
+        """The summary's ``row_count`` column tells how many rows were read, so the detail is scanned once."""
+        seen = Observation()
+        rows = summarise(self.warehouse.read(detail)).observe(seen, F.sum(row_count).alias("rows"))
+        written = self._replace(summary, rows)
+        return StepCounts(seen.get["rows"] if written else 0, written)
 
     def _rebuild_accounts(self) -> StepCounts:
         """Swap the migrated range of the account table for the file's accounts, and keep the online range."""
@@ -149,9 +154,12 @@ class Migration:
         is_online = F.col("cuenta_id") >= FIRST_ONLINE_ACCOUNT
         online = self.warehouse.read(STORED_ACCOUNTS).where(is_online)
         rebuilt = migrated_accounts(interest).withColumn("actualizado_en", F.localtimestamp())
-        self._replace(STORED_ACCOUNTS, online.unionByName(rebuilt, allowMissingColumns=True))
-        written = self.warehouse.read(STORED_ACCOUNTS).where(~is_online)
-        return StepCounts(*side_by_side(self.warehouse.spark, interest.count, written.count))
+        accounts, seen = online.unionByName(rebuilt, allowMissingColumns=True), Observation()
+        accounts = accounts.observe(seen, F.count_if(~is_online).alias("migrated"))
+        rows_read, written = side_by_side(
+            self.warehouse.spark, interest.count, lambda: self._replace(STORED_ACCOUNTS, accounts)
+        )
+        return StepCounts(rows_read, seen.get["migrated"] if written else 0)
 
     def _replace(self, table: Table, rows: DataFrame) -> int:
         return self.warehouse.replace(table, rows, self.warehouse.new_batch())
