@@ -126,8 +126,8 @@ def test_segments_are_tighter_than_grouping_by_commonest_type(spark, bank):
     assert spread([row.segment for row in result]) <= spread([mix.index(max(mix)) for mix in mixes]) + 1e-9
 
 
-def test_the_cash_forecast_beats_each_terminals_mean(spark):
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+def test_the_cash_forecast_beats_each_terminals_mean(spark, samples):
+    folder = os.path.join(samples, "sf0.1")
     report = duckdb_over(folder).execute(f"SELECT terminal, fecha, cash_paid FROM ({TERMINAL_DAYS_SQL})").fetchall()
     cash, days = {(terminal, day): paid for terminal, day, paid in report}, sorted({row[1] for row in report})
     first_test_day, means = days[-1] - timedelta(13), Counter()
