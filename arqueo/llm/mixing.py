@@ -8,6 +8,7 @@ stay in the table: a step is two aggregations, which return only a few totals pe
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from math import ceil, log2
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -17,8 +18,6 @@ from arqueo.llm.domain_classifier import DomainModel, domain_posteriors
 from arqueo.llm.frames import draw, lookup_side, row_key
 from arqueo.sources.scratch import stage_measuring
 
-# One pass tries them all.
-_STEP_LENGTHS = [2.0**-power for power in range(-2, 14)]
 _ROWS_PER_ARRAY = 1 << 16
 
 
@@ -39,6 +38,10 @@ class Targets:
     highest_rate: float = 4.0
     ridge: float = 1e-4
 
+    def __post_init__(self):
+        if min(self.largest_source, self.size, self.highest_rate, self.ridge) <= 0:
+            raise ValueError("largest_source, size, highest_rate and ridge must be positive")
+
 
 def mixture_plan(documents: DataFrame, model: DomainModel, targets: Targets) -> DataFrame:
     """Each row's ``doc_id``, ``source``, ``n_tokens``, ``posteriors`` by domain, fitted ``rate`` and ``n_copies``.
@@ -112,7 +115,8 @@ def _fitted_rate(rows: DataFrame, memberships: Sequence[Column], shares: np.ndar
     def projected(shifted: Column) -> Column:
         return F.least(F.greatest(targets.size - shifted, F.lit(0.0)), F.lit(float(targets.highest_rate)))
 
-    taken = np.zeros(count)
+    # One pass tries all these lengths. The shortest cannot overshoot, so every step gains.
+    taken, lengths = np.zeros(count), [2.0**-power for power in range(-1, ceil(log2(1 + count / targets.ridge)) + 1)]
     while True:
         moved = rows.withColumn("shift", shift(taken))
         free = F.when(F.expr(f"{targets.size}D - shift").between(0, targets.highest_rate), F.col("mass")).otherwise(0)
@@ -124,7 +128,7 @@ def _fitted_rate(rows: DataFrame, memberships: Sequence[Column], shares: np.ndar
         if np.abs(residual).max() <= targets.ridge * targets.size / 10:
             break
         step = np.linalg.solve(gram + targets.ridge * np.eye(count), residual)
-        trials = moved.select("mass", "shift", shift(step).alias("step"), F.explode(F.lit(_STEP_LENGTHS)).alias("by"))
+        trials = moved.select("mass", "shift", shift(step).alias("step"), F.explode(F.lit(lengths)).alias("by"))
         trials = trials.withColumn("shift", F.expr("shift + by * step")).withColumn("rate", projected(F.col("shift")))
         costs = trials.groupBy("by").agg(F.expr(f"sum(mass * (power(rate - {targets.size}D, 2) / 2 + rate * shift))"))
         options = ((taken + length * step, cost) for length, cost in costs.collect())

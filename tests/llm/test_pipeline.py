@@ -32,7 +32,7 @@ def test_each_stage_takes_effect_and_spares_clean_documents(spark, tmp_path):
     assert all(row.n_chars == len(row.text) for row in kept)
 
 
-@pytest.mark.parametrize(("number", "kept"), enumerate([8, 12, 8, 12, 8]))
+@pytest.mark.parametrize(("number", "kept"), list(enumerate([8, 12, 8, 12, 8])))
 def test_each_stage_copes_with_odd_rows(spark, tmp_path, number, kept):
     rows = [(doc_id, text, doc_id and "aa", None, None) for doc_id, text in odd_texts()]
     result = STAGES[number][1](spark, table(spark, rows, DOCUMENTS.ddl), write_tables(spark, tmp_path, []))
