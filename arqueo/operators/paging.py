@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from arqueo.operators.ranking import list_by_position
 from arqueo.operators.running import group_size, row_number, running
+from arqueo.operators.slicing import rows_per_task
 
 PAGE_SIZE = 20
 
@@ -30,11 +31,18 @@ class Page(NamedTuple):
 
 
 def one_page(rows: DataFrame, order: Sequence[str], number: int, size: int, descending: bool = False) -> Page:
-    """One page along ``order``, which must be unique. Its cost grows with its number: list whole tables otherwise."""
+    """One page along ``order``, which must be unique.
+
+    An offset gathers all earlier rows in one task, so a deep page is found by numbering the rows in slices.
+    """
     if number < 0 or size < 1:
         raise ValueError(f"pages count from 0 and hold at least one row, got page {number} of size {size}")
-    listed = rows.orderBy(*order, ascending=not descending)
-    return Page(listed.offset(number * size).limit(size), number, size, rows.count())
+    if number * size <= rows_per_task(rows.sparkSession):
+        listed = rows.orderBy(*order, ascending=not descending).offset(number * size).limit(size)
+    else:
+        placed = running(rows, [], order, descending, _place=row_number())
+        listed = placed.where(page_of(F.col("_place"), size) == number).orderBy("_place").drop("_place")
+    return Page(listed, number, size, rows.count())
 
 
 def page_of(place: Column, size: int) -> Column:

@@ -12,6 +12,7 @@ from arqueo.operators import admission
 from arqueo.operators.admission import LEVEL, refused_requests
 from arqueo.operators.graphs import connected_components, earliest_arrivals
 from arqueo.operators.joins import lookup
+from arqueo.operators.paging import one_page
 from arqueo.operators.ranking import top_per_key
 from arqueo.operators.running import group_size, latest, previous, row_number, running, sum_so_far
 from arqueo.operators.slicing import even_slice, hot_group_slice
@@ -153,6 +154,12 @@ def test_a_long_top_list_is_cut_in_parts(spark):
     assert sorted((row.id, row.position) for row in top.collect()) == sorted(expected)
 
 
+def test_a_deep_page_is_not_gathered_in_one_task(spark, small_tasks):
+    page = one_page(spark.range(3000), ["id"], 100, 20, descending=True)
+    assert [row.id for row in page.rows.collect()] == list(range(999, 979, -1))
+    assert "TakeOrdered" not in page.rows._jdf.queryExecution().executedPlan().toString()
+
+
 def test_components_of_a_long_path_a_star_and_loose_pairs(spark, small_tasks):
     path = Random(7).sample(range(1000), 1000)
     groups = [set(path), set(range(2000, 2600)), *({3000 + pair, -pair - 1} for pair in range(50))]
