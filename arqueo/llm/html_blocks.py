@@ -55,31 +55,41 @@ def content_blocks(html: str) -> tuple[list[str], bool]:
 
     Menus, adverts, comments and other furniture are known by element, role, class or id. Of the rest,
     only the most strongly marked zone counts. Outside an article, a block of nothing but links is a menu.
+    Some sites wrap the whole page in what looks like furniture, so an article inside furniture counts
+    when the page has no other content.
     """
-    reader, parts = _Reader(), _MARKUP.split(html.removeprefix("\ufeff"))
-    reader.text(parts[0])
-    for closing, name, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
-        if closing:
-            reader.close(name.lower())
-        elif name:
-            reader.open(name.lower(), attributes)
-        if text:
-            reader.text(text)
-    reader.end_block()
+    parts = _MARKUP.split(html.removeprefix("\ufeff"))
+    reader = _Reader(finds_wrapped=False).read(parts)
+    if not reader.blocks and reader.best != Zone.ARTICLE:
+        reader = _Reader(finds_wrapped=True).read(parts)
     return [text for zone, text in reader.blocks if zone == reader.best], reader.best == Zone.ARTICLE
 
 
 class _Reader:
     """Follows the open elements, forgiving missing and stray end tags."""
 
-    def __init__(self):
+    def __init__(self, finds_wrapped: bool):
         self.blocks: list[tuple[Zone, str]] = []
         self.best = self._zone = self._block_zone = Zone.UNMARKED
+        self._finds_wrapped = finds_wrapped
         self._open: list[tuple[str, Zone]] = []
         self._depths: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._has_prose = False
 
+    def read(self, parts: list[str | None]) -> "_Reader":
+        """Go through a page as ``_MARKUP`` splits it."""
+        self.text(parts[0])
+        for closing, name, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
+            if closing:
+                self.close(name.lower())
+            elif name:
+                self.open(name.lower(), attributes)
+            if text:
+                self.text(text)
+        self.end_block()
+        return self
+
     def open(self, name: str, attributes: str) -> None:
         if name not in _INLINE:
             self.end_block()
@@ -93,7 +103,8 @@ class _Reader:
         self._depths[name] += 1
         # Highlighted source code has classes such as "comment".
         named = attributes and not (self._depths["pre"] or self._depths["code"])
-        self._zone = _zone_within(self._zone, name, attributes if named else "")
+        unwraps = self._finds_wrapped and name == "article" and self.best != Zone.ARTICLE
+        self._zone = _zone_within(Zone.UNMARKED if unwraps else self._zone, name, attributes if named else "")
         if name not in _INLINE and self._zone > self.best:
             self.best = self._zone
 

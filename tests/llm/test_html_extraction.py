@@ -33,6 +33,8 @@ def plain_page(body):
         ("<ul><li><a href=/>Home</a> | <a href=/a>More</a></ul><p>See <a href=/x>this</a>", ["See this"]),
         ('<p class="ad">buy<p>kept</span></div><p hidden>no<p>cut <a href="', ["kept", "cut"]),
         ('<pre><span class="comment"># why</span></pre><script>never closed', ["# why"]),
+        ("<form><nav>menu</nav><article>wrapped</article><aside><article>teaser", ["wrapped"]),
+        ("<nav>menu</nav><footer>and nothing else</footer>", []),
         ("<article></article><div>not the article</div>", []),
     ],
 )

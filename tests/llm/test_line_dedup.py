@@ -6,6 +6,7 @@ from arqueo.llm.duckdb_sql import DEDUPLICATED_LINES_SQL
 from arqueo.llm.line_dedup import LineIndex, dedup_lines, drop_repeated_lines
 from arqueo.llm.queries import deduplicated_lines
 from tests.compare import assert_matches_sql
+from tests.faults import losing_tasks
 from tests.llm.corpus import ascii_lower, odd_texts, ordered, table, tuples
 
 
@@ -71,6 +72,11 @@ def test_runs_are_merge_joined_where_they_lie(spark, tmp_path, monkeypatch):
     assert plans[2].count("SortMergeJoin") == 2 and plans[2].count("Exchange") == plans[0].count("Exchange")
 
 
+def test_lost_tasks_change_nothing(spark):
+    rows = sharing_lines(20)
+    assert tuples(dedup_lines(losing_tasks(table(spark, rows, clashing=False)), batches=2)) == ordered(one_by_one(rows))
+
+
 def test_no_documents(spark):
     assert dedup_lines(table(spark, [])).count() == 0
 
