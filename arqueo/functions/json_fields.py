@@ -57,20 +57,17 @@ def with_object_fields(rows: DataFrame, text: Column, fields: Sequence[Field]) -
 
     Missing fields are null and other fields are ignored.
     """
-    is_compact, document = F.col("_is_compact"), F.col("_document")
-    variants = {f"_{field.column}": F.get(document["values"], 1)[field.json_name] for field in fields}
+    is_compact, parsed = F.col("_is_compact"), F.col("_parsed")
     values = {
-        field.column: F.when(is_compact, cut_out).otherwise(_typed(F.col(variant), field.json_type))
-        for field, variant, cut_out in zip(fields, variants, _compact_values(text, fields))
+        field.column: F.when(is_compact, cut_out).otherwise(parsed[field.column])
+        for field, cut_out in zip(fields, _compact_values(text, fields))
     }
-    misfits = (
-        F.isnull(value) & (is_compact | (F.isnotnull(variant) & ~F.is_variant_null(variant)))
-        for value, variant in zip(values, variants)
-    )
+    # Inside a lambda the text is parsed once, and the generated code for compact texts stays short.
+    by_parser = F.transform(F.array(_document(text, fields)), lambda document: _read(text, document, fields))[0]
     matched = rows.withColumn("_is_compact", text.rlike(_compact_pattern(fields)).eqNullSafe(True))
-    parsed = evaluate_once(matched.withColumn("_document", F.when(~is_compact, _parsed(text, fields))), **variants)
-    readable = (is_compact | _is_one_object(text, document)) & ~F.greatest(F.lit(False), *misfits)
-    return evaluate_once(parsed.withColumns(values), readable=readable).drop("_is_compact", "_document", *variants)
+    typed = evaluate_once(matched, _parsed=F.when(~is_compact, by_parser)).withColumns(values)
+    readable = F.when(is_compact, ~F.greatest(F.lit(False), *map(F.isnull, values))).otherwise(parsed["readable"])
+    return evaluate_once(typed, readable=readable).drop("_is_compact", "_parsed")
 
 
 def _compact_pattern(fields: Sequence[Field]) -> str:
@@ -96,7 +93,7 @@ def _compact_values(text: Column, fields: Sequence[Field]) -> list[Column]:
     return values
 
 
-def _parsed(text: Column, fields: Sequence[Field]) -> Column:
+def _document(text: Column, fields: Sequence[Field]) -> Column:
     """The ``values`` of an array of the text between two hashes of it; ``broken`` is set when that is not JSON.
 
     Spark's parser stops after one value. Finding the hash on both sides proves that the text
@@ -111,6 +108,17 @@ def _parsed(text: Column, fields: Sequence[Field]) -> Column:
     return F.from_json(wrapped, schema, _STRICT)
 
 
+def _read(text: Column, document: Column, fields: Sequence[Field]) -> Column:
+    """A struct of the fields and ``readable``."""
+    values, readable = [], _is_one_object(text, document)
+    for field in fields:
+        variant = F.get(document["values"], 1)[field.json_name]
+        value = _typed(variant, field.json_type)
+        values.append(value.alias(field.column))
+        readable &= F.isnull(variant) | F.is_variant_null(variant) | F.isnotnull(value)
+    return F.struct(*values, readable.eqNullSafe(True).alias("readable"))
+
+
 def _is_one_object(text: Column, document: Column) -> Column:
     before, after = (F.get(document["values"], place)["_proof"].eqNullSafe(F.xxhash64(text)) for place in (0, 2))
     return before & after & document["broken"].isNull() & text.rlike(r"^\s*+\{")
