@@ -68,7 +68,7 @@ def migrate(spark: SparkSession, options: Namespace) -> None:
     print(f"run {migration.history.run_id}", flush=True)
     failures = migration.run_all(jobs, read_input)
     migration.history.steps().drop("run_id", "error").orderBy("job", "step").show()
-    control_totals(warehouse).show()
+    control_totals(warehouse).orderBy("tabla").show()
     if failures:
         raise ExceptionGroup(f"failed jobs: {', '.join(failures)}", list(failures.values()))
 

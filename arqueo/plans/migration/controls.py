@@ -2,10 +2,10 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arqueo.functions.numbers import TOTAL, total
+from arqueo.functions.numbers import TOTAL
 from arqueo.operators.parallel import side_by_side
 from arqueo.plans.migration.history import StepCounts
 from arqueo.plans.migration.interest import RECORD_IDENTITY
@@ -19,6 +19,7 @@ from arqueo.sources.warehouse import Warehouse
 
 # Valid rows that agree in these columns leave one row in the job's detail table.
 _IDENTITY = {TRANSACTIONS_JOB: ("id",), INTEREST_JOB: RECORD_IDENTITY}
+_REJECT_LOG = "errores_batch"
 
 
 class TotalsDisagree(Exception):
@@ -26,25 +27,38 @@ class TotalsDisagree(Exception):
 
 
 def control_totals(warehouse: Warehouse) -> DataFrame:
-    """Per written table: its rows, a sum and a third figure. Equal runs give equal totals."""
-    read, accounts = warehouse.read, F.count_distinct("cuenta_id")
-    migrated = read(STORED_ACCOUNTS).where(F.col("cuenta_id") < FIRST_ONLINE_ACCOUNT)
-
-    def totals(name: str, rows: DataFrame, amount: Column, control: Column) -> DataFrame:
-        figures = rows.agg(F.count("*").alias("filas"), amount.alias("suma"), control.alias("control"))
-        return figures.selectExpr(f"'{name}' AS tabla", "filas", "suma", "coalesce(control, 0) AS control")
+    """Per written table: its rows, a sum and a third figure. Equal runs give equal totals.
 
-    return reduce(
-        DataFrame.union,
-        (
-            totals(TRANSACTIONS.name, read(TRANSACTIONS), total("monto"), F.count_if(F.col("estado") == ANOMALY)),
-            totals(DAILY_SUMMARY.name, read(DAILY_SUMMARY), total("monto_total"), F.sum("cantidad_anomalias")),
-            totals(INTEREST.name, read(INTEREST), total("interes_mensual"), accounts),
-            totals("cuentas_migradas", migrated, total("saldo_final"), F.sum("registros_procesados")),
-            totals(MOVEMENTS.name, read(MOVEMENTS), total("monto"), accounts),
-            totals(STATEMENTS.name, read(STATEMENTS), total("saldo_neto"), accounts),
-            totals("errores_batch", read_reject_log(warehouse), F.lit(None).cast(TOTAL), F.count_distinct("motivo")),
-        ),
+    The third figure either adds a column up or counts its values. All tables share one aggregation.
+    """
+    read = warehouse.read
+    migrated = read(STORED_ACCOUNTS).where(F.col("cuenta_id") < FIRST_ONLINE_ACCOUNT)
+    tables = {
+        TRANSACTIONS.name: (read(TRANSACTIONS), "monto", f"estado = '{ANOMALY}'", "NULL"),
+        DAILY_SUMMARY.name: (read(DAILY_SUMMARY), "monto_total", "cantidad_anomalias", "NULL"),
+        INTEREST.name: (read(INTEREST), "interes_mensual", "0", "cuenta_id"),
+        "cuentas_migradas": (migrated, "saldo_final", "registros_procesados", "NULL"),
+        MOVEMENTS.name: (read(MOVEMENTS), "monto", "0", "cuenta_id"),
+        STATEMENTS.name: (read(STATEMENTS), "saldo_neto", "0", "cuenta_id"),
+        _REJECT_LOG: (read_reject_log(warehouse), "NULL", "0", "motivo"),
+    }
+    parts = (
+        rows.selectExpr(f"'{name}'", "1", amount, f"CAST({added} AS bigint)", f"CAST({counted} AS string)")
+        for name, (rows, amount, added, counted) in tables.items()
+    )
+    # A row for each table, so that an empty one is listed too.
+    blanks = warehouse.spark.range(0, 1, 1, 1).select(F.explode(F.lit(list(tables))).alias("tabla"))
+    blanks = blanks.selectExpr(
+        "tabla", "0 AS filas", f"IF(tabla = '{_REJECT_LOG}', NULL, 0) AS suma", "0 AS added", "NULL AS counted"
+    )
+    return (
+        reduce(DataFrame.union, parts, blanks)
+        .groupBy("tabla")
+        .agg(
+            F.sum("filas").alias("filas"),
+            F.sum("suma").cast(TOTAL).alias("suma"),
+            (F.sum("added") + F.count_distinct("counted")).alias("control"),
+        )
     )
 
 
