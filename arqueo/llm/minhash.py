@@ -127,7 +127,7 @@ def _classes(documents: DataFrame, minhash: MinHash, threshold: float) -> DataFr
     named = documents.select("doc_id", F.xxhash64(or_empty("text")).alias("node"), "text")
     banded = stage(named.select("doc_id", "node", minhash.buckets("text").alias("buckets")))
     members = banded.select("node", F.explode("buckets").alias("bucket"), F.lit(0).alias("rank"))
-    members = stage(_in_open_buckets(members.withColumn("class", F.col("node"))))
+    members = stage(_in_open_buckets(members.withColumn("class", F.col("node"))).distinct())
     candidates = named.join(lookup_side(members.select("node").distinct()), "node", "left_semi")
     verifier = _Verifier(stage(candidates.select("node", "text").distinct()), minhash, threshold)
 
@@ -169,6 +169,7 @@ class _Verifier:
 
 def _in_open_buckets(members: DataFrame) -> DataFrame:
     """The members of buckets that span classes, with the ``leader`` of the bucket: its first by ``rank``."""
+    # The node breaks ties as a fraction, since ordering by a struct would make the aggregation sort its input.
     buckets = members.groupBy("bucket").agg(
         F.min_by("node", F.col("rank") + F.col("node") / 2.0**65).alias("leader"),
         (F.min("class") != F.max("class")).alias("open"),
@@ -196,7 +197,7 @@ def _rare_shingles(verifier: _Verifier, nodes: DataFrame) -> DataFrame:
     from_last = Window.partitionBy("node").orderBy(F.desc("holders"), F.desc("bucket"))
     placed = shared.withColumn("remaining", F.row_number().over(from_last))
     prefixes = placed.where(F.col("remaining") >= verifier.threshold * F.col("size"))
-    return prefixes.selectExpr("bucket", "node", "class", "size", "remaining", "size - remaining AS rank")
+    return stage(prefixes.selectExpr("bucket", "node", "class", "size", "remaining", "size - remaining AS rank"))
 
 
 def _stray_pairs(members: DataFrame, threshold: float) -> DataFrame:
