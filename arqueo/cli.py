@@ -16,7 +16,7 @@ from arqueo.settings import ErrorCaps, LedgerSettings
 log = logging.getLogger(__name__)
 
 # How the options of an enquiry are read. All others are whole numbers.
-_ENQUIRY_TYPES = {"reference": str, "name": str, "start": date.fromisoformat, "end": date.fromisoformat}
+_ENQUIRY_TYPES = {"reference": str, "name": str} | dict.fromkeys(("day", "start", "end"), date.fromisoformat)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -66,6 +66,10 @@ def _parser() -> ArgumentParser:
     command(commands.reconcile, stored, data)
     command(commands.redeliver, stored, alerting, data)
 
+    contested = command(commands.contested, stored)
+    contested.add_argument("--since", type=int, default=1, help="count the claims from this batch on")
+    contested.add_argument("--output", required=True, help="a new Parquet folder for the report")
+
     stream = command(commands.stream, stored, capped, alerting, optional_data)
     stream.add_argument("name", choices=commands.STREAMS)
     stream.add_argument("--folder", help="what to watch; topic subscribers default to the ledger's messages")
@@ -75,6 +79,7 @@ def _parser() -> ArgumentParser:
     export.add_argument("channel", choices=["mobile", "web"])
     export.add_argument("--output", required=True, help="a new folder for the documents")
 
+    command(commands.arrange, stored)
     _add_enquiries(command(commands.show), stored)
 
     command(commands.queries)

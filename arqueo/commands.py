@@ -14,6 +14,7 @@ from arqueo.plans.clients.jobs import Registry
 from arqueo.plans.deliveries.intake import Intake
 from arqueo.plans.deliveries.merge import apply_deliveries
 from arqueo.plans.deliveries.tables import FILES
+from arqueo.plans.ledger.contested import contested_keys
 from arqueo.plans.ledger.jobs import Ledger
 from arqueo.plans.ledger.settlement import Books
 from arqueo.plans.ledger.tables import OUTBOX, STORED_PAYMENTS, STORED_WITHDRAWALS
@@ -22,7 +23,7 @@ from arqueo.plans.migration.controls import control_totals
 from arqueo.plans.migration.jobs import Migration
 from arqueo.plans.migration.layouts import JOBS, layouts
 from arqueo.plans.migration.tables import INTEREST, MOVEMENTS
-from arqueo.plans.serving import documents
+from arqueo.plans.serving import documents, lookups
 from arqueo.plans.serving.enquiries import Enquiries
 from arqueo.settings import ErrorCaps, LedgerSettings, MigrationSettings
 from arqueo.sources.files import Folder, stream_options
@@ -105,6 +106,11 @@ def settle(spark: SparkSession, options: Namespace) -> None:
     _show_counts(ledger.outcomes(), "operacion", "resultado")
 
 
+def contested(spark: SparkSession, options: Namespace) -> None:
+    """Write who got each reference and tax number that was claimed more than once."""
+    contested_keys(Warehouse(spark, options.warehouse), options.since).write.parquet(options.output)
+
+
 def reconcile(spark: SparkSession, options: Namespace) -> None:
     """Reconcile the cash machines' audit log with the withdrawals in the warehouse."""
     warehouse = Warehouse(spark, options.warehouse)
@@ -135,6 +141,12 @@ def export(spark: SparkSession, options: Namespace) -> None:
     documents.export_documents(composed, options.output)
 
 
+def arrange(spark: SparkSession, options: Namespace) -> None:
+    """Arrange the large tables for enquiries by date, account or reference."""
+    for name, is_new in lookups.arrange_all(Warehouse(spark, options.warehouse)).items():
+        print(f"{name:32}{'arranged' if is_new else 'nothing to do'}")
+
+
 def show(spark: SparkSession, options: Namespace) -> None:
     """Print one record or one page from the warehouse, as lines of JSON."""
     enquiry = getattr(Enquiries(Warehouse(spark, options.warehouse)), options.enquiry)

@@ -5,7 +5,9 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from arqueo.functions.numbers import MONEY, TOTAL, or_zero
+from arqueo.plans.clients.jobs import Registry
 from arqueo.plans.ledger import events, reports
+from arqueo.plans.ledger.contested import contested_keys
 from arqueo.plans.ledger.jobs import Ledger
 from arqueo.plans.ledger.screening import replayed_requests, screened
 from arqueo.plans.ledger.settlement import Books, settle
@@ -18,7 +20,7 @@ from arqueo.plans.ledger.vocabulary import (
     WITHDRAWAL,
     effective_status,
 )
-from arqueo.sources.tables import PAYMENTS, REQUESTS, STORED_ACCOUNTS, WITHDRAWALS
+from arqueo.sources.tables import CLIENT_REQUESTS, PAYMENTS, REQUESTS, STORED_ACCOUNTS, WITHDRAWALS
 from arqueo.sources.warehouse import Warehouse
 
 
@@ -93,6 +95,13 @@ def core_ledger_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unique_key_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish new operations, then new clients, under unique keys; return who got each contested key."""
+    warehouse = _posted(spark, data_dir, ALL_OPERATIONS).warehouse
+    Registry(warehouse).register(CLIENT_REQUESTS.read(spark, data_dir))
+    return contested_keys(warehouse)
+
+
 def ledger_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Settle all requests; return the domain events that were published for them."""
     return events.events_of(_posted(spark, data_dir, ALL_OPERATIONS).outcomes())

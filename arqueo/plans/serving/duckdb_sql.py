@@ -138,3 +138,20 @@ FROM (SELECT *, row_number() OVER (PARTITION BY cliente_id ORDER BY cuenta_id) A
           count(*) OVER (PARTITION BY cliente_id) AS total_elementos
       FROM cuentas SEMI JOIN clientes USING (cliente_id))
 GROUP BY cliente_id, pagina, total_elementos"""
+
+BUSIEST_AND_LAST_KEYS_SQL = f"""WITH {LEGACY_VIEWS},
+entries(lookup, row_id, lookup_key, fecha, monto) AS (
+    SELECT 'transactions_by_date', id, fecha::VARCHAR, fecha, monto::DECIMAL(18, 2) FROM transactions
+    UNION SELECT 'movements_by_account_year', linea, cuenta_id || '/' || anio, fecha, monto FROM movements
+    UNION SELECT 'payments_by_account', pago_id, cuenta_origen::VARCHAR, creado_en::DATE, monto FROM pagos
+    UNION SELECT 'payments_by_account', pago_id, cuenta_destino::VARCHAR, creado_en::DATE, monto FROM pagos
+    UNION SELECT 'payment_by_reference', pago_id, referencia, creado_en::DATE, monto FROM pagos
+    UNION SELECT 'withdrawal_by_reference', operacion_id, referencia, ocurrido_en::DATE, monto FROM operaciones_atm),
+sizes AS (
+    SELECT lookup, lookup_key, count(*) AS n, max(row_id) AS highest
+    FROM entries WHERE lookup_key IS NOT NULL GROUP BY ALL),
+asked AS (
+    SELECT lookup, 'busiest' AS enquiry, first(lookup_key ORDER BY n DESC, lookup_key) AS lookup_key
+    FROM sizes GROUP BY lookup
+    UNION ALL SELECT lookup, 'last', first(lookup_key ORDER BY highest DESC, lookup_key) FROM sizes GROUP BY lookup)
+SELECT lookup, enquiry, row_id, lookup_key, fecha, monto FROM asked JOIN entries USING (lookup, lookup_key)"""

@@ -1,7 +1,8 @@
 """Answers about one account, client or payment, from the tables that the jobs wrote.
 
-The key is pushed into the Parquet scans, and a page is a top-k that every task cuts before anything
-is gathered. This suits support and audit work; a channel that needs every account reads the exports.
+The large tables are asked through their indexes, and other keys are pushed into the Parquet scans.
+A page is a top-k that every task cuts before anything is gathered. This suits support and audit
+work; a channel that needs every account reads the exports.
 """
 
 from datetime import date
@@ -11,9 +12,9 @@ from pyspark.sql import functions as F
 
 from arqueo.operators.paging import PAGE_SIZE, Page, one_page
 from arqueo.plans.clients.tables import STORED_CLIENTS
-from arqueo.plans.ledger.tables import STORED_PAYMENTS
 from arqueo.plans.messages.tables import NOTIFICATIONS, RECORDED_ALERTS
-from arqueo.plans.migration.tables import DAILY_SUMMARY, INTEREST, MOVEMENTS, STATEMENTS
+from arqueo.plans.migration.tables import DAILY_SUMMARY, INTEREST, STATEMENTS
+from arqueo.plans.serving import lookups
 from arqueo.plans.serving.accounts import account_details, cash_available, name_contains
 from arqueo.plans.serving.documents import dashboards, mobile_summaries
 from arqueo.plans.serving.histories import LATEST_MOVEMENTS, MOVEMENT_ORDER, SUMMARY_PAGE_SIZE, DateRange
@@ -29,6 +30,7 @@ class Enquiries:
     """Questions to a warehouse. An unknown key raises ``NotFound``; a known one may have an empty list."""
 
     def __init__(self, warehouse: Warehouse):
+        self._warehouse = warehouse
         self._read = warehouse.read
 
     def accounts(self, page: int = 0, size: int = PAGE_SIZE) -> Page:
@@ -45,11 +47,13 @@ class Enquiries:
 
     def movements(self, account: int, year: int | None = None, page: int = 0, size: int = PAGE_SIZE) -> Page:
         """An account's movements, newest first, of all years or of one."""
-        return one_page(_in_year(self._of(MOVEMENTS, account), year), MOVEMENT_ORDER, page, size, descending=True)
+        self._account(account)
+        return one_page(_in_year(self._movements(account), year), MOVEMENT_ORDER, page, size, descending=True)
 
     def latest(self, account: int, size: int = LATEST_MOVEMENTS) -> DataFrame:
         """An account's newest movements, ten at most."""
-        newest_first = self._of(MOVEMENTS, account).orderBy(*MOVEMENT_ORDER, ascending=False)
+        self._account(account)
+        newest_first = self._movements(account).orderBy(*MOVEMENT_ORDER, ascending=False)
         return newest_first.limit(min(size, LATEST_MOVEMENTS))
 
     def statements(self, account: int, year: int | None = None) -> DataFrame:
@@ -63,14 +67,16 @@ class Enquiries:
 
     def dashboard(self, account: int, year: int | None = None, page: int = 0, size: int = PAGE_SIZE) -> DataFrame:
         """An account's web dashboard, with one page of its movements."""
-        movements, interest = (
-            self._read(table).where(F.col("cuenta_id") == account) for table in (MOVEMENTS, INTEREST)
-        )
-        return dashboards(self._account(account), movements, interest, year, page, size)
+        interest = self._read(INTEREST).where(F.col("cuenta_id") == account)
+        return dashboards(self._account(account), self._movements(account), interest, year, page, size)
 
     def mobile(self, account: int) -> DataFrame:
         """An account's summary for the mobile app."""
-        return mobile_summaries(self._account(account), self._read(MOVEMENTS).where(F.col("cuenta_id") == account))
+        return mobile_summaries(self._account(account), self._movements(account))
+
+    def transactions(self, day: date, page: int = 0, size: int = PAGE_SIZE) -> Page:
+        """The transactions of one day, by id."""
+        return one_page(lookups.TRANSACTIONS_BY_DATE.find(self._warehouse, day), ["id"], page, size)
 
     def days(
         self, start: date | None = None, end: date | None = None, page: int = 0, size: int = SUMMARY_PAGE_SIZE
@@ -81,13 +87,15 @@ class Enquiries:
 
     def payment(self, reference: str) -> DataFrame:
         """The payment that was stored under a reference."""
-        return _found(self._read(STORED_PAYMENTS).where(F.col("referencia") == reference), f"payment {reference}")
+        return _found(lookups.PAYMENT_BY_REFERENCE.find(self._warehouse, reference), f"payment {reference}")
+
+    def withdrawal(self, reference: str) -> DataFrame:
+        """The cash withdrawal that was stored under a reference."""
+        return _found(lookups.WITHDRAWAL_BY_REFERENCE.find(self._warehouse, reference), f"withdrawal {reference}")
 
     def payments(self, account: int, page: int = 0, size: int = PAGE_SIZE) -> Page:
         """The payments in which an account is origin or destination, newest first."""
-        rows = self._read(STORED_PAYMENTS).where(
-            (F.col("cuenta_origen") == account) | (F.col("cuenta_destino") == account)
-        )
+        rows = lookups.PAYMENTS_BY_ACCOUNT.find(self._warehouse, account)
         return one_page(rows, ["creado_en", "pago_id"], page, size, descending=True)
 
     def clients(self, name: str = "", page: int = 0, size: int = PAGE_SIZE) -> Page:
@@ -121,6 +129,9 @@ class Enquiries:
         self._account(account)
         return self._read(table).where(F.col("cuenta_id") == account)
 
+    def _movements(self, account: int) -> DataFrame:
+        return lookups.MOVEMENTS_BY_ACCOUNT.find(self._warehouse, account)
+
     def _clients(self) -> DataFrame:
         return self._read(STORED_CLIENTS).select(*CLIENTS.schema.names)
 

@@ -1,16 +1,22 @@
 """The channels' read views over a folder of tables."""
 
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from arqueo.operators.parallel import side_by_side
+from arqueo.plans.ledger.tables import STORED_PAYMENTS, STORED_WITHDRAWALS
 from arqueo.plans.migration.movements import annual_statements
 from arqueo.plans.migration.queries import interest_calculated, movements_validated, transactions_validated
+from arqueo.plans.migration.tables import MOVEMENTS, TRANSACTIONS
 from arqueo.plans.migration.transactions import daily_summary
-from arqueo.plans.serving import accounts, documents, histories
+from arqueo.plans.serving import accounts, documents, histories, lookups
 from arqueo.plans.serving.histories import DateRange
+from arqueo.sources.indexes import Index
 from arqueo.sources.scratch import new_folder, stage
-from arqueo.sources.tables import ACCOUNTS, CLIENTS, PAYMENTS
+from arqueo.sources.tables import ACCOUNTS, CLIENTS, PAYMENTS, WITHDRAWALS
+from arqueo.sources.warehouse import Warehouse
 
 _NAME_SEARCHES = ("mir", " ÑOR ", "ón t", "%", "")
 _SUMMARY_REQUESTS = {"closed": DateRange(date(2025, 1, 1), date(2025, 6, 30)), "open": DateRange(date(2025, 1, 1))}
@@ -94,5 +100,23 @@ def web_dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.export_documents(dashboards, new_folder(spark, "dashboards").path).drop("documento")
 
 
+def keyed_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the four large tables for access by key; return the rows of each lookup's busiest and last key."""
+    warehouse = Warehouse.fresh(spark)
+    side_by_side(
+        spark,
+        lambda: warehouse.seed(TRANSACTIONS, transactions_validated(spark, data_dir)),
+        lambda: warehouse.seed(MOVEMENTS, movements_validated(spark, data_dir)),
+        lambda: warehouse.seed(STORED_PAYMENTS, PAYMENTS.read(spark, data_dir)),
+        lambda: warehouse.seed(STORED_WITHDRAWALS, WITHDRAWALS.read(spark, data_dir)),
+    )
+
+    def arrange_and_ask(index: Index) -> DataFrame:
+        index.arrange(warehouse)
+        return lookups.trial_enquiries(warehouse, index)
+
+    return reduce(DataFrame.union, side_by_side(spark, *(partial(arrange_and_ask, index) for index in lookups.INDEXES)))
+
+
 def _of_known_accounts(rows: DataFrame, data_dir: str) -> DataFrame:
     return rows.join(ACCOUNTS.read(rows.sparkSession, data_dir), "cuenta_id", "left_semi")

@@ -128,6 +128,11 @@ class Warehouse:
         """The rows of one batch."""
         return self.read(table, since=number, before=number + 1)
 
+    def with_later_batches(self, table: Table, rows: DataFrame, number: int) -> DataFrame:
+        """Apply to ``rows``, which the table held at that batch, all that was added to it afterwards."""
+        later = self.read(table, since=number + 1)
+        return _merged(rows, later, table) if table.key else rows.union(later)
+
     def read_stream(self, table: Table) -> DataFrame:
         """An append-only table as a stream. Its batches appear whole and in order."""
         return table.read_stream((self.root / table.name).create())

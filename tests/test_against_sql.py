@@ -79,6 +79,7 @@ STATED_IN_SQL = {
     serving.daily_summary_range: serving_sql.SUMMARY_PAGES_SQL,
     serving.account_payment_history: serving_sql.PAYMENT_HISTORY_SQL,
     serving.web_dashboard_export: serving_sql.DASHBOARDS_SQL,
+    serving.keyed_lookup_job: serving_sql.BUSIEST_AND_LAST_KEYS_SQL,
     atm.atm_reconciliation_job: atm_sql.RECONCILED_REFERENCES_SQL,
     atm.atm_terminal_daily_report: atm_sql.TERMINAL_DAYS_SQL,
     atm.atm_enquiry_answers: atm_sql.ANSWERED_ENQUIRIES_SQL,
