@@ -34,6 +34,8 @@ _FURNITURE_WORDS = frozenset(
     navigation newsletter notice pagination popup promo related replies share sharing sidebar social sponsor sponsored
     subscribe toolbar""".split()
 )
+# Furniture that never wraps a whole page. An article inside it is a teaser or a reader's comment.
+_BESIDE_CONTENT = frozenset("aside comment comments complementary footer nav related replies template".split())
 _ARTICLE_NAME = re.compile(r"article|(?:article|entry|post|story)[-_]*(?:body|content|text)")
 _MAIN_NAME = re.compile(r"main|content|main[-_]?content")
 # Names such as has-sidebar or tag-cookies describe a page, not a part of it.
@@ -43,6 +45,7 @@ _DESCRIPTIVE = frozenset("category has is no tag with without".split())
 class Zone(IntEnum):
     """How strongly markup says that text is the page's content."""
 
+    BESIDE_CONTENT = -3
     FURNITURE = -2
     ARTICLE_HEADER = -1
     UNMARKED = 0
@@ -56,7 +59,7 @@ def content_blocks(html: str) -> tuple[list[str], bool]:
     Menus, adverts, comments and other furniture are known by element, role, class or id. Of the rest,
     only the most strongly marked zone counts. Outside an article, a block of nothing but links is a menu.
     Some sites wrap the whole page in what looks like furniture, so an article inside furniture counts
-    when the page has no other content.
+    when the page has no other content, unless it stands among comments or teasers.
     """
     parts = _MARKUP.split(html.removeprefix("\ufeff"))
     reader = _Reader(finds_wrapped=False).read(parts)
@@ -102,9 +105,13 @@ class _Reader:
         self._open.append((name, self._zone))
         self._depths[name] += 1
         # Highlighted source code has classes such as "comment".
-        named = attributes and not (self._depths["pre"] or self._depths["code"])
-        unwraps = self._finds_wrapped and name == "article" and self.best != Zone.ARTICLE
-        self._zone = _zone_within(Zone.UNMARKED if unwraps else self._zone, name, attributes if named else "")
+        if attributes and (self._depths["pre"] or self._depths["code"]):
+            attributes = ""
+        self._zone = _zone_within(self._zone, name, attributes)
+        if self._finds_wrapped and self._zone == Zone.FURNITURE and self.best != Zone.ARTICLE:
+            unwrapped = _zone_within(Zone.UNMARKED, name, attributes)
+            if unwrapped in (Zone.ARTICLE, Zone.BESIDE_CONTENT):
+                self._zone = unwrapped
         if name not in _INLINE and self._zone > self.best:
             self.best = self._zone
 
@@ -133,7 +140,7 @@ class _Reader:
 def _zone_within(outer: Zone, element: str, attributes: str) -> Zone:
     if element == "main":
         return max(outer, Zone.MAIN)
-    if outer == Zone.FURNITURE or element in ("html", "body"):
+    if outer <= Zone.FURNITURE or element in ("html", "body"):
         return outer
     if outer == Zone.ARTICLE_HEADER:
         return Zone.ARTICLE if element in _HEADINGS else outer
@@ -142,6 +149,8 @@ def _zone_within(outer: Zone, element: str, attributes: str) -> Zone:
     for words in (re.findall("[a-z]+", re.sub("(?<=[a-z])(?=[A-Z])", "-", name).lower()) for name in names):
         if _DESCRIPTIVE.isdisjoint(words):
             kinds |= _FURNITURE_WORDS.intersection(words)
+    if kinds & _BESIDE_CONTENT:
+        return Zone.BESIDE_CONTENT
     if kinds or "hidden" in names:
         return Zone.ARTICLE_HEADER if kinds == {"header"} and outer == Zone.ARTICLE else Zone.FURNITURE
     if element == "article" or any(_ARTICLE_NAME.fullmatch(name.lower()) for name in names):

@@ -34,6 +34,10 @@ def plain_page(body):
         ('<p class="ad">buy<p>kept</span></div><p hidden>no<p>cut <a href="', ["kept", "cut"]),
         ('<pre><span class="comment"># why</span></pre><script>never closed', ["# why"]),
         ("<form><nav>menu</nav><article>wrapped</article><aside><article>teaser", ["wrapped"]),
+        ("<form><aside><article>teaser</article></aside><article>wrapped</article></form>", ["wrapped"]),
+        ('<div class="sidebar-layout"><div class="post-content">wrapped</div>links</div>', ["wrapped"]),
+        ('<main></main><section id="comments"><article>me too</article></section>', []),
+        ('<form><div class="related"><article>teaser</article></div></form>', []),
         ("<nav>menu</nav><footer>and nothing else</footer>", []),
         ("<article></article><div>not the article</div>", []),
     ],
