@@ -90,7 +90,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(documents: DataFrame, model: LanguageModel, lowest_score: float = 0.4) -> DataFrame:
     """The rows that ``identify_languages`` gives a language and ``lowest_score``. It fills in a null ``lang``.
 
-    The default keeps a text that is half in one known language and half in another.
+    The default keeps a text that is half in one known language and half in another. A score only
+    compares the known languages, so keeping out unknown ones may take a higher ``lowest_score``.
     """
     rows = documents.select(F.struct("*").alias("row"))
     rows = evaluate_once(rows, found=model.prediction(documents.sparkSession, "row.text")).select("row", "found.*")

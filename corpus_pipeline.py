@@ -24,7 +24,7 @@ from arqueo.sources.scratch import stage
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter or are in no language that ``lang`` teaches. Fill a null ``lang``."""
+    """Drop texts that are null, have no letter or score low in every learned language. Fill a null ``lang``."""
     return keep_identified(_documents(docs), language_model(_documents(docs)))
 
 
