@@ -84,6 +84,7 @@ def dashboards(
         ).alias("resumen"),
         _listed("estados_anuales"),
         F.struct(
+            F.col("tipo").alias("tipo_cuenta"),
             "tasa_anual",
             or_zero("registros").alias("registros"),
             or_zero("interes_mensual_total").cast(TOTAL).alias("interes_mensual_total"),

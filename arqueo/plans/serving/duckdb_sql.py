@@ -115,7 +115,7 @@ SELECT cuenta_id,
     struct_pack(saldo_actual := saldo_final, interes_acumulado := interes_total, registros_procesados, actualizado_en)
         AS resumen,
     coalesce(years.years, []) AS estados_anuales,
-    struct_pack(tasa_anual, registros := coalesce(registros, 0),
+    struct_pack(tipo_cuenta := tipo, tasa_anual, registros := coalesce(registros, 0),
         interes_mensual_total := coalesce(interes_mensual_total, 0))
         AS intereses,
     struct_pack(items := coalesce(items, []), pagina := 0, tamano := 20, total := coalesce(n, 0),
