@@ -2,9 +2,9 @@
 
 Two fingerprints within ``radius`` bits agree on one of any ``radius + 1`` blocks of bits, so a
 fingerprint need only search among those that share a block with it: its buckets. A bucket is one
-tree, or several of bounded size when it is crowded, and trees are packed into shards. A join sends
-each shard to the tasks that search it. Spark broadcasts the shards while their measured size is
-under its threshold, and beyond that they go from executor to executor.
+tree, or several of bounded size when it is crowded, and trees are packed into shards. The shards
+are broadcast while their measured size allows, and beyond that a shuffle sends each to the tasks
+that search it.
 """
 
 from collections.abc import Iterator
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arqueo.llm.arrays import lists, ranges
+from arqueo.llm.frames import lookup_side
 from arqueo.operators.joins import lookup
 from arqueo.sources.scratch import stage_measuring
 
@@ -101,6 +102,7 @@ def hamming_links(fingerprints: DataFrame, radius: int, shard_size: int = 50_000
     planted = members.select("fingerprint", F.xxhash64("bucket", "part").alias("tree")).select("*", shard)
     forest_columns = ", ".join(f"{name} array<bigint>" for name in Forest._fields)
     shards = planted.groupBy("shard").applyInArrow(build, f"shard bigint, {forest_columns}")
+    shards = lookup_side(shards, 8 * sum(map(F.size, Forest._fields)))
     # Nearness goes both ways, so a fingerprint searches its own part of a bucket and the later ones.
     visits = members.select("*", F.explode(F.sequence("part", F.col("parts") - 1)).alias("visited"))
     visits = visits.select("fingerprint", "part", F.xxhash64("bucket", "visited").alias("tree"))

@@ -6,6 +6,7 @@ from xxhash import xxh64_intdigest
 
 from arqueo.llm import bk_trees
 from arqueo.llm.bk_trees import Forest, hamming_links
+from arqueo.llm.frames import BROADCAST_BYTES
 from arqueo.llm.queries import near_duplicate_groups
 from arqueo.llm.simhash import drop_near_duplicates, simhash_groups
 from arqueo.llm.tables import DOCUMENTS
@@ -52,6 +53,17 @@ def test_crowded_buckets_are_cut_without_losing_a_link(spark, no_broadcasts):
     assert connected == smallest_linked_ids(rows, values, within(2))
 
 
+@pytest.mark.parametrize("allowed_bytes, is_broadcast", [(1 << 20, True), (1 << 10, False)])
+def test_shards_are_broadcast_only_while_they_fit(spark, no_broadcasts, allowed_bytes, is_broadcast):
+    spark.conf.set(BROADCAST_BYTES, allowed_bytes)
+    links = hamming_links(table(spark, [(value,) for value in clustered(200).tolist()], "fingerprint bigint"), radius=2)
+    assert ("BroadcastHashJoin" in links._jdf.queryExecution().executedPlan().toString()) == is_broadcast
+
+
+def test_fingerprints_that_share_no_bucket_have_no_links(spark):
+    assert hamming_links(table(spark, [(0,), (-1,)], "fingerprint bigint"), radius=2).isEmpty()
+
+
 @pytest.fixture(scope="module")
 def rows():
     original = prose(1, 600)
