@@ -61,7 +61,7 @@ def fit_languages(
     sample = training_sample(labelled.select("doc_id", "text"), labels, examples_per_language)
     tasks = min(labelled.sparkSession.sparkContext.defaultParallelism, _MOST_FITTING_TASKS)
     with scratch_scope():
-        usable = sample.where(F.col("text").rlike(r"\p{L}")).repartition(tasks, "doc_id")
+        usable = sample.where(_has_letter("text")).repartition(tasks, "doc_id")
         sample, figures = stage_measuring(usable, languages=F.collect_set("label"))
         languages = tuple(sorted(figures["languages"]))
         if not languages:
@@ -92,13 +92,20 @@ def keep_identified(documents: DataFrame, model: LanguageModel, lowest_score: fl
 
     The default keeps a text that is half in one known language and half in another. A score only
     compares the known languages, so keeping out unknown ones may take a higher ``lowest_score``.
+    A model that knows no language cannot judge a text, so then every row with a letter stays as it is.
     """
+    if not model.languages:
+        return documents.where(_has_letter("text"))
     rows = documents.select(F.struct("*").alias("row"))
     rows = evaluate_once(rows, found=model.prediction(documents.sparkSession, "row.text")).select("row", "found.*")
     kept = rows.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= lowest_score))
     return kept.select(F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred")).alias("row")).select("row.*")
 
 
+def _has_letter(text: str) -> Column:
+    return F.col(text).rlike(r"\p{L}")
+
+
 def _kernel_moments(sample: DataFrame, basis: pa.Table, languages: tuple[str, ...]) -> np.ndarray:
     """KᵀK beside KᵀY, for the sample's kernel matrix K against the landmarks and its one-hot languages Y."""
     shared = sample.sparkSession.sparkContext.broadcast(basis)

@@ -52,6 +52,13 @@ def test_filtering_drops_unknown_scripts_and_fills_in_the_language(spark, model)
     assert kept.columns == documents.columns and tuples(kept, "doc_id", "lang") == [(1, "aa"), (2, "given")]
 
 
+def test_filtering_a_corpus_without_labels_keeps_every_text_with_a_letter(spark):
+    rows = [(1, said("aa", 1), None), (2, said("cc", 2), None), (3, "12 + 3", None), (4, None, None)]
+    documents = table(spark, rows, LABELLED)
+    kept = keep_identified(documents, fit_languages(documents))
+    assert kept.columns == documents.columns and tuples(kept, "doc_id", "lang") == [(1, None), (2, None)]
+
+
 def test_held_out_documents_teach_nothing(spark):
     rows = [(number, said("aa", number), "secret" if crc32(b"%d" % number) % 4 == 2 else "aa") for number in range(20)]
     assert language_model(table(spark, rows, LABELLED)).languages == ("aa",)
