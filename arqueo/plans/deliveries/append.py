@@ -14,7 +14,7 @@ from arqueo.plans.deliveries.tables import DELIVERED, ORIGIN, REPEATED_INTEREST
 from arqueo.plans.migration.interest import RECORD_IDENTITY, duplicates
 from arqueo.plans.migration.layouts import INTEREST_JOB, STATEMENTS_JOB
 from arqueo.plans.migration.movements import annual_statements
-from arqueo.plans.migration.tables import INTEREST, MOVEMENTS, STATEMENTS
+from arqueo.plans.migration.tables import GENERATED_AT, INTEREST, MOVEMENTS, STATEMENTS, generated_now
 from arqueo.sources.scratch import scratch_scope, stage
 from arqueo.sources.warehouse import Warehouse
 
@@ -32,12 +32,14 @@ def refresh_statements(warehouse: Warehouse) -> None:
         return
     written = warehouse.last_batch(STATEMENTS)
     if written is None or warehouse.replaced_since(MOVEMENTS, written):
-        warehouse.replace(STATEMENTS, annual_statements(warehouse.read(MOVEMENTS)), warehouse.new_batch())
+        statements = annual_statements(warehouse.read(MOVEMENTS))
+        warehouse.replace(STATEMENTS, generated_now(statements), warehouse.new_batch())
         return
     added = annual_statements(warehouse.read(MOVEMENTS, since=written))
-    old = warehouse.read(STATEMENTS).join(added, list(STATEMENTS.key), "left_semi")
+    old = warehouse.read(STATEMENTS).drop(GENERATED_AT).join(added, list(STATEMENTS.key), "left_semi")
     sums = (F.sum(name).alias(name) for name in added.columns if name not in STATEMENTS.key)
-    warehouse.add(STATEMENTS, old.unionByName(added).groupBy(*STATEMENTS.key).agg(*sums), warehouse.new_batch())
+    changed = old.unionByName(added).groupBy(*STATEMENTS.key).agg(*sums)
+    warehouse.add(STATEMENTS, generated_now(changed), warehouse.new_batch())
 
 
 def append_interest(warehouse: Warehouse) -> None:
@@ -57,7 +59,8 @@ def append_interest(warehouse: Warehouse) -> None:
 def statement_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The statements that gained movements, with their earlier count and net; null for a new statement."""
     old = before.selectExpr(*STATEMENTS.key, "cantidad_movimientos AS previous_count", "saldo_neto AS previous_net")
-    return after.join(old, list(STATEMENTS.key), "left").where("NOT (cantidad_movimientos <=> previous_count)")
+    compared = after.drop(GENERATED_AT).join(old, list(STATEMENTS.key), "left")
+    return compared.where("NOT (cantidad_movimientos <=> previous_count)")
 
 
 def _numbered(backlog: DataFrame, stored: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from arqueo.plans.deliveries.append import append_interest, append_movements, refresh_statements
 from arqueo.plans.deliveries.tables import DELIVERED, ORIGIN
 from arqueo.plans.migration.layouts import TRANSACTIONS_JOB
-from arqueo.plans.migration.tables import DAILY_SUMMARY, TRANSACTIONS
+from arqueo.plans.migration.tables import DAILY_SUMMARY, GENERATED_AT, TRANSACTIONS, generated_now
 from arqueo.plans.migration.transactions import daily_summary, latest_per_id
 from arqueo.sources.warehouse import Warehouse
 
@@ -39,7 +39,7 @@ def refresh_summary(warehouse: Warehouse) -> None:
     written = warehouse.last_batch(DAILY_SUMMARY)
     detail = warehouse.read(TRANSACTIONS)
     if written is None or warehouse.replaced_since(TRANSACTIONS, written):
-        summary = daily_summary(detail)
+        summary = generated_now(daily_summary(detail))
     else:
         restated = warehouse.read(TRANSACTIONS, since=written).select("id", "fecha")
         left = warehouse.read(TRANSACTIONS, before=written).join(restated, "id", "left_semi")
@@ -47,7 +47,8 @@ def refresh_summary(warehouse: Warehouse) -> None:
         days = restated.select("fecha").union(left.select("fecha")).distinct().select(F.unix_date("fecha")).collect()
         listed = ", ".join(f"date_from_unix_date({day})" for (day,) in days)
         is_touched = F.expr(f"fecha IN ({listed})" if days else "false")
-        summary = warehouse.read(DAILY_SUMMARY).where(~is_touched).unionByName(daily_summary(detail.where(is_touched)))
+        recomputed = generated_now(daily_summary(detail.where(is_touched)))
+        summary = warehouse.read(DAILY_SUMMARY).where(~is_touched).unionByName(recomputed)
     warehouse.replace(DAILY_SUMMARY, summary, warehouse.new_batch())
 
 
@@ -61,7 +62,7 @@ def merge_actions(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def summary_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The days that were added, removed or changed, with their new figures and their old count and sum."""
-    figures = F.struct(*(name for name in after.columns if name != "fecha"))
+    figures = F.struct(*(name for name in after.columns if name not in ("fecha", GENERATED_AT)))
     old, new = before.select("fecha", figures.alias("old")), after.select("fecha", figures.alias("new"))
     return (
         old.join(new, "fecha", "full")

@@ -32,6 +32,7 @@ from arqueo.plans.migration.tables import (
     MOVEMENTS,
     STATEMENTS,
     TRANSACTIONS,
+    generated_now,
     rejects_of,
 )
 from arqueo.plans.migration.transactions import daily_summary, latest_per_id
@@ -145,7 +146,7 @@ class Migration:
         """The summary's ``row_count`` column tells how many rows were read, so the detail is scanned once."""
         seen = Observation()
         rows = summarise(self.warehouse.read(detail)).observe(seen, F.sum(row_count).alias("rows"))
-        written = self._replace(summary, rows)
+        written = self._replace(summary, generated_now(rows))
         return StepCounts(seen.get["rows"] if written else 0, written)
 
     def _rebuild_accounts(self) -> StepCounts:

@@ -14,7 +14,7 @@ from arqueo.plans.migration.interest import calculated_interest, duplicates, loa
 from arqueo.plans.migration.jobs import Migration
 from arqueo.plans.migration.layouts import INTEREST_JOB, JOBS, STATEMENTS_JOB, TRANSACTIONS_JOB, layouts
 from arqueo.plans.migration.movements import validated_movements
-from arqueo.plans.migration.tables import DAILY_SUMMARY, INTEREST, MOVEMENTS, STATEMENTS, TRANSACTIONS
+from arqueo.plans.migration.tables import DAILY_SUMMARY, GENERATED_AT, INTEREST, MOVEMENTS, STATEMENTS, TRANSACTIONS
 from arqueo.plans.migration.transactions import validated_transactions
 from arqueo.settings import ErrorCaps, MigrationSettings
 from arqueo.sources.tables import (
@@ -35,7 +35,7 @@ def daily_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the transactions file into a detail table and a reject log; return the written summary per day."""
     warehouse = Warehouse.fresh(spark)
     Migration(warehouse, WHOLE_HISTORY).run(TRANSACTIONS_JOB, LEGACY_TRANSACTIONS.read(spark, data_dir))
-    return warehouse.read(DAILY_SUMMARY)
+    return warehouse.read(DAILY_SUMMARY).drop(GENERATED_AT)
 
 
 def monthly_interest_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def annual_statements_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the movements file into a detail table and a reject log; return the written annual statements."""
     warehouse = Warehouse.fresh(spark)
     Migration(warehouse, WHOLE_HISTORY).run(STATEMENTS_JOB, LEGACY_MOVEMENTS.read(spark, data_dir))
-    return warehouse.read(STATEMENTS)
+    return warehouse.read(STATEMENTS).drop(GENERATED_AT)
 
 
 def migration_run_all(spark: SparkSession, data_dir: str) -> DataFrame:

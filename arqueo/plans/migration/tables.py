@@ -1,7 +1,13 @@
 """The tables that the migration writes."""
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from arqueo.sources.tables import Table
 
+# When a summary row's figures were last computed. A refresh leaves it alone in the rows that it does not touch.
+GENERATED_AT = "generado_en"
+
 TRANSACTION_COLUMNS = """id bigint, fecha date, fecha_original string, monto decimal(15,2), tipo string,
     tipo_original string, estado string, observaciones string"""
 INTEREST_COLUMNS = """cuenta_id bigint, nombre string, tipo_cuenta string, edad int, saldo_inicial decimal(18,2),
@@ -16,8 +22,8 @@ TRANSACTIONS = Table(
 )
 DAILY_SUMMARY = Table(
     "resumen_diario",
-    """fecha date, total_transacciones bigint, monto_total decimal(28,2), monto_promedio decimal(18,2),
-    monto_maximo decimal(18,2), cantidad_anomalias bigint""",
+    f"""fecha date, total_transacciones bigint, monto_total decimal(28,2), monto_promedio decimal(18,2),
+    monto_maximo decimal(18,2), cantidad_anomalias bigint, {GENERATED_AT} timestamp_ntz""",
 )
 LOADED_INTEREST = Table("intereses_cargados", f"linea bigint, {INTEREST_COLUMNS}")
 INTEREST = Table("intereses_calculados", LOADED_INTEREST.ddl, sorted_by=("cuenta_id",))
@@ -29,14 +35,19 @@ OPENING_BALANCES = Table(
 MOVEMENTS = Table("movimientos_anuales", f"linea bigint, {MOVEMENT_COLUMNS}", sorted_by=("cuenta_id", "anio"))
 STATEMENTS = Table(
     "estado_cuenta_anual",
-    """cuenta_id bigint, anio int, cantidad_movimientos bigint, total_depositos decimal(28,2),
+    f"""cuenta_id bigint, anio int, cantidad_movimientos bigint, total_depositos decimal(28,2),
     total_retiros decimal(28,2), total_compras decimal(28,2), total_pagos decimal(28,2), saldo_neto decimal(28,2),
-    movimientos_con_anomalia bigint""",
+    movimientos_con_anomalia bigint, {GENERATED_AT} timestamp_ntz""",
     key=("cuenta_id", "anio"),
     sorted_by=("cuenta_id",),
 )
 
 
+def generated_now(figures: DataFrame) -> DataFrame:
+    """Newly computed rows with the present time as ``generado_en``. A retried task writes the same time."""
+    return figures.withColumn(GENERATED_AT, F.localtimestamp())
+
+
 def rejects_of(job: str, step: str) -> Table:
     """One step's part of the reject log. Parts are replaced one by one, so jobs never touch each other's."""
     return Table(

@@ -14,6 +14,7 @@ from arqueo.operators.paging import PAGE_SIZE, page_count
 from arqueo.operators.ranking import list_by_position
 from arqueo.plans.migration.interest import UNIDENTIFIED
 from arqueo.plans.migration.movements import annual_statements
+from arqueo.plans.migration.tables import GENERATED_AT
 from arqueo.plans.serving.histories import interest_summary, newest_movements
 
 _MOBILE_MOVEMENTS, _MOBILE_TEXT_WIDTH = 5, 24
@@ -46,7 +47,7 @@ def dashboards(
     page: int = 0,
     size: int = PAGE_SIZE,
 ) -> DataFrame:
-    """Each account's holder, figures, statements, interest, one page of movements and warnings.
+    """Each account's holder, figures, statements, interest, one page of movements and warnings, with the time.
 
     ``year`` narrows the movement list only. ``movements`` is read twice and should be a stored table.
     """
@@ -98,6 +99,7 @@ def dashboards(
             (pages <= page + 1).alias("ultima"),
         ).alias("movimientos"),
         F.array_compact(warnings).alias("avisos"),
+        F.localtimestamp().alias(GENERATED_AT),
     )
 
 

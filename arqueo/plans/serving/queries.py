@@ -9,7 +9,7 @@ from arqueo.operators.parallel import side_by_side
 from arqueo.plans.ledger.tables import STORED_PAYMENTS, STORED_WITHDRAWALS
 from arqueo.plans.migration.movements import annual_statements
 from arqueo.plans.migration.queries import interest_calculated, movements_validated, transactions_validated
-from arqueo.plans.migration.tables import MOVEMENTS, TRANSACTIONS
+from arqueo.plans.migration.tables import GENERATED_AT, MOVEMENTS, TRANSACTIONS
 from arqueo.plans.migration.transactions import daily_summary
 from arqueo.plans.serving import accounts, documents, histories, lookups
 from arqueo.plans.serving.histories import DateRange
@@ -94,10 +94,10 @@ def mobile_summary_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def web_dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the web dashboard of every account as JSON; return the documents as written."""
+    """Export the web dashboard of every account as JSON; return the written documents without their time."""
     movements = stage(movements_validated(spark, data_dir).drop("fecha_original", "tipo_original"))
     dashboards = documents.dashboards(ACCOUNTS.read(spark, data_dir), movements, interest_calculated(spark, data_dir))
-    return documents.export_documents(dashboards, new_folder(spark, "dashboards").path).drop("documento")
+    return documents.export_documents(dashboards, new_folder(spark, "dashboards").path).drop("documento", GENERATED_AT)
 
 
 def keyed_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from arqueo.plans.ledger.tables import OUTBOX
 from arqueo.plans.ledger.vocabulary import PAYMENT_OPERATIONS
 from arqueo.plans.messages.tables import NOTIFICATIONS, RECORDED_ALERTS
 from arqueo.plans.migration.layouts import TRANSACTIONS_JOB
-from arqueo.plans.migration.tables import DAILY_SUMMARY
+from arqueo.plans.migration.tables import DAILY_SUMMARY, GENERATED_AT
 from arqueo.sources.tables import (
     ACCOUNTS,
     ARRIVAL_ORDER,
@@ -116,7 +116,7 @@ def delivery_folder_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     intake = Intake(Warehouse.fresh(spark), [TRANSACTIONS_JOB])
     with replay_files(DELIVERED_LINES.read(spark, data_dir).where(layout_name() == TRANSACTIONS_JOB)) as feed:
         feed.deliver_to(DeliveryStream(intake, feed.watched.path))
-    return intake.warehouse.read(DAILY_SUMMARY)
+    return intake.warehouse.read(DAILY_SUMMARY).drop(GENERATED_AT)
 
 
 def ledger_stream(spark: SparkSession, data_dir: str) -> DataFrame:

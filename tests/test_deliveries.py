@@ -1,7 +1,7 @@
 """Intake and merging of delivered files. The damaged lines are made up."""
 
 import gzip
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -10,7 +10,7 @@ from arqueo.plans.deliveries.intake import DeliveryMissing, Intake
 from arqueo.plans.deliveries.merge import apply_deliveries
 from arqueo.plans.deliveries.tables import DELIVERED, FILES, QUARANTINE, REPEATED_INTEREST
 from arqueo.plans.migration.layouts import INTEREST_JOB, STATEMENTS_JOB, TRANSACTIONS_JOB
-from arqueo.plans.migration.tables import DAILY_SUMMARY, INTEREST, MOVEMENTS, STATEMENTS, TRANSACTIONS
+from arqueo.plans.migration.tables import DAILY_SUMMARY, GENERATED_AT, INTEREST, MOVEMENTS, STATEMENTS, TRANSACTIONS
 from arqueo.settings import ErrorCaps, MigrationSettings
 from tests.faults import Stopped, stop_before_writing
 
@@ -111,6 +111,24 @@ def test_delivered_movements_enter_their_statements_once(warehouse, deliver):
     assert statements() == [(2025, 5, 370), (2026, 1, 0)]
 
 
+@pytest.mark.parametrize(
+    ("layout", "summary", "line"),
+    [
+        (TRANSACTIONS_JOB, DAILY_SUMMARY, "{0},2026-01-0{0},5,credito"),
+        (STATEMENTS_JOB, STATEMENTS, "{0},2026-01-01,deposito,5,sueldo"),
+    ],
+)
+def test_only_the_summary_rows_that_a_delivery_touches_get_a_new_time(warehouse, deliver, layout, summary, line):
+    def times() -> list[datetime]:
+        return [row[GENERATED_AT] for row in sorted(warehouse.read(summary).collect())]
+
+    deliver(layout, a=[line.format(1), line.format(2)])
+    untouched, touched = times()
+    deliver(layout, b=[line.format(2)])
+    kept, renewed = times()
+    assert kept == untouched and renewed > touched
+
+
 def test_interest_rows_that_repeat_earlier_ones_are_set_aside_once(warehouse, deliver):
     ageless, absurd_age, other = "7,Ana,1200,,ahorro", "7,Ana,1200.00,150,AHORRO", "7,Ana,1200,30,ahorro"
     deliver(INTEREST_JOB, a=[ageless])

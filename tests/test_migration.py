@@ -10,7 +10,7 @@ from arqueo.plans.migration.interest import calculated_interest
 from arqueo.plans.migration.jobs import Migration
 from arqueo.plans.migration.layouts import INTEREST_JOB, JOBS, STATEMENTS_JOB, TRANSACTIONS_JOB, layouts
 from arqueo.plans.migration.rejects import TooManyBadRows, read_reject_log
-from arqueo.plans.migration.tables import DAILY_SUMMARY, MOVEMENTS, STATEMENTS, TRANSACTIONS
+from arqueo.plans.migration.tables import DAILY_SUMMARY, GENERATED_AT, MOVEMENTS, STATEMENTS, TRANSACTIONS
 from arqueo.settings import ErrorCaps, MigrationSettings
 from arqueo.sources.tables import ACCOUNTS, LEGACY_INTEREST, LEGACY_MOVEMENTS, LEGACY_TRANSACTIONS, STORED_ACCOUNTS
 from arqueo.sources.warehouse import Warehouse
@@ -102,7 +102,9 @@ def test_another_process_resumes_at_the_failed_step(spark, odd_dir, warehouse):
 def test_lost_tasks_change_neither_rows_nor_counts(spark, odd_dir, warehouse):
     raw, migration = LEGACY_MOVEMENTS.read(spark, odd_dir), Migration(warehouse, MigrationSettings(relaunches=0))
     migration.run(STATEMENTS_JOB, losing_tasks(raw))
-    assert_matches_sql(warehouse.read(STATEMENTS), STATEMENTS_SQL, odd_dir)
+    assert_matches_sql(warehouse.read(STATEMENTS).drop(GENERATED_AT), STATEMENTS_SQL, odd_dir)
+    [(generated_at,)] = warehouse.read(STATEMENTS).select(GENERATED_AT).distinct().collect()
+    assert generated_at is not None
     counted = migration.history.steps().where("step = 'load'").select("rows_read", "rejected", "written").first()
     assert counted == (raw.count(), read_reject_log(warehouse).count(), warehouse.read(MOVEMENTS).count())
 
