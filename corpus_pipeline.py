@@ -8,6 +8,7 @@ table passes through empty.
 """
 
 from argparse import ArgumentParser
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from arqueo.llm.queries import TRAINING_MIX, content_model, language_model
 from arqueo.llm.simhash import drop_near_duplicates
 from arqueo.llm.tables import BENCHMARK, DOCUMENTS, LABELS
 from arqueo.session import get_session
-from arqueo.sources.scratch import stage
+from arqueo.sources.scratch import stage_result
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,10 +62,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, writing each result as Parquet under ``spark.checkpoint.dir``."""
+    """Apply the stages to ``documents``, writing each result as Parquet under ``spark.checkpoint.dir``.
+
+    A stage's working tables and shuffle files are removed before the next one starts.
+    """
     docs = DOCUMENTS.read(spark, sf_dir)
     for _, function in STAGES:
-        docs = stage(function(spark, docs, sf_dir))
+        docs = stage_result(spark, partial(function, spark, docs, sf_dir))
     return docs
 
 
