@@ -1,6 +1,7 @@
 import pytest
 
 from arqueo.llm.tables import BENCHMARK, DOCUMENTS, LABELS
+from arqueo.sources.files import Folder
 from arqueo.sources.scratch import stage
 from corpus_pipeline import STAGES, run
 from tests.llm.corpus import odd_texts, prose, table
@@ -39,5 +40,13 @@ def test_each_stage_copes_with_odd_rows(spark, tmp_path, number, kept):
     assert len(result.collect()) == kept
 
 
+def test_a_run_leaves_only_the_results_of_its_stages(spark, data_dir):
+    shared = Folder(spark, spark.conf.get("spark.checkpoint.dir"))
+    before = shared.names()
+    mixed = run(spark, data_dir)
+    assert len(set(shared.names()) - set(before)) == len(STAGES)
+    assert 0.8 < mixed.count() / DOCUMENTS.scan(spark, data_dir).count() < 1
+
+
 def test_no_documents(spark, tmp_path):
     assert run(spark, write_tables(spark, tmp_path, [])).count() == 0
