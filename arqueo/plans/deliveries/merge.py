@@ -7,6 +7,7 @@ or resumed at any time. When the migration is run again, all deliveries are appl
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arqueo.operators.joins import shuffled_if_large
 from arqueo.plans.deliveries.append import append_interest, append_movements, refresh_statements
 from arqueo.plans.deliveries.tables import DELIVERED, ORIGIN
 from arqueo.plans.migration.layouts import TRANSACTIONS_JOB
@@ -28,7 +29,8 @@ def merge_deliveries(warehouse: Warehouse) -> None:
         return
     stored = warehouse.read(TRANSACTIONS).where("archivo IS NOT NULL").select("id", F.struct(*ORIGIN).alias("stored"))
     is_newer = F.isnull("stored") | (F.struct(*ORIGIN) > F.col("stored"))
-    winners = latest_per_id(delivered, *ORIGIN).join(stored, "id", "left").where(is_newer)
+    # Both sides grow with the deliveries, however small their compressed files look.
+    winners = latest_per_id(delivered, *ORIGIN).join(stored.hint("merge"), "id", "left").where(is_newer)
     warehouse.add(TRANSACTIONS, winners, warehouse.new_batch())
 
 
@@ -42,7 +44,8 @@ def refresh_summary(warehouse: Warehouse) -> None:
         summary = generated_now(daily_summary(detail))
     else:
         restated = warehouse.read(TRANSACTIONS, since=written).select("id", "fecha")
-        left = warehouse.read(TRANSACTIONS, before=written).join(restated, "id", "left_semi")
+        ids = shuffled_if_large(restated.select("id"), restated.count())
+        left = warehouse.read(TRANSACTIONS, before=written).join(ids, "id", "left_semi")
         # The calendar bounds this list. As literals, the days let the scan skip the pages of all others.
         days = restated.select("fecha").union(left.select("fecha")).distinct().select(F.unix_date("fecha")).collect()
         listed = ", ".join(f"date_from_unix_date({day})" for (day,) in days)
@@ -55,7 +58,8 @@ def refresh_summary(warehouse: Warehouse) -> None:
 def merge_actions(before: DataFrame, after: DataFrame) -> DataFrame:
     """The merged transactions, each marked as ``KEPT``, ``UPDATED`` or ``INSERTED``."""
     action = F.when(F.isnull("archivo"), "KEPT").when(F.isnotnull("existed"), "UPDATED").otherwise("INSERTED")
-    return after.join(before.selectExpr("id", "true AS existed"), "id", "left").select(
+    stored = shuffled_if_large(before.selectExpr("id", "true AS existed"), before.count())
+    return after.join(stored, "id", "left").select(
         "id", "fecha", "monto", "tipo", "estado", "archivo", action.alias("action")
     )
 

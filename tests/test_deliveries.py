@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from arqueo.plans.deliveries.intake import DeliveryMissing, Intake
-from arqueo.plans.deliveries.merge import apply_deliveries
+from arqueo.plans.deliveries.merge import apply_deliveries, merge_actions, merge_deliveries
 from arqueo.plans.deliveries.tables import DELIVERED, FILES, QUARANTINE, REPEATED_INTEREST
 from arqueo.plans.migration.layouts import INTEREST_JOB, STATEMENTS_JOB, TRANSACTIONS_JOB
 from arqueo.plans.migration.tables import DAILY_SUMMARY, GENERATED_AT, INTEREST, MOVEMENTS, STATEMENTS, TRANSACTIONS
@@ -57,6 +57,18 @@ def test_the_highest_file_wins_and_an_emptied_day_goes(warehouse, deliver):
     assert daily_totals(warehouse) == {date(2026, 1, 2): 17, date(2026, 1, 3): 1}
 
 
+def test_many_ids_in_small_files_are_merged_without_a_broadcast(spark, warehouse, small_tasks, capsys):
+    warehouse.seed(TRANSACTIONS, spark.range(1000))
+    delivered = spark.range(600, 1300).selectExpr("id", "'transacciones_a' AS archivo", "id AS numero")
+    warehouse.add(DELIVERED[TRANSACTIONS_JOB], delivered.to(DELIVERED[TRANSACTIONS_JOB].schema), warehouse.new_batch())
+    before = warehouse.read(TRANSACTIONS)
+    merge_deliveries(warehouse)
+    merged = merge_actions(before, warehouse.read(TRANSACTIONS))
+    assert dict(merged.groupBy("action").count().collect()) == {"KEPT": 600, "UPDATED": 400, "INSERTED": 300}
+    merged.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(
     "table", [FILES, QUARANTINE, DELIVERED[TRANSACTIONS_JOB], TRANSACTIONS, DAILY_SUMMARY], ids=lambda table: table.name
 )

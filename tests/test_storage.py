@@ -50,6 +50,16 @@ def test_small_changes_do_not_rewrite_a_large_table(spark, warehouse):
     assert [row.text for row in warehouse.read(KEYED).where("id = 5").collect()] == ["17"]
 
 
+@pytest.mark.parametrize(("changes", "is_broadcast"), [(100, True), (500, False)])
+def test_changed_keys_are_broadcast_only_while_few(spark, warehouse, small_tasks, capsys, changes, is_broadcast):
+    warehouse.seed(KEYED, spark.range(1000).selectExpr("id", "'old' AS text"))
+    warehouse.add(KEYED, spark.range(changes).selectExpr("id", "'new' AS text"), 1)
+    merged = warehouse.read(KEYED)
+    assert dict(merged.groupBy("text").count().collect()) == {"old": 1000 - changes, "new": changes}
+    merged.explain()
+    assert ("Broadcast" in capsys.readouterr().out) == is_broadcast
+
+
 @pytest.mark.parametrize(("table", "wanted"), [(MOVEMENTS, "cuenta_id = 7"), (TRANSACTIONS, "fecha = '1970-01-08'")])
 def test_one_account_or_one_day_reads_a_small_part_of_a_table(spark, warehouse, table, wanted):
     columns = "id", "id % 100 AS cuenta_id", "date_from_unix_date(CAST(id % 100 AS int)) AS fecha"
