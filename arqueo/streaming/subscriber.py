@@ -68,5 +68,5 @@ class BatchSubscriber(Subscriber):
         self.warehouse.add(table, old.unionByName(partials).groupBy(*table.key).agg(*merged), number)
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope():
+        with scratch_scope(plain=True):
             self.store(self.materialise(batch), batch_id + 1)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from arqueo.operators import admission
 from arqueo.operators.admission import LEVEL, refused_requests
 from arqueo.operators.graphs import connected_components, earliest_arrivals
-from arqueo.operators.joins import lookup
+from arqueo.operators.joins import extend_where, lookup, possible_repeats
 from arqueo.operators.paging import one_page
 from arqueo.operators.ranking import top_per_key
 from arqueo.operators.running import group_size, latest, previous, row_number, running, sum_so_far
@@ -81,6 +81,18 @@ def test_a_lookup_on_a_hot_key_is_split_even_against_an_aggregate(spark):
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
+def test_rows_that_need_no_extension_pass_by_it(spark):
+    needed = F.expr("nullif(id, 0) > 1")
+    extended = extend_where(spark.range(3), needed, lambda rows: rows.withColumn("twice", 2 * F.col("id")))
+    assert sorted(extended.collect()) == [(0, None), (1, None), (2, 4)]
+
+
+def test_only_values_that_a_new_row_shares_are_possible_repeats(spark):
+    new, stored = (spark.createDataFrame(zip(values), "value string") for values in ("aabc", "cdde"))
+    narrowed = possible_repeats("value", new, stored)
+    assert ["".join(sorted(row.value for row in table.collect())) for table in narrowed] == ["aac", "c"]
+
+
 def serially_refused(requests: list[tuple]) -> set[int]:
     levels, refused = Counter(), set()
     for _, request, claims in sorted(requests, key=lambda row: row[:2]):
@@ -136,6 +148,21 @@ def test_well_funded_counters_send_no_claim_to_python(spark, small_tasks, monkey
     assert [claim.request for claim in sent] == [600]
 
 
+def test_claims_that_the_totals_cover_are_never_sorted(spark, small_tasks, monkeypatch):
+    homes, in_order, one, huge, cent = set(), admission.running_in_slices, Decimal(1), Decimal(10**20), Decimal("0.01")
+
+    def recording(claims, *arguments, **measures):
+        homes.update(row.home for row in claims.select("home").collect())
+        return in_order(claims, *arguments, **measures)
+
+    monkeypatch.setattr(admission, "running_in_slices", recording)
+    funded = [(at, at, [(at % 3, "a", -one, one - 1000, None), (9, "a", one, None, None)]) for at in range(600)]
+    a_cent_short = [(at, at, [(7, "a", -huge, cent - huge, None)]) for at in (600, 601)]
+    a_cent_over = [(at, at, [(8, "a", huge, None, huge - cent)]) for at in (602, 603)]
+    assert_admits_serially(spark, [*funded, *a_cent_short, *a_cent_over])
+    assert homes == {7, 8}
+
+
 def test_stalled_chains_that_share_nothing_advance_side_by_side(spark, small_tasks, monkeypatch):
     passes, walked, one = [], admission._walked, Decimal(1)
     monkeypatch.setattr(admission, "_walked", lambda claims: passes.append(claims) or walked(claims))

@@ -78,6 +78,14 @@ def test_a_value_that_is_stored_or_new_twice_is_not_unique(spark):
             require_unique(rows_of(spark, *new), stored, "text")
 
 
+def test_one_repeat_among_many_new_values_is_found(spark, small_tasks):
+    stored, new = spark.range(500).union(spark.range(9)), spark.range(500, 1000)
+    require_unique(new, stored, "id")
+    for repeated in (77, 777):
+        with pytest.raises(NotUnique, match=f"id {repeated} "):
+            require_unique(new.union(spark.range(repeated, repeated + 1)), stored, "id")
+
+
 def test_a_limit_on_batches_defers_files_and_drops_none(spark, tmp_path):
     session, sizes = spark.newSession(), []
     session.conf.set(BYTES_PER_BATCH, "1")

@@ -131,6 +131,12 @@ def test_the_state_holds_ids_and_no_payload(spark, warehouse):
     assert [(*row.key, *row.value) for row in state.collect()] == [("a", 2)]
 
 
+def test_counting_deliveries_cuts_out_only_their_ids_and_times(spark):
+    ids = EVENTS.deliveries(withdrawals_at(spark, ("a", 0, 0))).select("evento_id")
+    assert ids._jdf.queryExecution().optimizedPlan().toString().count("substring_index(cuerpo") == 2
+    assert ids.collect() == [("a",)]
+
+
 def test_a_hot_account_enters_the_join_as_one_row(spark, warehouse, monkeypatch):
     written = []
     warehouse.seed(REPORTED_BALANCES, spark.range(9).selectExpr("id AS cuenta_id", "1L AS event_count"))
